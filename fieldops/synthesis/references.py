@@ -1,0 +1,85 @@
+"""Giving rows a random parent, so that stand-in facts refer only to rows that exist."""
+
+from dataclasses import dataclass
+from datetime import date
+from itertools import accumulate
+from typing import Protocol
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from fieldops.functions.dates import date_key
+from fieldops.functions.draws import Draws
+from fieldops.functions.keys import KeyFormat
+from fieldops.sources.literals import literal_frame
+
+# Stored keys are numbered within this many hash buckets, each sorted on its own.
+NUMBERING_BUCKETS = 4096
+# Up to this many keys, some ten megabytes, are broadcast rather than shuffled.
+MAX_BROADCAST_KEYS = 250_000
+
+
+class Parent(Protocol):
+    def assign(self, rows: DataFrame, name: str, draws: Draws) -> DataFrame:
+        """Add a column of the parent's keys, drawn uniformly and with replacement."""
+
+
+@dataclass(frozen=True)
+class IssuedKeys:
+    """The keys numbered 1 to ``count``. Drawing from them takes no join."""
+
+    key_format: KeyFormat
+    count: int
+
+    def assign(self, rows: DataFrame, name: str, draws: Draws) -> DataFrame:
+        return rows.withColumn(name, self.key_format.text(draws.integer(name, 1, self.count)))
+
+
+@dataclass(frozen=True)
+class DateKeys:
+    """The date keys from the first day to the last."""
+
+    first: date
+    last: date
+
+    def assign(self, rows: DataFrame, name: str, draws: Draws) -> DataFrame:
+        return rows.withColumn(name, date_key(draws.day(name, self.first, self.last)))
+
+
+class StoredKeys:
+    """The distinct values of a one-column table, whatever gaps they have. None gives nulls.
+
+    They are numbered without gaps, and a row joins the number that it draws. The numbering
+    depends only on the values, not on how they are stored or split.
+    """
+
+    def __init__(self, keys: DataFrame):
+        bucket = F.pmod(F.xxhash64("key"), NUMBERING_BUCKETS)
+        bucketed = keys.toDF("key").dropna().distinct().withColumn("bucket", bucket)
+        sizes = dict(sorted(bucketed.groupBy("bucket").count().collect()))
+        *starts, self._count = accumulate(sizes.values(), initial=0)
+        offsets = literal_frame(
+            keys.sparkSession, zip(sizes, starts, strict=True), "bucket bigint, start bigint"
+        )
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy("key"))
+        numbered = bucketed.join(F.broadcast(offsets), "bucket")
+        self._numbered = numbered.select((F.col("start") + place).alias("_drawn"), "key")
+
+    def assign(self, rows: DataFrame, name: str, draws: Draws) -> DataFrame:
+        keys = self._numbered.withColumnRenamed("key", name)
+        if self._count <= MAX_BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+        drawn = rows.withColumn("_drawn", draws.integer(name, 1, self._count))
+        return drawn.join(keys, "_drawn", "left").drop("_drawn")
+
+
+def assign_either(
+    rows: DataFrame, first: tuple[str, Parent], second: tuple[str, Parent], share: float, draws: Draws
+) -> DataFrame:
+    """Fill exactly one of two (column, parent) references: the first for a ``share`` of rows."""
+    takes_first = draws.chance(f"{first[0]} or {second[0]}", share)
+    one, other = (
+        parent.assign(rows.where(chosen), name, draws)
+        for (name, parent), chosen in ((first, takes_first), (second, ~takes_first))
+    )
+    return one.unionByName(other, allowMissingColumns=True)

@@ -8,8 +8,24 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
+from fieldops.streaming.customers import CustomerFaultCounter
+from fieldops.streaming.orders import OverdueOrders, SlaCompliance
+from fieldops.streaming.outages import FaultAlerts, OutageSessions
+from fieldops.streaming.visits import TicketResponses, VisitLanding
+
 Job = Callable[..., DataFrame]
 
+# The class behind each streaming job, for running it continuously.
+STREAMS = {
+    "stream_land_visits": VisitLanding,
+    "stream_ticket_first_visit": TicketResponses,
+    "stream_sla_compliance": SlaCompliance,
+    "stream_overdue_orders": OverdueOrders,
+    "stream_exchange_fault_alerts": FaultAlerts,
+    "stream_outage_sessions": OutageSessions,
+    "stream_customer_fault_counter": CustomerFaultCounter,
+}
+
 _PACKAGES = ("fieldops.plans", "fieldops.streaming", "fieldops.models", "fieldops.synthesis")
 
 

@@ -1,23 +1,25 @@
-"""A forecast of daily orders for staffing."""
+"""A forecast of daily orders for staffing.
 
-from datetime import date, timedelta
+Most series are too thin to show a pattern of their own, so each factor is estimated at the level
+where it varies: the weekday over all orders, level and season per order type (repairs rise in
+winter), and the split of a type into regions over a long history.
+"""
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldops.functions.measures import Measure
-from fieldops.operators.calendar import on_calendar
+from fieldops.operators.calendar import last_day, on_calendar
 from fieldops.operators.joins import aggregate_by_dimension
 from fieldops.sources.scratch import materialize
 from fieldops.sources.tables import Tables
 
 # The present level of demand is taken over this many days.
 LEVEL_DAYS = 42
-# An order counts half as much towards its series' share after this many days.
-SHARE_HALF_LIFE_DAYS = 120
-# How much demand typically changes from one month to the next with the season.
+# How much an order type's demand typically changes from one month to the next with the season.
 SEASONAL_CHANGE = 0.1
+# An order counts half as much towards its region's share after this many days.
+SHARE_HALF_LIFE_DAYS = 180
 # A day counts for no more than this many times a busy day, lest a bulk entry set the level.
 OUTLIER_FACTOR = 2
 
@@ -25,71 +27,89 @@ _YEAR_DAYS = 52 * 7
 _SERIES = ["region", "order_type"]
 
 
-def project_totals(history: np.ndarray, horizon: int) -> np.ndarray:
-    """The next days of a daily series: its recent level, by weekday, moved with the season.
-
-    The seasonal move is the one seen at this time last year, as far as that rises above noise.
-    """
-    if not history.any():
-        return np.zeros(horizon)
-    history = np.minimum(history, OUTLIER_FACTOR * np.quantile(history[history > 0], 0.9))
-    weekday = np.arange(len(history) + horizon) % 7
-    past, coming = weekday[: len(history)], weekday[len(history) :]
-    by_weekday = np.bincount(past, history, 7) / np.maximum(np.bincount(past, minlength=7), 1)
-    level = history[-LEVEL_DAYS:].mean()
-
-    year_ago = len(history) - _YEAR_DAYS
-    if year_ago >= LEVEL_DAYS:
-        before, after = history[year_ago - LEVEL_DAYS : year_ago], history[year_ago:][:horizon]
-        if before.any() and after.any():
-            noise = 1 / before.sum() + 1 / after.sum()
-            trust = SEASONAL_CHANGE**2 / (SEASONAL_CHANGE**2 + noise)
-            level *= (after.mean() / before.mean()) ** trust
-    return level * by_weekday[coming] / by_weekday.mean()
-
-
-def _daily_totals(history: DataFrame, first: date, last: date) -> np.ndarray:
-    """All series added up: one number per calendar day."""
-    totals = dict(history.groupBy("full_date").agg(F.sum("orders")).collect())
-    days = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
-    return np.array([totals.get(day, 0) for day in days], dtype=float)
-
-
 def forecast_daily_orders(spark: SparkSession, location: str, horizon: int = 28) -> DataFrame:
     """Forecast the calendar's last four weeks by region and order type, beside the real orders.
 
-    Only earlier days inform the forecast. Most series are too thin to show a weekly or seasonal
-    pattern of their own, so the total is projected and then split by each series' recent share.
+    Only earlier days inform the forecast, so the result is also a fair test of the method.
     """
     tables = Tables(spark, location)
     calendar = tables.read("dim_date")
-    first, last = calendar.agg(F.min("full_date"), F.max("full_date")).first()
-    cutoff = last - timedelta(days=horizon)
+    calendar = calendar.withColumn("ahead", F.datediff("full_date", last_day(calendar)) + horizon)
     orders = tables.read_once("fact_orders", "customer_id", "order_date_id", "order_type")
     daily = materialize(
         aggregate_by_dimension(
-            on_calendar(orders, calendar, "order_date_id", "full_date"),
+            on_calendar(orders, calendar, "order_date_id", "ahead"),
             tables.read("dim_customers"),
             ["customer_id"],
-            [*_SERIES, "full_date"],
+            [*_SERIES, "ahead"],
             {"orders": Measure(F.count("*"))},
-        ).withColumn("ahead", F.datediff("full_date", F.lit(cutoff)))
+        )
     )
     ahead = F.col("ahead")
-    totals = project_totals(_daily_totals(daily.where(ahead <= 0), first, cutoff), horizon)
-
-    weight = F.sum(F.when(ahead <= 0, F.col("orders") * F.pow(2.0, ahead / SHARE_HALF_LIFE_DAYS)))
+    days = _training_days(daily)
     held_out = F.map_from_entries(F.collect_list(F.when(ahead > 0, F.struct("ahead", "orders"))))
+    series = (
+        daily.join(F.broadcast(days), "ahead", "left")
+        .groupBy(_SERIES)
+        .agg(*_history_sums(horizon), held_out.alias("held_out"))
+        .dropna(subset="decayed")
+    )
+    coming = calendar.where(ahead > 0).select(F.collect_list(F.struct("full_date", "ahead")))
+    weekday = F.coalesce(F.try_element_at(_weekday_factors(days), F.pmod(ahead, 7)), F.lit(0.0))
     return (
-        daily.groupBy(_SERIES)
-        .agg(weight.alias("weight"), held_out.alias("held_out"))
-        .dropna(subset="weight")
-        .withColumn("share", F.col("weight") / daily.select(weight).scalar())
-        .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        series.withColumns({"level": _level(horizon), "coming": coming.scalar()})
+        .select("*", F.inline("coming"))
         .select(
             *_SERIES,
-            F.date_add(F.lit(cutoff), ahead).alias("full_date"),
+            "full_date",
             F.coalesce(F.try_element_at("held_out", ahead), F.lit(0)).alias("actual_orders"),
-            (F.element_at(F.lit(totals.tolist()), ahead) * F.col("share")).alias("forecast_orders"),
+            (F.col("level") * weekday).alias("forecast_orders"),
         )
     )
+
+
+def _training_days(daily: DataFrame) -> DataFrame:
+    """Per past day, its ``total`` with outliers damped, and the ``weight`` that does the damping."""
+    totals = daily.where(F.col("ahead") <= 0).groupBy("ahead").agg(F.sum("orders").alias("raw"))
+    busy_day = totals.select(F.percentile("raw", 0.9)).scalar()
+    total = F.least("raw", busy_day * OUTLIER_FACTOR)
+    return totals.select("ahead", total.alias("total"), (total / F.col("raw")).alias("weight"))
+
+
+def _weekday_factors(days: DataFrame) -> Column:
+    """A map from the place in the week to that weekday's demand against an average day's."""
+    weekdays = days.groupBy(F.pmod("ahead", 7).alias("weekday")).agg(F.sum("total").alias("total"))
+    totals = F.map_from_entries(F.collect_list(F.struct("weekday", "total")))
+    week = weekdays.agg(totals.alias("totals"), F.sum("total").alias("week"))
+    return week.select(F.transform_values("totals", lambda _, n: n * 7 / F.col("week"))).scalar()
+
+
+def _history_sums(horizon: int) -> list[Column]:
+    """A series' past orders: lately, before and after this point last year, and decayed."""
+    ahead, orders = F.col("ahead"), F.col("orders") * F.col("weight")
+
+    def over(last: int, days: int) -> Column:
+        return F.sum(F.when(ahead.between(last - days + 1, last), orders).otherwise(0))
+
+    return [
+        over(0, LEVEL_DAYS).alias("recent"),
+        over(-_YEAR_DAYS, LEVEL_DAYS).alias("before"),
+        over(horizon - _YEAR_DAYS, horizon).alias("after"),
+        F.sum(orders * F.pow(2.0, ahead / SHARE_HALF_LIFE_DAYS)).alias("decayed"),
+    ]
+
+
+def _level(horizon: int) -> Column:
+    """A series' orders on an average coming day.
+
+    Its type's recent level moves as it did at this time last year, as far as that move rises
+    above the noise of the counts.
+    """
+    recent, before, after, decayed = (
+        F.sum(name).over(Window.partitionBy("order_type"))
+        for name in ("recent", "before", "after", "decayed")
+    )
+    trust = SEASONAL_CHANGE**2 / (SEASONAL_CHANGE**2 + 1 / before + 1 / after)
+    move = F.pow((after / horizon) / (before / LEVEL_DAYS), trust)
+    season = F.when((before > 0) & (after > 0), move).otherwise(1.0)
+    return recent / LEVEL_DAYS * season * F.col("decayed") / decayed

@@ -1,6 +1,6 @@
 """Parsing and checking the JSON reports that engineers' devices send about their visits."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldops.functions import is_true, rules
@@ -47,7 +47,9 @@ def parse_reports(messages: DataFrame) -> DataFrame:
     visit_id, travel, day = (
         report[member] for member in ("visit_id", "travel_time_minutes", "scheduled_date")
     )
-    travel_type = F.coalesce(F.schema_of_variant(travel), F.lit("VOID"))
+    # A variant cannot hold an object that repeats a member, and comes out null like an absent one.
+    absent = F.get_json_object("payload", "$.travel_time_minutes").isNull()
+    travel_type = F.coalesce(F.schema_of_variant(travel), F.when(absent, "VOID"))
     checked = {
         "visit_id": F.when(F.schema_of_variant(visit_id) == "STRING", visit_id.cast("string")),
         "scheduled_date_id": date_key(F.when(day.rlike(_ISO_DATE), day.try_cast("date"))),

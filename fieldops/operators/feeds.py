@@ -1,7 +1,5 @@
 """From the source systems' messages to rows of the order and ticket facts."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from fieldops.functions import is_true, rules
 from fieldops.functions.dates import date_key
 from fieldops.functions.keys import TICKET_KEY
 from fieldops.operators.joins import look_up
+from fieldops.operators.sequences import latest
 from fieldops.sources.schemas import FACTS
 
 # Of two messages about an order, the one greater in these holds the later state. Arrival says
@@ -16,13 +15,6 @@ from fieldops.sources.schemas import FACTS
 ORDER_VERSION = ("changed_at", "message_id")
 
 
-def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest version. An aggregate, so it shrinks before the shuffle."""
-    others = [name for name in rows.columns if name not in key]
-    newest = F.max_by(F.struct(*others), F.struct(*version))
-    return rows.groupBy(*key).agg(newest.alias("newest")).select(*key, "newest.*")
-
-
 def with_order_rules(messages: DataFrame) -> DataFrame:
     """Add the order fact's derived columns to order messages."""
     return messages.withColumns(

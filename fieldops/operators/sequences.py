@@ -6,11 +6,10 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from fieldops.functions import ColumnOrName
-from fieldops.operators.skew import hot_key_cuts, key_hash
-from fieldops.sources.literals import literal_frame
+from fieldops.operators.skew import hot_key_shares, key_hash
+from fieldops.sources.scratch import materialize
 
 
 def running_total(count: ColumnOrName, by: Sequence[str], order: Sequence[str]) -> Column:
@@ -18,6 +17,13 @@ def running_total(count: ColumnOrName, by: Sequence[str], order: Sequence[str])
     return F.sum(count).over(Window.partitionBy(*by).orderBy(*order))
 
 
+def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Each key's row with the greatest version. An aggregate, so it shrinks before the shuffle."""
+    others = [name for name in rows.columns if name not in key]
+    newest = F.max_by(F.struct(*others), F.struct(*version))
+    return rows.groupBy(*key).agg(newest.alias("newest")).select(*key, "newest.*")
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in order within groups, where one group may be a large part of the table.
@@ -39,13 +45,19 @@ class OrderedGroups:
         order: Sequence[str],
         probe: DataFrame | None = None,
     ) -> Self:
-        """Group the rows. The ``order`` columns must be non-null and leave no ties in a group.
+        """Group the rows. The ``order`` columns, ascending, must leave no ties in a group.
 
         ``probe`` is a cheaper DataFrame with the same groups and order in which to look for the
         hot groups.
         """
-        cuts = hot_key_cuts(rows if probe is None else probe, by, order)
-        return cls(_with_run(rows, by, order, cuts) if cuts else rows, by, order)
+        shares = hot_key_shares(rows if probe is None else probe, by, row_id=[*by, *order])
+        if shares:
+            is_hot = key_hash(by).isin(*shares)
+            ranges = rows.where(is_hot).repartitionByRange(sum(shares.values()), *by, *order)
+            # Stored, because Spark would choose other ranges each time that it computed them.
+            runs = materialize(ranges.withColumn("_run", F.spark_partition_id()))
+            rows = rows.where(~is_hot).unionByName(runs, allowMissingColumns=True)
+        return cls(rows, by, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -93,7 +105,7 @@ class OrderedGroups:
         if not self._is_cut():
             return replace(self, _rows=rows)
         run = F.struct(*self._by, "_run")
-        # One row per run of a hot group: at most twice the number of cuts, which is capped.
+        # One row per run. The hot groups and their shares are bounded in number, so this is too.
         carries = (
             self._rows.where(F.col("_run").isNotNull())
             .groupBy(*self._by, "_run")
@@ -103,19 +115,3 @@ class OrderedGroups:
         )
         rows = rows.join(F.broadcast(carries), run == F.col("_of"), "left")
         return replace(self, _rows=rows.withColumn(name, combined).drop("_of", "_carried"))
-
-
-def _with_run(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], cuts: dict[int, list]
-) -> DataFrame:
-    """Add ``_run``: how many of its group's cuts a row lies beyond; null in an uncut group."""
-    schema = StructType().add("_key", "long").add("_cuts", ArrayType(rows.select(*order).schema))
-    hot = F.broadcast(literal_frame(rows.sparkSession, cuts.items(), schema))
-    rows = rows.withColumn("_key", key_hash(by)).join(hot, "_key", "left")
-    rows = rows.withColumn("_run", F.when(F.col("_cuts").isNotNull(), 0))
-    # A binary search, one bit of the answer per step.
-    for bit in reversed(range(max(map(len, cuts.values())).bit_length())):
-        further = F.col("_run") + 2**bit
-        beyond = F.get("_cuts", further - 1) < F.struct(*order)
-        rows = rows.withColumn("_run", F.when(beyond, further).otherwise(F.col("_run")))
-    return rows.drop("_key", "_cuts")

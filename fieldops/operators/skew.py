@@ -2,12 +2,9 @@
 
 What is found here only decides how work is split. Every row is processed either way, and no
 result depends on it.
-
-A hot key is split into shares of about 4,000 rows or an 8,000th of the table, whichever is more.
-So there are never more than 8,192 hot keys, or cuts between shares, however large the table.
 """
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,31 +21,23 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def hot_key_shares(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> dict[int, int]:
-    """For each hot key's hash, the number of shares that its rows should be split into."""
-    return {
-        key: len(found) // PROBED_ROWS_PER_SHARE + 1
-        for key, found in _probe(rows, keys, row_id).items()
-    }
-
+    """For each hot key's hash, the number of shares that its rows should be split into.
 
-def hot_key_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[int, list]:
-    """For each hot key's hash, ascending values of ``order`` that cut its rows into shares."""
-    step = PROBED_ROWS_PER_SHARE
-    return {key: sorted(found)[step - 1 :: step] for key, found in _probe(rows, keys, order).items()}
-
-
-def _probe(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> dict[int, list[tuple]]:
-    """The ids of randomly chosen rows, for the keys that were chosen often enough to be hot."""
+    A share has about 4,000 rows or an 8,000th of the table, whichever is more. So there are at
+    most 8,192 hot keys, and twice as many shares, however large the table is. ``row_id`` are the
+    columns that tell rows apart; choosing rows by their hash lets the choice reach the scan.
+    """
     draw = F.xxhash64(F.lit("probe"), *row_id)
     probed = (
         rows.where(draw.between(0, 2**64 // PROBE_ONE_IN))
-        .select(draw.alias("draw"), key_hash(keys), *row_id)
+        .select(key_hash(keys), draw.alias("draw"))
         # After this shuffle any leading rows are a fair choice, and no task sees all of them.
         .repartition("draw")
         .sortWithinPartitions("draw")
         .take(MAX_PROBED_ROWS)
     )
-    found = defaultdict(list)
-    for _, key, *identity in probed:
-        found[key].append(tuple(identity))
-    return {key: ids for key, ids in found.items() if len(ids) >= PROBED_ROWS_PER_SHARE}
+    return {
+        key: seen // PROBED_ROWS_PER_SHARE + 1
+        for key, seen in Counter(key for key, _ in probed).items()
+        if seen >= PROBED_ROWS_PER_SHARE
+    }

@@ -86,6 +86,8 @@ def approx_frequent_fault_customers(
         .withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("group")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # One group rather than none, so that an empty table gives no sketch to read.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
         .select(F.inline(tracked).alias("customer_id", "approx_faults"), "total_rows")
         .where(F.col("approx_faults") >= F.col("total_rows") * share)

@@ -11,7 +11,7 @@ from fieldops.functions import is_true, rules
 from fieldops.functions.dates import date_from_key
 from fieldops.functions.keys import TICKET_KEY
 from fieldops.operators import device_reports, feeds
-from fieldops.operators.sequences import OrderedGroups
+from fieldops.operators.sequences import OrderedGroups, latest
 from fieldops.sources.scratch import materialize
 from fieldops.sources.tables import Tables
 from fieldops.warehouse import Warehouse
@@ -52,7 +52,7 @@ def build_fact_engineer_visits(
     parsed = device_reports.parse_reports(source.read("visit_feed"))
     reports = materialize(device_reports.without_good_payloads(parsed))
     built.store(VISIT_QUARANTINE, device_reports.rejected(reports).distinct())
-    visits = feeds.latest(device_reports.accepted(reports), ["visit_id"], ["message_id"])
+    visits = latest(device_reports.accepted(reports), ["visit_id"], ["message_id"])
     return built.store("fact_engineer_visits", visits)
 
 

@@ -4,7 +4,6 @@ Without a ``warehouse`` location a load is a trial run into the cluster's shared
 """
 
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +24,7 @@ def scan_table(spark: SparkSession, location: str, table: str = "fact_orders") -
 
 def load_star_schema(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Replace the seven warehouse tables from a delivery, and count what was stored."""
-    stored = Warehouse.load(Tables(spark, location), warehouse)
-    counts = (
-        stored.read(name).agg(
-            F.lit(name).alias("table_name"),
-            F.lit(position).cast("bigint").alias("load_order"),
-            F.count("*").alias("row_count"),
-        )
-        for position, name in enumerate(STAR, start=1)
-    )
-    return reduce(DataFrame.union, counts)
+    return Warehouse.load(Tables(spark, location), warehouse).row_counts()
 
 
 def load_overwrite(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:

@@ -11,8 +11,9 @@ from fieldops.functions import is_true
 from fieldops.functions.dates import days_between
 from fieldops.functions.keys import ORDER_KEY
 from fieldops.operators import semantic
-from fieldops.operators.feeds import ORDER_VERSION, latest, order_facts
+from fieldops.operators.feeds import ORDER_VERSION, order_facts
 from fieldops.operators.joins import look_up
+from fieldops.operators.sequences import latest
 from fieldops.sources.blocks import number_block
 from fieldops.streaming.job import FeedJob
 from fieldops.streaming.tables import BATCH, BatchLog, Snapshots, current

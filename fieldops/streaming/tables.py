@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldops.operators.feeds import latest
+from fieldops.operators.sequences import latest
 from fieldops.sources import files
 from fieldops.sources.blocks import BLOCK, blocks_of
 from fieldops.sources.literals import literal_frame

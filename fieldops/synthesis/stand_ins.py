@@ -13,6 +13,7 @@ from fieldops.sources.schemas import key_of
 from fieldops.sources.tables import Tables
 from fieldops.synthesis import tables as make
 from fieldops.synthesis.references import DateKeys, StoredKeys, assign_either
+from fieldops.warehouse import Warehouse
 
 
 class _RealStar(Tables):
@@ -35,6 +36,27 @@ class _RealStar(Tables):
         return make.Dimensions(*keys, self.days())
 
 
+def synth_star_schema(
+    spark: SparkSession, location: str, warehouse: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Load a whole stand-in warehouse of the real one's size and period, and count its rows."""
+    real = _RealStar(spark, location)
+    days = real.days()
+    size = make.StarSize(
+        customers=real.size("dim_customers"),
+        engineers=real.size("dim_engineers"),
+        exchanges=real.size("dim_exchanges"),
+        orders=real.size("fact_orders"),
+        tickets=real.size("fact_fault_tickets"),
+        visits=real.size("fact_engineer_visits"),
+        first_day=days.first,
+        last_day=days.last,
+    )
+    stored = Warehouse.for_loading(real, warehouse)
+    stored.replace_star(make.star(spark, size, seed))
+    return stored.row_counts()
+
+
 def synth_customers(spark: SparkSession, location: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A stand-in customer dimension."""
     return make.customers(spark, _RealStar(spark, location).size("dim_customers"), seed)

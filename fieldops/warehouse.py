@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import NamedTuple, Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldops.operators import semantic
 from fieldops.sources import files
@@ -133,6 +135,18 @@ class Warehouse(Tables):
         self.refresh_readers(name)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def row_counts(self) -> DataFrame:
+        """The seven tables in load order, with the rows stored in each."""
+        counts = (
+            self.read(name).agg(
+                F.lit(name).alias("table_name"),
+                F.lit(position).cast("bigint").alias("load_order"),
+                F.count("*").alias("row_count"),
+            )
+            for position, name in enumerate(STAR, start=1)
+        )
+        return reduce(DataFrame.union, counts)
+
     def refresh_readers(self, table: str) -> None:
         """Have the published names that read a table look for its files again."""
         views = [name for name, view in VIEWS.items() if table in (view.fact, view.dimension)]

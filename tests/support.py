@@ -1,14 +1,15 @@
 """Building small tables, asking DuckDB, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fieldops.jobs import Job, stated_sql
@@ -38,6 +39,20 @@ CALENDAR = [
 ]
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
+
+
 def write_table(path: Path, name: str, rows: Iterable[Mapping | tuple]) -> None:
     """Write rows as one Parquet file. A tuple has every column; a mapping's missing ones are null."""
     schema = to_arrow_schema(SCHEMAS[name])

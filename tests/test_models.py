@@ -1,0 +1,172 @@
+"""Held-out accuracy, freedom from leaks, and behaviour on odd or missing history."""
+
+from datetime import timedelta
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from fieldops.domain import FAULT_TYPES
+from fieldops.models import predictions
+from fieldops.models.clusters import cluster_exchanges_by_fault_mix
+from fieldops.models.forecast import forecast_daily_orders
+from fieldops.sources.schemas import STAR
+from tests.brute_force import once
+from tests.support import DAYS, ask_duckdb, assert_same_rows, key_of_day, read_records, write_tables
+
+# Each classifier, the least area under the ROC curve that it must reach, and its true labels.
+CLASSIFIERS = {
+    "sla_breach": (
+        predictions.predict_sla_breach,
+        0.64,
+        """
+        SELECT DISTINCT order_id, sla_breached
+        FROM fact_orders JOIN dim_date ON date_id = order_date_id
+        WHERE year = 2025 AND status = 'Completed' AND sla_breached IS NOT NULL
+        """,
+    ),
+    "missed_visit": (
+        predictions.predict_missed_visit,
+        0.60,
+        """
+        SELECT DISTINCT visit_id, visit_status = 'Missed'
+        FROM fact_engineer_visits JOIN dim_date ON date_id = scheduled_date_id
+        WHERE year = 2025 AND visit_status IN ('Completed', 'Missed')
+        """,
+    ),
+    "repeat_fault": (
+        predictions.predict_repeat_fault,
+        0.65,
+        """
+        WITH tickets AS (FROM fact_fault_tickets JOIN dim_date ON date_id = reported_date_id)
+        SELECT t.ticket_id, bool_or(later.full_date - t.full_date BETWEEN 1 AND 30)
+        FROM tickets AS t JOIN tickets AS later USING (customer_id)
+        WHERE t.date_id BETWEEN 20250101 AND 20251201
+        GROUP BY ALL
+        """,
+    ),
+}
+
+
+def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
+    positives, negatives = labels.sum(), (~labels).sum()
+    return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+
+
+def with_other_future(folder, location: str, table: str, date_column: str, since: int, **values) -> str:
+    """The same star, but with other values in a fact's rows from a day on."""
+    tables = {name: read_records(location, name) for name in STAR}
+    tables[table] = [row | values if (row[date_column] or 0) >= since else row for row in tables[table]]
+    return write_tables(folder, **tables)
+
+
+@pytest.mark.parametrize("name", CLASSIFIERS)
+def test_classifiers_rank_and_are_calibrated_on_the_next_year(spark, sample, name):
+    job, least_area, truth = CLASSIFIERS[name]
+    scored = job(spark, sample).toArrow()
+    assert_same_rows(scored.select([0, 1]), ask_duckdb(sample, truth))
+    labels, probabilities = scored[1].to_pandas(), scored[2].to_pandas()
+    assert probabilities.between(0, 1).all()
+    assert area_under_roc(labels, probabilities) >= least_area
+    assert probabilities.mean() == pytest.approx(labels.mean(), abs=0.03)
+
+
+def test_resolution_estimates_beat_the_median(spark, sample, tmp_path):
+    scored = predictions.predict_resolution_hours(spark, sample, str(tmp_path)).toArrow().to_pandas()
+    tickets = pd.DataFrame(once(sample, "fact_fault_tickets"))
+    training = tickets.resolution_time_hours[tickets.reported_date_id // 10_000 == 2024]
+    actual = scored.resolution_time_hours
+    baseline = (actual - training[training > 0].median()).abs().mean()
+    assert (actual - scored.predicted_hours).abs().mean() <= 0.93 * baseline
+    assert (scored.predicted_hours > 0).all()
+    assert {path.name for path in tmp_path.iterdir()} == {"shared", "engineer_id", "exchange_id"}
+
+
+def test_scores_do_not_see_the_outcomes_that_they_predict(spark, tmp_path, messy, as_if_large):
+    altered = with_other_future(
+        tmp_path, messy, "fact_orders", "order_date_id", 20250101, sla_breached=True
+    )
+    before, after = (
+        {row[0]: row[2] for row in predictions.predict_sla_breach(spark, location).collect()}
+        for location in (messy, altered)
+    )
+    assert before and all(0 < probability < 1 for probability in before.values())
+    assert {order: after[order] for order in before} == pytest.approx(before, rel=1e-4)
+
+
+def test_recurrence_scores_do_not_see_later_tickets(spark, tmp_path, messy):
+    altered = with_other_future(
+        tmp_path, messy, "fact_fault_tickets", "reported_date_id", 20250901, customer_id=None
+    )
+    before, after = (
+        {row[0]: row[2] for row in predictions.predict_repeat_fault(spark, location).collect()}
+        for location in (messy, altered)
+    )
+    assert 0 < len(after) < len(before)
+    assert {ticket: before[ticket] for ticket in after} == pytest.approx(after, rel=1e-4)
+
+
+@pytest.mark.parametrize("job", [predictions.predict_missed_visit, predictions.predict_resolution_hours])
+def test_a_row_of_nulls_is_scored_even_without_history(spark, tmp_path, job):
+    visit = {"visit_id": "VIS1", "scheduled_date_id": 20250301, "visit_status": "Missed"}
+    ticket = {"ticket_id": "TCK1", "reported_date_id": 20250301, "resolution_time_hours": 5.0}
+    location = write_tables(tmp_path, fact_engineer_visits=[visit], fact_fault_tickets=[ticket])
+    ((_, _, estimate),) = job(spark, location).collect()
+    assert 0 < estimate < 100
+
+
+def test_forecast_follows_weekday_and_season_and_ignores_a_bulk_entry(spark, tmp_path):
+    def demand(day, order_type: str) -> int:
+        winter_rush = order_type == "Repair" and day.month == 12 and day.day > 3
+        bulk_entry = 3000 * (day == DAYS[-1] - timedelta(days=35))
+        return (4 if day.weekday() >= 5 else 12) * (2 if winter_rush else 1) + bulk_entry
+
+    placed = [(d, kind) for d in DAYS for kind in ("Repair", None) for _ in range(demand(d, kind))]
+    orders = [
+        {"order_id": f"ORD{n}", "order_date_id": key_of_day(day), "order_type": kind}
+        for n, (day, kind) in enumerate(placed)
+    ]
+    rows = forecast_daily_orders(spark, write_tables(tmp_path, fact_orders=orders)).collect()
+    assert len(rows) == 2 * 28
+    assert all(row.forecast_orders == pytest.approx(row.actual_orders, rel=0.25) for row in rows)
+
+
+def test_forecast_total_is_near_the_real_one(spark, sample):
+    rows = forecast_daily_orders(spark, sample).toArrow().to_pandas()
+    assert (rows.forecast_orders >= 0).all()
+    assert set(rows.groupby(["region", "order_type"], dropna=False).size()) == {28}
+    assert rows.forecast_orders.sum() == pytest.approx(rows.actual_orders.sum(), rel=0.2)
+
+
+def test_forecast_does_not_see_the_held_out_days(spark, tmp_path, messy):
+    altered = with_other_future(
+        tmp_path, messy, "fact_orders", "order_date_id", key_of_day(DAYS[-28]), order_type="New"
+    )
+    before, after = (forecast_daily_orders(spark, at).drop("actual_orders") for at in (messy, altered))
+    assert_same_rows(after, before)
+
+
+def test_clusters_are_tight_and_numbered_by_their_lowest_exchange(spark, sample):
+    found = cluster_exchanges_by_fault_mix(spark, sample).toArrow().to_pandas()
+    found = found.set_index("exchange_id").sort_index()
+    tickets = pd.DataFrame(once(sample, "fact_fault_tickets"))
+    known = [row["exchange_id"] for row in read_records(sample, "dim_exchanges")]
+    tickets = tickets[tickets.fault_type.isin(FAULT_TYPES) & tickets.exchange_id.isin(known)]
+    points = pd.crosstab(tickets.exchange_id, tickets.fault_type, normalize="index")
+    means = points.groupby(found.cluster_id).mean()
+    distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
+
+    assert found.tickets.to_dict() == tickets.exchange_id.value_counts().to_dict()
+    assert list(found.cluster_id.unique()) == [1, 2, 3, 4]
+    assert np.allclose(found.distance, distances[np.arange(len(found)), found.cluster_id - 1])
+    assert (distances.argmin(axis=1) + 1 == found.cluster_id).mean() >= 0.98
+    assert (found.distance**2).sum() <= 0.35 * ((points - points.mean()) ** 2).to_numpy().sum()
+
+
+def test_fewer_mixes_than_clusters_each_get_their_own(spark, tmp_path):
+    faults = {"X1": "Slow Speed", "X2": "Line Fault", "X3": "Slow Speed", "X4": "slow speed"}
+    tickets = [{"ticket_id": x, "exchange_id": x, "fault_type": fault} for x, fault in faults.items()]
+    exchanges = [{"exchange_id": exchange} for exchange in faults]
+    location = write_tables(tmp_path, fact_fault_tickets=tickets, dim_exchanges=exchanges)
+    expected = [("X1", 1, 1, 0.0), ("X2", 1, 2, 0.0), ("X3", 1, 1, 0.0)]
+    assert_same_rows(cluster_exchanges_by_fault_mix(spark, location), expected)

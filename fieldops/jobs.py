@@ -1,4 +1,4 @@
-"""The catalogue of jobs: public functions that take ``(spark, location)`` and return a DataFrame."""
+"""The catalogue of jobs: the public functions from ``(spark, location)`` to a DataFrame."""
 
 import importlib
 import inspect

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldops.domain import FAULT_TYPES
 from fieldops.functions.draws import DEFAULT_SEED
-from fieldops.sources.scratch import materialize, materialize_measuring
+from fieldops.sources.scratch import materialize
 from fieldops.sources.tables import Tables
 
 # k-means can settle on a poor grouping, so the best of several starts is kept.
@@ -49,10 +49,8 @@ def _best_model(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
 
 def _with_cluster(mixes: DataFrame, clusters: int, seed: int) -> DataFrame:
     features = array_to_vector(F.array(_SHARES))
-    points, different = materialize_measuring(
-        mixes.groupBy(_SHARES).agg(F.count("*").alias("exchanges")), F.count("*")
-    )
-    if different <= clusters:
+    points = materialize(mixes.groupBy(_SHARES).agg(F.count("*").alias("exchanges")))
+    if points.count() <= clusters:
         return mixes.withColumn("prediction", F.array(_SHARES))
     model = _best_model(points.withColumn("features", features), clusters, seed)
     return model.transform(mixes.withColumn("features", features))

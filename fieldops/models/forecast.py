@@ -69,7 +69,7 @@ def forecast_daily_orders(spark: SparkSession, location: str, horizon: int = 28)
 
 
 def _training_days(daily: DataFrame) -> DataFrame:
-    """Per past day, its ``total`` with outliers damped, and the ``weight`` that does the damping."""
+    """Per past day, its ``total`` with outliers damped, and the ``weight`` that damps them."""
     totals = daily.where(F.col("ahead") <= 0).groupBy("ahead").agg(F.sum("orders").alias("raw"))
     busy_day = totals.select(F.percentile("raw", 0.9)).scalar()
     total = F.least("raw", busy_day * OUTLIER_FACTOR)

@@ -9,18 +9,22 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.operators.joins import look_up
+from fieldops.sources import files
 from fieldops.sources.literals import literal_frame
 
 # The ridge penalty, as a number of examples that show no effect of any feature.
 PRIOR_EXAMPLES = 30
 
+_SharedModel = LogisticRegressionModel | LinearRegressionModel
+
 
 @dataclass(frozen=True)
 class LinearPredictor(ABC):
@@ -38,93 +42,95 @@ class LinearPredictor(ABC):
 
     def train(self, examples: DataFrame, path: str) -> None:
         """Fit the model and store it under ``path``, in place of any before."""
-        spark = examples.sparkSession
         examples = examples.withColumn("label", self.label.cast("double"))
         # Two featureless examples act as a prior, so that a model exists for any history.
-        prior = literal_frame(spark, [(0.0,), (1.0,)], "label double")
-        fitted = self._with_vector(examples.unionByName(prior, allowMissingColumns=True))
-        penalty = PRIOR_EXAMPLES / max(examples.count(), PRIOR_EXAMPLES)
-        self._estimator(penalty).fit(fitted).write().overwrite().save(f"{path}/shared")
-
-        scored = self._with_margin(self._load(f"{path}/shared"), self._with_vector(examples))
-        error, evidence = self._error_and_evidence(F.col("margin"), F.col("label"))
-        effect = F.sum(error) / (F.sum(evidence) + self.unit_shrinkage)
+        prior = literal_frame(examples.sparkSession, [(0.0,), (1.0,)], "label double")
+        vectors = examples.unionByName(prior, allowMissingColumns=True).select(
+            "label", array_to_vector(F.array(*self.features)).alias("features")
+        )
+        model = self._estimator(PRIOR_EXAMPLES / max(examples.count(), PRIOR_EXAMPLES)).fit(vectors)
+        model.write().overwrite().save(f"{path}/shared")
+
+        # An effect is one Newton step from the model so far.
+        estimate = self._estimate(F.col("margin"))
+        evidence = F.sum(self._evidence(estimate)) + self.unit_shrinkage
+        effect = F.sum(F.col("label") - estimate) / evidence
+        scored = self._with_margin(examples, model)
         for unit in self.units:
             effects = scored.dropna(subset=unit).groupBy(unit).agg(effect.alias("effect"))
             effects.write.parquet(f"{path}/{unit}", mode="overwrite")
             scored = self._add_effects(scored, path, unit, probe=examples)
 
+    def is_stored(self, spark: SparkSession, path: str) -> bool:
+        """Whether every part of a model has been written under ``path``."""
+        parts = ("shared/data", *self.units)
+        return all(files.is_complete(spark, f"{path}/{part}") for part in parts)
+
     def score(self, examples: DataFrame, path: str) -> DataFrame:
         """Add ``estimate``, which is never null, from the model stored under ``path``."""
-        scored = self._with_margin(self._load(f"{path}/shared"), self._with_vector(examples))
+        scored = self._with_margin(examples, self._load(f"{path}/shared"))
         for unit in self.units:
             scored = self._add_effects(scored, path, unit, probe=examples)
         return scored.select(*examples.columns, self._estimate(F.col("margin")).alias("estimate"))
 
-    def _with_vector(self, examples: DataFrame) -> DataFrame:
-        return examples.withColumn("features", array_to_vector(F.array(*self.features)))
+    def _with_margin(self, examples: DataFrame, model: _SharedModel) -> DataFrame:
+        """As a plain expression, so that scoring builds no vector for each row."""
+        terms = zip(self.features, model.coefficients.toArray().tolist(), strict=True)
+        margin = sum((feature * weight for feature, weight in terms), F.lit(model.intercept))
+        return examples.withColumn("margin", margin)
 
     def _add_effects(self, scored: DataFrame, path: str, unit: str, probe: DataFrame) -> DataFrame:
         reader = scored.sparkSession.read.schema(f"{unit} string, effect double")
-        joined = look_up(scored, reader.parquet(f"{path}/{unit}"), [unit], [self.row_id], probe=probe)
-        margin = F.col("margin") + F.coalesce("effect", F.lit(0.0))
-        return joined.withColumn("margin", margin).drop("effect")
-
-    @abstractmethod
-    def _estimator(self, penalty: float):
-        """The Spark ML estimator for the shared features."""
+        return (
+            look_up(scored, reader.parquet(f"{path}/{unit}"), [unit], [self.row_id], probe=probe)
+            .withColumn("margin", F.col("margin") + F.coalesce("effect", F.lit(0.0)))
+            .drop("effect")
+        )
 
     @abstractmethod
-    def _load(self, path: str):
-        """The stored Spark ML model."""
+    def _estimator(self, penalty: float) -> Estimator:
+        """What fits the shared features."""
 
     @abstractmethod
-    def _with_margin(self, model, examples: DataFrame) -> DataFrame:
-        """Add ``margin``, the weighted sum of the features."""
+    def _load(self, path: str) -> _SharedModel:
+        """The stored fit of the shared features."""
 
     @abstractmethod
     def _estimate(self, margin: Column) -> Column:
-        """The expected label at a margin."""
+        """The expected label at a weighted sum of features and effects."""
 
     @abstractmethod
-    def _error_and_evidence(self, margin: Column, label: Column) -> tuple[Column, Column]:
-        """Slope and curvature of an example's log-likelihood, for one Newton step."""
+    def _evidence(self, estimate: Column) -> Column:
+        """How much one example can tell: the curvature of its log-likelihood."""
 
 
 class ProbabilityPredictor(LinearPredictor):
     """Logistic regression of a yes-or-no label."""
 
-    def _estimator(self, penalty: float) -> LogisticRegression:
+    def _estimator(self, penalty: float) -> Estimator:
         return LogisticRegression(regParam=penalty, tol=1e-4)
 
-    def _load(self, path: str) -> LogisticRegressionModel:
+    def _load(self, path: str) -> _SharedModel:
         return LogisticRegressionModel.load(path)
 
-    def _with_margin(self, model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
-        return model.transform(examples).withColumn("margin", vector_to_array(F.col("rawPrediction"))[1])
-
     def _estimate(self, margin: Column) -> Column:
         return 1 / (1 + F.exp(-margin))
 
-    def _error_and_evidence(self, margin: Column, label: Column) -> tuple[Column, Column]:
-        probability = self._estimate(margin)
-        return label - probability, probability * (1 - probability)
+    def _evidence(self, estimate: Column) -> Column:
+        return estimate * (1 - estimate)
 
 
 class ValuePredictor(LinearPredictor):
     """Least-squares regression of a number."""
 
-    def _estimator(self, penalty: float) -> LinearRegression:
+    def _estimator(self, penalty: float) -> Estimator:
         return LinearRegression(regParam=penalty, solver="normal")
 
-    def _load(self, path: str) -> LinearRegressionModel:
+    def _load(self, path: str) -> _SharedModel:
         return LinearRegressionModel.load(path)
 
-    def _with_margin(self, model: LinearRegressionModel, examples: DataFrame) -> DataFrame:
-        return model.transform(examples).withColumnRenamed("prediction", "margin")
-
     def _estimate(self, margin: Column) -> Column:
         return margin
 
-    def _error_and_evidence(self, margin: Column, label: Column) -> tuple[Column, Column]:
-        return label - margin, F.lit(1.0)
+    def _evidence(self, estimate: Column) -> Column:
+        return F.lit(1.0)

@@ -1,13 +1,13 @@
 """Predictions made when a job is placed or booked, from only what is known by then.
 
-Each job trains on one year, stores the model under ``model``, and scores the following year with
-the stored model, beside what really happened. Without a ``model`` location it is a trial run into
-the cluster's shared working folder.
+Each ``predict_`` job trains on one year, stores the model under ``model``, and scores the next
+year with the stored model, beside what really happened. Without a ``model`` location it is a
+trial run into the cluster's shared working folder.
 """
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldops import domain
@@ -15,7 +15,7 @@ from fieldops.functions import is_true
 from fieldops.functions.dates import days_between
 from fieldops.models import features
 from fieldops.models.linear import LinearPredictor, ProbabilityPredictor, ValuePredictor
-from fieldops.operators.calendar import first_day, on_calendar
+from fieldops.operators.calendar import first_day, with_calendar
 from fieldops.operators.dimensions import with_attributes
 from fieldops.operators.joins import look_up
 from fieldops.sources.scratch import materialize, scratch_folder
@@ -24,6 +24,7 @@ from fieldops.sources.tables import Tables
 TRAINING_YEAR = 2024
 RECURRENCE_DAYS = 30
 
+_GENEROUS_TARGET_DAYS = 30
 _LOOK_BACK_DAYS = (7, 30, 90, 270)
 _JOB_KEYS = ("customer_id", "engineer_id", "exchange_id")
 _ENGINEER_ATTRIBUTES = ("engineer_region", "team", "experience_years")
@@ -31,7 +32,7 @@ _JOB_ATTRIBUTES = ("customer_type", "exchange_region", *_ENGINEER_ATTRIBUTES)
 
 
 def _dated(rows: DataFrame, tables: Tables, key: str) -> DataFrame:
-    return on_calendar(rows, tables.read("dim_date"), key, "full_date", "day_of_week", "year")
+    return with_calendar(rows, tables.read("dim_date"), key, "full_date", "day_of_week", "year")
 
 
 def _train_and_score(
@@ -43,30 +44,56 @@ def _train_and_score(
     return predictor.score(examples.where(F.col("year") == year + 1), model)
 
 
-def predict_sla_breach(
-    spark: SparkSession, location: str, model: str | None = None, training_year: int = TRAINING_YEAR
-) -> DataFrame:
-    """How likely each order was to breach its SLA when it was placed."""
-    tables = Tables(spark, location)
-    orders = tables.read_once(
-        "fact_orders", *_JOB_KEYS, "order_date_id", "order_type", "status", "sla_target_days", "sla_breached"
-    ).where((F.col("status") == "Completed") & F.col("sla_breached").isNotNull())
-    examples = with_attributes(_dated(orders, tables, "order_date_id"), tables, _JOB_ATTRIBUTES, ["order_id"])
-    predictor = ProbabilityPredictor(
+def _placed_orders(tables: Tables, condition: Column) -> DataFrame:
+    """The orders that meet a condition, with what was known when they were placed."""
+    own = ("order_date_id", "order_type", "status", "sla_target_days", "sla_breached")
+    orders = tables.read_once("fact_orders", *_JOB_KEYS, *own).where(condition)
+    dated = _dated(orders, tables, "order_date_id")
+    return with_attributes(dated, tables, _JOB_ATTRIBUTES, row_id=["order_id"])
+
+
+def _judged_orders(tables: Tables) -> DataFrame:
+    judged = (F.col("status") == "Completed") & F.col("sla_breached").isNotNull()
+    return _placed_orders(tables, judged)
+
+
+def _breach_predictor() -> LinearPredictor:
+    return ProbabilityPredictor(
         row_id="order_id",
         label=F.col("sla_breached"),
         features=[
             *features.one_hot("order_type", domain.ORDER_TYPES),
-            *features.bounded(F.log1p("sla_target_days"), 0, math.log1p(30)),
+            *features.bounded(F.log1p("sla_target_days"), 0, math.log1p(_GENEROUS_TARGET_DAYS)),
             *features.job_features(),
         ],
         units=["exchange_id", "engineer_id"],
     )
-    return _train_and_score(predictor, examples, model, training_year).select(
+
+
+def predict_sla_breach(
+    spark: SparkSession, location: str, model: str | None = None, training_year: int = TRAINING_YEAR
+) -> DataFrame:
+    """How likely each completed order was to breach its SLA when it was placed."""
+    examples = _judged_orders(Tables(spark, location))
+    return _train_and_score(_breach_predictor(), examples, model, training_year).select(
         "order_id", "sla_breached", F.col("estimate").alias("breach_probability")
     )
 
 
+def pending_order_risk(spark: SparkSession, location: str, model: str | None = None) -> DataFrame:
+    """How likely each pending order is to breach its SLA, so that the worst can be chased.
+
+    Uses the breach model stored under ``model``. If there is none, one is first trained on all
+    completed orders and stored there.
+    """
+    tables, predictor = Tables(spark, location), _breach_predictor()
+    model = model or scratch_folder(spark)
+    if not predictor.is_stored(spark, model):
+        predictor.train(materialize(_judged_orders(tables)), model)
+    scored = predictor.score(_placed_orders(tables, F.col("status") == "Pending"), model)
+    return scored.select("order_id", F.col("estimate").alias("breach_probability"))
+
+
 def predict_resolution_hours(
     spark: SparkSession, location: str, model: str | None = None, training_year: int = TRAINING_YEAR
 ) -> DataFrame:
@@ -156,8 +183,9 @@ def predict_repeat_fault(
     Tickets of a year's last 30 days are left out, as their outcome lies in the next year.
     """
     tables = Tables(spark, location)
-    tickets = tables.read_once("fact_fault_tickets", "customer_id", "reported_date_id", "fault_type")
-    tickets = _dated(tickets.dropna(subset="customer_id"), tables, "reported_date_id")
+    reported = "reported_date_id"
+    tickets = tables.read_once("fact_fault_tickets", "customer_id", reported, "fault_type")
+    tickets = _dated(tickets, tables, reported).dropna(subset=["customer_id", "full_date"])
     histories = _fault_histories(tickets, tables.read("dim_date"))
     decided = tickets.where(F.year(F.date_add("full_date", RECURRENCE_DAYS)) == F.col("year"))
     examples = look_up(

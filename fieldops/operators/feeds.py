@@ -13,6 +13,7 @@ from fieldops.sources.schemas import FACTS
 # Of two messages about an order, the one greater in these holds the later state. Arrival says
 # nothing, since messages overtake each other.
 ORDER_VERSION = ("changed_at", "message_id")
+ORDER_VERSION_COLUMNS = "changed_at timestamp_ntz, message_id bigint"
 
 
 def with_order_rules(messages: DataFrame) -> DataFrame:

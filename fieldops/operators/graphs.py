@@ -1,22 +1,23 @@
 """Graph algorithms as repeated joins.
 
-Each step is written to shared storage, so a lost executor costs one step at most. Nodes with a
+Progress is written to shared storage, so a lost executor costs a few steps at most. Nodes with a
 large share of the edges are split over tasks, and no algorithm has a limit on depth.
 """
 
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldops.operators.joins import look_up
-from fieldops.sources.scratch import materialize, materialize_measuring
+from fieldops.sources.scratch import cached, materialize
 
 EDGE = ["source", "target"]
 
 # A node's outgoing edges are joined in parts of about this many.
 EDGES_PER_PART = 4096
+_ITERATIONS_PER_WRITE = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,8 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for step in count():
-        edges, remaining = materialize_measuring(_undirected(edges), F.count("*"))
-        if not remaining:
+        edges = materialize(_undirected(edges))
+        if edges.isEmpty():
             break
         merges.append(materialize(_lowest_neighbours(edges, step)))
         edges = _contract(edges, merges[-1])
@@ -84,8 +85,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     settled = pointers.where(rooted)
     # Of the open nodes that have a root, the nearest to it settles in every step. So once a step
     # settles nothing, only loops are left.
-    newly_settled = True
-    while newly_settled:
+    while not pointers.where(rooted).isEmpty():
         still_open = pointers.where(~rooted)
         onward = settled.union(still_open).toDF("ancestor", "next", "further", "rooted")
         jumped = look_up(still_open.drop("rooted"), onward, ["ancestor"], row_id=["node"]).select(
@@ -94,7 +94,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
             (F.col("depth") + F.col("further")).alias("depth"),
             "rooted",
         )
-        pointers, newly_settled = materialize_measuring(jumped, F.count_if(rooted))
+        pointers = materialize(jumped)
         settled = settled.union(pointers.where(rooted))
     looping = pointers.where(~rooted).select("node")
     found = settled.select("node", F.col("ancestor").alias("root"), "depth")
@@ -104,38 +104,33 @@ def find_roots(nodes: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``node``, ``weight_in``, ``weight_out`` and ``score`` from distinct edges with a ``weight``.
 
-    Nodes pass their score on in proportion to the weights. Those without outgoing edges spread
-    theirs over all nodes, so the scores always add up to 1.
+    Nodes pass their score on in proportion to the weights. Dead ends, which have no outgoing
+    edge, spread theirs over all nodes, so the scores always add up to 1. As they all do the same,
+    one is the ``holder`` of their joint score until the last iteration (Ipsen and Selee, 2007).
+    An iteration is then just a join and a sum, with no total to wait for.
     """
     edges = materialize(edges)
-    nodes, size = materialize_measuring(_degrees(edges), F.count("*"))
-    scores = nodes.withColumn("score", F.lit(1 / max(size, 1)))
-    if not size:
-        return scores.drop("parts")
-
-    # Partitioned and sorted once, so that an iteration shuffles the scores but not the edges.
-    links = (
-        look_up(edges, nodes.withColumnRenamed("node", "source"), ["source"], row_id=EDGE)
-        .select(
-            F.col("source").alias("node"),
-            F.pmod(F.xxhash64("target"), "parts").alias("part"),
-            "target",
-            (F.col("weight") / F.col("weight_out")).alias("share"),
-        )
-        .repartition("node", "part")
-        .sortWithinPartitions("node", "part")
-        .persist()
+    nodes = materialize(_degrees(edges))
+    dead_end = F.col("weight_out") == 0
+    size, sink = nodes.agg(F.count("*"), F.min(F.when(dead_end, F.col("node")))).first()
+    even_share = 1 / max(size, 1)
+    fan_out = F.when(dead_end, size).otherwise(F.col("edges_out"))
+    nodes = nodes.withColumns(
+        {
+            "holder": F.when(dead_end, F.lit(sink)).otherwise(F.col("node")),
+            "parts": F.ceil(fan_out / EDGES_PER_PART),
+        }
     )
-    try:
-        for _ in range(iterations):
-            received, passed_on = materialize_measuring(
-                _pass_scores(scores, links), F.sum("received")
-            )
-            evenly = (1 - damping * passed_on) / size
-            scores = received.withColumn("score", F.col("received") * damping + evenly).drop("received")
-    finally:
-        links.unpersist()
-    return scores.drop("parts")
+    restarts = nodes.withColumn("score", F.lit((1 - damping) * even_share))
+
+    with cached(_links(edges, nodes, sink, even_share)) as links:
+        amounts = nodes.withColumn("score", F.lit(even_share))
+        for done in range(iterations):
+            held = amounts.groupBy("holder").agg(*_added_up("parts"))
+            if done and done % _ITERATIONS_PER_WRITE == 0:
+                held = materialize(held)
+            amounts = restarts.unionByName(_send(held, links, damping), allowMissingColumns=True)
+        return materialize(amounts.groupBy("node").agg(*_added_up("weight_in", "weight_out")))
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
@@ -146,21 +141,41 @@ def _degrees(edges: DataFrame) -> DataFrame:
         .agg(
             F.sum(F.when(outgoing, 0).otherwise(F.col("weight"))).alias("weight_in"),
             F.sum(F.when(outgoing, F.col("weight")).otherwise(0)).alias("weight_out"),
-            (F.floor(F.count_if(outgoing) / EDGES_PER_PART) + 1).alias("parts"),
+            F.count_if(outgoing).alias("edges_out"),
         )
     )
 
 
-def _pass_scores(scores: DataFrame, links: DataFrame) -> DataFrame:
-    """Each node's own columns and the score that it ``received`` along the edges."""
-    sent = (
-        scores.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .join(links, ["node", "part"])
-        .select(F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("received"))
+def _links(edges: DataFrame, nodes: DataFrame, sink: object, even_share: float) -> DataFrame:
+    """The ``share`` of each source's score that goes to each ``node``, the sink's included.
+
+    Partitioned and sorted once, so that an iteration shuffles the scores but not the links.
+    """
+    targets = nodes.select(F.col("node").alias("target"), "holder")
+    sources = nodes.select(F.col("node").alias("source"), "weight_out", "parts")
+    if sink is not None:
+        from_sink = targets.select(F.lit(sink).alias("source"), "target")
+        edges = edges.unionByName(from_sink, allowMissingColumns=True)
+    links = look_up(edges, sources, ["source"], row_id=EDGE)
+    links = look_up(links, targets, ["target"], row_id=EDGE, probe=edges)
+    share = F.coalesce(F.try_divide("weight", "weight_out"), F.lit(even_share))
+    return (
+        links.withColumns({"part": F.pmod(F.xxhash64("target"), "parts"), "share": share})
+        .select("source", "part", F.col("target").alias("node"), "holder", "share")
+        .repartition("source", "part")
+        .sortWithinPartitions("source", "part")
     )
-    own = scores.drop("score").withColumn("received", F.lit(0.0))
+
+
+def _send(held: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     return (
-        own.unionByName(sent, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(*(F.sum(name).alias(name) for name in own.columns[1:]))
+        held.select(F.col("holder").alias("source"), parts.alias("part"), "score")
+        .join(links, ["source", "part"])
+        .select("node", "holder", (F.col("score") * F.col("share") * damping).alias("score"))
     )
+
+
+def _added_up(*own_columns: str) -> list[Column]:
+    """A node's own columns, which only its restart row carries, and the sum of its amounts."""
+    return [*(F.max(name).alias(name) for name in own_columns), F.sum("score").alias("score")]

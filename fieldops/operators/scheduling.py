@@ -35,7 +35,8 @@ def bookings(visits: DataFrame, calendar: DataFrame) -> DataFrame:
         & ~F.col("visit_status").eqNullSafe("Cancelled")
     )
     dated = on_calendar(booked, calendar, "scheduled_date_id")
-    return dated.select("visit_id", *DIARY_DAY, "appointment_slot", "travel_time_minutes").distinct()
+    needed = ("visit_id", *DIARY_DAY, "appointment_slot", "travel_time_minutes")
+    return dated.select(*needed).distinct()
 
 
 def reassign_clashes(booked: DataFrame, engineers: DataFrame) -> DataFrame:
@@ -45,12 +46,14 @@ def reassign_clashes(booked: DataFrame, engineers: DataFrame) -> DataFrame:
     roster = materialize(_roster(engineers, diaries))
     demand = materialize(_demand(diaries, roster))
     offers = materialize(_offers(demand, roster, diaries))
-    wholly_free = offers.groupBy(_POOL_DAY).agg(F.count_if(F.col("free") == "All Day").alias("idle"))
+    idle = F.count_if(F.col("free") == "All Day")
+    wholly_free = offers.groupBy(_POOL_DAY).agg(idle.alias("idle"))
     markets = materialize(demand.join(wholly_free, _POOL_DAY, "left").fillna(0, "idle"))
 
     moving = materialize(_displaced(booked, diaries))
-    queued = OrderedGroups.of(moving, [*_POOL_DAY, "appointment_slot"], ["visit_no"]).with_count("turn")
-    wishes = look_up(queued.rows, markets, _POOL_DAY, row_id=["visit_no"], probe=moving)
+    queues = OrderedGroups.of(moving, [*_POOL_DAY, "appointment_slot"], ["visit_no"])
+    queued = queues.with_count("turn").rows
+    wishes = look_up(queued, markets, _POOL_DAY, row_id=["visit_no"], probe=moving)
     outcome = (
         F.when(F.col("proposed_engineer_id").isNotNull(), "reassigned")
         .when(F.col("region").isNull() | F.col("team").isNull(), "no_pool")
@@ -164,13 +167,18 @@ def _demand(diaries: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def _offers(demand: DataFrame, roster: DataFrame, diaries: DataFrame) -> DataFrame:
-    """The asked colleagues who have time, numbered by cost within the slot they have ``free``."""
+    """The asked colleagues who have time, numbered by cost within the slot they have ``free``.
+
+    Each day's asking starts at another seat and goes on round the rota. The seats are listed in
+    two steps, so that a very busy day's are spread over tasks.
+    """
     first, last = F.col("first"), F.col("asked") - 1
+    steps = F.sequence(first, F.least(first + _SEATS_PER_TASK - 1, last))
     start = F.pmod(F.xxhash64(*_POOL_DAY), "seats")
     asked = (
         demand.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_SEATS_PER_TASK))))
         .repartition(*_POOL_DAY, "first")
-        .withColumn("step", F.explode(F.sequence(first, F.least(first + _SEATS_PER_TASK - 1, last))))
+        .withColumn("step", F.explode(steps))
         .select(*_POOL_DAY, (F.pmod(start + F.col("step"), "seats") + 1).alias("seat"))
     )
     available = materialize(
@@ -179,8 +187,8 @@ def _offers(demand: DataFrame, roster: DataFrame, diaries: DataFrame) -> DataFra
         .withColumn("free", F.when(F.col("moves").isNull(), "All Day").otherwise(F.col("free")))
         .dropna(subset="free")
     )
-    numbered = OrderedGroups.of(available, [*_POOL_DAY, "free"], ["cost", "seat"]).with_count("offer_no")
-    return numbered.rows.select(
+    cheapest_first = OrderedGroups.of(available, [*_POOL_DAY, "free"], ["cost", "seat"])
+    return cheapest_first.with_count("offer_no").rows.select(
         *_POOL_DAY,
         "free",
         "offer_no",
@@ -200,9 +208,10 @@ def _with_wanted_offer(wishes: DataFrame) -> DataFrame:
     spare = F.col("idle") - taken
     to_idle = is_true((slot != "All Day") & (turn <= spare))
     ahead = F.when(slot == "PM", F.least("am_moves", spare)).otherwise(0)
+    idle_colleague = taken + F.try_mod(ahead + turn - 1, spare) + 1
     return wishes.withColumns(
         {
             "free": F.when(to_idle, "All Day").otherwise(slot),
-            "offer_no": F.when(to_idle, taken + F.try_mod(ahead + turn - 1, spare) + 1).otherwise(turn),
+            "offer_no": F.when(to_idle, idle_colleague).otherwise(turn),
         }
     )

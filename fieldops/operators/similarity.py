@@ -20,13 +20,14 @@ def one_edit_links(texts: DataFrame, text: str, within: str) -> DataFrame:
     whole, gap = F.col(text), F.col("gap")
     without_character = F.when(gap <= F.length(whole), F.overlay(whole, F.lit(""), gap, 1))
     rest = F.col("rest")
+    is_short = F.length(rest) < _DIGEST_LENGTH
     patterns = (
         _with_possible_partner(texts, text, within)
         .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(whole) + 1)))
         .withColumn("rest", F.explode(F.array(whole, without_character)))
         .where(rest.isNotNull())
         # A digest of all of a long text keeps the shuffle linear in its length.
-        .withColumn("rest", F.when(F.length(rest) < _DIGEST_LENGTH, rest).otherwise(F.sha2(rest, 256)))
+        .withColumn("rest", F.when(is_short, rest).otherwise(F.sha2(rest, 256)))
     )
     # No more texts fit a pattern than there are characters, which bounds this window.
     first = F.min("node").over(Window.partitionBy(within, "gap", "rest"))

@@ -43,7 +43,8 @@ def customer_service_summary(spark: SparkSession, location: str) -> DataFrame:
             F.max(F.when(is_fault, F.col("full_date"))).alias("last_fault_date"),
         )
     )
-    return tables.read("dim_customers", "customer_id").join(activity, "customer_id", "left").fillna(0)
+    customers = tables.read("dim_customers", "customer_id")
+    return customers.join(activity, "customer_id", "left").fillna(0)
 
 
 def top_fault_customers(spark: SparkSession, location: str, places: int = 10) -> DataFrame:

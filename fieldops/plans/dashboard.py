@@ -36,7 +36,8 @@ def _pooled(part: str, whole: str) -> Column:
 def _per_visual(rows: DataFrame, **labels: Column) -> DataFrame:
     """Repeat each row for every visual of a page, so that one aggregation serves them all."""
     visuals = [
-        F.struct(F.lit(name).alias("visual"), label.alias("label")) for name, label in labels.items()
+        F.struct(F.lit(name).alias("visual"), label.alias("label"))
+        for name, label in labels.items()
     ]
     return rows.select("*", F.inline(F.array(visuals)))
 
@@ -128,7 +129,8 @@ def slice_by_team(
     spark: SparkSession, location: str, teams: Sequence[str] = ("Repair", "Field Ops")
 ) -> DataFrame:
     """The engineer page for the chosen teams."""
-    return engineer_scorecard(spark, location).where(F.col("team").isin(*teams)).drop("total_visits")
+    page = engineer_scorecard(spark, location).drop("total_visits")
+    return page.where(F.col("team").isin(*teams))
 
 
 def order_trend_series(

@@ -76,9 +76,10 @@ def approx_frequent_fault_customers(
     A frequent-items sketch never understates a count. At the default share it finds every
     account with 0.2% of the tickets, and none with under 0.1%.
     """
-    sketch = F.call_function("approx_top_k_accumulate", F.col("customer_id"), F.lit(TRACKED_CUSTOMERS))
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_CUSTOMERS))
-    tracked = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(TRACKED_CUSTOMERS))
+    capacity = F.lit(TRACKED_CUSTOMERS)
+    sketch = F.call_function("approx_top_k_accumulate", "customer_id", capacity)
+    merged = F.call_function("approx_top_k_combine", "sketch", capacity)
+    tracked = F.call_function("approx_top_k_estimate", "sketch", capacity)
     return (
         Tables(spark, location)
         .read("fact_fault_tickets", "customer_id")

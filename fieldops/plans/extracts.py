@@ -83,7 +83,8 @@ def order_breach_flags(spark: SparkSession, location: str) -> DataFrame:
 
 def order_compliance_flags(spark: SparkSession, location: str) -> DataFrame:
     """Whether each order is completed without a breach; null where that cannot be told."""
-    return _extract(spark, location, "fact_orders", compliant=rules.is_compliant("status", "sla_breached"))
+    compliant = rules.is_compliant("status", "sla_breached")
+    return _extract(spark, location, "fact_orders", compliant=compliant)
 
 
 def order_target_checks(spark: SparkSession, location: str) -> DataFrame:
@@ -178,9 +179,10 @@ def visit_job_references(spark: SparkSession, location: str) -> DataFrame:
 
 def visit_return_trips(spark: SparkSession, location: str) -> DataFrame:
     """Each visit's travel there and back, in hours and minutes, as a timesheet has it."""
-    minutes = F.try_multiply("travel_time_minutes", F.lit(2))
-    hours = whole_quotient(minutes, 60)
-    return _extract(spark, location, "fact_engineer_visits", hours=hours, minutes=minutes - hours * 60)
+    both_ways = F.try_multiply("travel_time_minutes", F.lit(2))
+    hours = whole_quotient(both_ways, 60)
+    minutes = both_ways - hours * 60
+    return _extract(spark, location, "fact_engineer_visits", hours=hours, minutes=minutes)
 
 
 def exchange_labels(spark: SparkSession, location: str) -> DataFrame:

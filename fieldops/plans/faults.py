@@ -30,11 +30,12 @@ def exchange_health(spark: SparkSession, location: str) -> DataFrame:
             (F.avg(in_units("resolution_time_hours", 1)) / 10).alias("avg_resolution_hours"),
         )
     )
+    most_first = F.struct(-F.col("faults"), "fault_type")
     commonest = (
         tickets.groupBy("exchange_id", "fault_type")
         .agg(F.count("fault_type").alias("faults"))
         .groupBy("exchange_id")
-        .agg(F.min_by("fault_type", F.struct(-F.col("faults"), "fault_type")).alias("top_fault_type"))
+        .agg(F.min_by("fault_type", most_first).alias("top_fault_type"))
     )
     counts = ["customers_served", "total_faults", "repeat_faults", "sla_breaches"]
     return (

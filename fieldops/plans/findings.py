@@ -23,7 +23,8 @@ def region_breach_ranking(spark: SparkSession, location: str) -> DataFrame:
     """Customer regions ranked by SLA breach rate, worst first, with order types pooled."""
     tables = Tables(spark, location)
     orders, customers = tables.read("fact_orders"), tables.read("dim_customers")
-    counts = aggregate_by_dimension(orders, customers, ["customer_id"], ["region"], order_measures())
+    measures = order_measures()
+    counts = aggregate_by_dimension(orders, customers, ["customer_id"], ["region"], measures)
     rates = counts.select("region", breach_pct().alias("pooled_breach_pct"))
     return _ranked(rates, "pooled_breach_pct")
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from fieldops.functions import whole_quotient
 from fieldops.functions.keys import ORDER_KEY
-from fieldops.operators.feeds import ORDER_VERSION, order_facts
+from fieldops.operators.feeds import ORDER_VERSION, ORDER_VERSION_COLUMNS, order_facts
 from fieldops.operators.sequences import running_total
 from fieldops.sources import files
 from fieldops.sources.blocks import number_block
@@ -30,7 +30,7 @@ def _table_of_orders(warehouse: Warehouse, name: str, columns: str) -> UpsertTab
     return UpsertTable(
         warehouse.spark,
         warehouse.path(name),
-        StructType.fromDDL(f"{columns}, changed_at timestamp_ntz, message_id bigint"),
+        StructType.fromDDL(f"{columns}, {ORDER_VERSION_COLUMNS}"),
         key="order_id",
         version=ORDER_VERSION,
         block=number_block(ORDER_KEY.number("order_id")),
@@ -41,7 +41,8 @@ def merge_order_feed(spark: SparkSession, location: str, warehouse: str | None =
     """Upsert each order's latest message into the stored order fact, and return that table.
 
     ``merge_action`` tells where a row stands against the starting table: ``inserted``,
-    ``updated`` or ``kept``.
+    ``updated`` or ``kept``. The views go on reading the merged table. It is partitioned by order
+    number, and after the declared columns has a few that record where each row came from.
     """
     source = Tables(spark, location)
     stored = Warehouse.for_loading(source, warehouse)
@@ -67,10 +68,8 @@ def _with_month(orders: DataFrame) -> DataFrame:
 def _moves(loaded: DataFrame, messages: DataFrame) -> DataFrame:
     """For each changed order, its group now and the group that the baseline ``counted_in``."""
     changed = _with_month(order_facts(messages)).select("order_id", *_TREND_GROUP, *ORDER_VERSION)
-    counted = (
-        _with_month(loaded.join(changed, "order_id", "semi"))
-        .select("order_id", F.struct(*_TREND_GROUP).alias("counted_in"))
-        .distinct()
+    counted = loaded.join(changed, "order_id", "semi").select(
+        "order_id", F.struct(*_TREND_GROUP).alias("counted_in")
     )
     return changed.join(counted, "order_id", "left")
 
@@ -100,9 +99,9 @@ def refresh_order_trend_incrementally(
     """
     source, stored = Tables(spark, location), Warehouse(spark, warehouse)
     baseline, trend = stored.path("order_trend_baseline"), stored.path("order_trend")
+    loaded = _with_month(source.read_once("fact_orders", "order_date_id", "order_type"))
     if not files.is_complete(spark, baseline):
-        orders = _with_month(source.read_once("fact_orders", "order_date_id", "order_type"))
-        counts = orders.groupBy(*_TREND_GROUP).agg(F.count("*").alias("orders"))
+        counts = loaded.groupBy(*_TREND_GROUP).agg(F.count("*").alias("orders"))
         counts.write.mode("overwrite").parquet(baseline)
 
     group = "month_id bigint, order_type string"
@@ -110,7 +109,7 @@ def refresh_order_trend_incrementally(
     moves = _table_of_orders(stored, "order_trend_moves", columns)
     if not moves.exists():
         moves.create(literal_frame(spark, [], moves.schema))
-    moves.upsert(materialize(_moves(source.read("fact_orders"), source.read("order_feed"))))
+    moves.upsert(materialize(_moves(loaded, source.read("order_feed"))))
 
     _trend(spark.read.parquet(baseline), moves.read()).write.mode("overwrite").parquet(trend)
     return spark.read.parquet(trend)

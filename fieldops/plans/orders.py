@@ -45,7 +45,8 @@ def sla_slicer_cube(spark: SparkSession, location: str) -> DataFrame:
     order types and 1 for years.
     """
     tables = Tables(spark, location)
-    orders = with_calendar(tables.read("fact_orders"), tables.read("dim_date"), "order_date_id", "year")
+    calendar = tables.read("dim_date")
+    orders = with_calendar(tables.read("fact_orders"), calendar, "order_date_id", "year")
     counts = ("total_orders", "completed_orders", "sla_breaches")
     sums = [F.sum(name).alias(name) for name in counts]
 
@@ -62,7 +63,11 @@ def sla_slicer_cube(spark: SparkSession, location: str) -> DataFrame:
     cell = ["cell", "order_type", "year"]
     return (
         cells.groupingSets([cell, [*cell, "region"]], *cell, "region")
-        .agg(F.grouping("region").alias("all_regions"), *sums, F.count("customer_id").alias("customers"))
+        .agg(
+            F.grouping("region").alias("all_regions"),
+            *sums,
+            F.count("customer_id").alias("customers"),
+        )
         .select(
             (F.col("all_regions") * 4 + F.col("cell")).alias("rolled_up"),
             "region",
@@ -81,7 +86,11 @@ def rolling_breach_rate(spark: SparkSession, location: str, days: int = 28) -> D
     calendar = tables.read("dim_date")
     orders = on_calendar(tables.read("fact_orders"), calendar, "order_date_id", "full_date")
     daily = aggregate_by_dimension(
-        orders, tables.read("dim_customers"), ["customer_id"], ["region", "full_date"], order_measures()
+        orders,
+        tables.read("dim_customers"),
+        ["customer_id"],
+        ["region", "full_date"],
+        order_measures(),
     ).select("region", "full_date", "completed_orders", "sla_breaches")
     recent = Window.partitionBy("region").orderBy("full_date").rowsBetween(1 - days, 0)
     return (
@@ -151,8 +160,9 @@ def pending_order_ageing(spark: SparkSession, location: str) -> DataFrame:
         "overdue_orders": Measure(F.count_if(age > F.col("sla_target_days"))),
         "oldest_days": Measure(F.max(age), F.max),
     }
-    customers = tables.read("dim_customers")
-    return aggregate_by_dimension(aged, customers, ["customer_id"], ["region", "age_band"], measures)
+    return aggregate_by_dimension(
+        aged, tables.read("dim_customers"), ["customer_id"], ["region", "age_band"], measures
+    )
 
 
 def order_status_history(spark: SparkSession, location: str) -> DataFrame:
@@ -167,7 +177,8 @@ def order_status_history(spark: SparkSession, location: str) -> DataFrame:
         .rows
     )
     # The message that starts a spell also ends the spell before, and is sent to both.
-    roles = F.when(starts_spell & previous.isNotNull(), F.lit([False, True])).otherwise(F.lit([False]))
+    follows_spell = starts_spell & previous.isNotNull()
+    roles = F.when(follows_spell, F.lit([False, True])).otherwise(F.lit([False]))
     ends = F.col("ends_spell")
     return (
         numbered.withColumn("ends_spell", F.explode(roles))
@@ -195,7 +206,9 @@ def missed_visit_sla_impact(spark: SparkSession, location: str) -> DataFrame:
         .agg(F.count("*").alias("misses"))
     )
     completed = (
-        tables.read("fact_orders").where(F.col("status") == "Completed").dropDuplicates(["order_id"])
+        tables.read("fact_orders")
+        .where(F.col("status") == "Completed")
+        .dropDuplicates(["order_id"])
     )
     band = F.when(F.col("misses") >= 2, "2+").when(F.col("misses") == 1, "1").otherwise("0")
     return (

@@ -48,7 +48,8 @@ def early_life_faults(spark: SparkSession, location: str, days: int = 28) -> Dat
         .groupBy(_CUSTOMER_DAY)
         .agg(F.count("ticket_id").alias("faults"), F.count("order_id").alias("connections"))
     )
-    ahead = Window.partitionBy("customer_id").orderBy(F.unix_date("full_date")).rangeBetween(0, days)
+    by_day = Window.partitionBy("customer_id").orderBy(F.unix_date("full_date"))
+    ahead = by_day.rangeBetween(0, days)
     first_fault = F.min(F.when(F.col("faults") > 0, F.col("full_date"))).over(ahead)
     outcomes = timeline.withColumns(
         {

@@ -11,8 +11,9 @@ WITH counts AS (
 )
 SELECT
     * EXCLUDE (kept),
-    round((sla_breached_count / nullif(completed_orders, 0) * 100)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE
-        AS sla_breach_pct,
+    round(
+        (sla_breached_count / nullif(completed_orders, 0) * 100)::VARCHAR::DECIMAL(38, 20), 2
+    )::DOUBLE AS sla_breach_pct,
     round((kept / nullif(completed_orders, 0) * 100)::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE
         AS sla_compliance_pct
 FROM counts

@@ -13,8 +13,8 @@ from fieldops.sources.tables import Tables
 
 def orders_by_type_and_status(spark: SparkSession, location: str) -> DataFrame:
     """The number of orders of each type in each status."""
-    by = ("order_type", "status")
-    return order_counts(Tables(spark, location).read("fact_orders"), *by).select(*by, "total_orders")
+    counts = order_counts(Tables(spark, location).read("fact_orders"), "order_type", "status")
+    return counts.select("order_type", "status", "total_orders")
 
 
 def breach_rate_by_target(spark: SparkSession, location: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The five named views that SQL users and dashboards read.
 
-Each job creates or replaces its view over the tables stored at the location and returns it.
+A ``vw_`` job creates or replaces its view over the tables stored at the location and returns it.
 """
 
 from functools import reduce
@@ -49,3 +49,21 @@ def register_views(spark: SparkSession, location: str) -> DataFrame:
         for name, view in VIEWS.items()
     )
     return reduce(DataFrame.union, summaries)
+
+
+def materialize_views(
+    spark: SparkSession, location: str, output: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Store the five views' rows as small tables, so that a dashboard never scans the facts.
+
+    Run it after each load. With a ``database`` of the catalog, the tables are also listed there
+    under the views' names, where other applications and BI tools can find them.
+    """
+    warehouse, extracts = Warehouse(spark, location), Warehouse(spark, output)
+    counts = []
+    for name in VIEWS:
+        stored = extracts.store(name, warehouse.publish(name))
+        if database:
+            extracts.list_in_catalog(name, database)
+        counts.append(stored.agg(F.lit(name).alias("view_name"), F.count("*").alias("stored_rows")))
+    return reduce(DataFrame.union, counts)

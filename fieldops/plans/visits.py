@@ -9,6 +9,7 @@ from fieldops.functions.dates import days_between
 from fieldops.functions.draws import DEFAULT_SEED, Draws
 from fieldops.functions.measures import Measure
 from fieldops.operators.calendar import with_calendar
+from fieldops.operators.dimensions import with_attributes
 from fieldops.operators.field_jobs import JOB, VISIT_ORDER, all_jobs, sequenced_visits, with_job
 from fieldops.operators.joins import aggregate_by_dimension, look_up
 from fieldops.operators.scheduling import DIARY_DAY, bookings, reassign_clashes
@@ -123,10 +124,6 @@ def rebalance_visit_assignments(spark: SparkSession, location: str) -> DataFrame
 def out_of_region_travel(spark: SparkSession, location: str) -> DataFrame:
     """Visits, misses and travel time from each engineer region to each job's exchange region."""
     tables = Tables(spark, location)
-    exchanges = tables.read("dim_exchanges").select("exchange_id", F.col("region").alias("job_region"))
-    engineers = tables.read("dim_engineers").select(
-        "engineer_id", F.col("region").alias("engineer_region")
-    )
     jobs = all_jobs(tables.read("fact_orders"), tables.read("fact_fault_tickets"))
     visits = tables.read_once(
         "fact_engineer_visits",
@@ -137,10 +134,10 @@ def out_of_region_travel(spark: SparkSession, location: str) -> DataFrame:
         "travel_time_minutes",
     )
     flows = aggregate_by_dimension(
-        look_up(with_job(visits), engineers, ["engineer_id"], row_id=["visit_id"]),
-        look_up(jobs, exchanges, ["exchange_id"], row_id=JOB),
+        with_attributes(with_job(visits), tables, ["engineer_region"], row_id=["visit_id"]),
+        with_attributes(jobs, tables, ["exchange_region"], row_id=JOB),
         JOB,
-        ["engineer_region", "job_region"],
+        ["engineer_region", "exchange_region"],
         {
             "total_visits": Measure(F.count("*")),
             "missed_visits": Measure(F.count_if(F.col("visit_status") == "Missed")),
@@ -150,8 +147,8 @@ def out_of_region_travel(spark: SparkSession, location: str) -> DataFrame:
     )
     return flows.select(
         "engineer_region",
-        "job_region",
-        (F.col("engineer_region") != F.col("job_region")).alias("out_of_region"),
+        F.col("exchange_region").alias("job_region"),
+        (F.col("engineer_region") != F.col("exchange_region")).alias("out_of_region"),
         "total_visits",
         "missed_visits",
         F.try_divide("minutes", "timed_visits").alias("avg_travel_minutes"),

@@ -14,6 +14,9 @@ _SETTINGS = {
 }
 
 
-def build_session(name: str = "fieldops", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "fieldops", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """The active session, or a new one. The master and resources come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=_SETTINGS | dict(settings or {})).getOrCreate()
+    chosen = _SETTINGS | dict(settings or {})
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

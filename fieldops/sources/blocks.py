@@ -9,6 +9,7 @@ BLOCK = "block"
 MAX_BLOCKS = 4096
 NUMBERS_PER_BLOCK = 10_000_000
 _FIRST_WEEK = "2000-01-03"
+_PIECES_PER_BLOCK = 32
 
 
 def number_block(number: ColumnOrName) -> Column:
@@ -23,6 +24,17 @@ def week_block(moment: ColumnOrName) -> Column:
     return F.least(F.greatest(week, F.lit(0)), F.lit(MAX_BLOCKS - 1)).cast("int")
 
 
+def into_blocks(rows: DataFrame, block: Column) -> DataFrame:
+    """Add the block column and gather each block's rows, so that it is written as few files.
+
+    A block is sent in pieces, since one may hold all rows. Spark joins small pieces together
+    and splits large ones further.
+    """
+    piece = F.pmod(F.hash(*rows.columns), _PIECES_PER_BLOCK)
+    pieces = rows.withColumns({BLOCK: block, "_piece": piece})
+    return pieces.hint("rebalance", BLOCK, "_piece").drop("_piece")
+
+
 def blocks_of(rows: DataFrame, block: Column) -> list[int]:
     """The blocks that the rows fall into. There are never more than ``MAX_BLOCKS``."""
     return [found for (found,) in rows.select(block).distinct().collect()]

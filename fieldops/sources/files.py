@@ -1,5 +1,7 @@
 """The few file operations that Spark's reader and writer lack, on its own file systems."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +38,15 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name, to be removed when the application ends."""
+    path = f"{parent}/fieldops-{uuid.uuid4().hex}"
+    system, location = _open(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a working file or folder. Only for those that the same run has made."""
     system, location = _open(spark, path)

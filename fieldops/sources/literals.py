@@ -8,7 +8,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def literal_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+def literal_frame(
+    spark: SparkSession, rows: Iterable[tuple], schema: StructType | str
+) -> DataFrame:
     """A table held in the plan itself. By way of Arrow, so reading it starts no Python worker."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

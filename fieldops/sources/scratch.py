@@ -1,9 +1,12 @@
-"""Working folders on the cluster's shared storage."""
+"""Keeping intermediate results, in ways that survive the loss of an executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from fieldops.sources import files
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -18,12 +21,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    path = f"{_shared_root(spark)}/fieldops-{uuid.uuid4().hex}"
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    system.mkdirs(folder)
-    system.deleteOnExit(folder)
-    return path
+    return files.temporary_folder(spark, _shared_root(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,8 +35,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, int | float]:
-    """Materialize the rows and take one aggregate over them in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, aggregate.alias("value")))
-    return stored, observation.get["value"]
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while they are reused. A lost part is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

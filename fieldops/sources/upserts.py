@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from fieldops.functions import is_true
 from fieldops.sources import files
-from fieldops.sources.blocks import BLOCK, blocks_of
+from fieldops.sources.blocks import BLOCK, blocks_of, into_blocks
 
 
 @dataclass(frozen=True)
@@ -38,7 +37,7 @@ class UpsertTable:
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with these rows. Columns that they lack are null."""
-        blocked = rows.to(self.schema).withColumn(BLOCK, self.block).hint("rebalance", BLOCK)
+        blocked = into_blocks(rows.to(self.schema), self.block)
         blocked.write.mode("overwrite").partitionBy(BLOCK).parquet(self.path)
         files.touch(self.spark, f"{self._staging}/created")
 
@@ -67,23 +66,19 @@ class UpsertTable:
         return self.spark.read.schema(schema).parquet(path)
 
     def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """Semi and anti joins rather than an outer join: few changes then shuffle no stored row."""
-        matched = stored.join(changes, self.key, "semi").select(self.key, F.struct("*").alias("old"))
+        """With semi and anti joins, not an outer join, few changes shuffle no stored row."""
+        matched = stored.join(changes, self.key, "semi")
+        old_rows = matched.select(self.key, F.struct("*").alias("old"))
         old = F.col("old")
-        stale = is_true(F.struct(*self.version) <= F.struct(*(old[v].alias(v) for v in self.version)))
+        old_version = F.struct(*(old[name].alias(name) for name in self.version))
+        stale = F.struct(*self.version) <= old_version
 
         def merged(name: str) -> Column:
-            if name not in changes.columns:
-                return old[name]
-            return F.when(stale, old[name]).otherwise(F.col(name))
-
-        changed = (
-            changes.join(matched, self.key, "left")
-            .select(*(merged(name).alias(name) for name in self.schema.names))
-            .withColumn(BLOCK, self.block)
-            .hint("rebalance", BLOCK)
-        )
-        return stored.join(changes, self.key, "anti").unionByName(changed)
+            new = F.col(name) if name in changes.columns else old[name]
+            return F.when(stale, old[name]).otherwise(new).alias(name)
+
+        changed = changes.join(old_rows, self.key, "left").select(*map(merged, self.schema.names))
+        return stored.join(changes, self.key, "anti").unionByName(into_blocks(changed, self.block))
 
     def _swap_in(self, stage: str) -> None:
         writer = self._read(stage).write.mode("overwrite").partitionBy(BLOCK)

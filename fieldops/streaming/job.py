@@ -1,8 +1,6 @@
 """What all streaming jobs have in common: starting, resuming and catching up."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -62,12 +60,3 @@ class FeedJob(ABC):
 
     def _snapshots(self, name: str, columns: str) -> Snapshots:
         return Snapshots(self.spark, f"{self.state}/{name}", columns)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that a batch uses more than once. A lost executor's part is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

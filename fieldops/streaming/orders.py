@@ -11,7 +11,7 @@ from fieldops.functions import is_true
 from fieldops.functions.dates import days_between
 from fieldops.functions.keys import ORDER_KEY
 from fieldops.operators import semantic
-from fieldops.operators.feeds import ORDER_VERSION, order_facts
+from fieldops.operators.feeds import ORDER_VERSION, ORDER_VERSION_COLUMNS, order_facts
 from fieldops.operators.joins import look_up
 from fieldops.operators.sequences import latest
 from fieldops.sources.blocks import number_block
@@ -26,7 +26,7 @@ class _OrderStateJob(FeedJob):
 
     @cached_property
     def _state_schema(self) -> StructType:
-        return StructType.fromDDL(f"changed_at timestamp_ntz, message_id bigint, {self.state_columns}")
+        return StructType.fromDDL(f"{ORDER_VERSION_COLUMNS}, {self.state_columns}")
 
     @cached_property
     def changes(self) -> BatchLog:
@@ -41,7 +41,8 @@ class _OrderStateJob(FeedJob):
         """Of one state per order, record and return those newer than what is known."""
         arrived = states.select("order_id", F.struct(*self._state_schema.names).alias("after"))
         history = self.changes.before(batch, near=arrived).join(arrived, "order_id", "semi")
-        known = current(history.select("order_id", F.col("after").alias("before"), BATCH), "order_id")
+        steps = history.select("order_id", F.col("after").alias("before"), BATCH)
+        known = current(steps, "order_id")
         before, after = (
             F.struct(*(f"{side}.{name}" for name in ORDER_VERSION)) for side in ("before", "after")
         )
@@ -156,11 +157,15 @@ def _is_overdue(state: str, today: date | None) -> Column:
     return is_true((order["status"] == "Pending") & (age > order["sla_target_days"]))
 
 
-def stream_sla_compliance(spark: SparkSession, location: str, state: str | None = None) -> DataFrame:
+def stream_sla_compliance(
+    spark: SparkSession, location: str, state: str | None = None
+) -> DataFrame:
     """SLA figures by region and order type, each order counted as its latest message has it."""
     return SlaCompliance(spark, location, state).catch_up()
 
 
-def stream_overdue_orders(spark: SparkSession, location: str, state: str | None = None) -> DataFrame:
+def stream_overdue_orders(
+    spark: SparkSession, location: str, state: str | None = None
+) -> DataFrame:
     """The pending orders that have passed their SLA deadline, and by how many days."""
     return OverdueOrders(spark, location, state).catch_up()

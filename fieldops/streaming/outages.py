@@ -6,10 +6,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldops.functions import is_true, whole_quotient
+from fieldops.functions import whole_quotient
 from fieldops.operators.joins import look_up
 from fieldops.sources.blocks import MAX_BLOCKS, blocks_of, week_block
-from fieldops.streaming.job import FeedJob, cached
+from fieldops.sources.scratch import cached
+from fieldops.streaming.job import FeedJob
 from fieldops.streaming.tables import BATCH, BatchLog, current
 
 ALERT_WINDOW = "60 minutes"
@@ -25,12 +26,14 @@ class _ExchangeTicketJob(FeedJob):
 
     @cached_property
     def tickets(self) -> BatchLog:
-        columns = "ticket_no bigint, exchange_id string, reported_at timestamp_ntz, customer_id string"
+        columns = (
+            "ticket_no bigint, exchange_id string, reported_at timestamp_ntz, customer_id string"
+        )
         return self._log("tickets", columns, week_block("reported_at"))
 
     def source(self) -> DataFrame:
-        placed = ["exchange_id", "reported_at"]
-        return self._feed("ticket_feed").select("ticket_no", *placed, "customer_id").dropna(subset=placed)
+        placed = self._feed("ticket_feed").dropna(subset=["exchange_id", "reported_at"])
+        return placed.select("ticket_no", "exchange_id", "reported_at", "customer_id")
 
 
 class FaultAlerts(_ExchangeTicketJob):
@@ -49,12 +52,12 @@ class FaultAlerts(_ExchangeTicketJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         new = self.tickets.write_unseen(rows, "ticket_no", batch)
         with cached(_in_windows(new).select(*self._WINDOW).distinct()) as touched:
-            edges = touched.select(F.explode(F.array("window_start", "window_end")).alias("reported_at"))
-            nearby = _in_windows(self.tickets.near(edges))
+            ends = F.explode(F.array("window_start", "window_end")).alias("reported_at")
+            nearby = _in_windows(self.tickets.near(touched.select(ends)))
             alerts = (
                 look_up(nearby, touched, self._WINDOW, row_id=["ticket_no"], how="semi")
                 .groupBy(*self._WINDOW)
-                .agg(F.count("*").alias("tickets"), F.count_distinct("customer_id").alias("customers"))
+                .agg(*_ticket_counts())
                 .where(F.col("customers") >= ALERT_MIN_CUSTOMERS)
                 .join(self.tables.read("dim_exchanges"), "exchange_id", "left")
             )
@@ -102,7 +105,7 @@ class OutageSessions(_ExchangeTicketJob):
             self.sessions.write(revised.unionByName(withdrawn, allowMissingColumns=True), batch)
 
     def _sessions_in_reach(self, new: DataFrame, batch: int) -> DataFrame:
-        """The spans of the same exchanges' sessions that did not end long before the new tickets."""
+        """The spans of the same exchanges' sessions that end late enough to meet a new ticket."""
         reach = blocks_of(new, week_block(F.col("reported_at") - OUTAGE_MAX_GAP))
         recent = self.sessions.read(range(min(reach, default=MAX_BLOCKS), MAX_BLOCKS))
         exchanges = new.select("exchange_id").distinct()
@@ -117,8 +120,7 @@ class OutageSessions(_ExchangeTicketJob):
             .groupBy("exchange_id", "start")
             .agg(
                 *_span_of_tickets(),
-                F.count("*").alias("tickets"),
-                F.count_distinct("customer_id").alias("customers"),
+                *_ticket_counts(),
                 F.min("ticket_no").alias("first_ticket_no"),
             )
         )
@@ -128,6 +130,10 @@ class OutageSessions(_ExchangeTicketJob):
         return sessions.where(F.col("tickets") >= OUTAGE_MIN_TICKETS)
 
 
+def _ticket_counts() -> list[Column]:
+    return [F.count("*").alias("tickets"), F.count_distinct("customer_id").alias("customers")]
+
+
 def _span_of_tickets() -> list[Column]:
     return [
         F.min("reported_at").alias("first_reported_at"),
@@ -148,7 +154,7 @@ def _merge_spans(pieces: DataFrame) -> DataFrame:
     reached = F.max("last_reported_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     session = Window.partitionBy("exchange_id", "session_no")
     return (
-        pieces.withColumn("after_gap", is_true(F.col("first_reported_at") - reached > OUTAGE_MAX_GAP))
+        pieces.withColumn("after_gap", F.col("first_reported_at") - reached > OUTAGE_MAX_GAP)
         .withColumn("session_no", F.count_if("after_gap").over(in_order))
         .withColumns(
             {

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from fieldops.operators.sequences import latest
 from fieldops.sources import files
-from fieldops.sources.blocks import BLOCK, blocks_of
+from fieldops.sources.blocks import BLOCK, blocks_of, into_blocks
 from fieldops.sources.literals import literal_frame
 
 BATCH = "batch"
@@ -31,9 +31,8 @@ class BatchLog:
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch's rows, and return them as stored."""
         (
-            rows.select(StructType.fromDDL(self.columns).names)
-            .withColumns({BLOCK: self.block, BATCH: F.lit(batch)})
-            .hint("rebalance", BLOCK)
+            into_blocks(rows.select(StructType.fromDDL(self.columns).names), self.block)
+            .withColumn(BATCH, F.lit(batch))
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite", partitionBy=[BLOCK, BATCH])
         )

@@ -11,7 +11,8 @@ from fieldops.operators import device_reports
 from fieldops.operators.joins import look_up
 from fieldops.sources.blocks import number_block, week_block
 from fieldops.sources.schemas import FACTS
-from fieldops.streaming.job import FeedJob, cached
+from fieldops.sources.scratch import cached
+from fieldops.streaming.job import FeedJob
 from fieldops.streaming.tables import BatchLog, current
 
 RESPONSE_TARGET = timedelta(hours=72)

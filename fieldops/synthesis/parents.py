@@ -74,7 +74,11 @@ class StoredKeys:
 
 
 def assign_either(
-    rows: DataFrame, first: tuple[str, Parent], second: tuple[str, Parent], share: float, draws: Draws
+    rows: DataFrame,
+    first: tuple[str, Parent],
+    second: tuple[str, Parent],
+    share: float,
+    draws: Draws,
 ) -> DataFrame:
     """Fill exactly one of two (column, parent) references: the first for a ``share`` of rows."""
     takes_first = draws.chance(f"{first[0]} or {second[0]}", share)

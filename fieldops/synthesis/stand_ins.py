@@ -12,7 +12,7 @@ from fieldops.functions.draws import DEFAULT_SEED, Draws
 from fieldops.sources.schemas import key_of
 from fieldops.sources.tables import Tables
 from fieldops.synthesis import tables as make
-from fieldops.synthesis.references import DateKeys, StoredKeys, assign_either
+from fieldops.synthesis.parents import DateKeys, StoredKeys, assign_either
 from fieldops.warehouse import Warehouse
 
 
@@ -84,7 +84,9 @@ def synth_fault_tickets(spark: SparkSession, location: str, seed: int = DEFAULT_
     return make.fault_tickets(spark, real.size("fact_fault_tickets"), real.dimensions(), seed)
 
 
-def synth_engineer_visits(spark: SparkSession, location: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def synth_engineer_visits(
+    spark: SparkSession, location: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Stand-in visits, each to one real order or ticket."""
     real = _RealStar(spark, location)
     return make.engineer_visits(
@@ -98,7 +100,9 @@ def synth_engineer_visits(spark: SparkSession, location: str, seed: int = DEFAUL
     )
 
 
-def redraw_ticket_timings(spark: SparkSession, location: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def redraw_ticket_timings(
+    spark: SparkSession, location: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """A uniformly drawn report day, travel time and resolution time for each real ticket."""
     real, draws = _RealStar(spark, location), Draws("ticket_id", seed)
     dated = real.days().assign(real.ids("fact_fault_tickets"), "reported_date_id", draws)

@@ -1,6 +1,5 @@
 """The stand-in tables. They keep the business rules, and a seed fixes every row."""
 
-import string
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,7 +13,7 @@ from fieldops.functions.draws import DEFAULT_SEED, Draws
 from fieldops.operators.calendar import build_calendar
 from fieldops.operators.feeds import with_repeat_flag
 from fieldops.sources.schemas import STAR, key_of
-from fieldops.synthesis.references import DateKeys, IssuedKeys, Parent, assign_either
+from fieldops.synthesis.parents import DateKeys, IssuedKeys, Parent, assign_either
 
 # The mix of a typical operation: shares, and ranges with both ends included.
 CUSTOMER_TYPE_SHARES = {"Residential": 0.8, "Business": 0.2}
@@ -41,6 +40,8 @@ _STEMS = """
 """.split()
 _SURNAME_ENDINGS = "by croft dale er field ham ley man more ridge son well wood worth".split()
 _TOWN_ENDINGS = "borough bridge bury caster combe ford gate haven minster mouth stead wick".split()
+# The letters that may stand in any place of a UK postcode.
+_POSTCODE_LETTERS = "ABDEFGHLNPRSTUWY"
 
 
 @dataclass(frozen=True)
@@ -52,8 +53,12 @@ class Dimensions:
     engineers: Parent
     days: Parent
 
-    def assign(self, rows: DataFrame, date_column: str, draws: Draws) -> DataFrame:
-        rows = self.customers.assign(rows, "customer_id", draws)
+    def raise_jobs(self, spark: SparkSession, count: int, draws: Draws) -> DataFrame:
+        """Rows numbered in ``id``, each with a customer."""
+        return self.customers.assign(spark.range(1, count + 1), "customer_id", draws)
+
+    def dispatch(self, rows: DataFrame, date_column: str, draws: Draws) -> DataFrame:
+        """Give each row an exchange, an engineer and a day."""
         rows = self.exchanges.assign(rows, "exchange_id", draws)
         rows = self.engineers.assign(rows, "engineer_id", draws)
         return self.days.assign(rows, date_column, draws)
@@ -97,11 +102,12 @@ def _person(draws: Draws) -> Column:
 
 
 def _town(draws: Draws, name: str) -> Column:
-    return F.concat(draws.choice(f"{name} stem", _STEMS), draws.choice(f"{name} end", _TOWN_ENDINGS))
+    stem, ending = draws.choice(f"{name} stem", _STEMS), draws.choice(f"{name} end", _TOWN_ENDINGS)
+    return F.concat(stem, ending)
 
 
 def _postcode(draws: Draws) -> Column:
-    a, b, c, d = (draws.choice(f"letter {n}", string.ascii_uppercase) for n in range(4))
+    a, b, c, d = (draws.choice(f"letter {n}", _POSTCODE_LETTERS) for n in range(4))
     district, sector = draws.integer("district", 1, 99), draws.integer("sector", 0, 9)
     return F.concat(a, b, district.cast("string"), F.lit(" "), sector.cast("string"), c, d)
 
@@ -145,13 +151,15 @@ def exchanges(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> Data
     )
 
 
-def orders(spark: SparkSession, count: int, parents: Dimensions, seed: int = DEFAULT_SEED) -> DataFrame:
+def orders(
+    spark: SparkSession, count: int, parents: Dimensions, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Orders whose days and flag follow from their status and target by the SLA rule."""
     draws = _draws("order", seed)
     slip = F.when(draws.chance("late", LATE_SHARE), draws.integer("days late", *DAYS_LATE))
     slip = slip.otherwise(-draws.integer("days early", *DAYS_EARLY))
     drawn = (
-        parents.assign(spark.range(1, count + 1), "order_date_id", draws)
+        parents.dispatch(parents.raise_jobs(spark, count, draws), "order_date_id", draws)
         .withColumn("status", draws.weighted("status", ORDER_STATUS_SHARES))
         .withColumn("sla_target_days", draws.choice("target", SLA_TARGET_DAYS))
         .withColumn("days", rules.at_least_one_day(F.col("sla_target_days") + slip))
@@ -171,14 +179,14 @@ def fault_tickets(
 ) -> DataFrame:
     """Tickets resolved on the day their hours imply. A customer's first is never a repeat."""
     draws = _draws("ticket", seed)
-    drawn = parents.assign(spark.range(1, count + 1), "reported_date_id", draws).withColumns(
+    raised = parents.raise_jobs(spark, count, draws).withColumns(
         {"ticket_no": F.col("id"), "claimed": draws.chance("repeat", REPEAT_SHARE)}
     )
     hours = draws.real("hours", *RESOLUTION_HOURS, places=1)
     return _table(
         "fact_fault_tickets",
         keys.TICKET_KEY,
-        with_repeat_flag(drawn, "claimed"),
+        parents.dispatch(with_repeat_flag(raised, "claimed"), "reported_date_id", draws),
         fault_type=draws.choice("type", domain.FAULT_TYPES),
         resolution_time_hours=hours,
         resolved_date_id=rules.resolved_date_key(date_from_key("reported_date_id"), hours),

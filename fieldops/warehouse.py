@@ -153,6 +153,15 @@ class Warehouse(Tables):
         for name in filter(self.spark.catalog.tableExists, [table, *views]):
             self.spark.catalog.refreshTable(name)
 
+    def list_in_catalog(self, table: str, database: str) -> None:
+        """Enter a stored table in a database of the catalog, or refresh its entry."""
+        entry = f"{database}.{table}"
+        if self.spark.catalog.tableExists(entry):
+            self.spark.catalog.refreshTable(entry)
+        else:
+            path = files.qualified(self.spark, self.path(table))
+            self.spark.catalog.createTable(entry, path, "parquet")
+
     def publish(self, name: str) -> DataFrame:
         """Create or replace a view over the stored tables, and read it by its name."""
         view = VIEWS[name]

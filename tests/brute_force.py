@@ -40,7 +40,8 @@ def duplicate_customer_groups(location: str) -> list[tuple]:
     customers = read_records(location, "dim_customers")
     by_postcode = defaultdict(list)
     for row in customers:
-        name, postcode = ((row[c] or "").lower().replace(" ", "") for c in ("customer_name", "postcode"))
+        entered = (row["customer_name"], row["postcode"])
+        name, postcode = ((text or "").lower().replace(" ", "") for text in entered)
         if name and postcode not in ("", "xx00xx"):
             by_postcode[postcode].append((row["customer_id"], name))
     links = [
@@ -54,7 +55,8 @@ def duplicate_customer_groups(location: str) -> list[tuple]:
 
 
 def engineer_territories(location: str) -> list[tuple]:
-    pairs = [(row["engineer_id"], row["exchange_id"]) for row in once(location, "fact_fault_tickets")]
+    tickets = once(location, "fact_fault_tickets")
+    pairs = [(ticket["engineer_id"], ticket["exchange_id"]) for ticket in tickets]
     pairs = [pair for pair in pairs if None not in pair]
     workload = Counter(engineer for engineer, _ in pairs)
     exchanges = {exchange for _, exchange in pairs}

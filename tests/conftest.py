@@ -25,7 +25,7 @@ def spark():
             # A zone whose clocks change during the feeds' period: no result may notice.
             "spark.sql.session.timeZone": "Europe/London",
             # Hundreds of short queries gain nothing from the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

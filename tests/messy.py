@@ -16,7 +16,7 @@ ORDERS, TICKETS, VISITS, MESSAGES = 400, 400, 700, 400
 # Numbers pass a million, where their order as text and as numbers part ways.
 FIRST_NUMBER = 999_800
 FIRST_FEED_TICKET = 9_999_800
-# The feeds span two weeks, and the night on which British clocks go forward.
+# The feeds span some days, among them the night on which British clocks go forward.
 FEED_START = datetime(2026, 3, 26)
 
 _BAD_DATE_KEYS = (0, 19000101, 99991231, 20240230, 20241301, 20231231, 20260101)
@@ -56,7 +56,8 @@ class _Dirt(random.Random):
         return self.maybe(self.randrange(10, 720) / 10, 0.0, -0.0, -0.5, 24.0, 9999.9, -30.0)
 
     def moment(self) -> datetime:
-        return FEED_START + timedelta(minutes=30 * self.randrange(400), seconds=self.choice((0, 0, 1)))
+        half_hours, seconds = self.randrange(400), self.choice((0, 0, 1))
+        return FEED_START + timedelta(minutes=30 * half_hours, seconds=seconds)
 
     def arrival(self, moment: datetime) -> datetime:
         return moment + timedelta(hours=self.choice((0, 1, 72, 500)))

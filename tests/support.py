@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fieldops.jobs import Job, stated_sql
-from fieldops.sources.schemas import SCHEMAS
+from fieldops.sources.schemas import SCHEMAS, STAR
 
 FIRST_DAY = date(2024, 1, 1)
 DAYS = [FIRST_DAY + timedelta(days=offset) for offset in range(731)]
@@ -54,17 +54,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def write_table(path: Path, name: str, rows: Iterable[Mapping | tuple]) -> None:
-    """Write rows as one Parquet file. A tuple has every column; a mapping's missing ones are null."""
+    """Write one Parquet file. A tuple has every column; those that a mapping lacks are null."""
     schema = to_arrow_schema(SCHEMAS[name])
     records = [
-        row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows
+        row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True))
+        for row in rows
     ]
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
-    """Write all ten tables and return their location. Those not given are empty, bar the calendar."""
+    """Write the calendar and the given tables, the rest empty, and return their location."""
     tables = {"dim_date": CALENDAR} | tables
     for name in SCHEMAS:
         write_table(folder / f"{name}.parquet", name, tables.get(name, []))
@@ -75,6 +76,14 @@ def read_records(location: str, name: str) -> list[dict]:
     return pq.read_table(f"{location}/{name}.parquet").to_pylist()
 
 
+def with_other_future(folder: Path, location: str, fact: str, since: int, values: dict) -> str:
+    """Write the same star, but with other values in a fact's rows from a date key on."""
+    tables = {name: read_records(location, name) for name in STAR}
+    day = next(name for name in STAR[fact].names if name.endswith("_date_id"))
+    tables[fact] = [row | values if (row[day] or 0) >= since else row for row in tables[fact]]
+    return write_tables(folder, **tables)
+
+
 def ask_duckdb(location: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

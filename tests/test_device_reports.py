@@ -49,8 +49,8 @@ VERDICTS = {
         report('"notes":"raw\ttab"'),
         report('"notes":"\\q"'),
     ],
-    "no_visit_id": ["{}", report('"visit_id":null'), report('"visit_id":5'), report('"visit_id":["V"]')],
-    "bad_parent": [report('"order_id":null'), report('"ticket_id":""'), report('"ticket_id":false')],
+    "no_visit_id": ["{}", *(report(f'"visit_id":{value}') for value in ("null", "5", '["V"]'))],
+    "bad_parent": [report(job) for job in ('"order_id":null', '"ticket_id":""', '"ticket_id":0')],
     "bad_date": [
         report(f'"scheduled_date":{day}')
         for day in (
@@ -91,7 +91,8 @@ def test_text_is_unchanged_and_other_values_become_json_text(spark):
 
 def test_a_bad_correction_is_quarantined_and_hides_nothing(spark, tmp_path):
     bad = report('"travel_time_minutes":"n/a"')
-    feed = [(1, NOON, report()), (2, NOON, report('"travel_time_minutes":9')), *[(3, NOON, bad)] * 2]
+    corrected = report('"travel_time_minutes":9')
+    feed = [(1, NOON, report()), (2, NOON, corrected), (3, NOON, bad), (3, NOON, bad)]
     source, output = write_tables(tmp_path / "source", visit_feed=feed), str(tmp_path / "built")
 
     visits = build_fact_engineer_visits(spark, source, output)

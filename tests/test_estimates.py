@@ -15,8 +15,9 @@ def many_customers(tmp_path_factory) -> str:
     """More customers than a sketch can count exactly, with a few on either side of 'frequent'."""
     counts = {"HOT": 20_000, "JUST_IN": 130, "JUST_OUT": 59} | {f"C{n}": 1 for n in range(40_000)}
     customers = (customer for customer, count in counts.items() for _ in range(count))
+    days = (20240101, 20240201)
     tickets = [
-        {"ticket_id": f"TCK{n}", "customer_id": customer, "reported_date_id": 20240101 + n % 2 * 100}
+        {"ticket_id": f"TCK{n}", "customer_id": customer, "reported_date_id": days[n % 2]}
         for n, customer in enumerate(customers)
     ]
     return write_tables(tmp_path_factory.mktemp("many"), fact_fault_tickets=tickets)
@@ -36,7 +37,8 @@ def test_distinct_customers_are_within_five_percent(spark, request, as_if_large,
         GROUP BY region, year, ROLLUP (month)
         """,
     )
-    found = {row[:3]: row[3:] for row in estimates.approx_affected_customers(spark, location).collect()}
+    result = estimates.approx_affected_customers(spark, location)
+    found = {row[:3]: row[3:] for row in result.collect()}
     assert len(found) == len(exact)
     for *period, rows, customers in as_tuples(exact):
         assert found[tuple(period)] == (rows, pytest.approx(customers, rel=0.05, abs=2))
@@ -55,7 +57,7 @@ def test_no_tickets_give_no_frequent_customers(spark, tmp_path):
 
 
 @pytest.mark.parametrize("tables", ["messy", "sample"])
-def test_travel_percentiles_are_values_of_nearly_the_right_rank(spark, request, as_if_large, tables):
+def test_travel_percentiles_have_nearly_the_right_rank(spark, request, as_if_large, tables):
     location = request.getfixturevalue(tables)
     groups = ask_duckdb(
         location,
@@ -66,7 +68,8 @@ def test_travel_percentiles_are_values_of_nearly_the_right_rank(spark, request,
         GROUP BY ALL
         """,
     )
-    found = {row[:2]: row[2:] for row in estimates.approx_travel_percentiles(spark, location).collect()}
+    result = estimates.approx_travel_percentiles(spark, location)
+    found = {row[:2]: row[2:] for row in result.collect()}
     assert len(found) == len(groups)
     for region, team, minutes in as_tuples(groups):
         count, *values = found[region, team]

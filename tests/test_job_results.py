@@ -19,7 +19,8 @@ def check(spark, name: str, location: str) -> None:
 @pytest.mark.parametrize("name", EXACT)
 class TestOnSampleTables:
     @pytest.fixture(scope="class")
-    def checks(self, side_by_side, sample):
+    @classmethod
+    def checks(cls, side_by_side, sample):
         return side_by_side(partial(check, location=sample))
 
     def test_result(self, checks, name):
@@ -29,7 +30,8 @@ class TestOnSampleTables:
 @pytest.mark.parametrize("name", EXACT)
 class TestOnMessySkewedTables:
     @pytest.fixture(scope="class")
-    def checks(self, side_by_side, messy):
+    @classmethod
+    def checks(cls, side_by_side, messy):
         return side_by_side(partial(check, location=messy), large=True)
 
     def test_result(self, checks, name):
@@ -39,7 +41,8 @@ class TestOnMessySkewedTables:
 @pytest.mark.parametrize("name", EXACT)
 class TestOnEmptyTables:
     @pytest.fixture(scope="class")
-    def checks(self, side_by_side, tmp_path_factory):
+    @classmethod
+    def checks(cls, side_by_side, tmp_path_factory):
         empty = write_tables(tmp_path_factory.mktemp("empty"))
         return side_by_side(partial(check, location=empty))
 

@@ -16,7 +16,8 @@ def diaries_of(location: str) -> dict[tuple, dict[str, str]]:
     days = set(map(key_of_day, DAYS))
     diaries = defaultdict(dict)
     for visit in once(location, "fact_engineer_visits"):
-        engineer, day, slot = (visit[c] for c in ("engineer_id", "scheduled_date_id", "appointment_slot"))
+        engineer, day = visit["engineer_id"], visit["scheduled_date_id"]
+        slot = visit["appointment_slot"]
         if engineer and day in days and slot in HALVES and visit["visit_status"] != "Cancelled":
             diaries[engineer, day][visit["visit_id"]] = slot
     return diaries
@@ -28,7 +29,7 @@ def clashes(slots) -> bool:
 
 
 @pytest.mark.parametrize("tables", ["messy", "sample"])
-def test_fewest_moves_end_all_clashes_and_use_every_free_colleague(spark, request, as_if_large, tables):
+def test_fewest_moves_end_all_clashes_and_leave_nobody_free(spark, request, as_if_large, tables):
     location = request.getfixturevalue(tables)
     diaries = diaries_of(location)
     pool_of = {

@@ -54,7 +54,8 @@ def check_through_disorder_an_empty_batch_and_a_stop(spark, name: str, tmp_path:
 @pytest.mark.parametrize("name", STREAMS)
 class TestEveryStream:
     @pytest.fixture(scope="class")
-    def checks(self, side_by_side, tmp_path_factory, messy):
+    @classmethod
+    def checks(cls, side_by_side, tmp_path_factory, messy):
         folder = tmp_path_factory.mktemp("streams")
 
         def check(spark, name: str) -> None:
@@ -75,8 +76,8 @@ def test_a_late_ticket_joins_two_outages_into_one(spark, tmp_path):
 
     def report(hours: dict[int, int]):
         tickets = [
-            {"ticket_no": n, "exchange_id": "X", "customer_id": f"C{n % 2}", "reported_at": at(hour)}
-            for n, hour in hours.items()
+            {"ticket_no": n, "exchange_id": "X", "customer_id": f"C{n % 2}", "reported_at": at(h)}
+            for n, h in hours.items()
         ]
         inbox.deliver("ticket_feed", tickets)
         return job.catch_up()

@@ -7,7 +7,7 @@ import pytest
 from fieldops import domain
 from fieldops.plans import audits
 from fieldops.sources.schemas import STAR, key_of
-from fieldops.synthesis import references, stand_ins
+from fieldops.synthesis import parents, stand_ins
 from tests.support import DAYS, key_of_day, read_records, session_settings
 
 STAND_INS = {
@@ -24,7 +24,7 @@ DATE_KEYS = [key_of_day(day) for day in DAYS]
 
 @pytest.fixture(scope="module")
 def made(spark, sample) -> dict[str, pd.DataFrame]:
-    return {table: job(spark, sample).toArrow().to_pandas() for table, (job, _) in STAND_INS.items()}
+    return {name: job(spark, sample).toArrow().to_pandas() for name, (job, _) in STAND_INS.items()}
 
 
 def ids(location: str, table: str) -> set[str]:
@@ -58,7 +58,8 @@ def test_a_stand_in_has_the_real_tables_size_and_columns(made, sample, table):
 
 
 def test_dimensions_have_the_typical_mix(made):
-    customers, engineers, exchanges = (made[f"dim_{n}"] for n in ("customers", "engineers", "exchanges"))
+    customers, engineers = made["dim_customers"], made["dim_engineers"]
+    exchanges = made["dim_exchanges"]
     for rows in (customers, engineers, exchanges, customers[customers.customer_type == "Business"]):
         assert_uniform(rows.region, domain.REGIONS)
     assert_shares(customers.customer_type, {"Residential": 0.8, "Business": 0.2})
@@ -117,7 +118,7 @@ def test_the_seed_fixes_the_rows_however_the_work_is_split(spark, messy, request
     assert set(stand_ins.synth_fault_tickets(spark, messy, seed=1).collect()) != rows
 
     request.getfixturevalue("as_if_large")
-    monkeypatch.setattr(references, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(parents, "MAX_BROADCAST_KEYS", 0)
     split = {"spark.sql.shuffle.partitions": "3", "spark.sql.leafNodeDefaultParallelism": "7"}
     with session_settings(spark, split):
         assert set(stand_ins.synth_fault_tickets(spark, messy).collect()) == rows

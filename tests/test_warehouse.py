@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from fieldops.plans import loads
+from fieldops.plans import loads, views
 from fieldops.sources.schemas import STAR
 from fieldops.sources.scratch import scratch_folder
 from fieldops.sources.tables import Tables
@@ -34,7 +34,7 @@ def test_a_load_stores_every_value_and_nothing_of_the_load_before(spark, tmp_pat
     loads.load_star_schema(spark, delivery(tmp_path / "old", orders=3), warehouse)
     loads.load_star_schema(spark, messy, warehouse)
     for name in STAR:
-        stored, source = (pq.read_table(f"{folder}/{name}.parquet") for folder in (warehouse, messy))
+        stored, source = (pq.read_table(f"{at}/{name}.parquet") for at in (warehouse, messy))
         assert stored.schema.equals(source.schema)
         assert_same_rows(stored, source)
 
@@ -52,6 +52,15 @@ def test_views_follow_a_reload_and_come_back_in_a_new_session(spark, tmp_path):
     assert_same_rows(reopened.sql(ORDER_TOTALS), [(5, 5, 5)])
 
 
+def test_stored_view_rows_are_found_in_the_catalog_and_follow_a_rerun(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE dashboards LOCATION '{tmp_path / 'database'}'")
+    for orders in (2, 3):
+        location = delivery(tmp_path / f"load{orders}", orders)
+        views.materialize_views(spark, location, str(tmp_path / "extracts"), "dashboards")
+        for session in (spark, spark.newSession()):
+            assert session.table("dashboards.vw_sla_compliance").first().total_orders == orders
+
+
 def test_a_faulty_delivery_leaves_the_warehouse_as_it_was(spark, tmp_path):
     warehouse = delivery(tmp_path / "warehouse", orders=2)
     faulty = with_wrong_exchanges(delivery(tmp_path / "faulty", orders=9))
@@ -67,11 +76,12 @@ def test_a_delivery_cannot_be_loaded_onto_itself(spark, tmp_path):
 
 
 def test_conforming_tables_have_51_valid_columns(spark, small_sample):
-    assert [row.is_valid for row in loads.schema_columns(spark, small_sample).collect()] == [True] * 51
+    listing = loads.schema_columns(spark, small_sample)
+    assert [row.is_valid for row in listing.collect()] == [True] * 51
 
 
 def test_column_listing_shows_wrong_extra_and_missing_columns(spark, tmp_path):
-    listing = loads.schema_columns(spark, with_wrong_exchanges(str(tmp_path)), table="dim_exchanges")
+    listing = loads.schema_columns(spark, with_wrong_exchanges(str(tmp_path)), "dim_exchanges")
     assert_same_rows(
         listing.drop("table_name"),
         [

@@ -17,6 +17,7 @@ EDGE = ["source", "target"]
 
 # A node's outgoing edges are joined in parts of about this many.
 EDGES_PER_PART = 4096
+_LINKS_PER_TASK = 2_000_000
 _ITERATIONS_PER_WRITE = 4
 
 
@@ -123,7 +124,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     )
     restarts = nodes.withColumn("score", F.lit((1 - damping) * even_share))
 
-    with cached(_links(edges, nodes, sink, even_share)) as links:
+    # Partitioned and sorted once, so that an iteration shuffles the scores but not the links.
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, (edges.count() + size) // _LINKS_PER_TASK)
+    links = _links(edges, nodes, sink, even_share).repartition(tasks, "source", "part")
+    with cached(links.sortWithinPartitions("source", "part")) as links:
         amounts = nodes.withColumn("score", F.lit(even_share))
         for done in range(iterations):
             held = amounts.groupBy("holder").agg(*_added_up("parts"))
@@ -147,10 +152,7 @@ def _degrees(edges: DataFrame) -> DataFrame:
 
 
 def _links(edges: DataFrame, nodes: DataFrame, sink: object, even_share: float) -> DataFrame:
-    """The ``share`` of each source's score that goes to each ``node``, the sink's included.
-
-    Partitioned and sorted once, so that an iteration shuffles the scores but not the links.
-    """
+    """The ``share`` of each source's score that goes to each ``node``, the sink's included."""
     targets = nodes.select(F.col("node").alias("target"), "holder")
     sources = nodes.select(F.col("node").alias("source"), "weight_out", "parts")
     if sink is not None:
@@ -159,11 +161,12 @@ def _links(edges: DataFrame, nodes: DataFrame, sink: object, even_share: float)
     links = look_up(edges, sources, ["source"], row_id=EDGE)
     links = look_up(links, targets, ["target"], row_id=EDGE, probe=edges)
     share = F.coalesce(F.try_divide("weight", "weight_out"), F.lit(even_share))
-    return (
-        links.withColumns({"part": F.pmod(F.xxhash64("target"), "parts"), "share": share})
-        .select("source", "part", F.col("target").alias("node"), "holder", "share")
-        .repartition("source", "part")
-        .sortWithinPartitions("source", "part")
+    return links.select(
+        "source",
+        F.pmod(F.xxhash64("target"), "parts").alias("part"),
+        F.col("target").alias("node"),
+        "holder",
+        share.alias("share"),
     )
 
 

@@ -33,6 +33,10 @@ def _pooled(part: str, whole: str) -> Column:
     return percentage(F.sum(part), F.sum(whole))
 
 
+def _slicer(name: str, chosen: str | Sequence[str]) -> Column:
+    return F.col(name).isin([chosen] if isinstance(chosen, str) else list(chosen))
+
+
 def _per_visual(rows: DataFrame, **labels: Column) -> DataFrame:
     """Repeat each row for every visual of a page, so that one aggregation serves them all."""
     visuals = [
@@ -78,7 +82,7 @@ def slice_by_region(
     spark: SparkSession, location: str, regions: Sequence[str] = ("London", "North East", "Wales")
 ) -> DataFrame:
     """The SLA page for the chosen regions: its cards, even if empty, and its two charts."""
-    chosen = _sla_counts(spark, location).where(F.col("region").isin(*regions))
+    chosen = _sla_counts(spark, location).where(_slicer("region", regions))
     rows = _per_visual(
         chosen,
         cards=F.lit(None).cast("string"),
@@ -130,7 +134,7 @@ def slice_by_team(
 ) -> DataFrame:
     """The engineer page for the chosen teams."""
     page = engineer_scorecard(spark, location).drop("total_visits")
-    return page.where(F.col("team").isin(*teams))
+    return page.where(_slicer("team", teams))
 
 
 def order_trend_series(
@@ -172,7 +176,7 @@ def slice_by_customer_type(
     spark: SparkSession, location: str, customer_types: Sequence[str] = ("Business",)
 ) -> DataFrame:
     """The two ticket charts of the fault page for the chosen customer types."""
-    chosen = _fault_rates(spark, location).where(F.col("customer_type").isin(*customer_types))
+    chosen = _fault_rates(spark, location).where(_slicer("customer_type", customer_types))
     return (
         _per_visual(chosen, region=F.col("region"), customer_type=F.col("customer_type"))
         .groupBy("visual", "label")

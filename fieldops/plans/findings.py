@@ -38,8 +38,8 @@ def order_type_compliance_ranking(spark: SparkSession, location: str) -> DataFra
 
 def fault_share_by_customer_type(spark: SparkSession, location: str) -> DataFrame:
     """Each customer type's faults and its share of all faults."""
-    all_faults = F.sum("total_faults").over(Window.partitionBy())
-    share = percentage("total_faults", all_faults)
+    all_faults = Tables(spark, location).read("fact_fault_tickets").select(F.count("*"))
+    share = percentage("total_faults", all_faults.scalar())
     return faults_by_customer_type(spark, location).withColumn("share_pct", share)
 
 

@@ -40,7 +40,9 @@ class BatchLog:
 
     def write_unseen(self, rows: DataFrame, key: str, batch: int) -> DataFrame:
         """Store and return one copy of each row whose key no earlier batch has brought."""
-        return self.write(rows.distinct().join(self.before(batch, near=rows), key, "anti"), batch)
+        # By way of a semi join, so that a small batch is broadcast and history is not shuffled.
+        seen = self.before(batch, near=rows).join(rows.select(key).distinct(), key, "semi")
+        return self.write(rows.distinct().join(seen, key, "anti"), batch)
 
     def read(self, blocks: Container[int] | None = None) -> DataFrame:
         """All rows, or those of some blocks. Other blocks' files are not even listed."""

@@ -77,6 +77,9 @@ def check_columns(tables: Tables, names: Iterable[str] = STAR) -> list[ColumnChe
 
 def validate(tables: Tables) -> None:
     """Raise ``SchemaMismatch`` unless all seven star tables are as declared."""
+    absent = [name for name in STAR if not files.exists(tables.spark, tables.path(name))]
+    if absent:
+        raise SchemaMismatch(f"{tables.location} lacks {', '.join(absent)}.")
     faults = [
         f"{c.table_name}.{c.column_name} is {c.data_type or 'missing'}, "
         f"declared {c.declared_type or 'nowhere'}"

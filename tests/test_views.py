@@ -145,6 +145,11 @@ def test_narrowing_the_years_keeps_the_running_total(spark, worked):
     assert_same_rows(series, [("2025-01", "Repair", 1, 5)])
 
 
+def test_a_slicer_takes_a_single_value_too(spark, worked):
+    page = dashboard.slice_by_team(spark, worked, teams="Field Ops")
+    assert_same_rows(page, [("Jo Kay", "Wales", "Field Ops", 3, 48.0, 1, 100.0)])
+
+
 def test_an_empty_slice_still_has_its_cards(spark, worked):
     page = dashboard.slice_by_region(spark, worked, regions=["Scotland"])
     assert_same_rows(page, [("cards", None, 0, 0, None, None)])

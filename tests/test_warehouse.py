@@ -66,6 +66,8 @@ def test_a_faulty_delivery_leaves_the_warehouse_as_it_was(spark, tmp_path):
     faulty = with_wrong_exchanges(delivery(tmp_path / "faulty", orders=9))
     with pytest.raises(SchemaMismatch, match="dim_exchanges.exchange_id is bigint"):
         loads.load_star_schema(spark, faulty, warehouse)
+    with pytest.raises(SchemaMismatch, match="lacks dim_date"):
+        loads.load_star_schema(spark, str(tmp_path / "nowhere"), warehouse)
     assert Tables(spark, warehouse).read("fact_orders").count() == 2
 
 

@@ -165,13 +165,8 @@ def _fault_histories(tickets: DataFrame, calendar: DataFrame) -> DataFrame:
         tickets.groupBy("customer_id", "full_date")
         .agg(F.count("*").alias("faults"))
         .withColumn("day", days_between(first_day(calendar), "full_date"))
-        .withColumns(
-            {
-                **past,
-                "quiet_days": F.col("day") - F.lag("day").over(days),
-                "recurred": is_true(F.lead("day").over(days) - F.col("day") <= RECURRENCE_DAYS),
-            }
-        )
+        .withColumns(past)
+        .withColumn("recurred", is_true(F.lead("day").over(days) - F.col("day") <= RECURRENCE_DAYS))
     )
 
 

@@ -181,8 +181,10 @@ def _offers(demand: DataFrame, roster: DataFrame, diaries: DataFrame) -> DataFra
         .withColumn("step", F.explode(steps))
         .select(*_POOL_DAY, (F.pmod(start + F.col("step"), "seats") + 1).alias("seat"))
     )
+    # Every seat exists. The join is a left one so that Spark, which cannot foresee how many rows
+    # were just listed, does not take them for a table to broadcast.
     available = materialize(
-        asked.join(roster, [*POOL, "seat"])
+        asked.join(roster, [*POOL, "seat"], "left")
         .join(diaries.select(*DIARY_DAY, "free", "moves"), DIARY_DAY, "left")
         .withColumn("free", F.when(F.col("moves").isNull(), "All Day").otherwise(F.col("free")))
         .dropna(subset="free")

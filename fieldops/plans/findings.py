@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from fieldops.domain import ORDER_TYPES, REGIONS
 from fieldops.functions.measures import exact_mean, percentage, total
+from fieldops.operators import semantic
 from fieldops.operators.joins import aggregate_by_dimension
 from fieldops.operators.semantic import breach_pct, compliance_pct, order_counts, order_measures
 from fieldops.plans.dashboard import faults_by_customer_type
+from fieldops.sources.scratch import materialize
 from fieldops.sources.tables import Tables
 
 
@@ -61,26 +63,32 @@ def all_orders_breach_rate(spark: SparkSession, location: str, by: Sequence[str]
     return counts.select(*by, percentage("sla_breaches", "total_orders").alias("breach_pct_of_all"))
 
 
-def _leader(ranking: DataFrame, label: str, rate: str, candidates: Sequence[str]) -> Column:
+def _pooled(counts: DataFrame, *by: str) -> DataFrame:
+    return counts.groupBy(*by).agg(*(F.sum(name).alias(name) for name in order_measures()))
+
+
+def _leader(counts: DataFrame, label: str, rate: Column, candidates: Sequence[str]) -> Column:
     """The standard value with the highest rate; a stray spelling with two orders cannot win."""
-    eligible = ranking.where(F.col(label).isin(*candidates) & F.col(rate).isNotNull())
-    return eligible.select(F.min_by(label, F.struct(-F.col(rate), label))).scalar()
+    eligible = _pooled(counts, label).where(F.col(label).isin(*candidates) & rate.isNotNull())
+    return eligible.select(F.min_by(label, F.struct(-rate, label))).scalar()
 
 
 def headline_findings(spark: SparkSession, location: str) -> DataFrame:
-    """The five headline figures of a loaded warehouse, in one row."""
-    regions = region_breach_ranking(spark, location)
-    order_types = order_type_compliance_ranking(spark, location)
-    residential = F.when(F.col("customer_type") == "Residential", F.col("total_faults"))
-    residential_share = faults_by_customer_type(spark, location).select(
-        percentage(total(residential), total("total_faults"))
+    """The five headline figures of a loaded warehouse in one row, from one scan of each fact."""
+    tables = Tables(spark, location)
+    customers, tickets = tables.read("dim_customers"), tables.read("fact_fault_tickets")
+    orders = materialize(semantic.sla_counts(tables.read("fact_orders"), customers))
+    faults = aggregate_by_dimension(
+        tickets, customers, ["customer_id"], ["customer_type"], semantic.ticket_measures()
     )
-    return completed_breach_rate(spark, location).select(
-        _leader(regions, "region", "pooled_breach_pct", REGIONS).alias("worst_region"),
-        residential_share.scalar().alias("residential_fault_pct"),
-        _leader(order_types, "order_type", "pooled_compliance_pct", ORDER_TYPES).alias(
-            "best_order_type"
-        ),
-        overall_resolution_hours(spark, location).scalar().alias("avg_resolution_hours"),
-        "sla_breach_pct",
+    residential = F.when(F.col("customer_type") == "Residential", F.col("total_tickets"))
+    return faults.agg(
+        total(residential).alias("residential"),
+        *(F.sum(name).alias(name) for name in ("total_tickets", "resolved_tickets", "hour_tenths")),
+    ).select(
+        _leader(orders, "region", breach_pct(), REGIONS).alias("worst_region"),
+        percentage("residential", "total_tickets").alias("residential_fault_pct"),
+        _leader(orders, "order_type", compliance_pct(), ORDER_TYPES).alias("best_order_type"),
+        semantic.mean_resolution_hours().alias("avg_resolution_hours"),
+        _pooled(orders).select(breach_pct()).scalar().alias("sla_breach_pct"),
     )

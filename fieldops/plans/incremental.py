@@ -1,8 +1,8 @@
 """Keeping stored order tables current from the order feed, without a full reload.
 
-The first run starts from the source's order fact. Later runs with the same ``warehouse`` apply
-whatever feed the source then holds, in any batches and any order. Without a ``warehouse`` a job
-is a trial run into the cluster's shared working folder.
+The first run sets a job's tables up from the order fact. Later runs with the same ``warehouse``
+need only a feed at the source, in any batches and any order. Without a ``warehouse`` a job is a
+trial run into the cluster's shared working folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,6 @@ from fieldops.operators.feeds import ORDER_VERSION, ORDER_VERSION_COLUMNS, order
 from fieldops.operators.sequences import running_total
 from fieldops.sources import files
 from fieldops.sources.blocks import number_block
-from fieldops.sources.literals import literal_frame
 from fieldops.sources.schemas import FACTS
 from fieldops.sources.scratch import materialize
 from fieldops.sources.tables import Tables
@@ -37,6 +36,13 @@ def _table_of_orders(warehouse: Warehouse, name: str, columns: str) -> UpsertTab
     )
 
 
+def _starting_orders(source: Tables, stored: Warehouse) -> DataFrame:
+    """Each order once: as last loaded into the warehouse or, failing that, as delivered."""
+    if files.is_complete(stored.spark, stored.path("fact_orders")):
+        return materialize(stored.read_once("fact_orders"))
+    return source.read_once("fact_orders")
+
+
 def merge_order_feed(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Upsert each order's latest message into the stored order fact, and return that table.
 
@@ -49,7 +55,7 @@ def merge_order_feed(spark: SparkSession, location: str, warehouse: str | None =
     columns = f"{FACTS['fact_orders'].toDDL()}, from_load boolean"
     orders = _table_of_orders(stored, "fact_orders", columns)
     if not orders.exists():
-        orders.create(source.read_once("fact_orders").withColumn("from_load", F.lit(True)))
+        orders.create(_starting_orders(source, stored).withColumn("from_load", F.lit(True)))
     orders.upsert(materialize(order_facts(source.read("order_feed"))))
     stored.refresh_readers("fact_orders")
 
@@ -65,19 +71,11 @@ def _with_month(orders: DataFrame) -> DataFrame:
     return orders.withColumn("month_id", whole_quotient("order_date_id", 100))
 
 
-def _moves(loaded: DataFrame, messages: DataFrame) -> DataFrame:
-    """For each changed order, its group now and the group that the baseline ``counted_in``."""
-    changed = _with_month(order_facts(messages)).select("order_id", *_TREND_GROUP, *ORDER_VERSION)
-    counted = loaded.join(changed, "order_id", "semi").select(
-        "order_id", F.struct(*_TREND_GROUP).alias("counted_in")
-    )
-    return changed.join(counted, "order_id", "left")
-
-
-def _trend(baseline: DataFrame, moves: DataFrame) -> DataFrame:
+def _trend(baseline: DataFrame, places: DataFrame) -> DataFrame:
     """Take each changed order out of the group that counted it and put it into its new one."""
-    left = moves.where(F.col("counted_in").isNotNull()).select("counted_in.*", F.lit(0), F.lit(-1))
-    joined = moves.select(*_TREND_GROUP, F.lit(0), F.lit(1))
+    changed = places.dropna(subset="message_id")
+    left = changed.dropna(subset="counted_in").select("counted_in.*", F.lit(0), F.lit(-1))
+    joined = changed.select(*_TREND_GROUP, F.lit(0), F.lit(1))
     return (
         baseline.select(*_TREND_GROUP, "orders", F.col("orders").alias("after"))
         .union(left)
@@ -93,23 +91,23 @@ def refresh_order_trend_incrementally(
 ) -> DataFrame:
     """Bring the stored monthly order counts up to date from the orders that changed.
 
-    History is counted once, into ``order_trend_baseline``. From then on ``order_trend_moves``
-    records where each changed order went, and ``order_trend`` is the baseline plus those moves,
-    so a change that is applied twice still moves its order once.
+    History is counted once, into ``order_trend_baseline``. ``order_trend_places`` records the
+    group that each order was counted in and, once it changes, the group that it is in now.
+    ``order_trend`` is the baseline plus those moves, so applying a change twice does no harm.
     """
     source, stored = Tables(spark, location), Warehouse(spark, warehouse)
-    baseline, trend = stored.path("order_trend_baseline"), stored.path("order_trend")
-    loaded = _with_month(source.read_once("fact_orders", "order_date_id", "order_type"))
+    group = "month_id bigint, order_type string"
+    columns = f"order_id string, counted_in struct<{group}>, {group}"
+    places = _table_of_orders(stored, "order_trend_places", columns)
+    if not places.exists():
+        loaded = _with_month(source.read_once("fact_orders", "order_date_id", "order_type"))
+        places.create(loaded.select("order_id", F.struct(*_TREND_GROUP).alias("counted_in")))
+    baseline = stored.path("order_trend_baseline")
     if not files.is_complete(spark, baseline):
-        counts = loaded.groupBy(*_TREND_GROUP).agg(F.count("*").alias("orders"))
-        counts.write.mode("overwrite").parquet(baseline)
+        counted = places.read().dropna(subset="counted_in").select("counted_in.*")
+        counts = counted.groupBy(*_TREND_GROUP).agg(F.count("*").alias("orders"))
+        counts.write.parquet(baseline, mode="overwrite")
 
-    group = "month_id bigint, order_type string"
-    columns = f"order_id string, {group}, counted_in struct<{group}>"
-    moves = _table_of_orders(stored, "order_trend_moves", columns)
-    if not moves.exists():
-        moves.create(literal_frame(spark, [], moves.schema))
-    moves.upsert(materialize(_moves(loaded, source.read("order_feed"))))
-
-    _trend(spark.read.parquet(baseline), moves.read()).write.mode("overwrite").parquet(trend)
-    return spark.read.parquet(trend)
+    changes = _with_month(order_facts(source.read("order_feed")))
+    places.upsert(materialize(changes.select("order_id", *_TREND_GROUP, *ORDER_VERSION)))
+    return stored.store("order_trend", _trend(spark.read.parquet(baseline), places.read()))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from fieldops.operators.calendar import build_calendar
 from fieldops.plans.findings import headline_findings
-from fieldops.sources import files
 from fieldops.sources.literals import literal_frame
 from fieldops.sources.schemas import STAR
 from fieldops.sources.tables import Tables
@@ -19,7 +18,7 @@ from fieldops.warehouse import Warehouse, check_columns, validate
 
 def scan_table(spark: SparkSession, location: str, table: str = "fact_orders") -> DataFrame:
     """A stored table, read by its name under its declared schema."""
-    return Tables(spark, location).register(table)
+    return Warehouse(spark, location).register(table)
 
 
 def load_star_schema(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
@@ -91,6 +90,6 @@ def extend_calendar(spark: SparkSession, location: str, warehouse: str | None =
     new_days = build_calendar(spark, last + timedelta(days=1), date(year, 12, 31) if year else last)
 
     missing = calendar.union(new_days)
-    if files.exists(spark, stored.path("dim_date")):
+    if stored.has("dim_date"):
         missing = missing.join(stored.read("dim_date"), "date_id", "anti")
     return stored.store("dim_date", missing, mode="append").join(new_days, "date_id", "semi")

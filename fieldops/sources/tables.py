@@ -1,5 +1,7 @@
 """A folder of Parquet tables: a delivery from the source systems, or a loaded warehouse."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldops.sources import files
@@ -15,9 +17,17 @@ class Tables:
         self.spark = spark
         self.location = str(location).rstrip("/")
 
+    @cached_property
+    def qualified_location(self) -> str:
+        """The location in a form that is the same however it was written."""
+        return files.qualified(self.spark, self.location)
+
     def path(self, name: str) -> str:
         return f"{self.location}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        return files.exists(self.spark, self.path(name))
+
     def read(self, name: str, *columns: str) -> DataFrame:
         """The table under its declared schema, copies included; all columns unless named."""
         schema = SCHEMAS[name]
@@ -48,11 +58,6 @@ class Tables:
 
     def stored_types(self, name: str) -> dict[str, str]:
         """Column names and types as the files have them; empty if the table is missing."""
-        if not files.exists(self.spark, self.path(name)):
+        if not self.has(name):
             return {}
         return dict(self.spark.read.parquet(self.path(name)).dtypes)
-
-    def register(self, name: str) -> DataFrame:
-        """Make the table readable under its name in this session's SQL, and read it that way."""
-        self.read(name).createOrReplaceTempView(name)
-        return self.spark.table(name)

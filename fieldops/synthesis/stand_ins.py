@@ -103,15 +103,11 @@ def synth_engineer_visits(
 def redraw_ticket_timings(
     spark: SparkSession, location: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """A uniformly drawn report day, travel time and resolution time for each real ticket."""
+    """A uniformly drawn report day and resolution time for each real ticket."""
     real, draws = _RealStar(spark, location), Draws("ticket_id", seed)
     dated = real.days().assign(real.ids("fact_fault_tickets"), "reported_date_id", draws)
-    return dated.withColumns(
-        {
-            "travel_time_minutes": draws.integer("travel", *make.TRAVEL_MINUTES),
-            "resolution_time_hours": draws.real("hours", *make.RESOLUTION_HOURS, places=1),
-        }
-    )
+    hours = draws.real("hours", *make.RESOLUTION_HOURS, places=1)
+    return dated.withColumn("resolution_time_hours", hours)
 
 
 def redraw_visit_categories(

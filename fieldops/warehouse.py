@@ -15,6 +15,9 @@ from fieldops.sources.schemas import DIMENSIONS, FACTS, STAR
 from fieldops.sources.scratch import scratch_folder
 from fieldops.sources.tables import Tables
 
+# Under this setting a session remembers which warehouse each of its names reads.
+_LOCATION_SETTING = "fieldops.location"
+
 
 class View(NamedTuple):
     build: Callable[[DataFrame, DataFrame], DataFrame]
@@ -77,7 +80,7 @@ def check_columns(tables: Tables, names: Iterable[str] = STAR) -> list[ColumnChe
 
 def validate(tables: Tables) -> None:
     """Raise ``SchemaMismatch`` unless all seven star tables are as declared."""
-    absent = [name for name in STAR if not files.exists(tables.spark, tables.path(name))]
+    absent = [name for name in STAR if not tables.has(name)]
     if absent:
         raise SchemaMismatch(f"{tables.location} lacks {', '.join(absent)}.")
     faults = [
@@ -108,9 +111,8 @@ class Warehouse(Tables):
     @classmethod
     def for_loading(cls, source: Tables, location: str | None) -> Self:
         """The warehouse to fill from a source. It may not be the source, which would be lost."""
-        spark = source.spark
-        warehouse = cls(spark, location)
-        if files.qualified(spark, warehouse.location) == files.qualified(spark, source.location):
+        warehouse = cls(source.spark, location)
+        if warehouse.qualified_location == source.qualified_location:
             raise ValueError(f"{location} cannot be both the source and the destination.")
         return warehouse
 
@@ -151,10 +153,13 @@ class Warehouse(Tables):
         return reduce(DataFrame.union, counts)
 
     def refresh_readers(self, table: str) -> None:
-        """Have the published names that read a table look for its files again."""
-        views = [name for name, view in VIEWS.items() if table in (view.fact, view.dimension)]
-        for name in filter(self.spark.catalog.tableExists, [table, *views]):
-            self.spark.catalog.refreshTable(name)
+        """Define those of the session's names anew that read a table of this warehouse."""
+        if self._defines(table):
+            self.register(table)
+        for name, view in VIEWS.items():
+            sources = (view.fact, view.dimension)
+            if table in sources and self._defines(name) and all(map(self.has, sources)):
+                self.publish(name)
 
     def list_in_catalog(self, table: str, database: str) -> None:
         """Enter a stored table in a database of the catalog, or refresh its entry."""
@@ -165,17 +170,28 @@ class Warehouse(Tables):
             path = files.qualified(self.spark, self.path(table))
             self.spark.catalog.createTable(entry, path, "parquet")
 
+    def register(self, table: str) -> DataFrame:
+        """Make a table readable under its name in this session's SQL, and read it that way."""
+        return self._define(table, self.read(table))
+
     def publish(self, name: str) -> DataFrame:
         """Create or replace a view over the stored tables, and read it by its name."""
         view = VIEWS[name]
-        rows = view.build(self.register(view.fact), self.register(view.dimension))
-        rows.createOrReplaceTempView(name)
-        return self.spark.table(name)
+        facts, dimension = self.register(view.fact), self.register(view.dimension)
+        return self._define(name, view.build(facts, dimension))
 
     def publish_views(self) -> None:
         for name in VIEWS:
             self.publish(name)
 
+    def _define(self, name: str, rows: DataFrame) -> DataFrame:
+        rows.createOrReplaceTempView(name)
+        self.spark.conf.set(f"{_LOCATION_SETTING}.{name}", self.qualified_location)
+        return self.spark.table(name)
+
+    def _defines(self, name: str) -> bool:
+        return self.spark.conf.get(f"{_LOCATION_SETTING}.{name}", None) == self.qualified_location
+
 
 def _side_by_side(spark: SparkSession, work: Callable, tables: Iterable[str]) -> list:
     """Submit each table's Spark jobs at once, so that small tables leave no executors idle."""

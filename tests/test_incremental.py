@@ -6,20 +6,25 @@ import pytest
 from fieldops.plans.incremental import merge_order_feed, refresh_order_trend_incrementally
 from fieldops.sources.tables import Tables
 from fieldops.sources.upserts import UpsertTable
-from tests.support import assert_as_stated, read_records, write_tables
+from fieldops.warehouse import Warehouse
+from tests.support import assert_as_stated, read_records, write_table, write_tables
 
 
-def with_feed(folder: Path, messy: str, feed: list[dict]) -> str:
-    return write_tables(folder, fact_orders=read_records(messy, "fact_orders"), order_feed=feed)
+def only_feed(folder: Path, feed: list[dict]) -> str:
+    write_table(folder / "order_feed.parquet", "order_feed", feed)
+    return str(folder)
 
 
 @pytest.mark.parametrize("job", [merge_order_feed, refresh_order_trend_incrementally])
 def test_batches_in_any_order_and_repeated_give_the_whole_feeds_result(spark, tmp_path, messy, job):
+    warehouse, orders = str(tmp_path / "warehouse"), read_records(messy, "fact_orders")
     feed = sorted(read_records(messy, "order_feed"), key=lambda message: message["changed_at"])
     older, newer = feed[: len(feed) // 2], feed[len(feed) // 2 :]
-    for number, batch in enumerate([newer[::2], older, newer, older]):
-        source = with_feed(tmp_path / f"delivery{number}", messy, batch)
-        result = job(spark, source, str(tmp_path / "warehouse"))
+
+    job(spark, write_tables(tmp_path / "0", fact_orders=orders, order_feed=newer[::2]), warehouse)
+    for number, batch in enumerate([older, newer, older], start=1):
+        result = job(spark, only_feed(tmp_path / str(number), batch), warehouse)
+
     assert_as_stated(job, result, messy)
 
 
@@ -37,13 +42,21 @@ def test_a_swap_that_was_cut_short_is_finished_by_the_next_run(spark, tmp_path,
     assert_as_stated(merge_order_feed, merge_order_feed(spark, messy, str(warehouse)), messy)
 
 
-def test_a_merge_rewrites_only_its_blocks_and_leaves_a_plain_table(spark, tmp_path, messy):
-    warehouse = tmp_path / "warehouse"
-    merge_order_feed(spark, with_feed(tmp_path / "quiet", messy, []), str(warehouse))
-    old_files = set(warehouse.glob("fact_orders.parquet/block=0/*.parquet"))
+def test_merges_into_a_loaded_warehouse_touch_few_blocks_and_reach_views(spark, tmp_path, messy):
+    folder = tmp_path / "warehouse"
+    warehouse = Warehouse.load(Tables(spark, messy), str(folder))
+    warehouse.publish("vw_sla_compliance")
+    feed = read_records(messy, "order_feed")
+    far_off = [message for message in feed if len(message["order_id"]) > 10]
+    nearby = [message for message in feed if message not in far_off]
+
+    merge_order_feed(spark, only_feed(tmp_path / "nearby", nearby), warehouse.location)
+    first_block = set(folder.glob("fact_orders.parquet/block=0/*.parquet"))
+    merged = merge_order_feed(spark, only_feed(tmp_path / "far", far_off), warehouse.location)
 
-    new_orders = [row for row in read_records(messy, "order_feed") if len(row["order_id"]) > 10]
-    merged = merge_order_feed(spark, with_feed(tmp_path / "new", messy, new_orders), str(warehouse))
+    assert_as_stated(merge_order_feed, merged, messy)
+    assert first_block and first_block == set(folder.glob("fact_orders.parquet/block=0/*.parquet"))
+    assert spark.sql("SELECT sum(total_orders) FROM vw_sla_compliance").first()[0] == merged.count()
 
-    assert old_files and old_files == set(warehouse.glob("fact_orders.parquet/block=0/*.parquet"))
-    assert Tables(spark, str(warehouse)).read("fact_orders").count() == merged.count()
+    Warehouse.load(Tables(spark, messy), warehouse.location)
+    assert spark.table("fact_orders").count() == len(read_records(messy, "fact_orders"))

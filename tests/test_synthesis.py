@@ -20,6 +20,7 @@ STAND_INS = {
 }
 VISIT_STATUS_MIX = {"Completed": 0.7, "Missed": 0.1, "Rescheduled": 0.15, "Cancelled": 0.05}
 DATE_KEYS = [key_of_day(day) for day in DAYS]
+HOURS = [tenths / 10 for tenths in range(10, 721)]
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +97,7 @@ def test_only_later_tickets_of_a_customer_are_repeats(made):
     assert not tickets.repeat_fault[~later].any()
     assert_shares(tickets.repeat_fault[later], {True: 0.3, False: 0.7})
     assert_uniform(tickets.fault_type, domain.FAULT_TYPES)
-    assert_uniform(tickets.resolution_time_hours, [tenths / 10 for tenths in range(10, 721)])
+    assert_uniform(tickets.resolution_time_hours, HOURS)
 
 
 def test_visits_have_exactly_one_real_job(made, sample):
@@ -142,7 +143,7 @@ def test_redrawn_columns_cover_each_real_row_once(spark, messy):
 
     timings = redrawn(stand_ins.redraw_ticket_timings, "fact_fault_tickets")
     assert_uniform(timings.reported_date_id, DATE_KEYS)
-    assert_uniform(timings.travel_time_minutes, range(5, 91))
+    assert_uniform(timings.resolution_time_hours, HOURS)
     categories = redrawn(stand_ins.redraw_visit_categories, "fact_engineer_visits")
     assert_shares(categories.visit_status, VISIT_STATUS_MIX)
     owners = redrawn(stand_ins.redraw_order_customers, "fact_orders")

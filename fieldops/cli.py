@@ -27,13 +27,14 @@ def _generate(args: argparse.Namespace) -> DataFrame:
     """Fill a warehouse with seeded stand-in data."""
     spark = build_session()
     warehouse = Warehouse(spark, args.warehouse)
-    warehouse.replace_star(star(spark, StarSize().scaled(args.scale), args.seed))
+    tables = star(spark, StarSize().scaled(args.scale), args.seed)
+    warehouse.replace_star(tables, free_of_copies=True)
     return warehouse.row_counts()
 
 
 def _refresh(args: argparse.Namespace) -> DataFrame:
     """Reload a warehouse from a delivery and report the headline findings."""
-    return refresh_and_report(build_session(), args.source, args.warehouse)
+    return refresh_and_report(build_session(), args.source, args.warehouse, args.drop_copies)
 
 
 def _sql(args: argparse.Namespace) -> DataFrame:
@@ -83,7 +84,8 @@ def _parser() -> argparse.ArgumentParser:
     generate = command(_generate, "warehouse")
     generate.add_argument("--scale", type=float, default=1.0, help="1 makes about 10,000 rows")
     generate.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    command(_refresh, "source", "warehouse")
+    refresh = command(_refresh, "source", "warehouse")
+    refresh.add_argument("--drop-copies", action="store_true", help="store each fact row once")
     command(_sql, "warehouse", "statement")
     run = command(_run, "location", jobs=all_jobs())
     run.add_argument("parameters", nargs="*", type=_parameter, help="NAME=VALUE, in JSON or text")

@@ -28,15 +28,13 @@ _SEATS_PER_TASK = 4096
 
 
 def bookings(visits: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each visit, once, that takes up a known slot of an engineer on a calendar day."""
+    """The visits that take up a known slot of an engineer on a calendar day."""
     booked = visits.where(
         F.col("engineer_id").isNotNull()
         & F.col("appointment_slot").isin(*APPOINTMENT_SLOTS)
         & ~F.col("visit_status").eqNullSafe("Cancelled")
     )
-    dated = on_calendar(booked, calendar, "scheduled_date_id")
-    needed = ("visit_id", *DIARY_DAY, "appointment_slot", "travel_time_minutes")
-    return dated.select(*needed).distinct()
+    return on_calendar(booked, calendar, "scheduled_date_id")
 
 
 def reassign_clashes(booked: DataFrame, engineers: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 Each has a row for every row that it reads, copies included, so it adds up to the views.
 """
 
+from datetime import MAXYEAR
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,12 +124,13 @@ def order_message_deadlines(spark: SparkSession, location: str) -> DataFrame:
     """For each order message, the order's age at the time and the day on which it is due."""
     target = F.col("sla_target_days")
     believable = F.when(target.between(0, rules.MAX_ORDER_DAYS), target).cast("int")
+    due = F.date_add("order_date", believable)
     return _extract(
         spark,
         location,
         "order_feed",
         age_days=days_between("order_date", F.col("changed_at").cast("date")),
-        due_date=F.date_add("order_date", believable),
+        due_date=F.when(F.year(due) <= MAXYEAR, due),
     )
 
 

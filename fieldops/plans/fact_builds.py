@@ -29,7 +29,8 @@ def _source_and_output(
 def build_fact_orders(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Order facts from each order's latest message, with date key, days taken and SLA flag."""
     source, built = _source_and_output(spark, location, output)
-    return built.store("fact_orders", feeds.order_facts(source.read("order_feed")))
+    orders = feeds.order_facts(source.read("order_feed"))
+    return built.store("fact_orders", orders, free_of_copies=True)
 
 
 def build_fact_fault_tickets(
@@ -37,7 +38,8 @@ def build_fact_fault_tickets(
 ) -> DataFrame:
     """Ticket facts from fault reports, with ticket id, date keys and repeat flag."""
     source, built = _source_and_output(spark, location, output)
-    return built.store("fact_fault_tickets", feeds.ticket_facts(source.read("ticket_feed")))
+    tickets = feeds.ticket_facts(source.read("ticket_feed"))
+    return built.store("fact_fault_tickets", tickets, free_of_copies=True)
 
 
 def build_fact_engineer_visits(
@@ -53,7 +55,7 @@ def build_fact_engineer_visits(
     reports = materialize(device_reports.without_good_payloads(parsed))
     built.store(VISIT_QUARANTINE, device_reports.rejected(reports).distinct())
     visits = latest(device_reports.accepted(reports), ["visit_id"], ["message_id"])
-    return built.store("fact_engineer_visits", visits)
+    return built.store("fact_engineer_visits", visits, free_of_copies=True)
 
 
 def derive_sla_breach(spark: SparkSession, location: str) -> DataFrame:

@@ -57,7 +57,7 @@ def merge_order_feed(spark: SparkSession, location: str, warehouse: str | None =
     if not orders.exists():
         orders.create(_starting_orders(source, stored).withColumn("from_load", F.lit(True)))
     orders.upsert(materialize(order_facts(source.read("order_feed"))))
-    stored.refresh_readers("fact_orders")
+    stored.announce("fact_orders", free_of_copies=True)
 
     action = (
         F.when(F.col("message_id").isNull(), "kept")

@@ -21,9 +21,15 @@ def scan_table(spark: SparkSession, location: str, table: str = "fact_orders") -
     return Warehouse(spark, location).register(table)
 
 
-def load_star_schema(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
-    """Replace the seven warehouse tables from a delivery, and count what was stored."""
-    return Warehouse.load(Tables(spark, location), warehouse).row_counts()
+def load_star_schema(
+    spark: SparkSession, location: str, warehouse: str | None = None, drop_copies: bool = False
+) -> DataFrame:
+    """Replace the seven warehouse tables from a delivery, and count what was stored.
+
+    Rows are stored as delivered. With ``drop_copies`` each is stored once instead, which spares
+    every later analysis the shuffle that removes the copies.
+    """
+    return Warehouse.load(Tables(spark, location), warehouse, drop_copies).row_counts()
 
 
 def load_overwrite(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
@@ -36,13 +42,14 @@ def load_overwrite(spark: SparkSession, location: str, warehouse: str | None = N
     source = Tables(spark, location)
     stored = Warehouse.for_loading(source, warehouse)
     stored.store(table, source.read(table))
+    minutes = F.sum(F.col("travel_time_minutes").cast("decimal(19, 0)"))
     return (
-        stored.store(table, source.read_once(table))
+        stored.store(table, source.read_once(table), free_of_copies=True)
         .groupBy("visit_status")
         .agg(
             F.count("*").alias("stored_rows"),
             F.count_distinct("visit_id").alias("visits"),
-            F.sum("travel_time_minutes").alias("travel_minutes"),
+            minutes.try_cast("bigint").alias("travel_minutes"),
         )
     )
 
@@ -59,10 +66,10 @@ def schema_columns(spark: SparkSession, location: str, table: str | None = None)
 
 
 def refresh_and_report(
-    spark: SparkSession, location: str, warehouse: str | None = None
+    spark: SparkSession, location: str, warehouse: str | None = None, drop_copies: bool = False
 ) -> DataFrame:
     """The whole run: load the star, check it, publish the views and give the headline findings."""
-    stored = Warehouse.load(Tables(spark, location), warehouse)
+    stored = Warehouse.load(Tables(spark, location), warehouse, drop_copies)
     validate(stored)
     stored.publish_views()
     return headline_findings(spark, stored.location)

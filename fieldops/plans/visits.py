@@ -81,16 +81,20 @@ def first_time_fix_rate(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _bookings(tables: Tables, *more_columns: str) -> DataFrame:
+    columns = (*DIARY_DAY, "appointment_slot", "visit_status", *more_columns)
+    return bookings(tables.read_once("fact_engineer_visits", *columns), tables.read("dim_date"))
+
+
 def engineer_slot_clashes(spark: SparkSession, location: str) -> DataFrame:
     """Days on which an engineer's appointments overlap, with the visits and pairs involved.
 
     Any two bookings of a day clash unless one is AM and the other PM, so the pairs follow from
     the counts per slot and are never listed.
     """
-    tables = Tables(spark, location)
     slot = F.col("appointment_slot")
     days = (
-        bookings(tables.read("fact_engineer_visits"), tables.read("dim_date"))
+        _bookings(Tables(spark, location))
         .groupBy(DIARY_DAY)
         .agg(
             F.count("*").alias("bookings"),
@@ -117,8 +121,7 @@ def rebalance_visit_assignments(spark: SparkSession, location: str) -> DataFrame
     ``no_free_colleague``, or ``no_pool`` if its engineer has no known region and team.
     """
     tables = Tables(spark, location)
-    booked = bookings(tables.read("fact_engineer_visits"), tables.read("dim_date"))
-    return reassign_clashes(booked, tables.read("dim_engineers"))
+    return reassign_clashes(_bookings(tables, "travel_time_minutes"), tables.read("dim_engineers"))
 
 
 def out_of_region_travel(spark: SparkSession, location: str) -> DataFrame:

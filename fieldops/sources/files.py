@@ -26,6 +26,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def folder_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in all files under a folder, or None if the path is no folder."""
+    system, location = _open(spark, path)
+    return system.getContentSummary(location).getLength() if system.isDirectory(location) else None
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that fit a glob pattern."""
     system, location = _open(spark, pattern)

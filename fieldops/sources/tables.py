@@ -39,9 +39,11 @@ class Tables:
 
         Rows with the same id are exact copies, so this is a plain ``distinct``. Copies collapse
         before the shuffle however many there are, and later filters still reach the scan.
+        A table that was stored free of copies needs no shuffle at all.
         """
-        wanted = (key_of(name), *columns) if columns else ()
-        return self.read(name, *wanted).distinct()
+        rows = self.read(name, key_of(name), *columns) if columns else self.read(name)
+        marker = self._no_copies_marker(name)
+        return rows if marker and files.exists(self.spark, marker) else rows.distinct()
 
     def read_indexed(self, name: str) -> DataFrame:
         """The table with each row's place in its file, which tells even copies apart."""
@@ -61,3 +63,8 @@ class Tables:
         if not self.has(name):
             return {}
         return dict(self.spark.read.parquet(self.path(name)).dtypes)
+
+    def _no_copies_marker(self, name: str) -> str | None:
+        """Named after the table's size, so that it stops counting as soon as a file is added."""
+        size = files.folder_size(self.spark, self.path(name))
+        return None if size is None else f"{self.path(name)}/_NO_COPIES_IN_{size}_BYTES"

@@ -53,7 +53,7 @@ def synth_star_schema(
         last_day=days.last,
     )
     stored = Warehouse.for_loading(real, warehouse)
-    stored.replace_star(make.star(spark, size, seed))
+    stored.replace_star(make.star(spark, size, seed), free_of_copies=True)
     return stored.row_counts()
 
 

@@ -117,19 +117,28 @@ class Warehouse(Tables):
         return warehouse
 
     @classmethod
-    def load(cls, source: Tables, location: str | None) -> Self:
+    def load(cls, source: Tables, location: str | None, drop_copies: bool = False) -> Self:
         """Replace the whole star from a delivery. Nothing is touched if its schemas are wrong."""
         warehouse = cls.for_loading(source, location)
         validate(source)
-        warehouse.replace_star({name: source.read(name) for name in STAR})
+        tables = {name: source.read(name) for name in STAR}
+        if drop_copies:
+            tables |= {name: source.read_once(name) for name in FACTS}
+        warehouse.replace_star(tables, free_of_copies=drop_copies)
         return warehouse
 
-    def replace_star(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace_star(self, tables: Mapping[str, DataFrame], free_of_copies: bool) -> None:
         """Replace the dimensions, then the facts. After a stop midway, simply run it again."""
+
+        def replace(name: str) -> None:
+            self.store(name, tables[name], free_of_copies=free_of_copies)
+
         for group in (DIMENSIONS, FACTS):
-            _side_by_side(self.spark, lambda name: self.store(name, tables[name]), group)
+            _side_by_side(self.spark, replace, group)
 
-    def store(self, name: str, rows: DataFrame, mode: str = "overwrite") -> DataFrame:
+    def store(
+        self, name: str, rows: DataFrame, mode: str = "overwrite", free_of_copies: bool = False
+    ) -> DataFrame:
         """Replace a table's whole contents, or add to them, and return what is now stored.
 
         A table of the star is written in its declared schema.
@@ -137,7 +146,7 @@ class Warehouse(Tables):
         if name in STAR:
             rows = rows.select(STAR[name].names).to(STAR[name])
         rows.write.mode(mode).parquet(self.path(name))
-        self.refresh_readers(name)
+        self.announce(name, free_of_copies)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def row_counts(self) -> DataFrame:
@@ -152,8 +161,10 @@ class Warehouse(Tables):
         )
         return reduce(DataFrame.union, counts)
 
-    def refresh_readers(self, table: str) -> None:
-        """Define those of the session's names anew that read a table of this warehouse."""
+    def announce(self, table: str, free_of_copies: bool) -> None:
+        """After a change to a table, record if it has no copies and redefine the names on it."""
+        if free_of_copies:
+            files.touch(self.spark, self._no_copies_marker(table))
         if self._defines(table):
             self.register(table)
         for name, view in VIEWS.items():

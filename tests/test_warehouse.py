@@ -10,7 +10,8 @@ from fieldops.sources.schemas import STAR
 from fieldops.sources.scratch import scratch_folder
 from fieldops.sources.tables import Tables
 from fieldops.warehouse import VIEWS, SchemaMismatch, Warehouse
-from tests.support import assert_same_rows, write_tables
+from tests.brute_force import once
+from tests.support import assert_same_rows, write_table, write_tables
 
 ORDER_TOTALS = """
     SELECT (SELECT sum(total_orders) FROM vw_sla_compliance),
@@ -39,6 +40,16 @@ def test_a_load_stores_every_value_and_nothing_of_the_load_before(spark, tmp_pat
         assert_same_rows(stored, source)
 
 
+def test_copies_dropped_at_the_load_are_not_looked_for_until_files_change(spark, tmp_path, messy):
+    stored, table = Warehouse.load(Tables(spark, messy), str(tmp_path), True), "fact_orders"
+    each_once = [tuple(order.values()) for order in once(messy, table)]
+    assert stored.read_once(table).sameSemantics(stored.read(table))
+    assert_same_rows(stored.read_once(table), each_once)
+
+    write_table(Path(stored.path(table)) / "added.parquet", table, each_once[:5])
+    assert_same_rows(stored.read_once(table), each_once)
+
+
 def test_views_follow_a_reload_and_come_back_in_a_new_session(spark, tmp_path):
     warehouse = str(tmp_path / "warehouse")
     loads.refresh_and_report(spark, delivery(tmp_path / "first", orders=2), warehouse)

@@ -18,16 +18,18 @@ _DOUBLE_BITS = 53
 class Draws:
     """Random values for rows told apart by ``key``.
 
-    A draw is a hash of the seed, the draw's name and the key. Draws with different names are
-    independent; asking for the same name again gives the same value.
+    A draw is a hash of the seed, the scope, the draw's name and the key. Draws that differ in any
+    of these are independent; asking for the same one again gives the same value.
     """
 
     key: ColumnOrName
     seed: int = DEFAULT_SEED
+    scope: str = ""
 
     def fraction(self, name: str) -> Column:
         """Uniform from 0 up to, but never reaching, 1."""
-        bits = F.xxhash64(F.lit(f"{self.seed}:{name}"), self.key)
+        stream = F.xxhash64(F.lit(f"{self.seed}:{self.scope}:{name}"))
+        bits = F.xxhash64(stream, self.key)
         return F.shiftrightunsigned(bits, 64 - _DOUBLE_BITS) / float(2**_DOUBLE_BITS)
 
     def chance(self, name: str, probability: float) -> Column:

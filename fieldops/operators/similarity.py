@@ -1,52 +1,57 @@
-"""Finding texts that are one typing slip apart, without comparing them in pairs."""
+"""Finding texts that are one typing slip apart, without comparing them in pairs.
+
+Two texts are at most one inserted, deleted or replaced character apart exactly if both fit some
+pattern ``head?tail``, where ``?`` is one character or none. So texts are grouped by the patterns
+that they fit.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldops.operators.joins import look_up
 
-_DIGEST_LENGTH = 64
+MAX_PIECE_LENGTH = 256
 
 
 def one_edit_links(texts: DataFrame, text: str, within: str) -> DataFrame:
     """Edges (``source``, ``target``) that connect the texts at most one edit apart.
 
-    ``texts`` has a ``node`` for each distinct non-empty text in a ``within`` group. Two texts
-    are one inserted, deleted or replaced character apart exactly if both fit some pattern
-    ``head?tail``, where ``?`` is one character or none. All texts that fit a pattern are that
-    close to each other, so each is linked just to the first: the components are the same as
-    with all pairs, from far fewer edges.
+    ``texts`` has a ``node`` for each distinct non-empty text in a ``within`` group. All texts
+    that fit a pattern are close to each other, so each is linked just to the first: the
+    components are the same as with all pairs, from far fewer edges.
     """
-    whole, gap = F.col(text), F.col("gap")
-    without_character = F.when(gap <= F.length(whole), F.overlay(whole, F.lit(""), gap, 1))
-    rest = F.col("rest")
-    is_short = F.length(rest) < _DIGEST_LENGTH
+    pieces = _pieces(texts, text, within)
+    # An edit can only lie in a piece around which two texts agree. Few pieces are left after this.
+    shared = pieces.groupBy("around").count().where(F.col("count") > 1).select("around")
+    piece, gap = F.col("piece"), F.col("gap")
     patterns = (
-        _with_possible_partner(texts, text, within)
-        .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(whole) + 1)))
-        .withColumn("rest", F.explode(F.array(whole, without_character)))
-        .where(rest.isNotNull())
-        # A digest of all of a long text keeps the shuffle linear in its length.
-        .withColumn("rest", F.when(is_short, rest).otherwise(F.sha2(rest, 256)))
+        look_up(pieces, shared, ["around"], row_id=["node"], how="semi")
+        .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(piece) + 1 - F.col("fills"))))
+        .withColumn("rest", F.overlay(piece, F.lit(""), gap, F.col("fills")))
     )
     # No more texts fit a pattern than there are characters, which bounds this window.
-    first = F.min("node").over(Window.partitionBy(within, "gap", "rest"))
+    first = F.min("node").over(Window.partitionBy("around", "gap", "rest"))
     links = patterns.select(F.col("node").alias("source"), first.alias("target"))
     return links.where(F.col("source") != F.col("target"))
 
 
-def _with_possible_partner(texts: DataFrame, text: str, within: str) -> DataFrame:
-    """Leave out the texts that cannot have a partner, before they are multiplied into patterns.
+def _pieces(texts: DataFrame, text: str, within: str) -> DataFrame:
+    """Each ``piece`` of a text where the ``?`` could be, with a digest of all ``around`` it.
 
-    One edit leaves the first or the last half of the shorter text intact. A text may be the
-    shorter or the longer of a pair, which makes four halves that a partner could share.
+    A text ``fills`` the ``?`` with one character or none. Pieces are cut by the length without
+    it, so that two texts which fit a pattern are cut alike. A short text is cut in halves.
     """
-    halves = [
-        F.xxhash64(within, shorter, F.lit(end.__name__), end(text, (shorter / 2).cast("int")))
-        for shorter in (F.length(text), F.length(text) - 1)
-        for end in (F.left, F.right)
-    ]
-    owned = texts.select("node", F.explode(F.array(halves)).alias("half"))
-    shared = owned.groupBy("half").count().where(F.col("count") > 1).select("half")
-    partnered = look_up(owned, shared, ["half"], row_id=["node"], how="semi")
-    return texts.join(partnered, "node", "semi")
+    fixed, head = F.length(text) - F.col("fills"), F.col("head")
+    step = F.least((fixed / 2).cast("int") + 1, F.lit(MAX_PIECE_LENGTH))
+    tail = F.greatest(fixed - head - step + 1, F.lit(0))
+    around = F.concat_ws(":", fixed, head, F.left(text, head), F.right(text, tail), within)
+    return (
+        texts.withColumn("fills", F.explode(F.lit([0, 1])))
+        .withColumn("head", F.explode(F.sequence(F.lit(0), fixed, step)))
+        .select(
+            "node",
+            "fills",
+            F.substr(text, head + 1, F.length(text) - head - tail).alias("piece"),
+            F.unhex(F.sha2(around, 256)).alias("around"),
+        )
+    )

@@ -120,6 +120,11 @@ def resolution_percentiles(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _squared(count: Column) -> Column:
+    exact = count.cast("decimal(16, 0)")
+    return exact * exact
+
+
 def exchange_fault_spikes(
     spark: SparkSession,
     location: str,
@@ -142,19 +147,24 @@ def exchange_fault_spikes(
         .agg(F.count("*").alias("tickets"))
         .withColumn("day", days_between(first_day(calendar), "full_date"))
     )
-    # Quiet days add nothing to either sum, so they need no rows. The test is scaled to whole
-    # numbers, because small counts often sit exactly on the threshold.
-    before = Window.partitionBy("exchange_id").orderBy("day").rangeBetween(-baseline_days, -1)
-    count = F.col("tickets").cast("decimal(14, 0)")
-    summed = F.coalesce(F.sum(count).over(before), F.lit(0))
-    squares = F.coalesce(F.sum(count * count).over(before), F.lit(0))
-    excess, spread = F.col("excess"), F.col("spread")
+    by_day = Window.partitionBy("exchange_id").orderBy("day")
+
+    def baseline_sum(value: Column) -> Column:
+        # Two running sums cost less than a sliding one. Quiet days add nothing and need no rows.
+        newer, older = (
+            F.sum(value).over(by_day.rangeBetween(Window.unboundedPreceding, -days_back))
+            for days_back in (1, baseline_days + 1)
+        )
+        return F.coalesce(newer, F.lit(0)) - F.coalesce(older, F.lit(0))
+
+    # The test is scaled to whole numbers, because small counts often sit exactly on the limit.
+    count, summed = F.col("tickets"), F.col("summed")
+    excess = count * baseline_days - summed
+    spread = F.col("squares") * baseline_days - _squared(summed)
     return (
-        daily.withColumns({"summed": summed, "squares": squares})
-        .withColumn("excess", count * baseline_days - F.col("summed"))
-        .withColumn("spread", F.col("squares") * baseline_days - F.col("summed") * F.col("summed"))
-        .where((F.col("day") >= baseline_days) & (F.col("tickets") >= min_tickets))
-        .where((excess > 0) & (excess * excess > spread * deviations**2))
+        daily.withColumns({"summed": baseline_sum(count), "squares": baseline_sum(_squared(count))})
+        .where((F.col("day") >= baseline_days) & (count >= min_tickets))
+        .where((excess > 0) & (_squared(excess) > spread * deviations**2))
         .select(
             "exchange_id",
             "full_date",

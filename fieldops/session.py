@@ -9,6 +9,9 @@ _SETTINGS = {
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which hides skew from its
     # adaptive planner unless unusually large blocks are recorded one by one.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Join by hashing, which spares sorting the facts, where a shuffle shows that every partition
+    # of the other side is small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A micro-batch or an iteration can generate more classes than the default cache of 100
     # holds, and would then compile them all again each time round.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -86,10 +86,6 @@ class StarSize:
         return StarSize(**sizes)
 
 
-def _draws(table: str, seed: int) -> Draws:
-    return Draws(F.struct(F.lit(table), "id"), seed)
-
-
 def _table(name: str, key_format: keys.KeyFormat, rows: DataFrame, **columns: Column) -> DataFrame:
     """Finish rows that are numbered in ``id`` as a table of the star."""
     filled = rows.withColumns({key_of(name): key_format.text("id"), **columns})
@@ -113,7 +109,7 @@ def _postcode(draws: Draws) -> Column:
 
 
 def customers(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    draws = _draws("customer", seed)
+    draws = Draws("id", seed, scope="customer")
     return _table(
         "dim_customers",
         keys.CUSTOMER_KEY,
@@ -126,7 +122,7 @@ def customers(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> Data
 
 
 def engineers(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    draws = _draws("engineer", seed)
+    draws = Draws("id", seed, scope="engineer")
     return _table(
         "dim_engineers",
         keys.ENGINEER_KEY,
@@ -140,7 +136,7 @@ def engineers(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> Data
 
 def exchanges(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """An exchange is named after one town and may stand in another."""
-    draws = _draws("exchange", seed)
+    draws = Draws("id", seed, scope="exchange")
     return _table(
         "dim_exchanges",
         keys.EXCHANGE_KEY,
@@ -155,7 +151,7 @@ def orders(
     spark: SparkSession, count: int, parents: Dimensions, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Orders whose days and flag follow from their status and target by the SLA rule."""
-    draws = _draws("order", seed)
+    draws = Draws("id", seed, scope="order")
     slip = F.when(draws.chance("late", LATE_SHARE), draws.integer("days late", *DAYS_LATE))
     slip = slip.otherwise(-draws.integer("days early", *DAYS_EARLY))
     drawn = (
@@ -178,7 +174,7 @@ def fault_tickets(
     spark: SparkSession, count: int, parents: Dimensions, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Tickets resolved on the day their hours imply. A customer's first is never a repeat."""
-    draws = _draws("ticket", seed)
+    draws = Draws("id", seed, scope="ticket")
     raised = parents.raise_jobs(spark, count, draws).withColumns(
         {"ticket_no": F.col("id"), "claimed": draws.chance("repeat", REPEAT_SHARE)}
     )
@@ -204,7 +200,7 @@ def engineer_visits(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Visits to exactly one order or ticket each. Engineer and day are independent of the job."""
-    draws = _draws("visit", seed)
+    draws = Draws("id", seed, scope="visit")
     jobs = ("order_id", order_ids), ("ticket_id", ticket_ids)
     drawn = assign_either(spark.range(1, count + 1), *jobs, ORDER_VISIT_SHARE, draws)
     drawn = engineer_ids.assign(drawn, "engineer_id", draws)

@@ -1,8 +1,10 @@
 import random
 from itertools import combinations, pairwise, product
 
+import pytest
 from pyspark.sql import functions as F
 
+from fieldops.operators import similarity
 from fieldops.operators.graphs import connected_components, find_roots, page_rank
 from fieldops.operators.similarity import one_edit_links
 from fieldops.sources.literals import literal_frame
@@ -38,7 +40,9 @@ def test_page_rank_spreads_the_score_of_dead_ends(spark, as_if_large):
     assert_same_rows(page_rank(edges, 3, damping=0.85), brute_force.page_rank(weights, 3))
 
 
-def test_one_edit_links_connect_what_all_pairs_would(spark, as_if_large):
+@pytest.mark.parametrize("piece", [1, 2, similarity.MAX_PIECE_LENGTH])
+def test_one_edit_links_connect_what_all_pairs_would(spark, as_if_large, monkeypatch, piece):
+    monkeypatch.setattr(similarity, "MAX_PIECE_LENGTH", piece)
     words = ["".join(letters) for size in range(1, 8) for letters in product("aé😀", repeat=size)]
     chosen = ["a", "é", *random.Random(3).sample(words[3:], 250)]
     rows = [(node, word, "here") for node, word in enumerate(chosen)] + [(-1, "a", "elsewhere")]
@@ -60,3 +64,11 @@ def test_texts_that_are_all_close_give_links_not_pairs(spark):
     rows = [(node, f"flat{chr(0x4E00 + node)}", "here") for node in range(500)]
     texts = literal_frame(spark, rows, "node bigint, word string, place string")
     assert one_edit_links(texts, "word", within="place").count() == 499
+
+
+def test_every_character_of_a_very_long_text_counts(spark):
+    text = "".join(random.Random(1).choices("abcé", k=50_000))
+    versions = [text, text[:-1], text[:30_000] + "!" + text[30_000:], "!" + text[1:-1] + "!"]
+    rows = [(node, version, "here") for node, version in enumerate(versions)]
+    texts = literal_frame(spark, rows, "node bigint, word string, place string")
+    assert set(one_edit_links(texts, "word", within="place").collect()) == {(1, 0), (2, 0)}

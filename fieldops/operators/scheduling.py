@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldops.domain import APPOINTMENT_SLOTS
-from fieldops.functions import is_true
 from fieldops.functions.keys import VISIT_KEY
 from fieldops.operators.calendar import on_calendar
 from fieldops.operators.joins import look_up
@@ -205,13 +204,13 @@ def _with_wanted_offer(wishes: DataFrame) -> DataFrame:
     goes to colleagues who have only that half of the day free.
     """
     slot, turn, taken = F.col("appointment_slot"), F.col("turn"), F.col("all_day_moves")
-    spare = F.col("idle") - taken
-    to_idle = is_true((slot != "All Day") & (turn <= spare))
+    spare = F.when(slot == "All Day", 0).otherwise(F.greatest(F.col("idle") - taken, F.lit(0)))
+    to_spare = turn <= spare
     ahead = F.when(slot == "PM", F.least("am_moves", spare)).otherwise(0)
-    idle_colleague = taken + F.try_mod(ahead + turn - 1, spare) + 1
+    spare_colleague = taken + F.try_mod(ahead + turn - 1, spare) + 1
     return wishes.withColumns(
         {
-            "free": F.when(to_idle, "All Day").otherwise(slot),
-            "offer_no": F.when(to_idle, idle_colleague).otherwise(turn),
+            "free": F.when(to_spare, "All Day").otherwise(slot),
+            "offer_no": F.when(to_spare, spare_colleague).otherwise(turn - spare),
         }
     )

@@ -6,7 +6,7 @@ import pytest
 
 from fieldops.plans.visits import rebalance_visit_assignments
 from tests.brute_force import once
-from tests.support import DAYS, key_of_day, read_records, write_tables
+from tests.support import DAYS, assert_same_rows, key_of_day, read_records, write_tables
 
 HALVES = {"AM": ["morning"], "PM": ["afternoon"], "All Day": ["morning", "afternoon"]}
 
@@ -58,6 +58,24 @@ def test_fewest_moves_end_all_clashes_and_leave_nobody_free(spark, request, as_i
             assert clashes([*booked, move.appointment_slot])
 
 
+def test_half_free_colleagues_take_what_the_idle_ones_cannot(spark, tmp_path):
+    slots = {"BUSY": ["AM", "PM"] * 3, "IDLE": [], "MORNING": ["AM"], "AFTERNOON": ["PM"]}
+    engineers = [{"engineer_id": name, "region": "Wales", "team": "Repair"} for name in slots]
+    booked = [{"engineer_id": name, "appointment_slot": s} for name in slots for s in slots[name]]
+    visits = [
+        booking | {"visit_id": f"VIS{n}", "scheduled_date_id": 20240501}
+        for n, booking in enumerate(booked)
+    ]
+    location = write_tables(tmp_path, dim_engineers=engineers, fact_engineer_visits=visits)
+
+    moves = rebalance_visit_assignments(spark, location)
+
+    assert_same_rows(
+        moves.select("proposed_engineer_id", "appointment_slot"),
+        [("IDLE", "AM"), ("IDLE", "PM"), ("MORNING", "PM"), ("AFTERNOON", "AM")],
+    )
+
+
 def test_extra_work_is_spread_and_spares_the_long_traveller(spark, tmp_path):
     engineers = [{"engineer_id": f"E{n}", "region": "Wales", "team": "Repair"} for n in range(8)]
     history = [(f"E{n}", DAYS[-1], 300 if n == 7 else 20) for n in range(1, 8)]

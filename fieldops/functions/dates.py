@@ -37,7 +37,7 @@ def date_from_key(key: ColumnOrName) -> Column:
 
 
 def days_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
-    """Whole days from one date to another; negative if they are the other way round."""
+    """Whole days from one date to another; negative if the second comes first."""
     return F.datediff(later, earlier).cast("bigint")
 
 

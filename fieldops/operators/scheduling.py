@@ -12,6 +12,7 @@ from fieldops.functions.keys import VISIT_KEY
 from fieldops.operators.calendar import on_calendar
 from fieldops.operators.joins import look_up
 from fieldops.operators.sequences import OrderedGroups
+from fieldops.operators.skew import shuffle_partitions
 from fieldops.sources.scratch import materialize
 
 DIARY_DAY = ["engineer_id", "scheduled_date_id"]
@@ -23,7 +24,7 @@ PLAUSIBLE_TRAVEL_MINUTES = (1, 480)
 # How many free colleagues the rota offers for each visit to be moved. A longer list favours the
 # best placed engineers; a shorter one shares the extra work more evenly.
 CHOICES_PER_VISIT = 2
-_SEATS_PER_TASK = 4096
+_SEATS_PER_STRETCH = 4096
 
 
 def bookings(visits: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -166,15 +167,15 @@ def _demand(diaries: DataFrame, roster: DataFrame) -> DataFrame:
 def _offers(demand: DataFrame, roster: DataFrame, diaries: DataFrame) -> DataFrame:
     """The asked colleagues who have time, numbered by cost within the slot they have ``free``.
 
-    Each day's asking starts at another seat and goes on round the rota. The seats are listed in
+    Each day's asking starts at another seat and goes on along the rota. The seats are listed in
     two steps, so that a very busy day's are spread over tasks.
     """
     first, last = F.col("first"), F.col("asked") - 1
-    steps = F.sequence(first, F.least(first + _SEATS_PER_TASK - 1, last))
+    steps = F.sequence(first, F.least(first + _SEATS_PER_STRETCH - 1, last))
     start = F.pmod(F.xxhash64(*_POOL_DAY), "seats")
     asked = (
-        demand.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_SEATS_PER_TASK))))
-        .repartition(*_POOL_DAY, "first")
+        demand.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_SEATS_PER_STRETCH))))
+        .repartition(shuffle_partitions(demand), *_POOL_DAY, "first")
         .withColumn("step", F.explode(steps))
         .select(*_POOL_DAY, (F.pmod(start + F.col("step"), "seats") + 1).alias("seat"))
     )
@@ -200,7 +201,7 @@ def _with_wanted_offer(wishes: DataFrame) -> DataFrame:
     """Turn a visit's ``turn`` within its slot into the ``free`` and ``offer_no`` that it takes.
 
     All Day visits take the first idle colleagues and AM visits the next. PM visits go on from
-    there, and wrap round to those just given a morning once nobody else is idle. What is left
+    there, and come back to those just given a morning once nobody else is idle. What is left
     goes to colleagues who have only that half of the day free.
     """
     slot, turn, taken = F.col("appointment_slot"), F.col("turn"), F.col("all_day_moves")

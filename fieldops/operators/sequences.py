@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldops.functions import ColumnOrName
-from fieldops.operators.skew import hot_key_shares, key_hash
+from fieldops.operators.skew import hot_key_shares, key_hash, shuffle_partitions
 from fieldops.sources.scratch import materialize
 
+# Enough runs to even out the tasks. More would only make small files.
+_RUNS_PER_TASK = 4
+
 
 def running_total(count: ColumnOrName, by: Sequence[str], order: Sequence[str]) -> Column:
     """The sum of a count through each row, nulls first. For rows that are already aggregated."""
@@ -53,7 +56,8 @@ class OrderedGroups:
         shares = hot_key_shares(rows if probe is None else probe, by, row_id=[*by, *order])
         if shares:
             is_hot = key_hash(by).isin(*shares)
-            ranges = rows.where(is_hot).repartitionByRange(sum(shares.values()), *by, *order)
+            count = min(sum(shares.values()), _RUNS_PER_TASK * shuffle_partitions(rows))
+            ranges = rows.where(is_hot).repartitionByRange(count, *by, *order)
             # Stored, because Spark would choose other ranges each time that it computed them.
             runs = materialize(ranges.withColumn("_run", F.spark_partition_id()))
             rows = rows.where(~is_hot).unionByName(runs, allowMissingColumns=True)

@@ -15,6 +15,11 @@ MAX_PROBED_ROWS = 32_768
 PROBED_ROWS_PER_SHARE = 4
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """Stands for a key, null or not. A collision only splits a key that did not need it."""
     return F.xxhash64(*keys)

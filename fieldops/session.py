@@ -13,7 +13,7 @@ _SETTINGS = {
     # of the other side is small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A micro-batch or an iteration can generate more classes than the default cache of 100
-    # holds, and would then compile them all again each time round.
+    # holds, and would then compile them all again every time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -2,6 +2,7 @@
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldops.sources import files
@@ -59,10 +60,13 @@ class Tables:
         return reader.parquet(f"{self.location}/{{{name}.parquet}}").select(SCHEMAS[name].names)
 
     def stored_types(self, name: str) -> dict[str, str]:
-        """Column names and types as the files have them; empty if the table is missing."""
-        if not self.has(name):
-            return {}
-        return dict(self.spark.read.parquet(self.path(name)).dtypes)
+        """Column names and types as the files have them; empty if there are no files."""
+        try:
+            return dict(self.spark.read.parquet(self.path(name)).dtypes)
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return {}
+            raise
 
     def _no_copies_marker(self, name: str) -> str | None:
         """Named after the table's size, so that it stops counting as soon as a file is added."""

@@ -43,6 +43,14 @@ _TOWN_ENDINGS = "borough bridge bury caster combe ford gate haven minster mouth
 # The letters that may stand in any place of a UK postcode.
 _POSTCODE_LETTERS = "ABDEFGHLNPRSTUWY"
 
+_ROWS_PER_TASK = 5_000_000
+
+
+def _numbered(spark: SparkSession, count: int) -> DataFrame:
+    """Rows with an ``id`` from 1, in tasks that each make a file of a handy size."""
+    tasks = max(spark.sparkContext.defaultParallelism, count // _ROWS_PER_TASK)
+    return spark.range(1, count + 1, numPartitions=tasks)
+
 
 @dataclass(frozen=True)
 class Dimensions:
@@ -55,7 +63,7 @@ class Dimensions:
 
     def raise_jobs(self, spark: SparkSession, count: int, draws: Draws) -> DataFrame:
         """Rows numbered in ``id``, each with a customer."""
-        return self.customers.assign(spark.range(1, count + 1), "customer_id", draws)
+        return self.customers.assign(_numbered(spark, count), "customer_id", draws)
 
     def dispatch(self, rows: DataFrame, date_column: str, draws: Draws) -> DataFrame:
         """Give each row an exchange, an engineer and a day."""
@@ -113,7 +121,7 @@ def customers(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> Data
     return _table(
         "dim_customers",
         keys.CUSTOMER_KEY,
-        spark.range(1, count + 1),
+        _numbered(spark, count),
         customer_name=_person(draws),
         region=draws.choice("region", domain.REGIONS),
         postcode=_postcode(draws),
@@ -126,7 +134,7 @@ def engineers(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> Data
     return _table(
         "dim_engineers",
         keys.ENGINEER_KEY,
-        spark.range(1, count + 1),
+        _numbered(spark, count),
         engineer_name=_person(draws),
         region=draws.choice("region", domain.REGIONS),
         team=draws.choice("team", domain.TEAMS),
@@ -140,7 +148,7 @@ def exchanges(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> Data
     return _table(
         "dim_exchanges",
         keys.EXCHANGE_KEY,
-        spark.range(1, count + 1),
+        _numbered(spark, count),
         exchange_name=rules.exchange_label(_town(draws, "name")),
         region=draws.choice("region", domain.REGIONS),
         city=_town(draws, "city"),
@@ -202,7 +210,7 @@ def engineer_visits(
     """Visits to exactly one order or ticket each. Engineer and day are independent of the job."""
     draws = Draws("id", seed, scope="visit")
     jobs = ("order_id", order_ids), ("ticket_id", ticket_ids)
-    drawn = assign_either(spark.range(1, count + 1), *jobs, ORDER_VISIT_SHARE, draws)
+    drawn = assign_either(_numbered(spark, count), *jobs, ORDER_VISIT_SHARE, draws)
     drawn = engineer_ids.assign(drawn, "engineer_id", draws)
     return _table(
         "fact_engineer_visits",

@@ -24,6 +24,8 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             # A zone whose clocks change during the feeds' period: no result may notice.
             "spark.sql.session.timeZone": "Europe/London",
+            # Lets the sessions of tests that run side by side share their generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
             # Hundreds of short queries gain nothing from the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },

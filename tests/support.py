@@ -102,8 +102,17 @@ def as_tuples(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return [tuple(row) for row in rows]
 
 
+def _identical(one: pa.Table, other: pa.Table) -> bool:
+    keys = [(name, "ascending") for name in one.schema.names]
+    same_columns = one.schema.names == other.schema.names
+    return same_columns and one.sort_by(keys).columns == other.sort_by(keys).columns
+
+
 def assert_same_rows(actual, expected) -> None:
     """The same rows in any order, with floating-point values equal to nine digits."""
+    both_tables = isinstance(actual, pa.Table) and isinstance(expected, pa.Table)
+    if both_tables and _identical(actual, expected):
+        return
 
     def in_order(rows) -> list[tuple]:
         def exact_values_first(row: tuple) -> list:

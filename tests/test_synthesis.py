@@ -7,7 +7,7 @@ import pytest
 from fieldops import domain
 from fieldops.plans import audits
 from fieldops.sources.schemas import STAR, key_of
-from fieldops.synthesis import parents, stand_ins
+from fieldops.synthesis import parents, stand_ins, tables
 from tests.support import DAYS, key_of_day, read_records, session_settings
 
 STAND_INS = {
@@ -120,8 +120,8 @@ def test_the_seed_fixes_the_rows_however_the_work_is_split(spark, messy, request
 
     request.getfixturevalue("as_if_large")
     monkeypatch.setattr(parents, "MAX_BROADCAST_KEYS", 0)
-    split = {"spark.sql.shuffle.partitions": "3", "spark.sql.leafNodeDefaultParallelism": "7"}
-    with session_settings(spark, split):
+    monkeypatch.setattr(tables, "_ROWS_PER_TASK", 9)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert set(stand_ins.synth_fault_tickets(spark, messy).collect()) == rows
 
 

@@ -107,6 +107,12 @@ def test_column_listing_shows_wrong_extra_and_missing_columns(spark, tmp_path):
     )
 
 
+def test_column_listing_bears_a_load_that_stopped_midway(spark, tmp_path):
+    (tmp_path / "dim_date.parquet").mkdir()
+    listing = loads.schema_columns(spark, str(tmp_path))
+    assert_same_rows(listing.select("data_type", "is_valid"), [(None, False)] * 51)
+
+
 def test_extending_the_calendar_again_adds_no_day_twice(spark, tmp_path):
     source = write_tables(tmp_path / "source", order_feed=[{"changed_at": datetime(2028, 2, 1)}])
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))

@@ -22,6 +22,11 @@ def total(count: ColumnOrName) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 
 
+def exact_sum(reading: ColumnOrName) -> Column:
+    """Aggregate: the sum of whole numbers as a decimal, which absurd readings cannot overflow."""
+    return F.sum(column(reading).cast("decimal(19, 0)"))
+
+
 def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole * 100`` to two places, null for a zero divisor.
 

@@ -7,7 +7,7 @@ falls into a null group, and a dimension row without facts does not appear.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldops.functions.measures import Measure, in_units, mean_of_units, percentage
+from fieldops.functions.measures import Measure, exact_sum, in_units, mean_of_units, percentage
 from fieldops.functions.rules import is_compliant
 from fieldops.operators.calendar import with_calendar
 from fieldops.operators.joins import aggregate_by_dimension
@@ -48,8 +48,7 @@ def visit_measures() -> dict[str, Measure]:
         "missed_visits": Measure(F.count_if(status == "Missed")),
         "rescheduled_visits": Measure(F.count_if(status == "Rescheduled")),
         "timed_visits": Measure(F.count(minutes)),
-        # As a decimal, so that absurd readings cannot overflow the sum.
-        "travel_minutes": Measure(F.sum(minutes.cast("decimal(19, 0)"))),
+        "travel_minutes": Measure(exact_sum(minutes)),
     }
 
 

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldops.functions.measures import exact_sum
 from fieldops.operators.calendar import build_calendar
 from fieldops.plans.findings import headline_findings
 from fieldops.sources.literals import literal_frame
@@ -42,14 +43,13 @@ def load_overwrite(spark: SparkSession, location: str, warehouse: str | None = N
     source = Tables(spark, location)
     stored = Warehouse.for_loading(source, warehouse)
     stored.store(table, source.read(table))
-    minutes = F.sum(F.col("travel_time_minutes").cast("decimal(19, 0)"))
     return (
         stored.store(table, source.read_once(table), free_of_copies=True)
         .groupBy("visit_status")
         .agg(
             F.count("*").alias("stored_rows"),
             F.count_distinct("visit_id").alias("visits"),
-            minutes.try_cast("bigint").alias("travel_minutes"),
+            exact_sum("travel_time_minutes").try_cast("bigint").alias("travel_minutes"),
         )
     )
 

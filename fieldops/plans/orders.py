@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldops.functions.dates import days_between
-from fieldops.functions.measures import Measure
+from fieldops.functions.measures import Measure, exact_sum
 from fieldops.operators.calendar import every_day, last_day, on_calendar, with_calendar
 from fieldops.operators.dimensions import with_attributes
 from fieldops.operators.feeds import ORDER_VERSION
@@ -211,6 +211,8 @@ def missed_visit_sla_impact(spark: SparkSession, location: str) -> DataFrame:
         .dropDuplicates(["order_id"])
     )
     band = F.when(F.col("misses") >= 2, "2+").when(F.col("misses") == 1, "1").otherwise("0")
+    days = F.col("actual_completion_days")
+    mean_days = F.try_divide(exact_sum(days).cast("double"), F.count(days))
     return (
         completed.join(misses, "order_id", "left")
         .groupBy("order_type", band.alias("missed_band"))
@@ -218,6 +220,6 @@ def missed_visit_sla_impact(spark: SparkSession, location: str) -> DataFrame:
             F.count("*").alias("completed_orders"),
             F.count_if("sla_breached").alias("sla_breaches"),
             (F.count_if("sla_breached") / F.count("*")).alias("breach_rate"),
-            F.avg("actual_completion_days").alias("avg_completion_days"),
+            mean_days.alias("avg_completion_days"),
         )
     )

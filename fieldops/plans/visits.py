@@ -7,7 +7,7 @@ from fieldops.domain import VISIT_OUTCOMES
 from fieldops.functions import is_true, rules, whole_quotient
 from fieldops.functions.dates import days_between
 from fieldops.functions.draws import DEFAULT_SEED, Draws
-from fieldops.functions.measures import Measure
+from fieldops.functions.measures import Measure, exact_sum
 from fieldops.operators.calendar import with_calendar
 from fieldops.operators.dimensions import with_attributes
 from fieldops.operators.field_jobs import JOB, VISIT_ORDER, all_jobs, sequenced_visits, with_job
@@ -145,7 +145,7 @@ def out_of_region_travel(spark: SparkSession, location: str) -> DataFrame:
             "total_visits": Measure(F.count("*")),
             "missed_visits": Measure(F.count_if(F.col("visit_status") == "Missed")),
             "timed_visits": Measure(F.count("travel_time_minutes")),
-            "minutes": Measure(F.sum(F.col("travel_time_minutes").cast("double"))),
+            "minutes": Measure(exact_sum("travel_time_minutes")),
         },
     )
     return flows.select(
@@ -154,7 +154,7 @@ def out_of_region_travel(spark: SparkSession, location: str) -> DataFrame:
         (F.col("engineer_region") != F.col("exchange_region")).alias("out_of_region"),
         "total_visits",
         "missed_visits",
-        F.try_divide("minutes", "timed_visits").alias("avg_travel_minutes"),
+        F.try_divide(F.col("minutes").cast("double"), "timed_visits").alias("avg_travel_minutes"),
     )
 
 

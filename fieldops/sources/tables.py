@@ -53,7 +53,8 @@ class Tables:
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files it has and those that arrive later."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default Spark silently skips a file dated over a week before the newest it has seen.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream must be given a folder or a pattern; as a pattern, a single file will do too.

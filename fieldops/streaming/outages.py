@@ -1,4 +1,8 @@
-"""Streams that spot trouble at an exchange from bursts of fault reports."""
+"""Streams that spot trouble at an exchange from bursts of fault reports.
+
+Both cut time into cells of two hours. A batch fetches the stored tickets of the cells around its
+new ones with a join on exchange and cell, and counts only those again.
+"""
 
 from datetime import timedelta
 from functools import cached_property
@@ -6,15 +10,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldops.functions import whole_quotient
+from fieldops.functions import ColumnOrName, column, whole_quotient
 from fieldops.operators.joins import look_up
 from fieldops.sources.blocks import MAX_BLOCKS, blocks_of, week_block
 from fieldops.sources.scratch import cached
 from fieldops.streaming.job import FeedJob
 from fieldops.streaming.tables import BATCH, BatchLog, current
 
-ALERT_WINDOW = "60 minutes"
-ALERT_SLIDE = "15 minutes"
+ALERT_WINDOW = timedelta(hours=1)
+ALERT_SLIDE = timedelta(minutes=15)
 ALERT_MIN_CUSTOMERS = 3
 
 OUTAGE_MAX_GAP = timedelta(hours=2)
@@ -35,6 +39,12 @@ class _ExchangeTicketJob(FeedJob):
         placed = self._feed("ticket_feed").dropna(subset=["exchange_id", "reported_at"])
         return placed.select("ticket_no", "exchange_id", "reported_at", "customer_id")
 
+    def _tickets_in(self, cells: DataFrame) -> DataFrame:
+        """The stored tickets of distinct cells, with whatever else is known about the cell."""
+        nearby = self.tickets.near(cells.withColumnRenamed("cell", "reported_at"))
+        tickets = nearby.withColumn("cell", _cell("reported_at"))
+        return look_up(tickets, cells, ["exchange_id", "cell"], row_id=["ticket_no"], how="inner")
+
 
 class FaultAlerts(_ExchangeTicketJob):
     """Counts every window that a new ticket falls into again, and revises ``alerts`` with it."""
@@ -51,13 +61,13 @@ class FaultAlerts(_ExchangeTicketJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         new = self.tickets.write_unseen(rows, "ticket_no", batch)
-        with cached(_in_windows(new).select(*self._WINDOW).distinct()) as touched:
-            ends = F.explode(F.array("window_start", "window_end")).alias("reported_at")
-            nearby = _in_windows(self.tickets.near(touched.select(ends)))
+        reach = _cells(F.col("reported_at") - ALERT_WINDOW, F.col("reported_at") + ALERT_WINDOW)
+        with cached(new.select("exchange_id", reach).distinct()) as cells:
             alerts = (
-                look_up(nearby, touched, self._WINDOW, row_id=["ticket_no"], how="semi")
+                _in_windows(self._tickets_in(cells))
                 .groupBy(*self._WINDOW)
-                .agg(*_ticket_counts())
+                .agg(*_ticket_counts(), F.bool_or(F.col(BATCH) == batch).alias("has_new_ticket"))
+                .where("has_new_ticket")
                 .where(F.col("customers") >= ALERT_MIN_CUSTOMERS)
                 .join(self.tables.read("dim_exchanges"), "exchange_id", "left")
             )
@@ -68,7 +78,8 @@ class FaultAlerts(_ExchangeTicketJob):
 
 
 def _in_windows(tickets: DataFrame) -> DataFrame:
-    windowed = tickets.withColumn("window", F.window("reported_at", ALERT_WINDOW, ALERT_SLIDE))
+    length, slide = (f"{span.seconds} seconds" for span in (ALERT_WINDOW, ALERT_SLIDE))
+    windowed = tickets.withColumn("window", F.window("reported_at", length, slide))
     bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
     return windowed.withColumns(bounds).drop("window")
 
@@ -76,9 +87,9 @@ def _in_windows(tickets: DataFrame) -> DataFrame:
 class OutageSessions(_ExchangeTicketJob):
     """Keeps every session of tickets in ``sessions``; those large enough are the outages.
 
-    Time is cut into cells as long as the greatest gap, so that all of an exchange's tickets in a
-    cell share a session. Sessions are then merged from cells, twelve a day at most, however many
-    tickets the exchange has. A session that another absorbs is withdrawn by a row without counts.
+    A cell is as long as the greatest gap, so all of an exchange's tickets in it share a session.
+    Sessions are therefore merged from cells, twelve a day at most, however many tickets the
+    exchange has. A session that another absorbs is withdrawn by a row without counts.
     """
 
     _SPAN = ("exchange_id", "first_reported_at", "last_reported_at")
@@ -113,10 +124,8 @@ class OutageSessions(_ExchangeTicketJob):
         return current(revisions, *self._SPAN).dropna(subset="tickets").select(*self._SPAN)
 
     def _count_sessions(self, cells: DataFrame) -> DataFrame:
-        nearby = self.tickets.near(cells.withColumnRenamed("cell", "reported_at"))
-        tickets = nearby.withColumn("cell", _cell("reported_at"))
         return (
-            look_up(tickets, cells, ["exchange_id", "cell"], row_id=["ticket_no"], how="inner")
+            self._tickets_in(cells)
             .groupBy("exchange_id", "start")
             .agg(
                 *_span_of_tickets(),
@@ -141,13 +150,18 @@ def _span_of_tickets() -> list[Column]:
     ]
 
 
-def _cell(moment: str) -> Column:
+def _cell(moment: ColumnOrName) -> Column:
     """The start of the cell that a time lies in."""
-    midnight = F.col(moment).cast("date").cast("timestamp_ntz")
-    seconds = (F.col(moment) - midnight).cast("bigint")
+    midnight = column(moment).cast("date").cast("timestamp_ntz")
+    seconds = (column(moment) - midnight).cast("bigint")
     return midnight + F.lit(OUTAGE_MAX_GAP) * whole_quotient(seconds, OUTAGE_MAX_GAP.seconds)
 
 
+def _cells(first: ColumnOrName, last: ColumnOrName) -> Column:
+    """A row for each ``cell`` from one time through another."""
+    return F.explode(F.sequence(_cell(first), _cell(last), F.lit(OUTAGE_MAX_GAP))).alias("cell")
+
+
 def _merge_spans(pieces: DataFrame) -> DataFrame:
     """Give each piece the ``start`` and ``end`` of its session; keep sessions with a new piece."""
     in_order = Window.partitionBy("exchange_id").orderBy("first_reported_at", "is_new")
@@ -168,9 +182,8 @@ def _merge_spans(pieces: DataFrame) -> DataFrame:
 
 
 def _cells_of(merged: DataFrame) -> DataFrame:
-    cells = F.sequence(_cell("start"), _cell("end"), F.lit(OUTAGE_MAX_GAP))
     sessions = merged.select("exchange_id", "start", "end").distinct()
-    return sessions.select("exchange_id", "start", F.explode(cells).alias("cell"))
+    return sessions.select("exchange_id", "start", _cells("start", "end"))
 
 
 def stream_exchange_fault_alerts(

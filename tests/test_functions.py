@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from fieldops.functions import rules
 from fieldops.functions.dates import date_from_key
 from fieldops.functions.keys import TICKET_KEY
-from fieldops.functions.measures import mean_of_units, percentage
+from fieldops.functions.measures import exact_sum, mean_of_units, percentage
 from fieldops.operators.calendar import build_calendar
 from fieldops.sources.literals import literal_frame
 from tests.support import CALENDAR, DAYS, assert_same_rows
@@ -34,6 +34,11 @@ def test_means_round_half_away_from_zero_at_any_size(spark):
     assert_gives(spark, mean_of_units("tenths", "n", places=1), "tenths bigint, n bigint", cases)
 
 
+def test_absurd_readings_neither_overflow_a_sum_nor_drown_the_rest(spark):
+    readings = [(n,) for n in (2**63 - 1, 2**63 - 1, 7, None, 1 - 2**63, 1 - 2**63)]
+    assert literal_frame(spark, readings, "n bigint").select(exact_sum("n")).first()[0] == 7
+
+
 def test_keys_are_padded_but_never_cut(spark):
     cases = [(7, "TCK000007"), (1_000_000, "TCK1000000"), (None, None)]
     assert_gives(spark, TICKET_KEY.text("n"), "n bigint", cases)

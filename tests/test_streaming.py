@@ -1,5 +1,6 @@
 """Streams give the batch answer whatever the arrival order, batch cuts and stops."""
 
+import os
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -9,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from fieldops.jobs import STREAMS, all_jobs
 from fieldops.sources.schemas import FEEDS, STAR
 from fieldops.streaming.orders import OverdueOrders
-from fieldops.streaming.outages import OutageSessions
+from fieldops.streaming.outages import FaultAlerts, OutageSessions
+from fieldops.streaming.visits import VisitLanding
 from tests.brute_force import assert_exact
 from tests.support import assert_same_rows, read_records, write_table
 
@@ -20,9 +22,11 @@ class Inbox:
     def __init__(self, folder: Path):
         self.folder, self.location, self.state = folder, str(folder), str(folder / "state")
 
-    def deliver(self, feed: str, rows: list) -> None:
+    def deliver(self, feed: str, rows: list) -> Path:
         arrived = self.folder / f"{feed}.parquet"
-        write_table(arrived / f"part-{len(list(arrived.glob('*')))}.parquet", feed, rows)
+        file = arrived / f"part-{len(list(arrived.glob('*')))}.parquet"
+        write_table(file, feed, rows)
+        return file
 
 
 def check_through_disorder_an_empty_batch_and_a_stop(spark, name: str, tmp_path: Path, messy: str):
@@ -67,6 +71,38 @@ class TestEveryStream:
         checks[name].result()
 
 
+def test_a_file_that_was_written_long_ago_still_lands(spark, tmp_path):
+    inbox = Inbox(tmp_path)
+    job = VisitLanding(spark, inbox.location, inbox.state)
+    inbox.deliver("visit_feed", [(1, datetime(2026, 3, 1), None)])
+    job.catch_up()
+
+    held_up = inbox.deliver("visit_feed", [(2, datetime(2026, 1, 1), None)])
+    os.utime(held_up, (0, 0))
+
+    assert_same_rows(job.catch_up().select("message_id"), [(1,), (2,)])
+
+
+def test_a_late_ticket_completes_an_alert_across_the_end_of_a_week(spark, tmp_path):
+    inbox, monday = Inbox(tmp_path), datetime(2026, 1, 5)
+    write_table(tmp_path / "dim_exchanges.parquet", "dim_exchanges", [("X", None, "Wales", None)])
+    job = FaultAlerts(spark, inbox.location, inbox.state)
+
+    def at(minute: int) -> datetime:
+        return monday + timedelta(minutes=minute)
+
+    def report(*minutes: int):
+        tickets = [
+            {"ticket_no": 99 + m, "exchange_id": "X", "customer_id": f"C{m}", "reported_at": at(m)}
+            for m in minutes
+        ]
+        inbox.deliver("ticket_feed", tickets)
+        return job.catch_up()
+
+    assert_same_rows(report(5, 44), [])
+    assert_same_rows(report(-15), [("X", at(-15), at(45), "Wales", 3, 3)])
+
+
 def test_a_late_ticket_joins_two_outages_into_one(spark, tmp_path):
     inbox = Inbox(tmp_path)
     job = OutageSessions(spark, inbox.location, inbox.state)

@@ -169,7 +169,7 @@ def exchange_fault_spikes(
             "exchange_id",
             "full_date",
             "tickets",
-            (F.col("summed").cast("double") / baseline_days).alias("baseline_mean"),
+            (summed / baseline_days).alias("baseline_mean"),
             (F.sqrt(spread) / baseline_days).alias("baseline_stddev"),
         )
     )

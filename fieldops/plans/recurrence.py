@@ -75,16 +75,19 @@ def last_order_before_fault(spark: SparkSession, location: str) -> DataFrame:
     calendar = tables.read("dim_date")
     tickets = tables.read_once("fact_fault_tickets", "customer_id", "reported_date_id")
     tickets = with_calendar(tickets, calendar, "reported_date_id", "full_date")
+    reports = tables.read("fact_fault_tickets", "customer_id", "reported_date_id")
+    fault_days = on_calendar(reports, calendar, "reported_date_id", "full_date")
     order = F.struct("full_date", ORDER_KEY.number("order_id"), "order_id", "order_type")
-    completions = _completions(tables.read("fact_orders"), calendar)
-    timeline = (
-        completions.select(*_CUSTOMER_DAY, order.alias("order"))
-        .unionByName(tickets, allowMissingColumns=True)
+    so_far = Window.partitionBy("customer_id").orderBy("full_date")
+    matches = (
+        _completions(tables.read("fact_orders"), calendar)
+        .select(*_CUSTOMER_DAY, order.alias("order"))
+        .unionByName(fault_days, allowMissingColumns=True)
         .groupBy(_CUSTOMER_DAY)
-        .agg(F.max("order").alias("order"), F.count("ticket_id").alias("faults"))
+        .agg(F.max("order").alias("order"), F.count("reported_date_id").alias("reports"))
+        .withColumn("order", F.max("order").over(so_far))
+        .where(F.col("reports") > 0)
     )
-    so_far = Window.partitionBy("customer_id").orderBy("full_date")
-    matches = timeline.withColumn("order", F.max("order").over(so_far)).where(F.col("faults") > 0)
     return look_up(tickets, matches, _CUSTOMER_DAY, row_id=["ticket_id"]).select(
         "ticket_id",
         "order.order_id",
@@ -102,7 +105,7 @@ def repeat_faults_within_30_days(spark: SparkSession, location: str) -> DataFram
         tickets.dropna(subset=line), tables.read("dim_date"), "reported_date_id", "full_date"
     ).withColumn("ticket_no", TICKET_KEY.number("ticket_id"))
     return (
-        OrderedGroups.of(tickets, line, ["full_date", "ticket_no"])
+        OrderedGroups.of(tickets, line, ["reported_date_id", "ticket_no"])
         .with_previous("previous", "ticket_id", "engineer_id", "full_date")
         .rows.select(
             "ticket_id",

@@ -14,13 +14,14 @@ _BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "fieldops-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             # A zone whose clocks change during the feeds' period: no result may notice.
             "spark.sql.session.timeZone": "Europe/London",

@@ -5,13 +5,12 @@ large share of the edges are split over tasks, and no algorithm has a limit on d
 """
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldops.operators.joins import look_up
-from fieldops.sources.scratch import cached, materialize
+from fieldops.sources.scratch import cached, materialize, release
 
 EDGE = ["source", "target"]
 
@@ -29,12 +28,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in each step, so the steps are logarithmic in number and ever cheaper.
     """
     merges = []
-    for step in count():
-        edges = materialize(_undirected(edges))
-        if edges.isEmpty():
-            break
-        merges.append(materialize(_lowest_neighbours(edges, step)))
-        edges = _contract(edges, merges[-1])
+    edges = materialize(_undirected(edges))
+    while not edges.isEmpty():
+        merges.append(materialize(_lowest_neighbours(edges, step=len(merges))))
+        superseded, edges = edges, materialize(_undirected(_contract(edges, merges[-1])))
+        release(superseded)
     if not merges:
         return edges.toDF("node", "component")
     return reduce(lambda later, earlier: _follow(earlier, later), reversed(merges))
@@ -63,7 +61,10 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
 
 def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
     followed = look_up(earlier, later.toDF("component", "final"), ["component"], row_id=["node"])
-    return materialize(followed.select("node", F.coalesce("final", "component").alias("component")))
+    final = F.coalesce("final", "component").alias("component")
+    followed = materialize(followed.select("node", final))
+    release(earlier, later)
+    return followed
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -111,12 +112,12 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     An iteration is then just a join and a sum, with no total to wait for.
     """
     edges = materialize(edges)
-    nodes = materialize(_degrees(edges))
+    degrees = materialize(_degrees(edges))
     dead_end = F.col("weight_out") == 0
-    size, sink = nodes.agg(F.count("*"), F.min(F.when(dead_end, F.col("node")))).first()
+    size, sink = degrees.agg(F.count("*"), F.min(F.when(dead_end, F.col("node")))).first()
     even_share = 1 / max(size, 1)
     fan_out = F.when(dead_end, size).otherwise(F.col("edges_out"))
-    nodes = nodes.withColumns(
+    nodes = degrees.withColumns(
         {
             "holder": F.when(dead_end, F.lit(sink)).otherwise(F.col("node")),
             "parts": F.ceil(fan_out / EDGES_PER_PART),
@@ -129,13 +130,17 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     tasks = max(cores, (edges.count() + size) // _LINKS_PER_TASK)
     links = _links(edges, nodes, sink, even_share).repartition(tasks, "source", "part")
     with cached(links.sortWithinPartitions("source", "part")) as links:
-        amounts = nodes.withColumn("score", F.lit(even_share))
+        amounts, progress = nodes.withColumn("score", F.lit(even_share)), []
         for done in range(iterations):
             held = amounts.groupBy("holder").agg(*_added_up("parts"))
             if done and done % _ITERATIONS_PER_WRITE == 0:
                 held = materialize(held)
+                release(*progress)
+                progress = [held]
             amounts = restarts.unionByName(_send(held, links, damping), allowMissingColumns=True)
-        return materialize(amounts.groupBy("node").agg(*_added_up("weight_in", "weight_out")))
+        scores = materialize(amounts.groupBy("node").agg(*_added_up("weight_in", "weight_out")))
+    release(edges, degrees, *progress)
+    return scores
 
 
 def _degrees(edges: DataFrame) -> DataFrame:

@@ -44,6 +44,16 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if the path is taken."""
+    system, location = _open(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a new name, to be removed when the application ends."""
     path = f"{parent}/fieldops-{uuid.uuid4().hex}"

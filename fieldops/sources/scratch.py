@@ -3,25 +3,28 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldops.sources import files
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
-def _shared_root(spark: SparkSession) -> str:
+
+def shared_root(spark: SparkSession) -> str:
+    """Where scratch folders go. Only on a single machine may ``spark.checkpoint.dir`` be unset."""
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fieldops-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return files.temporary_folder(spark, _shared_root(spark))
+    return files.temporary_folder(spark, shared_root(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,9 +33,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that outlives executors. Unlike ``checkpoint()`` it also tells
     the planner the true size, so each step of an iteration gets the join that suits it.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(f"{folder}/rows")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folders[stored] = folder
+    return stored
+
+
+def release(*superseded: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing will read again. Others are left alone."""
+    for rows in superseded:
+        if folder := _folders.pop(rows, None):
+            files.remove(rows.sparkSession, folder)
 
 
 @contextmanager

@@ -1,0 +1,10 @@
+"""The corpus tables of a location: ``documents``, ``pages``, ``labels`` and ``benchmark``."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fieldops.sources.tables import Tables
+
+
+def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """A table with all the columns that its files have."""
+    return spark.read.parquet(Tables(spark, location).path(name))

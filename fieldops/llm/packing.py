@@ -54,7 +54,7 @@ def cut_pieces(
     differs among those that are read together. Other columns are not kept.
 
     ``tokenizer`` is a ``tokenizers`` file. Each distinct word is encoded once, with the white
-    space before it, so no token may depend on a neighbouring word.
+    space before it, so the tokenizer must part words at white space and at punctuation.
     """
     definition = pre_tokens.share_tokenizer(documents.sparkSession, tokenizer)
     end = end_id.to_bytes(_ID_BYTES, "little")
@@ -172,4 +172,4 @@ def _memo(definition: bytes) -> pre_tokens.PreTokenMemo:
         parts = [encode(words[part]) for part in slices(words, _BYTES_PER_ENCODING)]
         return pa.chunked_array(parts, id_lists).combine_chunks()
 
-    return pre_tokens.PreTokenMemo(encode_in_parts, b" \t\n\r")
+    return pre_tokens.PreTokenMemo(encode_in_parts, " \t\n\r", pre_tokens.STOPS)

@@ -43,27 +43,13 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     pieces, and a combination that fills it exactly is used as often as the counts allow. What is
     left goes, longest first, into the tightest sequence with room.
 
-    Pieces of over half the capacity each need a sequence whatever happens. So their gaps are
-    settled, in both ways, before shorter pieces may start sequences of their own.
+    In a small corpus, triples can use up the short pieces that the rest needed. So the plan is also
+    made without triples and without pairs, and one of those is taken if it saves a sequence.
     """
     if not all(0 < length <= capacity for length in counts):
         raise ValueError(f"Every piece must have from 1 to {capacity} tokens.")
-    stock = _Stock(counts, capacity)
-    empty = Pattern(capacity, (), 0)
-    long, short = range(capacity, capacity // 2, -1), range(capacity // 2, 0, -1)
-
-    exact = [pattern for length in long for pattern in _complete_exactly(stock, length)]
-    loose = [empty.plus(length, 1, stock.counts[length]) for length in long if stock.counts[length]]
-    for length in long:
-        stock.change(length, -stock.counts[length])
-    for length in short:
-        _best_fit(stock, length, loose)
-
-    exact += [pattern for length in short for pattern in _complete_exactly(stock, length)]
-    loose.append(empty._replace(sequences=sum(stock.counts)))
-    for length in short:
-        _best_fit(stock, length, loose)
-    return exact + [pattern for pattern in loose if pattern.contents]
+    plans = (_plan(_Stock(counts, capacity, most)) for most in range(LARGEST_COMBINATION, 0, -1))
+    return min(plans, key=lambda patterns: sum(pattern.sequences for pattern in patterns))
 
 
 def slots_of(patterns: list[Pattern]) -> Iterator[Slot]:
@@ -83,26 +69,26 @@ class _Stock:
     """The unplaced pieces, with an index from each sum to the ways in which they can make it.
 
     ``_ways[k, total]`` counts the choices of k pieces with that total. Sums are small, so each is
-    its own hash. No combination needs more than three pieces of a length, so no more are indexed.
+    its own hash. A combination has at ``most`` so many pieces, so no more of a length are indexed.
     """
 
-    def __init__(self, counts: Mapping[int, int], capacity: int):
-        self.capacity = capacity
+    def __init__(self, counts: Mapping[int, int], capacity: int, most: int):
+        self.capacity, self._most = capacity, most
         self.counts = [0] * (capacity + 1)
-        self._ways = np.zeros((LARGEST_COMBINATION + 1, capacity + 1), np.int64)
+        self._ways = np.zeros((most + 1, capacity + 1), np.int64)
         self._ways[0, 0] = 1
         for length, count in counts.items():
             self.change(length, count)
 
     def change(self, length: int, by: int) -> None:
-        before = min(self.counts[length], LARGEST_COMBINATION)
+        before = min(self.counts[length], self._most)
         self.counts[length] += by
-        after = min(self.counts[length], LARGEST_COMBINATION)
+        after = min(self.counts[length], self._most)
         for _ in range(before, after):
-            for size in range(LARGEST_COMBINATION, 0, -1):
+            for size in range(self._most, 0, -1):
                 self._ways[size, length:] += self._ways[size - 1, :-length]
         for _ in range(after, before):
-            for size in range(1, LARGEST_COMBINATION + 1):
+            for size in range(1, self._most + 1):
                 self._ways[size, length:] -= self._ways[size - 1, :-length]
 
     def complement(self, length: int) -> list[int] | None:
@@ -131,6 +117,27 @@ class _Stock:
         return None
 
 
+def _plan(stock: _Stock) -> list[Pattern]:
+    """Pieces of over half the capacity each need a sequence whatever happens. So their gaps are
+    settled, in both ways, before shorter pieces may start sequences of their own."""
+    capacity = stock.capacity
+    empty = Pattern(capacity, (), 0)
+    long, short = range(capacity, capacity // 2, -1), range(capacity // 2, 0, -1)
+
+    exact = [pattern for length in long for pattern in _complete_exactly(stock, length)]
+    loose = [empty.plus(length, 1, stock.counts[length]) for length in long if stock.counts[length]]
+    for length in long:
+        stock.change(length, -stock.counts[length])
+    for length in short:
+        _best_fit(stock, length, loose)
+
+    exact += [pattern for length in short for pattern in _complete_exactly(stock, length)]
+    loose.append(empty._replace(sequences=sum(stock.counts)))
+    for length in short:
+        _best_fit(stock, length, loose)
+    return exact + [pattern for pattern in loose if pattern.contents]
+
+
 def _complete_exactly(stock: _Stock, length: int) -> Iterator[Pattern]:
     while stock.counts[length] and (others := stock.complement(length)) is not None:
         contents = Counter([length, *others])

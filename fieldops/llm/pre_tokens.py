@@ -2,18 +2,23 @@
 
 import os
 from collections.abc import Callable
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-# Each slice is hashed together with all remembered pre-tokens, so slices should not be small.
+# Every remembered pre-token is looked for in each slice, so slices should not be small.
 SLICE_BYTES = 1 << 22
-MAX_REMEMBERED_BYTES = 12 << 20
+MAX_REMEMBERED_BYTES = 24 << 20
 MAX_TOKENIZER_BYTES = 64 << 20
 
+# What commonly follows a word without a space, and would make it look like another word.
+STOPS = ".,;:!?\n"
+
 
 def share_tokenizer(spark: SparkSession, file: str) -> Broadcast:
     """Send a tokenizer file's bytes to the executors.
@@ -28,23 +33,26 @@ def share_tokenizer(spark: SparkSession, file: str) -> Broadcast:
     return spark.sparkContext.broadcast(path.read_bytes())
 
 
-def split_pre_tokens(texts: pa.Array, separators: bytes) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each run of separators, without copying them.
+def split_pre_tokens(texts: pa.Array, spaces: str, stops: str) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts before each run of ``spaces``, and before ``stops`` that follow a letter a to z.
 
-    Returns the pre-tokens, which add up to the texts, and the index of each text's first one.
+    Returns the pre-tokens, which add up to the texts, and the index of each text's first one. No
+    text is copied.
     """
     texts = texts.cast(pa.string())
     _, offsets, content = texts.buffers()
     offsets = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
     content = content.slice(offsets[0], offsets[-1] - offsets[0])
     offsets = offsets - offsets[0]
-
     data = np.frombuffer(content, np.uint8)
-    parting = np.zeros(len(data), bool)
-    for separator in separators:
-        parting |= data == separator
+
+    def is_among(characters: str) -> np.ndarray:
+        found = (data == code for code in characters.encode("ascii"))
+        return reduce(np.logical_or, found, np.zeros(len(data), bool))
+
+    is_space, is_letter = is_among(spaces), (data >= ord("a")) & (data <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = parting[1:] & ~parting[:-1]
+    is_cut[1:-1] = (is_space[1:] & ~is_space[:-1]) | (is_among(stops)[1:] & is_letter[:-1])
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     pre_tokens = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
@@ -57,20 +65,24 @@ class PreTokenMemo:
     When it is full it keeps the half that it met first, which holds the frequent words.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], separators: bytes):
-        self._compute = compute
-        self._separators = separators
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], spaces: str, stops: str):
+        self._compute, self._spaces, self._stops = compute, spaces, stops
         self._known = pa.array([], pa.string())
         self._results = compute(self._known)
 
     def look_up(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The result for every pre-token of the texts, and the index of each text's first."""
-        pre_tokens, bounds = split_pre_tokens(texts, self._separators)
-        seen = len(self._known)
-        coded = pa.concat_arrays([self._known, pre_tokens]).dictionary_encode()
-        known = coded.dictionary
-        results = pa.concat_arrays([self._results, self._compute(known[seen:])])
+        pre_tokens, bounds = split_pre_tokens(texts, self._spaces, self._stops)
+        coded = pre_tokens.dictionary_encode()
+        met_again = pc.index_in(self._known, value_set=coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[met_again.drop_null()] = np.flatnonzero(met_again.is_valid())
+
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        known = pa.concat_arrays([self._known, new])
+        results = pa.concat_arrays([self._results, self._compute(new)])
         while known.nbytes > MAX_REMEMBERED_BYTES:
             known = known[: len(known) // 2]
         self._known, self._results = known, results[: len(known)]
-        return results.take(coded.indices[seen:]), bounds
+        return results.take(places).take(coded.indices), bounds

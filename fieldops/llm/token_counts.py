@@ -8,8 +8,7 @@ is scored once, and the node where a word ends holds its token count.
 import math
 import re
 from collections.abc import Mapping
-from functools import lru_cache
-from typing import NamedTuple
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -54,11 +53,13 @@ def count_tokens(documents: DataFrame, vocabulary: str = DEFAULT_VOCABULARY) ->
 
 
 class UnigramModel:
-    """Pieces with their log-probabilities."""
+    """Pieces with their log-probabilities, and the ``stops`` that no piece joins to a word."""
 
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool):
         if any(re.search("[^ ] ", piece) for piece in scores):
             raise ValueError("The vocabulary has pieces that reach across the end of a word.")
+        inside_pieces = set(re.findall("(?s)(?<=[a-z]).", " ".join(scores)))
+        self.stops = "".join(stop for stop in pre_tokens.STOPS if stop not in inside_pieces)
         self.byte_fallback = byte_fallback
         self.unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         # The beginning of a piece is worth following, but no token can end there.
@@ -86,13 +87,9 @@ class UnigramModel:
         return len(character.encode()) if self.byte_fallback else 1
 
 
-class _Node(NamedTuple):
-    """A prefix: its forward score, the tokens on that best path, and the pieces under way."""
-
-    score: float
-    tokens: int
-    open_pieces: list[tuple[str, float, int]]
-    children: dict[str, "_Node"]
+# A prefix: its forward score, the tokens on that best path, the pieces under way with the score and
+# tokens before each, and the longer prefixes by their last character.
+_Node = tuple[float, int, list[tuple[str, float, int]], dict[str, "_Node"]]
 
 
 class PrefixTrie:
@@ -100,23 +97,24 @@ class PrefixTrie:
 
     def __init__(self, model: UnigramModel):
         self._model = model
-        self._root = _Node(0.0, 0, [("", 0.0, 0)], {})
+        self._root: _Node = 0.0, 0, [("", 0.0, 0)], {}
         self.scored_prefixes = 0
 
     def insert(self, pre_token: str) -> tuple[float, int]:
         """Add a pre-token, and return the score and token count stored where it ends."""
         node = self._root
         for character in pre_token:
-            node = node.children.get(character) or self._grow(node, character)
-        return node.score, node.tokens
+            node = node[-1].get(character) or self._grow(node, character)
+        return node[:2]
 
     def _grow(self, parent: _Node, character: str) -> _Node:
+        parent_score, parent_tokens, open_pieces, children = parent
         scores = self._model.scores
         best, fewest, still_open = -math.inf, 0, []
         if scores.get(character, best) == best:
-            best = parent.score + self._model.unknown_score
-            fewest = parent.tokens + self._model.unknown_tokens(character)
-        for begun, score_before, tokens_before in parent.open_pieces:
+            best = parent_score + self._model.unknown_score
+            fewest = parent_tokens + self._model.unknown_tokens(character)
+        for begun, score_before, tokens_before in open_pieces:
             piece = begun + character
             if (score := scores.get(piece)) is not None:
                 still_open.append((piece, score_before, tokens_before))
@@ -125,7 +123,7 @@ class PrefixTrie:
                     best, fewest = score, tokens_before + 1
         still_open.append(("", best, fewest))
         self.scored_prefixes += 1
-        parent.children[character] = child = _Node(best, fewest, still_open, {})
+        children[character] = child = best, fewest, still_open, {}
         return child
 
 
@@ -146,4 +144,4 @@ def _counter(
 ) -> tuple[sentencepiece.SentencePieceProcessor, pre_tokens.PreTokenMemo]:
     processor = sentencepiece.SentencePieceProcessor(model_proto=model_file)
     model = UnigramModel.of(processor)
-    return processor, pre_tokens.PreTokenMemo(lambda words: _terminals(model, words), b" ")
+    return processor, pre_tokens.PreTokenMemo(partial(_terminals, model), " ", model.stops)

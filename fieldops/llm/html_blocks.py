@@ -45,6 +45,8 @@ _PART_BY_WORD = {word: part for part, words in _WORDS_BY_PART.items() for word i
 _DESCRIBES_CONTEXT = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read very long numbers, and eight digits are already beyond any character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
@@ -80,7 +82,8 @@ class Page:
 def parse_page(html: str) -> Page:
     """Split any string into leaf blocks, forgiving unclosed and stray tags as browsers do."""
     splitter = _Splitter()
-    splitter.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    html = _LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}"))
+    splitter.feed(html)
     splitter.close()
     return splitter.page
 
@@ -148,7 +151,7 @@ class _Splitter(HTMLParser):
         return self._open.pop()
 
     def _end_block(self) -> None:
-        if not self._text or self._in_hidden_inline():
+        if not self._text or self._open[-1].hidden:
             return
         if text := " ".join("".join(self._text).split()):
             self.page.blocks.append(Block(text, self._link_chars, self._open_blocks[-1]))

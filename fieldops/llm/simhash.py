@@ -35,7 +35,7 @@ _SHINGLES_PER_TALLY = 1 << 15
 # Blocks are added while more than this many unrelated fingerprints would share a bucket, and while
 # a fingerprint goes to no more than this many buckets.
 _STRANGERS_PER_BUCKET = 4
-_MAX_TABLES = 256
+_MAX_TABLES = 512
 _BUCKET = ["mask", "value"]
 
 

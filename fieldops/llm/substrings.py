@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -21,7 +21,7 @@ from fieldops.llm import arrays
 from fieldops.llm.columns import id_order, let, text_version, unused_name, with_fields
 from fieldops.llm.workers import batch_function, map_batches, slices, valid_text
 from fieldops.operators.joins import look_up
-from fieldops.sources.scratch import materialize, release
+from fieldops.sources.scratch import materialize, release, transient_shuffles
 
 MIN_WORDS = 50
 HORIZON = 20
@@ -43,26 +43,29 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut from ``text`` each stretch of ``min_words`` or more that documents with smaller ids have.
 
-    Whole words are cut, with the white space after them. Adds ``removed_chars``, ``removed_spans``
-    (code points of the old text, ``stop`` excluded) and the ``source_ids`` that first had the ends
-    of those spans. Chunks average twice ``horizon`` bytes. A passage is found if it holds a whole
-    one, as 50 words of prose all but always do; a short phrase said over and over may not.
+    A stretch may be several earlier passages in a row, as when a copy omits a word. Whole words are
+    cut, with the white space after them. Adds ``removed_chars``, ``removed_spans`` (code points of
+    the old text, ``stop`` excluded) and the ``source_ids`` that first had those spans' ends.
+
+    Chunks average twice ``horizon`` bytes. A passage is found if it holds a whole one, as 50 words
+    of prose all but always do; a short phrase said over and over may not.
 
     A null text stays null. Rows with the same id, or none, do not count as earlier than each
     other, so what one document repeats within itself stays.
     """
-    owner, version, ends = (unused_name(documents, name) for name in ("_id", "_version", "_ends"))
-    keyed = documents.withColumns({owner: id_order(), version: text_version()})
-    texts = keyed.select(F.col(owner).alias("owner"), F.col(version).alias("version"), "text")
-
-    shared = _shared_chunks(_chunks(texts, horizon))
-    run_ends = materialize(_run_ends(shared))
-    beside = _original_surroundings(texts, shared, run_ends, _REACH * horizon)
-    by_text = (
+    keyed = documents.select(
+        id_order().alias("owner"), text_version().alias("version"), F.struct("*").alias("row")
+    )
+    with transient_shuffles(documents.sparkSession):
+        shared = _shared_chunks(_chunks(keyed, horizon))
+        run_ends = materialize(_run_ends(shared))
+        wanted = materialize(_first_occurrences(shared, run_ends))
+    release(shared)
+    beside = _surroundings(keyed.join(wanted, _TEXT), _REACH * horizon)
+    ends = (
         look_up(run_ends, beside, _END, row_id=[*_TEXT, "at"])
         .groupBy(_TEXT)
-        .agg(F.sort_array(F.collect_list(F.struct("at", "source", "beside"))))
-        .toDF(owner, version, ends)
+        .agg(F.sort_array(F.collect_list(F.struct("at", "source", "beside"))).alias("ends"))
     )
 
     def cut(contents: pa.Array, found: pa.Array) -> list[tuple]:
@@ -70,11 +73,12 @@ def remove_repeated_passages(
         return [_cut(content, own or [], min_words) for content, own in rows]
 
     # Only the texts that have repeated chunks are handed to Python.
-    content = F.when(F.isnotnull(ends), _content())
-    result = batch_function(documents.sparkSession, cut, _RESULT)(content, ends)
-    result = result.withField("text", F.coalesce(result["text"], "text"))
-    joined = keyed.join(by_text, [owner, version], "left")
-    return with_fields(joined, result).drop(owner, version, ends)
+    content = F.when(F.isnotnull("ends"), _content(F.col("row")))
+    result = batch_function(documents.sparkSession, cut, _RESULT)(content, "ends")
+    result = result.withField("text", F.coalesce(result["text"], "row.text"))
+    name = unused_name(documents, "_cut")
+    rows = keyed.join(ends, _TEXT, "left").select("row.*", result.alias(name))
+    return with_fields(rows, F.col(name)).drop(name)
 
 
 def chunk_ends(content: bytes, horizon: int = HORIZON) -> np.ndarray:
@@ -96,11 +100,11 @@ def chunk_ends(content: bytes, horizon: int = HORIZON) -> np.ndarray:
     return np.flatnonzero(is_end) + 1
 
 
-def _content() -> Column:
-    return valid_text().cast("binary")
+def _content(row: Column) -> Column:
+    return valid_text(row["text"]).cast("binary")
 
 
-def _chunks(texts: DataFrame, horizon: int) -> DataFrame:
+def _chunks(keyed: DataFrame, horizon: int) -> DataFrame:
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for rows in map(batch.__getitem__, slices(batch["content"])):
@@ -115,7 +119,7 @@ def _chunks(texts: DataFrame, horizon: int) -> DataFrame:
                 yield [*keys, starts, stops, np.array(digests, np.uint64).view(np.int64)]
 
     schema = "owner bigint, version bigint, start int, stop int, digest bigint"
-    return map_batches(texts.select(*_TEXT, _content().alias("content")), chunk, schema)
+    return map_batches(keyed.select(*_TEXT, _content(F.col("row")).alias("content")), chunk, schema)
 
 
 def _shared_chunks(chunks: DataFrame) -> DataFrame:
@@ -134,26 +138,33 @@ def _shared_chunks(chunks: DataFrame) -> DataFrame:
 
 def _run_ends(shared: DataFrame) -> DataFrame:
     """The head and the tail of every run of repeated chunks: where it is and the chunk there."""
-    in_order = Window.partitionBy(_TEXT).orderBy("start")
-    start, stop = F.col("start"), F.col("stop")
-    head = F.when(~start.eqNullSafe(F.lag(stop).over(in_order)), start)
-    tail = F.when(~stop.eqNullSafe(F.lead(start).over(in_order)), stop)
+
+    def ends(chunks: Column, is_head: bool) -> Column:
+        own, neighbours, step = ("start", "stop", -1) if is_head else ("stop", "start", 1)
+
+        def is_end(chunk: Column, place: Column) -> Column:
+            return ~chunk[own].eqNullSafe(F.get(chunks, place + step)[neighbours])
+
+        def described(chunk: Column) -> Column:
+            return chunk.withField("at", chunk[own]).withField("is_head", F.lit(is_head))
+
+        return F.transform(F.filter(chunks, is_end), described)
+
+    in_order = F.sort_array(F.collect_set(F.struct("start", "stop", "digest", "source")))
+    both = let(in_order, lambda chunks: F.concat(ends(chunks, True), ends(chunks, False)))
     return (
         shared.where(F.col("owner") > F.col("source"))
-        .distinct()
-        .withColumn("ends", F.array(head, tail))
-        .select(*_TEXT, "digest", "source", F.posexplode("ends").alias("side", "at"))
-        .where(F.isnotnull("at"))
-        .select(*_TEXT, "at", "digest", (F.col("side") == 0).alias("is_head"), "source")
+        .groupBy(_TEXT)
+        .agg(both.alias("ends"))
+        .select(*_TEXT, F.inline("ends"))
+        .drop("start", "stop")
     )
 
 
-def _original_surroundings(
-    texts: DataFrame, shared: DataFrame, run_ends: DataFrame, reach: int
-) -> DataFrame:
-    """For each chunk that ends a run, the bytes ``beside`` its first occurrence on that side."""
+def _first_occurrences(shared: DataFrame, run_ends: DataFrame) -> DataFrame:
+    """For each text, the chunks that it had first and that end a run somewhere else."""
     first = F.min(F.struct(*_TEXT, "start", "stop")).alias("first")
-    wanted = (
+    return (
         shared.where(F.col("owner") == F.col("source"))
         .groupBy("digest")
         .agg(first)
@@ -162,14 +173,22 @@ def _original_surroundings(
         .agg(F.collect_list(F.struct(*_END, "first.start", "first.stop")).alias("wanted"))
     )
 
+
+def _surroundings(originals: DataFrame, reach: int) -> DataFrame:
+    """The bytes ``beside`` each wanted chunk: before the head of a run, after its tail."""
+
     def beside(content: Column, chunk: Column) -> Column:
         length = F.when(chunk.is_head, F.least(chunk.start, F.lit(reach))).otherwise(reach)
         skipped = F.when(chunk.is_head, chunk.start - length).otherwise(chunk.stop)
         found = F.substring(content, skipped + 1, length).alias("beside")
         return F.struct(*(chunk[name].alias(name) for name in _END), found)
 
-    found = let(_content(), lambda content: F.transform("wanted", lambda c: beside(content, c)))
-    return texts.join(wanted, _TEXT).select(F.inline(found))
+    def of_row(row: Column) -> Column:
+        return let(_content(row), lambda whole: F.transform("wanted", lambda c: beside(whole, c)))
+
+    # Taking the whole row keeps Spark from pruning it, so this join and the one that applies the
+    # cuts read the same shuffle of the corpus.
+    return originals.select(F.inline(let(F.col("row"), of_row)))
 
 
 def _cut(content: bytes, ends: list[dict], min_words: int) -> tuple:

@@ -33,12 +33,16 @@ def order_facts(messages: DataFrame) -> DataFrame:
     return with_order_rules(states).select(*FACTS["fact_orders"].names, *ORDER_VERSION)
 
 
-def with_repeat_flag(tickets: DataFrame, claimed: str) -> DataFrame:
+def with_repeat_flag(
+    tickets: DataFrame, claimed: str, firsts: DataFrame | None = None
+) -> DataFrame:
     """Add ``repeat_fault``: claimed as a repeat, and not the customer's lowest ``ticket_no``.
 
+    ``firsts`` has each customer's ``first_ticket_no``, if there are other tickets than these.
     A ticket without a customer is never a repeat.
     """
-    firsts = tickets.groupBy("customer_id").agg(F.min("ticket_no").alias("first_ticket_no"))
+    if firsts is None:
+        firsts = tickets.groupBy("customer_id").agg(F.min("ticket_no").alias("first_ticket_no"))
     repeat = is_true(F.col(claimed) & (F.col("ticket_no") > F.col("first_ticket_no")))
     return (
         look_up(tickets, firsts, ["customer_id"], row_id=["ticket_no"])
@@ -47,14 +51,17 @@ def with_repeat_flag(tickets: DataFrame, claimed: str) -> DataFrame:
     )
 
 
-def ticket_facts(reports: DataFrame) -> DataFrame:
+def with_ticket_id(tickets: DataFrame) -> DataFrame:
+    return tickets.withColumn("ticket_id", TICKET_KEY.text("ticket_no"))
+
+
+def ticket_facts(reports: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """One ticket fact row per fault report, however often it was delivered."""
     reported_day = F.col("reported_at").cast("date")
     return (
-        with_repeat_flag(reports.distinct(), claimed="seen_before")
+        with_ticket_id(with_repeat_flag(reports.distinct(), "seen_before", firsts))
         .withColumns(
             {
-                "ticket_id": TICKET_KEY.text("ticket_no"),
                 "reported_date_id": date_key(reported_day),
                 "resolved_date_id": rules.resolved_date_key(reported_day, "resolution_time_hours"),
             }

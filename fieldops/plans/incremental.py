@@ -1,113 +1,227 @@
-"""Keeping stored order tables current from the order feed, without a full reload.
+"""Keeping a warehouse current from the source systems' feeds, without a full reload.
 
-The first run sets a job's tables up from the order fact. Later runs with the same ``warehouse``
-need only a feed at the source, in any batches and any order. Without a ``warehouse`` a job is a
-trial run into the cluster's shared working folder.
+A job starts from the tables loaded into ``warehouse``, and takes from the source any that it lacks.
+After that the source needs only the feeds, in any batches and any order. A stop at any point leaves
+every table readable, and a rerun loses and doubles no row. Without a ``warehouse`` a job is a trial
+run into the cluster's shared working folder.
+
+The first run after a load stores each fact in blocks of ``block_width`` consecutive ids, by default
+chosen from its size. From then on only the blocks with a changed row are written.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from fieldops.functions import whole_quotient
-from fieldops.functions.keys import ORDER_KEY
-from fieldops.operators.feeds import ORDER_VERSION, ORDER_VERSION_COLUMNS, order_facts
-from fieldops.operators.sequences import running_total
-from fieldops.sources import files
-from fieldops.sources.blocks import number_block
-from fieldops.sources.schemas import FACTS
+
+from fieldops.functions import is_true, whole_quotient
+from fieldops.functions.keys import CUSTOMER_KEY, ORDER_KEY
+from fieldops.operators import device_reports, feeds
+from fieldops.operators.calendar import with_calendar
+from fieldops.operators.feeds import ORDER_VERSION, ORDER_VERSION_COLUMNS
+from fieldops.operators.sequences import latest, running_total
+from fieldops.plans.fact_builds import VISIT_QUARANTINE
+from fieldops.plans.loads import days_to_year_end
+from fieldops.sources.commits import ROWS, StoredTable
+from fieldops.sources.schemas import DIMENSIONS, FACTS
 from fieldops.sources.scratch import materialize
 from fieldops.sources.tables import Tables
-from fieldops.sources.upserts import UpsertTable
-from fieldops.warehouse import Warehouse
+from fieldops.sources.upserts import KeyedSection, block_width_for, newer
+from fieldops.upkeep import FedFact
+from fieldops.warehouse import Warehouse, side_by_side
 
 _TREND_GROUP = ("month_id", "order_type")
+_GROUP_COLUMNS = "month_id bigint, order_type string"
+_COUNTS = f"{_GROUP_COLUMNS}, orders_before bigint, orders_after bigint"
+_COUNTED = KeyedSection("counted", f"order_id string, {_GROUP_COLUMNS}", ORDER_KEY)
+_MOVED = KeyedSection("moved", f"{_COUNTED.columns}, {ORDER_VERSION_COLUMNS}", ORDER_KEY)
 
+# Each customer's lowest ticket number so far, which is 0 if they have a loaded ticket.
+_CALLERS = KeyedSection(
+    "callers", "customer_id string, first struct<ticket_no bigint, claimed boolean>", CUSTOMER_KEY
+)
 
-def _table_of_orders(warehouse: Warehouse, name: str, columns: str) -> UpsertTable:
-    """A table with a row per order that remembers which message the row came from."""
-    return UpsertTable(
-        warehouse.spark,
-        warehouse.path(name),
-        StructType.fromDDL(f"{columns}, {ORDER_VERSION_COLUMNS}"),
-        key="order_id",
-        version=ORDER_VERSION,
-        block=number_block(ORDER_KEY.number("order_id")),
-    )
 
+def merge_order_feed(
+    spark: SparkSession, location: str, warehouse: str | None = None, block_width: int | None = None
+) -> DataFrame:
+    """Upsert each order's latest message into the stored order fact, and return that table.
 
-def _starting_orders(source: Tables, stored: Warehouse) -> DataFrame:
-    """Each order once: as last loaded into the warehouse or, failing that, as delivered."""
-    if files.is_complete(stored.spark, stored.path("fact_orders")):
-        return materialize(stored.read_once("fact_orders"))
-    return source.read_once("fact_orders")
+    ``merge_action`` tells where a row stands against the table as it was loaded: ``inserted``,
+    ``updated`` or ``kept``. The stored table keeps its declared columns, and the views follow it.
+    """
+    source = Tables(spark, location)
+    orders = FedFact(Warehouse.for_loading(source, warehouse), "fact_orders")
+    orders.prepare(source, block_width)
+    _apply_orders(orders, source.read("order_feed"))
 
+    action = F.when(F.isnull("as_loaded"), "inserted").otherwise("updated").alias("merge_action")
+    actions = orders.ledger().select("order_id", action)
+    return orders.rows().join(actions, "order_id", "left").fillna("kept", "merge_action")
 
-def merge_order_feed(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
-    """Upsert each order's latest message into the stored order fact, and return that table.
 
-    ``merge_action`` tells where a row stands against the starting table: ``inserted``,
-    ``updated`` or ``kept``. The views go on reading the merged table. It is partitioned by order
-    number, and after the declared columns has a few that record where each row came from.
+def apply_feeds_to_warehouse(
+    spark: SparkSession, location: str, warehouse: str | None = None, block_width: int | None = None
+) -> DataFrame:
+    """The nightly run: bring the calendar and the three facts up to date from the feeds there are.
+
+    A ticket claimed as a repeat is one if its customer has a loaded ticket or a lower-numbered one.
+    Invalid device reports go to ``visit_quarantine``, once each. Returns each fact's rows by month:
+    all of them, those from a feed, and the breached, repeated or missed ones.
     """
     source = Tables(spark, location)
     stored = Warehouse.for_loading(source, warehouse)
-    columns = f"{FACTS['fact_orders'].toDDL()}, from_load boolean"
-    orders = _table_of_orders(stored, "fact_orders", columns)
-    if not orders.exists():
-        orders.create(_starting_orders(source, stored).withColumn("from_load", F.lit(True)))
-    orders.upsert(materialize(order_facts(source.read("order_feed"))))
-    stored.announce("fact_orders", free_of_copies=True)
-
-    action = (
-        F.when(F.col("message_id").isNull(), "kept")
-        .when(F.col("from_load"), "updated")
-        .otherwise("inserted")
+    steps = {
+        "fact_orders": ("order_feed", _apply_orders),
+        "fact_fault_tickets": ("ticket_feed", _apply_tickets),
+        "fact_engineer_visits": ("visit_feed", _apply_visits),
+    }
+    if not any(source.has(feed) for feed, _ in steps.values()):
+        raise FileNotFoundError(f"{location} has none of the feeds.")
+
+    def bring_up_to_date(table: str) -> None:
+        fact, (feed, apply) = FedFact(stored, table), steps[table]
+        fact.prepare(source, block_width)
+        if source.has(feed):
+            apply(fact, source.read(feed))
+
+    lacking = [name for name in DIMENSIONS if not stored.has(name)]
+    side_by_side(spark, lambda name: stored.store(name, source.read(name)), lacking)
+    if source.has("order_feed"):
+        stored.extend("dim_date", days_to_year_end(stored.read("dim_date"), source))
+    side_by_side(spark, bring_up_to_date, FACTS)
+    stored.publish_views()
+    return _monthly_rows(stored)
+
+
+def refresh_order_trend_incrementally(
+    spark: SparkSession, location: str, warehouse: str | None = None, block_width: int | None = None
+) -> DataFrame:
+    """Bring the stored monthly counts in ``order_trend`` up to date from the orders that changed.
+
+    History is counted once after each full load of the warehouse's orders. From then on a changed
+    order is taken out of the group that counted it and put into its new one. The counts and the
+    record of those moves are committed together, so applying a change twice does nothing.
+    """
+    source, stored = Tables(spark, location), Warehouse(spark, warehouse)
+    orders, trend = FedFact(stored, "fact_orders"), stored.stored("order_trend")
+    if not trend.exists or trend.notes["load"] != orders.load:
+        trend = _count_history(trend, orders, source, block_width)
+
+    arrived = materialize(_with_month(feeds.order_facts(source.read("order_feed"))))
+    moves = materialize(newer(arrived, _MOVED.matching(trend, arrived), "order_id", ORDER_VERSION))
+    if not moves.isEmpty():
+        moved_before = moves.dropna(subset="known").select("known.*")
+        first_moves = _COUNTED.matching(trend, moves.where(F.isnull("known")))
+        left = first_moves.unionByName(moved_before.drop(*ORDER_VERSION))
+        counts = _recounted(trend.read(_COUNTS), left, joined=moves)
+        _MOVED.upsert(trend.stage(counts), moves).commit()
+    return stored.read("order_trend")
+
+
+def _apply_orders(orders: FedFact, messages: DataFrame) -> None:
+    orders.apply(feeds.order_facts(messages))
+
+
+def _apply_tickets(tickets: FedFact, reports: DataFrame) -> None:
+    """A late ticket with a lower number makes a repeat of the one that was its customer's first."""
+    if _CALLERS.name not in tickets.table.slots:
+        loaded = tickets.as_loaded().select("customer_id").dropna().distinct()
+        loaded = loaded.withColumn("first", F.expr("struct(0L AS ticket_no, false AS claimed)"))
+        tickets.table = _CALLERS.stage(tickets.table, loaded).commit()
+
+    call = F.struct("ticket_no", is_true("seen_before").alias("claimed"))
+    calling = reports.dropna(subset="customer_id").groupBy("customer_id")
+    calling = materialize(calling.agg(F.min(call).alias("arrived")))
+    known = _CALLERS.matching(tickets.table, calling).toDF("customer_id", "known")
+    callers = materialize(
+        calling.join(known, "customer_id", "left").withColumn("first", F.least("arrived", "known"))
     )
-    return orders.read().select(*FACTS["fact_orders"].names, action.alias("merge_action"))
+    firsts = callers.select("customer_id", F.col("first.ticket_no").alias("first_ticket_no"))
+    overtaken = callers.where("known.claimed AND first < known").select("known.ticket_no")
+    now_repeats = tickets.matching(feeds.with_ticket_id(overtaken))
+
+    changed = callers.where("first IS DISTINCT FROM known")
+    tickets.table = _CALLERS.upsert(tickets.table, changed)
+    arrived = feeds.ticket_facts(reports, firsts)
+    rows = arrived.union(now_repeats.withColumn("repeat_fault", F.lit(True)))
+    tickets.apply(latest(rows, ["ticket_id"], ["repeat_fault"]))
+
+
+def _apply_visits(visits: FedFact, messages: DataFrame) -> None:
+    parsed = device_reports.parse_reports(messages)
+    reports = materialize(device_reports.without_good_payloads(parsed))
+    _quarantine(visits.warehouse, device_reports.rejected(reports).distinct())
+    visits.apply(latest(device_reports.accepted(reports), ["visit_id"], ["message_id"]))
+
+
+def _quarantine(stored: Warehouse, rejected: DataFrame) -> None:
+    messages, table = KeyedSection(ROWS, rejected.schema.toDDL()), stored.stored(VISIT_QUARANTINE)
+    if "block_width" in table.notes:
+        messages.upsert(table, rejected).commit()
+        return
+    if stored.has(VISIT_QUARANTINE):
+        rejected = rejected.unionByName(stored.read(VISIT_QUARANTINE)).distinct()
+    width = stored.stored("fact_engineer_visits").notes["block_width"]
+    messages.stage(table.noting(block_width=width), rejected).commit()
+
+
+def _monthly_rows(stored: Warehouse) -> DataFrame:
+    described = {
+        "fact_orders": ("order_date_id", F.col("sla_breached")),
+        "fact_fault_tickets": ("reported_date_id", F.col("repeat_fault")),
+        "fact_engineer_visits": ("scheduled_date_id", F.col("visit_status") == "Missed"),
+    }
+
+    def counted(table: str) -> DataFrame:
+        fact, (day, flagged) = FedFact(stored, table), described[table]
+        fed = fact.ledger().select(fact.key, F.lit(True).alias("fed"))
+        rows = fact.rows().join(fed, fact.key, "left")
+        return (
+            with_calendar(rows, stored.read("dim_date"), day, "year", "month")
+            .groupBy(F.lit(table).alias("table_name"), "year", "month")
+            .agg(
+                F.count("*").alias("total_rows"),
+                F.count("fed").alias("feed_rows"),
+                F.count_if(flagged).alias("flagged_rows"),
+            )
+        )
+
+    return reduce(DataFrame.union, map(counted, described))
 
 
 def _with_month(orders: DataFrame) -> DataFrame:
-    return orders.withColumn("month_id", whole_quotient("order_date_id", 100))
+    versions = (name for name in ORDER_VERSION if name in orders.columns)
+    month = whole_quotient("order_date_id", 100).alias("month_id")
+    return orders.select("order_id", month, "order_type", *versions)
+
+
+def _count_history(
+    trend: StoredTable, orders: FedFact, source: Tables, block_width: int | None
+) -> StoredTable:
+    """Start the trend from the orders as loaded, and from any that were merged into them since."""
+    is_loaded = orders.warehouse.has("fact_orders")
+    loaded = orders.as_loaded() if is_loaded else source.read_once("fact_orders")
+    size = (orders.warehouse if is_loaded else source).read("fact_orders").count()
+    trend = trend.noting(block_width=block_width or block_width_for(size), load=orders.load)
+    trend = _COUNTED.stage(trend, _with_month(loaded))
+    trend = _MOVED.stage(trend, _with_month(orders.fed_rows()))
+
+    counted, moved = _COUNTED.read(trend), _MOVED.read(trend)
+    before = counted.groupBy(*_TREND_GROUP).agg(
+        F.count("*").alias("orders_before"), F.count("*").alias("orders_after")
+    )
+    left = _COUNTED.matching(trend, moved)
+    return trend.stage(_recounted(before, left, joined=moved)).commit()
 
 
-def _trend(baseline: DataFrame, places: DataFrame) -> DataFrame:
-    """Take each changed order out of the group that counted it and put it into its new one."""
-    changed = places.dropna(subset="message_id")
-    left = changed.dropna(subset="counted_in").select("counted_in.*", F.lit(0), F.lit(-1))
-    joined = changed.select(*_TREND_GROUP, F.lit(0), F.lit(1))
+def _recounted(counts: DataFrame, left: DataFrame, joined: DataFrame) -> DataFrame:
+    """The counts after some orders have left their groups and some have joined theirs."""
     return (
-        baseline.select(*_TREND_GROUP, "orders", F.col("orders").alias("after"))
-        .union(left)
-        .union(joined)
+        counts.union(left.select(*_TREND_GROUP, F.lit(0), F.lit(-1)))
+        .union(joined.select(*_TREND_GROUP, F.lit(0), F.lit(1)))
         .groupBy(*_TREND_GROUP)
-        .agg(F.sum("orders").alias("orders_before"), F.sum("after").alias("orders_after"))
+        .agg(*(F.sum(name).alias(name) for name in ("orders_before", "orders_after")))
+        .where("orders_before > 0 OR orders_after > 0")
         .withColumn("running_total", running_total("orders_after", ["order_type"], ["month_id"]))
     )
-
-
-def refresh_order_trend_incrementally(
-    spark: SparkSession, location: str, warehouse: str | None = None
-) -> DataFrame:
-    """Bring the stored monthly order counts up to date from the orders that changed.
-
-    History is counted once, into ``order_trend_baseline``. ``order_trend_places`` records the
-    group that each order was counted in and, once it changes, the group that it is in now.
-    ``order_trend`` is the baseline plus those moves, so applying a change twice does no harm.
-    """
-    source, stored = Tables(spark, location), Warehouse(spark, warehouse)
-    group = "month_id bigint, order_type string"
-    columns = f"order_id string, counted_in struct<{group}>, {group}"
-    places = _table_of_orders(stored, "order_trend_places", columns)
-    if not places.exists():
-        loaded = _with_month(source.read_once("fact_orders", "order_date_id", "order_type"))
-        places.create(loaded.select("order_id", F.struct(*_TREND_GROUP).alias("counted_in")))
-    baseline = stored.path("order_trend_baseline")
-    if not files.is_complete(spark, baseline):
-        counted = places.read().dropna(subset="counted_in").select("counted_in.*")
-        counts = counted.groupBy(*_TREND_GROUP).agg(F.count("*").alias("orders"))
-        counts.write.parquet(baseline, mode="overwrite")
-
-    changes = _with_month(order_facts(source.read("order_feed")))
-    places.upsert(materialize(changes.select("order_id", *_TREND_GROUP, *ORDER_VERSION)))
-    return stored.store("order_trend", _trend(spark.read.parquet(baseline), places.read()))

@@ -3,18 +3,19 @@
 Without a ``warehouse`` location a load is a trial run into the cluster's shared working folder.
 """
 
-from datetime import date, timedelta
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldops.functions.measures import exact_sum
+from fieldops.functions.measures import exact_sum, total
 from fieldops.operators.calendar import build_calendar
 from fieldops.plans.findings import headline_findings
 from fieldops.sources.literals import literal_frame
-from fieldops.sources.schemas import STAR
+from fieldops.sources.schemas import STAR, key_of
 from fieldops.sources.tables import Tables
-from fieldops.warehouse import Warehouse, check_columns, validate
+from fieldops.warehouse import Warehouse, check_columns, side_by_side, validate
 
 
 def scan_table(spark: SparkSession, location: str, table: str = "fact_orders") -> DataFrame:
@@ -54,6 +55,45 @@ def load_overwrite(spark: SparkSession, location: str, warehouse: str | None = N
     )
 
 
+def load_stage_and_commit(
+    spark: SparkSession,
+    location: str,
+    warehouse: str | None = None,
+    check: Callable[[DataFrame], bool] | None = None,
+) -> DataFrame:
+    """Load the star, then offer each table twice under a check, and report what readers got.
+
+    The first offer has each row once and the second is as delivered. An offer is written beside the
+    live table, checked as written, and committed or rejected. Unless a ``check`` of the staged rows
+    is given, it passes if no id occurs twice.
+    """
+    source = Tables(spark, location)
+    stored = Warehouse.load(source, warehouse)
+
+    def offer(load_no: int, name: str, rows: DataFrame) -> tuple:
+        seen = {}
+
+        def inspect(staged: DataFrame) -> bool:
+            per_id = staged.groupBy(key_of(name)).count()
+            seen["staged"], ids = per_id.agg(total("count"), F.count("*")).first()
+            seen.update(surplus=seen["staged"] - ids, live=stored.read(name).count())
+            return check(staged) if check else not seen["surplus"]
+
+        committed = stored.offer(name, rows, inspect)
+        after = stored.read(name).count()
+        return load_no, name, seen["staged"], seen["surplus"], committed, seen["live"], after
+
+    def offer_twice(name: str) -> list[tuple]:
+        return [offer(1, name, source.read_once(name)), offer(2, name, source.read(name))]
+
+    return literal_frame(
+        spark,
+        [report for reports in side_by_side(spark, offer_twice, STAR) for report in reports],
+        "load_no bigint, table_name string, staged_rows bigint, surplus_rows bigint, "
+        "committed boolean, rows_while_staged bigint, rows_after bigint",
+    )
+
+
 def schema_columns(spark: SparkSession, location: str, table: str | None = None) -> DataFrame:
     """Every column of the stored star, or of one table, beside its declared type."""
     checks = check_columns(Tables(spark, location), [table] if table else STAR)
@@ -71,7 +111,7 @@ def refresh_and_report(
     """The whole run: load the star, check it, publish the views and give the headline findings."""
     stored = Warehouse.load(Tables(spark, location), warehouse, drop_copies)
     validate(stored)
-    stored.publish_views()
+    Warehouse.open(spark, stored.location)
     return headline_findings(spark, stored.location)
 
 
@@ -92,11 +132,14 @@ def extend_calendar(spark: SparkSession, location: str, warehouse: str | None =
     """
     source, stored = Tables(spark, location), Warehouse(spark, warehouse)
     calendar = source.read("dim_date")
+    new_days = days_to_year_end(calendar, source)
+    stored.extend("dim_date", calendar.union(new_days))
+    return stored.read("dim_date").join(new_days, "date_id", "semi")
+
+
+def days_to_year_end(calendar: DataFrame, source: Tables) -> DataFrame:
+    """Calendar rows from after its last day through the year of the latest order message."""
     feed_year = source.read("order_feed").select(F.year(F.max("changed_at"))).scalar()
     last, year = calendar.agg(F.max("full_date")).select("*", feed_year).first()
-    new_days = build_calendar(spark, last + timedelta(days=1), date(year, 12, 31) if year else last)
-
-    missing = calendar.union(new_days)
-    if stored.has("dim_date"):
-        missing = missing.join(stored.read("dim_date"), "date_id", "anti")
-    return stored.store("dim_date", missing, mode="append").join(new_days, "date_id", "semi")
+    from_last = build_calendar(source.spark, last, date(year, 12, 31) if year else last)
+    return from_last.where(F.col("full_date") > last.isoformat())

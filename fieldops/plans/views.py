@@ -8,8 +8,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldops import catalog
 from fieldops.functions.measures import total
-from fieldops.warehouse import VIEWS, Warehouse
+from fieldops.sources.literals import literal_frame
+from fieldops.sources.schemas import FACTS
+from fieldops.sources.tables import Tables
+from fieldops.warehouse import VIEWS, Warehouse, side_by_side
+
+# The column in which a view counts the facts that went wrong.
+_FLAGGED = {
+    "vw_sla_compliance": "sla_breached_count",
+    "vw_engineer_fault_performance": "repeat_faults_handled",
+    "vw_engineer_visit_performance": "missed_visits",
+    "vw_repeat_fault_rate": "repeat_faults",
+}
 
 
 def vw_sla_compliance(spark: SparkSession, location: str) -> DataFrame:
@@ -37,18 +49,41 @@ def vw_repeat_fault_rate(spark: SparkSession, location: str) -> DataFrame:
     return Warehouse(spark, location).publish("vw_repeat_fault_rate")
 
 
-def register_views(spark: SparkSession, location: str) -> DataFrame:
-    """Publish all five views and report each one's rows and the fact rows that they cover."""
-    Warehouse(spark, location).publish_views()
-    summaries = (
-        spark.table(name).agg(
-            F.lit(name).alias("view_name"),
-            F.count("*").alias("row_count"),
-            total(view.fact_count).alias("fact_rows"),
-        )
-        for name, view in VIEWS.items()
-    )
-    return reduce(DataFrame.union, summaries)
+def register_views(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:
+    """Publish the five views in the catalog, and report their rows and the fact rows they cover.
+
+    They go into ``database``, or the current one. They hold definitions and follow every reload.
+    Separate applications see them if they share a catalog, such as a Hive metastore.
+    """
+    database = database or spark.catalog.currentDatabase()
+    Warehouse(spark, location).publish_views(database)
+    for name in VIEWS:
+        spark.catalog.dropTempView(name)
+    return _summaries(spark, database).drop("flagged_rows")
+
+
+def share_views_across_sessions(
+    spark: SparkSession, location: str, warehouse: str | None = None, database: str = "fieldops"
+) -> DataFrame:
+    """Load and publish the star, then drop its copies, and report what another session sees.
+
+    That session knows only the database's name. It reads each view's fact rows, and the breached,
+    repeated or missed ones, after the load (``reading_no`` 1) and after the facts are replaced (2).
+    """
+    source = Tables(spark, location)
+    stored = Warehouse.for_loading(source, warehouse)
+    viewed = {table for view in VIEWS.values() for table in view.sources}
+    side_by_side(spark, lambda name: stored.store(name, source.read(name)), viewed)
+    stored.publish_views(database)
+    reader = spark.newSession()
+
+    def reading(number: int) -> list[tuple]:
+        return [(number, *row) for row in _summaries(reader, database).drop("row_count").collect()]
+
+    first = reading(1)
+    side_by_side(spark, lambda name: stored.store(name, source.read_once(name), True), FACTS)
+    columns = "reading_no bigint, view_name string, fact_rows bigint, flagged_rows bigint"
+    return literal_frame(spark, first + reading(2), columns)
 
 
 def materialize_views(
@@ -64,6 +99,19 @@ def materialize_views(
     for name in VIEWS:
         stored = extracts.store(name, warehouse.publish(name))
         if database:
-            extracts.list_in_catalog(name, database)
+            catalog.define(extracts, name, catalog.table_sql(extracts, name), database)
         counts.append(stored.agg(F.lit(name).alias("view_name"), F.count("*").alias("stored_rows")))
     return reduce(DataFrame.union, counts)
+
+
+def _summaries(spark: SparkSession, database: str) -> DataFrame:
+    def summary(name: str) -> DataFrame:
+        flagged = total(_FLAGGED[name]) if name in _FLAGGED else F.lit(None)
+        return spark.table(f"{database}.{name}").agg(
+            F.lit(name).alias("view_name"),
+            F.count("*").alias("row_count"),
+            total(VIEWS[name].fact_count).alias("fact_rows"),
+            flagged.alias("flagged_rows"),
+        )
+
+    return reduce(DataFrame.union, side_by_side(spark, summary, VIEWS))

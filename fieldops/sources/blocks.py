@@ -7,14 +7,14 @@ from fieldops.functions import ColumnOrName, column, whole_quotient
 
 BLOCK = "block"
 MAX_BLOCKS = 4096
-NUMBERS_PER_BLOCK = 10_000_000
+NUMBERS_PER_BLOCK = 1_000_000
 _FIRST_WEEK = "2000-01-03"
 _PIECES_PER_BLOCK = 32
 
 
-def number_block(number: ColumnOrName) -> Column:
+def number_block(number: ColumnOrName, width: int = NUMBERS_PER_BLOCK) -> Column:
     """Blocks of consecutive numbers. Most changes concern recent numbers, and so few blocks."""
-    index = F.coalesce(whole_quotient(number, NUMBERS_PER_BLOCK), F.lit(0))
+    index = F.coalesce(whole_quotient(number, width), F.lit(0))
     return F.pmod(index, MAX_BLOCKS).cast("int")
 
 

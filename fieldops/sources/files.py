@@ -1,12 +1,13 @@
 """The few file operations that Spark's reader and writer lack, on its own file systems."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,12 +27,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def folder_size(spark: SparkSession, path: str) -> int | None:
-    """The bytes in all files under a folder, or None if the path is no folder."""
-    system, location = _open(spark, path)
-    return system.getContentSummary(location).getLength() if system.isDirectory(location) else None
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that fit a glob pattern."""
     system, location = _open(spark, pattern)
@@ -44,14 +39,22 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _open(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. It is an error if the path is taken."""
+    """Create a small file, which appears whole or not at all. It is an error if it exists."""
     system, location = _open(spark, path)
-    stream = system.create(location, False)
-    try:
+    _, partial = _open(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.partial")
+    with closing(system.create(partial)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
+    if system.exists(location) or not system.rename(partial, location):
+        system.delete(partial, False)
+        raise FileExistsError(f"{path} was made by another writer.")
 
 
 def temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -1,18 +1,25 @@
 """A folder of Parquet tables: a delivery from the source systems, or a loaded warehouse."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldops.sources import files
+from fieldops.sources.commits import StoredTable
 from fieldops.sources.schemas import SCHEMAS, key_of
 
 ROW_INDEX = "row_index"
 
 
 class Tables:
-    """Reads the table ``NAME`` from ``location/NAME.parquet``, a file or a folder of files."""
+    """Reads the table ``NAME`` at a location.
+
+    That is ``NAME.table`` if a job has committed it, and otherwise ``NAME.parquet``, a file or a
+    folder of files as delivered.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -24,31 +31,41 @@ class Tables:
         return files.qualified(self.spark, self.location)
 
     def path(self, name: str) -> str:
+        """Where the table is if it was delivered."""
         return f"{self.location}/{name}.parquet"
 
+    def stored(self, name: str) -> StoredTable:
+        return StoredTable.open(self.spark, f"{self.location}/{name}.table")
+
+    def folders(self, name: str) -> list[str]:
+        """Where the table's rows are now, as plain Parquet that any tool can read."""
+        return self.stored(name).folders() or [self.path(name)]
+
     def has(self, name: str) -> bool:
-        return files.exists(self.spark, self.path(name))
+        return self.stored(name).exists or files.exists(self.spark, self.path(name))
 
     def read(self, name: str, *columns: str) -> DataFrame:
-        """The table under its declared schema, copies included; all columns unless named."""
-        schema = SCHEMAS[name]
-        rows = self.spark.read.schema(schema).parquet(self.path(name))
-        return rows.select(*(columns or schema.names))
+        """The table, copies included, under its declared schema if it has one."""
+        rows = self._scan(name, self.folders(name))
+        return rows.select(*(columns or (SCHEMAS[name].names if name in SCHEMAS else "*")))
 
     def read_once(self, name: str, *columns: str) -> DataFrame:
         """Each record once: its id and the named columns, or all of them.
 
         Rows with the same id are exact copies, so this is a plain ``distinct``. Copies collapse
-        before the shuffle however many there are, and later filters still reach the scan.
-        A table that was stored free of copies needs no shuffle at all.
+        before the shuffle however many there are, and later filters still reach the scan. There is
+        no shuffle at all if the table has the very files that were committed as free of copies.
         """
-        rows = self.read(name, key_of(name), *columns) if columns else self.read(name)
-        marker = self._no_copies_marker(name)
-        return rows if marker and files.exists(self.spark, marker) else rows.distinct()
+        stored = self.stored(name)
+        folders = stored.folders() or [self.path(name)]
+        wanted = [key_of(name), *columns] if columns else SCHEMAS[name].names
+        rows = self._scan(name, folders).select(wanted)
+        vouched_for = stored.notes.get("files_free_of_copies")
+        return rows if vouched_for and vouched_for == self.signature(folders) else rows.distinct()
 
     def read_indexed(self, name: str) -> DataFrame:
         """The table with each row's place in its file, which tells even copies apart."""
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        rows = self._scan(name, self.folders(name))
         return rows.select(*SCHEMAS[name].names, f"_metadata.{ROW_INDEX}")
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -63,13 +80,18 @@ class Tables:
     def stored_types(self, name: str) -> dict[str, str]:
         """Column names and types as the files have them; empty if there are no files."""
         try:
-            return dict(self.spark.read.parquet(self.path(name)).dtypes)
+            return dict(self.spark.read.parquet(*self.folders(name)).dtypes)
         except AnalysisException as error:
             if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return {}
             raise
 
-    def _no_copies_marker(self, name: str) -> str | None:
-        """Named after the table's size, so that it stops counting as soon as a file is added."""
-        size = files.folder_size(self.spark, self.path(name))
-        return None if size is None else f"{self.path(name)}/_NO_COPIES_IN_{size}_BYTES"
+    def signature(self, folders: Sequence[str]) -> str:
+        """A digest of the names, sizes and times of some folders' files. Opens none of them."""
+        listing = self.spark.read.format("binaryFile").load(list(folders))
+        file = F.xxhash64("_metadata.file_name", "length", "modificationTime")
+        return str(listing.agg(F.bit_xor(file)).first()[0])
+
+    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
+        return reader.parquet(*folders)

@@ -1,92 +1,74 @@
-"""Upserts into a plain Parquet table."""
+"""Looking up and replacing rows of a stored table by key, touching only the blocks concerned."""
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
-from fieldops.sources import files
-from fieldops.sources.blocks import BLOCK, blocks_of, into_blocks
+from fieldops.functions.keys import KeyFormat
+from fieldops.sources.blocks import BLOCK, MAX_BLOCKS, blocks_of, into_blocks, number_block
+from fieldops.sources.commits import StoredTable
+
+MIN_BLOCK_WIDTH = 25_000
+
+
+def block_width_for(rows: int) -> int:
+    """So many ids to a block that a table can grow fourfold before it runs out of blocks."""
+    return max(MIN_BLOCK_WIDTH, 4 * rows // MAX_BLOCKS)
 
 
 @dataclass(frozen=True)
-class UpsertTable:
-    """A table with one row per key, partitioned by a block that depends only on the key.
+class KeyedSection:
+    """A section with one row per value of its first column, in blocks of consecutive ids.
 
-    An upsert rewrites just the blocks it touches. It stages them in full before it swaps them
-    in, so the next run can finish a swap that was cut short. One writer at a time.
+    The table's note ``block_width`` says how many ids share a block.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    key: str
-    version: Sequence[str]
-    block: Column
+    name: str
+    columns: str
+    key_format: KeyFormat | None = None
 
-    @property
-    def _staging(self) -> str:
-        # Readers skip folders that start with an underscore.
-        return f"{self.path}/_staging"
-
-    def exists(self) -> bool:
-        return files.exists(self.spark, f"{self._staging}/created")
+    def read(self, table: StoredTable) -> DataFrame:
+        return table.read(self.columns, self.name)
 
-    def create(self, rows: DataFrame) -> None:
-        """Start the table with these rows. Columns that they lack are null."""
-        blocked = into_blocks(rows.to(self.schema), self.block)
-        blocked.write.mode("overwrite").partitionBy(BLOCK).parquet(self.path)
-        files.touch(self.spark, f"{self._staging}/created")
+    def matching(self, table: StoredTable, keys: DataFrame) -> DataFrame:
+        """The stored rows that have one of these rows' keys."""
+        near = table.read(self.columns, self.name, blocks_of(keys, self._block(table)))
+        return near.join(keys, self._names[0], "semi")
 
-    def read(self) -> DataFrame:
-        return self._read(self.path).drop(BLOCK)
+    def stage(self, table: StoredTable, rows: DataFrame) -> StoredTable:
+        """Stage these rows in place of all that the section has."""
+        return table.stage(into_blocks(rows.select(self._names), self._block(table)), self.name)
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert new keys and update those whose stored version is null or older.
+    def upsert(self, table: StoredTable, changes: DataFrame) -> StoredTable:
+        """Stage rows with distinct keys in place of the stored ones, or beside them.
 
-        ``changes`` has one row per key. Columns that it lacks keep their stored values. Because
-        versions decide, changes may be applied again, in any batches and in any order.
+        Each block that they fall into is written once. Few changes shuffle no stored row.
         """
-        self._finish_interrupted_swap()
-        touched = blocks_of(changes, self.block)
-        if not touched:
-            return
-        stored = self._read(self.path).where(F.col(BLOCK).isin(touched))
-        stage = f"{self._staging}/{uuid.uuid4().hex}"
-        self._merge(stored, changes).write.partitionBy(BLOCK).parquet(stage)
-        self._swap_in(stage)
-        files.remove(self.spark, stage)
-        files.remove(self.spark, f"{stage}.done")
-
-    def _read(self, path: str) -> DataFrame:
-        schema = StructType(list(self.schema)).add(BLOCK, IntegerType())
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """With semi and anti joins, not an outer join, few changes shuffle no stored row."""
-        matched = stored.join(changes, self.key, "semi")
-        old_rows = matched.select(self.key, F.struct("*").alias("old"))
-        old = F.col("old")
-        old_version = F.struct(*(old[name].alias(name) for name in self.version))
-        stale = F.struct(*self.version) <= old_version
-
-        def merged(name: str) -> Column:
-            new = F.col(name) if name in changes.columns else old[name]
-            return F.when(stale, old[name]).otherwise(new).alias(name)
-
-        changed = changes.join(old_rows, self.key, "left").select(*map(merged, self.schema.names))
-        return stored.join(changes, self.key, "anti").unionByName(into_blocks(changed, self.block))
-
-    def _swap_in(self, stage: str) -> None:
-        writer = self._read(stage).write.mode("overwrite").partitionBy(BLOCK)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        files.touch(self.spark, f"{stage}.done")
-
-    def _finish_interrupted_swap(self) -> None:
-        for marker in files.matching(self.spark, f"{self._staging}/*/_SUCCESS"):
-            stage = marker.removesuffix("/_SUCCESS")
-            if not files.exists(self.spark, f"{stage}.done"):
-                self._swap_in(stage)
+        block = self._block(table)
+        touched = blocks_of(changes, block)
+        kept = table.read(self.columns, self.name, touched).join(changes, self._names[0], "anti")
+        changed = into_blocks(changes.select(self._names), block)
+        rows = kept.withColumn(BLOCK, block).unionByName(changed)
+        return table.stage_blocks(rows, touched, self.name)
+
+    @property
+    def _names(self) -> list[str]:
+        return StructType.fromDDL(self.columns).names
+
+    def _block(self, table: StoredTable) -> Column:
+        key = self._names[0]
+        number = self.key_format.number(key) if self.key_format else F.col(key)
+        return number_block(number, table.notes.get("block_width", MIN_BLOCK_WIDTH))
+
+
+def newer(changes: DataFrame, known: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+    """The changes whose key is new or whose version is greater, each with the ``known`` row.
+
+    Because versions decide, changes may be applied again, in any batches and in any order.
+    """
+    known = known.select(key, F.struct("*").alias("known"))
+    stored = F.struct(*(f"known.{name}" for name in version))
+    return changes.join(known, key, "left").where(F.isnull("known") | (F.struct(*version) > stored))

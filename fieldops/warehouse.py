@@ -1,5 +1,6 @@
 """The stored star: replacing its tables, checking their schemas and publishing its views."""
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -9,38 +10,57 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldops import catalog
 from fieldops.operators import semantic
 from fieldops.sources import files
-from fieldops.sources.schemas import DIMENSIONS, FACTS, STAR
+from fieldops.sources.commits import StoredTable
+from fieldops.sources.schemas import DIMENSIONS, FACTS, STAR, key_of
 from fieldops.sources.scratch import scratch_folder
 from fieldops.sources.tables import Tables
 
-# Under this setting a session remembers which warehouse each of its names reads.
-_LOCATION_SETTING = "fieldops.location"
+# Under this setting a session remembers which delivery each of its fixed names reads.
+_DELIVERY_SETTING = "fieldops.delivery"
 
 
 class View(NamedTuple):
+    """A view of a fact and a dimension: as a plan, as SQL, and its column that counts the facts."""
+
     build: Callable[[DataFrame, DataFrame], DataFrame]
-    fact: str
-    dimension: str
+    statement: str
+    sources: tuple[str, str]
     fact_count: str
 
 
 VIEWS = {
     "vw_sla_compliance": View(
-        semantic.sla_compliance, "fact_orders", "dim_customers", "total_orders"
+        semantic.sla_compliance,
+        catalog.SLA_COMPLIANCE,
+        ("fact_orders", "dim_customers"),
+        "total_orders",
     ),
     "vw_engineer_fault_performance": View(
-        semantic.engineer_fault_performance, "fact_fault_tickets", "dim_engineers", "total_tickets"
+        semantic.engineer_fault_performance,
+        catalog.ENGINEER_FAULT_PERFORMANCE,
+        ("fact_fault_tickets", "dim_engineers"),
+        "total_tickets",
     ),
     "vw_monthly_order_trend": View(
-        semantic.monthly_order_trend, "fact_orders", "dim_date", "monthly_orders"
+        semantic.monthly_order_trend,
+        catalog.MONTHLY_ORDER_TREND,
+        ("fact_orders", "dim_date"),
+        "monthly_orders",
     ),
     "vw_engineer_visit_performance": View(
-        semantic.engineer_visit_performance, "fact_engineer_visits", "dim_engineers", "total_visits"
+        semantic.engineer_visit_performance,
+        catalog.ENGINEER_VISIT_PERFORMANCE,
+        ("fact_engineer_visits", "dim_engineers"),
+        "total_visits",
     ),
     "vw_repeat_fault_rate": View(
-        semantic.repeat_fault_rate, "fact_fault_tickets", "dim_customers", "total_faults"
+        semantic.repeat_fault_rate,
+        catalog.REPEAT_FAULT_RATE,
+        ("fact_fault_tickets", "dim_customers"),
+        "total_faults",
     ),
 }
 
@@ -75,7 +95,7 @@ def check_columns(tables: Tables, names: Iterable[str] = STAR) -> list[ColumnChe
             for name in stored | declared
         ]
 
-    return [column for table in _side_by_side(tables.spark, check, names) for column in table]
+    return [column for table in side_by_side(tables.spark, check, names) for column in table]
 
 
 def validate(tables: Tables) -> None:
@@ -103,14 +123,13 @@ class Warehouse(Tables):
     def open(cls, spark: SparkSession, location: str) -> Self:
         """Open a loaded warehouse with its tables and views readable by name in SQL."""
         warehouse = cls(spark, location)
-        for table in STAR:
-            warehouse.register(table)
+        side_by_side(spark, warehouse.register, STAR)
         warehouse.publish_views()
         return warehouse
 
     @classmethod
     def for_loading(cls, source: Tables, location: str | None) -> Self:
-        """The warehouse to fill from a source. It may not be the source, which would be lost."""
+        """The warehouse to fill from a source. It may not be the source, which it would hide."""
         warehouse = cls(source.spark, location)
         if warehouse.qualified_location == source.qualified_location:
             raise ValueError(f"{location} cannot be both the source and the destination.")
@@ -128,26 +147,51 @@ class Warehouse(Tables):
         return warehouse
 
     def replace_star(self, tables: Mapping[str, DataFrame], free_of_copies: bool) -> None:
-        """Replace the dimensions, then the facts. After a stop midway, simply run it again."""
+        """Replace the dimensions, then the facts, each in one step. After a stop, run it again."""
 
         def replace(name: str) -> None:
             self.store(name, tables[name], free_of_copies=free_of_copies)
 
         for group in (DIMENSIONS, FACTS):
-            _side_by_side(self.spark, replace, group)
+            side_by_side(self.spark, replace, group)
+
+    def store(self, name: str, rows: DataFrame, free_of_copies: bool = False) -> DataFrame:
+        """Replace a table's whole contents in one step, and return what is now stored."""
+        staged, as_stored = self._stage(name, rows)
+        self.commit(name, staged, free_of_copies)
+        return as_stored
 
-    def store(
-        self, name: str, rows: DataFrame, mode: str = "overwrite", free_of_copies: bool = False
-    ) -> DataFrame:
-        """Replace a table's whole contents, or add to them, and return what is now stored.
+    def offer(self, name: str, rows: DataFrame, check: Callable[[DataFrame], bool]) -> bool:
+        """Replace a table if its new rows, as written, pass a check, and say whether they did.
 
-        A table of the star is written in its declared schema.
+        Until then readers get the old contents. Rejected rows are removed.
         """
-        if name in STAR:
-            rows = rows.select(STAR[name].names).to(STAR[name])
-        rows.write.mode(mode).parquet(self.path(name))
-        self.announce(name, free_of_copies)
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        staged, as_staged = self._stage(name, rows)
+        if passed := check(as_staged):
+            self.commit(name, staged)
+        else:
+            (folder,) = staged.folders()
+            files.remove(self.spark, folder)
+        return passed
+
+    def extend(self, name: str, rows: DataFrame) -> None:
+        """Add to a small table those of the rows whose id it lacks."""
+        if not self.has(name):
+            self.store(name, rows)
+        elif not (new := rows.join(self.read(name), key_of(name), "anti")).isEmpty():
+            self.store(name, self.read(name).unionByName(new))
+
+    def commit(self, name: str, staged: StoredTable, free_of_copies: bool = False) -> StoredTable:
+        """Make a table's staged rows live, and record if no id occurs twice in them."""
+        vouch = free_of_copies and name in FACTS
+        signature = self.signature(staged.folders()) if vouch else None
+        committed = staged.noting(files_free_of_copies=signature).commit()
+        if self._is_fixed(name):
+            self.register(name)
+        for view_name, view in VIEWS.items():
+            if name in view.sources and self._is_fixed(view_name):
+                self.publish(view_name)
+        return committed
 
     def row_counts(self) -> DataFrame:
         """The seven tables in load order, with the rows stored in each."""
@@ -161,50 +205,58 @@ class Warehouse(Tables):
         )
         return reduce(DataFrame.union, counts)
 
-    def announce(self, table: str, free_of_copies: bool) -> None:
-        """After a change to a table, record if it has no copies and redefine the names on it."""
-        if free_of_copies:
-            files.touch(self.spark, self._no_copies_marker(table))
-        if self._defines(table):
-            self.register(table)
-        for name, view in VIEWS.items():
-            sources = (view.fact, view.dimension)
-            if table in sources and self._defines(name) and all(map(self.has, sources)):
-                self.publish(name)
-
-    def list_in_catalog(self, table: str, database: str) -> None:
-        """Enter a stored table in a database of the catalog, or refresh its entry."""
-        entry = f"{database}.{table}"
-        if self.spark.catalog.tableExists(entry):
-            self.spark.catalog.refreshTable(entry)
-        else:
-            path = files.qualified(self.spark, self.path(table))
-            self.spark.catalog.createTable(entry, path, "parquet")
-
     def register(self, table: str) -> DataFrame:
-        """Make a table readable under its name in this session's SQL, and read it that way."""
-        return self._define(table, self.read(table))
+        """Make a table readable under its name in this session's SQL, and return its rows."""
+        rows = self.read(table)
+        if self.stored(table).exists:
+            self._define(table, catalog.table_sql(self, table))
+        else:
+            self._fix(table, rows)
+        return rows
 
     def publish(self, name: str) -> DataFrame:
-        """Create or replace a view over the stored tables, and read it by its name."""
+        """Create or replace one of the views in this session, and return its rows."""
         view = VIEWS[name]
-        facts, dimension = self.register(view.fact), self.register(view.dimension)
-        return self._define(name, view.build(facts, dimension))
+        rows = view.build(*map(self.read, view.sources))
+        if any(self.stored(table).exists for table in view.sources):
+            self._define(name, catalog.view_sql(self, view.statement, view.sources))
+        else:
+            self._fix(name, rows)
+        return rows
+
+    def publish_views(self, database: str | None = None) -> None:
+        """Create or replace all the views, so that they follow any later load, whoever makes it.
+
+        In a ``database`` they are there for every session that shares the catalog.
+        """
+
+        def define(name: str) -> None:
+            view = VIEWS[name]
+            self._define(name, catalog.view_sql(self, view.statement, view.sources), database)
+
+        side_by_side(self.spark, define, VIEWS)
+
+    def _stage(self, name: str, rows: DataFrame) -> tuple[StoredTable, DataFrame]:
+        if name in STAR:
+            rows = rows.select(STAR[name].names).to(STAR[name])
+        staged = self.stored(name).stage(rows).afresh().noting(load=uuid.uuid4().hex)
+        return staged, staged.read(rows.schema)
 
-    def publish_views(self) -> None:
-        for name in VIEWS:
-            self.publish(name)
+    def _define(self, name: str, query: str, database: str | None = None) -> None:
+        catalog.define(self, name, query, database)
+        if database is None:
+            self.spark.conf.unset(f"{_DELIVERY_SETTING}.{name}")
 
-    def _define(self, name: str, rows: DataFrame) -> DataFrame:
+    def _fix(self, name: str, rows: DataFrame) -> None:
+        """Name rows of delivered files. They do not change, so no commit need be looked for."""
         rows.createOrReplaceTempView(name)
-        self.spark.conf.set(f"{_LOCATION_SETTING}.{name}", self.qualified_location)
-        return self.spark.table(name)
+        self.spark.conf.set(f"{_DELIVERY_SETTING}.{name}", self.qualified_location)
 
-    def _defines(self, name: str) -> bool:
-        return self.spark.conf.get(f"{_LOCATION_SETTING}.{name}", None) == self.qualified_location
+    def _is_fixed(self, name: str) -> bool:
+        return self.spark.conf.get(f"{_DELIVERY_SETTING}.{name}", None) == self.qualified_location
 
 
-def _side_by_side(spark: SparkSession, work: Callable, tables: Iterable[str]) -> list:
+def side_by_side(spark: SparkSession, work: Callable, tables: Iterable[str]) -> list:
     """Submit each table's Spark jobs at once, so that small tables leave no executors idle."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), name) for name in tables]

@@ -10,7 +10,16 @@ from itertools import combinations, pairwise
 from pyspark.sql import DataFrame
 
 from fieldops.jobs import Job, stated_sql
-from tests.support import assert_as_stated, assert_same_rows, read_records
+from fieldops.plans import fact_builds
+from fieldops.sources.schemas import FACTS, key_of
+from tests.support import (
+    FIRST_DAY,
+    ask_duckdb,
+    assert_as_stated,
+    assert_same_rows,
+    key_of_day,
+    read_records,
+)
 
 _COPIED_MEMBERS = ("order_id", "ticket_id", "engineer_id")
 
@@ -172,9 +181,44 @@ def stream_ticket_first_visit(location: str) -> list[tuple]:
     return rows
 
 
+def star_after_feeds(location: str) -> dict[str, dict[str, tuple[dict, bool]]]:
+    """Each fact's rows by id once the feeds are applied, and whether each came from a feed."""
+    orders, tickets = (
+        ask_duckdb(location, stated_sql(build)).to_pylist()
+        for build in (fact_builds.build_fact_orders, fact_builds.build_fact_fault_tickets)
+    )
+    callers = {row["customer_id"] for row in once(location, "fact_fault_tickets")} - {None}
+    claimed = {row["ticket_no"] for row in once(location, "ticket_feed") if row["seen_before"]}
+    for ticket in tickets:
+        if ticket["customer_id"] in callers and int(ticket["ticket_id"][3:]) in claimed:
+            ticket["repeat_fault"] = True
+    names = FACTS["fact_engineer_visits"].names
+    visits = [dict(zip(names, row, strict=True)) for row in build_fact_engineer_visits(location)]
+    return {
+        fact: {row[key_of(fact)]: (row, False) for row in once(location, fact)}
+        | {row[key_of(fact)]: (row, True) for row in fed}
+        for fact, fed in zip(FACTS, (orders, tickets, visits), strict=True)
+    }
+
+
+def apply_feeds_to_warehouse(location: str) -> list[tuple]:
+    years = [2025, *(row["changed_at"].year for row in read_records(location, "order_feed"))]
+    span = range((date(max(years), 12, 31) - FIRST_DAY).days + 1)
+    days = {key_of_day(FIRST_DAY + timedelta(days=offset)) for offset in span}
+    groups = defaultdict(list)
+    for fact, rows in star_after_feeds(location).items():
+        for row, fed in rows.values():
+            day = next(value for name, value in row.items() if name.endswith("_date_id"))
+            month = divmod(day // 100, 100) if day in days else (None, None)
+            flags = row.get("sla_breached"), row.get("repeat_fault")
+            groups[fact, *month].append((1, fed, any(flags) or row.get("visit_status") == "Missed"))
+    return [(*group, *map(sum, zip(*rows, strict=True))) for group, rows in groups.items()]
+
+
 VERSIONS = {
     version.__name__: version
     for version in (
+        apply_feeds_to_warehouse,
         build_fact_engineer_visits,
         duplicate_customer_groups,
         engineer_handover_rank,

@@ -1,18 +1,37 @@
-import shutil
+from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from fieldops.plans.incremental import merge_order_feed, refresh_order_trend_incrementally
+from fieldops.plans import loads
+from fieldops.plans.incremental import (
+    apply_feeds_to_warehouse,
+    merge_order_feed,
+    refresh_order_trend_incrementally,
+)
+from fieldops.sources.commits import StoredTable
+from fieldops.sources.schemas import FEEDS
 from fieldops.sources.tables import Tables
-from fieldops.sources.upserts import UpsertTable
 from fieldops.warehouse import Warehouse
-from tests.support import assert_as_stated, read_records, write_table, write_tables
+from tests.brute_force import assert_exact, once, star_after_feeds, stream_land_visits
+from tests.support import (
+    assert_as_stated,
+    assert_same_rows,
+    read_records,
+    write_table,
+    write_tables,
+)
+
+
+def only_feeds(folder: Path, **feeds: list[dict]) -> str:
+    for name, rows in feeds.items():
+        write_table(folder / f"{name}.parquet", name, rows)
+    return str(folder)
 
 
 def only_feed(folder: Path, feed: list[dict]) -> str:
-    write_table(folder / "order_feed.parquet", "order_feed", feed)
-    return str(folder)
+    return only_feeds(folder, order_feed=feed)
 
 
 @pytest.mark.parametrize("job", [merge_order_feed, refresh_order_trend_incrementally])
@@ -28,35 +47,124 @@ def test_batches_in_any_order_and_repeated_give_the_whole_feeds_result(spark, tm
     assert_as_stated(job, result, messy)
 
 
-def test_a_swap_that_was_cut_short_is_finished_by_the_next_run(spark, tmp_path, messy, monkeypatch):
-    warehouse = tmp_path / "warehouse"
+def test_a_merge_stopped_at_either_commit_loses_no_order_and_keeps_the_schema(
+    spark, tmp_path, messy, monkeypatch
+):
+    warehouse = Warehouse.load(Tables(spark, messy), str(tmp_path / "warehouse"))
+    inbox = only_feed(tmp_path / "inbox", read_records(messy, "order_feed"))
+    commit = StoredTable.commit
+    left_after = {1: read_records(messy, "fact_orders"), 2: once(messy, "fact_orders")}
+
+    for commits, orders in left_after.items():
 
-    def stop_with_a_block_missing(table: UpsertTable, stage: str) -> None:
-        shutil.rmtree(warehouse / "fact_orders.parquet" / "block=0")
-        raise InterruptedError
+        def stop(table: StoredTable, commits: int = commits) -> StoredTable:
+            if table.number == commits:
+                raise InterruptedError
+            return commit(table)
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(UpsertTable, "_swap_in", stop_with_a_block_missing)
-        merge_order_feed(spark, messy, str(warehouse))
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(StoredTable, "commit", stop)
+            merge_order_feed(spark, inbox, warehouse.location)
+        assert_same_rows(warehouse.read("fact_orders"), [order.values() for order in orders])
 
-    assert_as_stated(merge_order_feed, merge_order_feed(spark, messy, str(warehouse)), messy)
+    assert_as_stated(merge_order_feed, merge_order_feed(spark, inbox, warehouse.location), messy)
+    listing = loads.schema_columns(spark, warehouse.location).collect()
+    assert [row.is_valid for row in listing] == [True] * 51
 
 
 def test_merges_into_a_loaded_warehouse_touch_few_blocks_and_reach_views(spark, tmp_path, messy):
-    folder = tmp_path / "warehouse"
-    warehouse = Warehouse.load(Tables(spark, messy), str(folder))
+    warehouse = Warehouse.load(Tables(spark, messy), str(tmp_path / "warehouse"))
     warehouse.publish("vw_sla_compliance")
+    warehouse.register("fact_orders")
     feed = read_records(messy, "order_feed")
     far_off = [message for message in feed if len(message["order_id"]) > 10]
     nearby = [message for message in feed if message not in far_off]
 
     merge_order_feed(spark, only_feed(tmp_path / "nearby", nearby), warehouse.location)
-    first_block = set(folder.glob("fact_orders.parquet/block=0/*.parquet"))
+    blocks_before = set(warehouse.folders("fact_orders"))
     merged = merge_order_feed(spark, only_feed(tmp_path / "far", far_off), warehouse.location)
 
     assert_as_stated(merge_order_feed, merged, messy)
-    assert first_block and first_block == set(folder.glob("fact_orders.parquet/block=0/*.parquet"))
+    assert blocks_before < set(warehouse.folders("fact_orders"))
     assert spark.sql("SELECT sum(total_orders) FROM vw_sla_compliance").first()[0] == merged.count()
 
     Warehouse.load(Tables(spark, messy), warehouse.location)
     assert spark.table("fact_orders").count() == len(read_records(messy, "fact_orders"))
+
+
+@pytest.mark.parametrize(
+    ("job", "written"),
+    [
+        (merge_order_feed, {"rows": 100, "ledger": 1}),
+        (refresh_order_trend_incrementally, {"rows": 2, "moved": 1}),
+    ],
+)
+def test_one_message_writes_at_most_its_own_block_once(spark, tmp_path, job, written):
+    orders = [{"order_id": f"ORD{n:06}", "order_date_id": 20240101} for n in range(1, 2000)]
+    change = {"changed_at": datetime(2026, 1, 1), "order_date": date(2025, 5, 5), "message_id": 1}
+    warehouse = tmp_path / "warehouse"
+    job(spark, write_tables(tmp_path / "load", fact_orders=orders), str(warehouse), block_width=100)
+    before = set(warehouse.rglob("part-*"))
+
+    job(spark, only_feed(tmp_path / "inbox", [change | {"order_id": "ORD000777"}]), str(warehouse))
+
+    rows = dict.fromkeys(written, 0)
+    for file in set(warehouse.rglob("part-*")) - before:
+        rows[file.parents[2].name] += pq.read_metadata(file).num_rows
+    assert rows == written
+
+
+def test_the_trend_starts_again_from_each_full_load(spark, tmp_path, messy, small_sample):
+    warehouse, job = str(tmp_path / "warehouse"), refresh_order_trend_incrementally
+    for number, delivery in enumerate([messy, small_sample]):
+        loads.load_star_schema(spark, delivery, warehouse)
+        inbox = only_feed(tmp_path / str(number), read_records(delivery, "order_feed"))
+        assert_as_stated(job, job(spark, inbox, warehouse), delivery)
+
+
+def test_a_trend_begun_after_a_merge_counts_from_the_orders_as_loaded(spark, tmp_path, messy):
+    warehouse, job = str(tmp_path / "warehouse"), refresh_order_trend_incrementally
+    merge_order_feed(spark, messy, warehouse)
+    inbox = only_feed(tmp_path / "inbox", read_records(messy, "order_feed")[::3])
+    assert_as_stated(job, job(spark, inbox, warehouse), messy)
+
+
+def test_nightly_runs_give_the_same_tables_when_the_latest_comes_first(spark, tmp_path, messy):
+    warehouse = Warehouse.load(Tables(spark, messy), str(tmp_path / "warehouse"))
+    feeds = {
+        name: sorted(read_records(messy, name), key=lambda row: next(iter(row.values())))
+        for name in FEEDS
+    }
+    later = {name: rows[len(rows) // 2 :] for name, rows in feeds.items()}
+    earlier = {name: rows[: len(rows) * 3 // 5] for name, rows in feeds.items()}
+
+    for night, batch in enumerate([later, earlier]):
+        inbox = only_feeds(tmp_path / str(night), **batch)
+        report = apply_feeds_to_warehouse(spark, inbox, warehouse.location)
+
+    assert_exact(apply_feeds_to_warehouse, report, messy)
+    expected = star_after_feeds(messy)
+    for fact, rows in expected.items():
+        assert_same_rows(warehouse.read(fact), [row.values() for row, _ in rows.values()])
+    invalid = [(row[0], row[2]) for row in stream_land_visits(messy) if row[2] != "accepted"]
+    assert_same_rows(warehouse.read("visit_quarantine", "message_id", "verdict"), invalid)
+    visits = spark.sql("SELECT sum(total_visits) FROM vw_engineer_visit_performance").first()[0]
+    assert visits == len(expected["fact_engineer_visits"])
+    assert all(row.is_valid for row in loads.schema_columns(spark, warehouse.location).collect())
+
+
+def test_a_late_ticket_makes_a_repeat_of_its_customers_first(spark, tmp_path):
+    def ticket(number: int, customer: str) -> dict:
+        return {"ticket_no": number, "customer_id": customer, "seen_before": True}
+
+    first_night = write_tables(
+        tmp_path / "first",
+        fact_fault_tickets=[{"ticket_id": "TCK000900", "customer_id": "OLD"}],
+        ticket_feed=[ticket(5, "OLD"), ticket(70_000, "NEW"), ticket(8, "ONCE")],
+    )
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    for inbox in first_night, only_feeds(tmp_path / "second", ticket_feed=[ticket(6, "NEW")]):
+        apply_feeds_to_warehouse(spark, inbox, warehouse.location)
+
+    repeats = warehouse.read("fact_fault_tickets").where("repeat_fault")
+    assert_same_rows(repeats.select("ticket_id"), [("TCK000005",), ("TCK070000",)])

@@ -1,14 +1,18 @@
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from fieldops import catalog
 from fieldops.plans import loads, views
+from fieldops.sources.literals import literal_frame
 from fieldops.sources.schemas import STAR
-from fieldops.sources.scratch import scratch_folder
+from fieldops.sources.scratch import materialize, release, scratch_folder
 from fieldops.sources.tables import Tables
 from fieldops.warehouse import VIEWS, SchemaMismatch, Warehouse
 from tests.brute_force import once
@@ -36,7 +40,10 @@ def test_a_load_stores_every_value_and_nothing_of_the_load_before(spark, tmp_pat
     loads.load_star_schema(spark, delivery(tmp_path / "old", orders=3), warehouse)
     loads.load_star_schema(spark, messy, warehouse)
     for name in STAR:
-        stored, source = (pq.read_table(f"{at}/{name}.parquet") for at in (warehouse, messy))
+        stored, source = (
+            pq.read_table(*Tables(spark, at).folders(name), partitioning=None)
+            for at in (warehouse, messy)
+        )
         assert stored.schema.equals(source.schema)
         assert_same_rows(stored, source)
 
@@ -47,10 +54,84 @@ def test_copies_dropped_at_the_load_are_not_looked_for_until_files_change(spark,
     assert stored.read_once(table).sameSemantics(stored.read(table))
     assert_same_rows(stored.read_once(table), each_once)
 
-    write_table(Path(stored.path(table)) / "added.parquet", table, each_once[:5])
+    write_table(Path(*stored.folders(table)) / "added.parquet", table, each_once[:5])
     assert_same_rows(stored.read_once(table), each_once)
 
 
+def test_a_file_swapped_for_one_of_the_same_name_and_size_is_noticed(spark, tmp_path):
+    warehouse, table = Warehouse(spark, str(tmp_path)), "fact_orders"
+    staged = warehouse.stored(table).stage(literal_frame(spark, [], STAR[table]))
+    file = Path(*staged.folders()) / "orders.parquet"
+
+    def write(*numbers: int) -> int:
+        ids = pa.table({"order_id": [f"ORD{number}" for number in numbers]})
+        pq.write_table(ids, file, compression="none", use_dictionary=False)
+        return file.stat().st_size
+
+    size = write(1, 2, 3)
+    warehouse.commit(table, staged, free_of_copies=True)
+
+    assert write(1, 3, 3) == size
+    assert warehouse.read_once(table).count() == 2
+
+
+def test_a_load_that_fails_midway_leaves_the_old_table(spark, tmp_path):
+    warehouse = Warehouse(spark, delivery(tmp_path, orders=2))
+    new = Tables(spark, delivery(tmp_path / "new", orders=9)).read("fact_orders").repartition(3)
+    failing = new.where(F.isnull(F.assert_true(F.col("order_id") != "ORD8")))
+    for old_orders in (2, 9):
+        with pytest.raises(Exception, match="is not true"):
+            warehouse.store("fact_orders", new.union(failing))
+        assert warehouse.read("fact_orders").count() == old_orders
+        assert warehouse.store("fact_orders", new).count() == 9
+
+
+def test_superseded_and_rejected_copies_do_not_pile_up(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for size in range(1, 6):
+        begun_before = warehouse.store("numbers", spark.range(size))
+    warehouse.store("numbers", spark.range(6))
+    assert begun_before.count() == 5
+    assert len(list(tmp_path.rglob("block=*"))) == 2
+
+    assert not warehouse.offer("numbers", spark.range(7), lambda staged: staged.count() < 7)
+    assert warehouse.read("numbers").count() == 6
+    assert len(list(tmp_path.rglob("block=*"))) == 1
+
+
+def test_the_second_of_two_writers_cannot_commit(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path)).stored("numbers")
+    table.commit()
+    with pytest.raises(FileExistsError, match="another writer"):
+        table.commit()
+
+
+@pytest.mark.parametrize("name", VIEWS)
+def test_a_view_defined_in_sql_gives_the_rows_of_its_plan(spark, messy, name):
+    warehouse, view = Warehouse(spark, messy), VIEWS[name]
+    in_sql = spark.sql(catalog.view_sql(warehouse, view.statement, view.sources))
+    assert in_sql.dtypes == warehouse.publish(name).dtypes
+    assert_same_rows(in_sql, warehouse.publish(name))
+
+
+def test_catalog_views_follow_reloads_that_another_session_makes(spark, tmp_path):
+    warehouse = delivery(tmp_path / "warehouse", orders=2)
+    publisher, loader = spark.newSession(), spark.newSession()
+    total = "SELECT sum(total_orders) FROM vw_sla_compliance"
+    for orders in (5, 3):
+        views.register_views(publisher, warehouse)
+        assert publisher.sql(total).first()[0] != orders
+        loads.load_star_schema(loader, delivery(tmp_path / str(orders), orders), warehouse)
+        assert publisher.sql(total).first()[0] == loader.sql(total).first()[0] == orders
+
+
+def test_a_view_of_delivered_files_follows_the_first_load_over_them(spark, tmp_path):
+    warehouse = Warehouse(spark, delivery(tmp_path / "warehouse", orders=2))
+    warehouse.publish("vw_sla_compliance")
+    warehouse.store("fact_orders", warehouse.read("fact_orders").limit(1))
+    assert spark.table("vw_sla_compliance").first().total_orders == 1
+
+
 def test_views_follow_a_reload_and_come_back_in_a_new_session(spark, tmp_path):
     warehouse = str(tmp_path / "warehouse")
     loads.refresh_and_report(spark, delivery(tmp_path / "first", orders=2), warehouse)
@@ -125,9 +206,16 @@ def test_extending_the_calendar_again_adds_no_day_twice(spark, tmp_path):
 
 def test_working_folders_are_new_and_on_the_shared_storage(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first != second
-    assert first.startswith(shared)
+    assert first.startswith(spark.conf.get("spark.checkpoint.dir", "file:"))
+
+
+def test_only_materialized_results_can_be_released(spark, messy):
+    delivered = Tables(spark, messy).read("dim_date")
+    step = materialize(delivered)
+    files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (delivered, step)]
+    release(delivered, step, step)
+    assert [file.exists() for file in files] == [True, False]
 
 
 def test_a_cluster_without_shared_storage_is_refused_a_local_folder():

@@ -3,7 +3,7 @@
 Messages arrive weeks late, out of order and more than once, and all of them must count. A
 watermark would drop the latest ones, and without one Spark's state store would grow for ever on
 the executors. So the jobs keep what they know in partitioned tables on shared storage, and each
-micro-batch reads only the partitions that it concerns.
+micro-batch reads only the partitions that it concerns: their present rows and a few recent changes.
 
 ``sql/`` states each job's final result in DuckDB's SQL, for the tests.
 """

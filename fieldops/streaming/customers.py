@@ -10,7 +10,7 @@ from fieldops.functions.keys import CUSTOMER_KEY
 from fieldops.functions.measures import total
 from fieldops.sources.blocks import number_block
 from fieldops.streaming.job import FeedJob
-from fieldops.streaming.tables import BatchLog, current
+from fieldops.streaming.tables import BatchLog
 
 
 class CustomerFaultCounter(FeedJob):
@@ -23,7 +23,7 @@ class CustomerFaultCounter(FeedJob):
     @cached_property
     def tickets(self) -> BatchLog:
         columns = "ticket_no bigint, customer_id string, fault_type string, seen_before boolean"
-        return self._log("tickets", columns, number_block("ticket_no"))
+        return self._log("tickets", columns, ["ticket_no"], number_block("ticket_no"))
 
     @cached_property
     def counts(self) -> BatchLog:
@@ -32,14 +32,15 @@ class CustomerFaultCounter(FeedJob):
             first struct<ticket_no bigint, seen_before boolean>,
             last struct<ticket_no bigint, fault_type string>
         """
-        return self._log("counts", columns, number_block(CUSTOMER_KEY.number("customer_id")))
+        block = number_block(CUSTOMER_KEY.number("customer_id"))
+        return self._log("counts", columns, ["customer_id"], block)
 
     def source(self) -> DataFrame:
         tickets = self._feed("ticket_feed").dropna(subset="customer_id")
         return tickets.select("ticket_no", "customer_id", "fault_type", "seen_before")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        new = self.tickets.write_unseen(rows, "ticket_no", batch).select(
+        new = self.tickets.write_unseen(rows, batch).select(
             "customer_id",
             F.lit(1).alias("new_faults"),
             F.col("seen_before").cast("int").alias("claimed_repeats"),
@@ -63,11 +64,11 @@ class CustomerFaultCounter(FeedJob):
             return stored.groupBy("customer_id").agg(F.count("*").alias("stored_faults"))
         callers = new.select("customer_id").distinct()
         revisions = self.counts.before(batch, near=new).join(callers, "customer_id", "semi")
-        return current(revisions, "customer_id")
+        return self.counts.current(revisions)
 
     def result(self) -> DataFrame:
         first_ever_claimed = is_true((F.col("stored_faults") == 0) & F.col("first.seen_before"))
-        return current(self.counts.read().where(F.col("new_faults") > 0), "customer_id").select(
+        return self.counts.current(self.counts.read().where(F.col("new_faults") > 0)).select(
             "customer_id",
             "stored_faults",
             "new_faults",

@@ -1,8 +1,10 @@
 """What all streaming jobs have in common: starting, resuming and catching up."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldops.sources.scratch import scratch_folder
@@ -55,8 +57,10 @@ class FeedJob(ABC):
     def _feed(self, name: str) -> DataFrame:
         return self.tables.read_stream(name, self._files_per_batch)
 
-    def _log(self, name: str, columns: str, block: Column) -> BatchLog:
-        return BatchLog(self.spark, f"{self.state}/{name}", columns, block)
+    def _log(
+        self, name: str, columns: str, key: Sequence[str], block: Column, withdrawn: str = "false"
+    ) -> BatchLog:
+        return BatchLog(self.spark, f"{self.state}/{name}", columns, key, block, F.expr(withdrawn))
 
     def _snapshots(self, name: str, columns: str) -> Snapshots:
         return Snapshots(self.spark, f"{self.state}/{name}", columns)

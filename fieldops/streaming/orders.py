@@ -14,9 +14,9 @@ from fieldops.operators import semantic
 from fieldops.operators.feeds import ORDER_VERSION, ORDER_VERSION_COLUMNS, order_facts
 from fieldops.operators.joins import look_up
 from fieldops.operators.sequences import latest
-from fieldops.sources.blocks import number_block
+from fieldops.sources.blocks import MAX_BLOCKS, number_block
 from fieldops.streaming.job import FeedJob
-from fieldops.streaming.tables import BATCH, BatchLog, Snapshots, current
+from fieldops.streaming.tables import BatchLog, Snapshots
 
 
 class _OrderStateJob(FeedJob):
@@ -33,16 +33,15 @@ class _OrderStateJob(FeedJob):
         state = self._state_schema.simpleString()
         return self._order_log("changes", f"before {state}, after {state}")
 
-    def _order_log(self, name: str, columns: str) -> BatchLog:
+    def _order_log(self, name: str, columns: str, withdrawn: str = "false") -> BatchLog:
         block = number_block(ORDER_KEY.number("order_id"))
-        return self._log(name, f"order_id string, {columns}", block)
+        return self._log(name, f"order_id string, {columns}", ["order_id"], block, withdrawn)
 
     def _record_changes(self, states: DataFrame, batch: int) -> DataFrame:
         """Of one state per order, record and return those newer than what is known."""
         arrived = states.select("order_id", F.struct(*self._state_schema.names).alias("after"))
         history = self.changes.before(batch, near=arrived).join(arrived, "order_id", "semi")
-        steps = history.select("order_id", F.col("after").alias("before"), BATCH)
-        known = current(steps, "order_id")
+        known = self.changes.current(history.drop("before")).withColumnRenamed("after", "before")
         before, after = (
             F.struct(*(f"{side}.{name}" for name in ORDER_VERSION)) for side in ("before", "after")
         )
@@ -96,8 +95,8 @@ class SlaCompliance(_OrderStateJob):
 class OverdueOrders(_OrderStateJob):
     """Keeps the list ``overdue`` current. Today is the day of the latest change in the feed.
 
-    A batch reviews the orders that it changes. Only when it also starts a new day are the other
-    orders looked at, for those whose deadline has passed in silence.
+    A batch reviews the orders that it changes. Those that are pending and still have time are kept
+    in ``pending`` by the day on which it runs out, so a new day reads only what falls due on it.
     """
 
     _LISTED = "engineer_id string, order_date date, sla_target_days bigint"
@@ -109,7 +108,13 @@ class OverdueOrders(_OrderStateJob):
 
     @cached_property
     def overdue(self) -> BatchLog:
-        return self._order_log("overdue", f"{self._LISTED}, listed boolean")
+        return self._order_log("overdue", f"{self._LISTED}, listed boolean", "NOT listed")
+
+    @cached_property
+    def pending(self) -> BatchLog:
+        columns = f"order_id string, late_from bigint, {self._LISTED}, waiting boolean"
+        block = F.pmod("late_from", MAX_BLOCKS).cast("int")
+        return self._log("pending", columns, ["order_id", "late_from"], block, "NOT waiting")
 
     def source(self) -> DataFrame:
         return self._feed("order_feed").select("order_id", *self._state_schema.names)
@@ -121,26 +126,26 @@ class OverdueOrders(_OrderStateJob):
         last_seen = _day_of(earlier)
         today = _day_of(self.clock.write(days.agg(F.max("today").alias("today")), batch))
 
+        self.pending.write(_waits(changes, last_seen, today), batch)
         reviewed = changes.where(_is_overdue("after", today) | _is_overdue("before", last_seen))
-        if last_seen is not None and today > last_seen:
-            reviewed = reviewed.unionByName(self._fallen_due(last_seen, today, batch))
         listed = _is_overdue("after", today).alias("listed")
-        self.overdue.write(reviewed.select("order_id", "after.*", listed), batch)
+        reviewed = reviewed.select("order_id", "after.*", listed)
+        if last_seen is not None and today > last_seen:
+            fallen_due = self._fallen_due(last_seen, today)
+            reviewed = reviewed.unionByName(fallen_due, allowMissingColumns=True)
+        self.overdue.write(reviewed, batch)
 
-    def _fallen_due(self, last_seen: date, today: date, batch: int) -> DataFrame:
-        """States from earlier batches whose deadline has just passed, and that still hold."""
-        history = self.changes.read()
-        due = history.where(
-            (F.col(BATCH) < batch) & _is_overdue("after", today) & ~_is_overdue("after", last_seen)
-        )
-        replaced = history.select("order_id", F.col("before").alias("after"))
-        return due.join(replaced.where(_is_overdue("after", today)), ["order_id", "after"], "anti")
+    def _fallen_due(self, last_seen: date, today: date) -> DataFrame:
+        """The orders that were waiting, and whose deadline has just passed in silence."""
+        before, last = ((day - date(1970, 1, 1)).days for day in (last_seen, today))
+        blocks = {day % MAX_BLOCKS for day in range(before + 1, last + 1)[:MAX_BLOCKS]}
+        due = self.pending.read(blocks).where(F.col("late_from").between(before + 1, last))
+        return self.pending.current(due).withColumn("listed", F.lit(True))
 
     def result(self) -> DataFrame:
         age = days_between("order_date", self.clock.newest().scalar())
         return (
-            current(self.overdue.read(), "order_id")
-            .where("listed")
+            self.overdue.current()
             .drop("listed")
             .withColumn("days_overdue", F.try_subtract(age, "sla_target_days"))
         )
@@ -157,6 +162,23 @@ def _is_overdue(state: str, today: date | None) -> Column:
     return is_true((order["status"] == "Pending") & (age > order["sla_target_days"]))
 
 
+def _waits(changes: DataFrame, last_seen: date | None, today: date | None) -> DataFrame:
+    """The rows of ``pending`` that the changes add, and those that they withdraw."""
+
+    def late_from(state: str, as_of: date | None) -> Column:
+        order = F.col(state)
+        day = F.try_add(F.unix_date(order["order_date"]) + 1, order["sla_target_days"])
+        return F.when((order["status"] == "Pending") & ~_is_overdue(state, as_of), day)
+
+    old, new = late_from("before", last_seen), late_from("after", today)
+    days = F.array(F.when(~old.eqNullSafe(new), old), new)
+    return (
+        changes.select("order_id", "after.*", F.posexplode(days).alias("waiting", "late_from"))
+        .dropna(subset="late_from")
+        .withColumn("waiting", F.col("waiting") == 1)
+    )
+
+
 def stream_sla_compliance(
     spark: SparkSession, location: str, state: str | None = None
 ) -> DataFrame:

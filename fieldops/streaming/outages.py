@@ -10,12 +10,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldops.functions import ColumnOrName, column, whole_quotient
+from fieldops.functions import ColumnOrName, column, is_true, whole_quotient
+from fieldops.functions.keys import CUSTOMER_KEY
+from fieldops.functions.measures import total
 from fieldops.operators.joins import look_up
-from fieldops.sources.blocks import MAX_BLOCKS, blocks_of, week_block
+from fieldops.sources.blocks import MAX_BLOCKS, blocks_of, number_block, week_block
 from fieldops.sources.scratch import cached
 from fieldops.streaming.job import FeedJob
-from fieldops.streaming.tables import BATCH, BatchLog, current
+from fieldops.streaming.tables import BATCH, BatchLog
 
 ALERT_WINDOW = timedelta(hours=1)
 ALERT_SLIDE = timedelta(minutes=15)
@@ -33,7 +35,7 @@ class _ExchangeTicketJob(FeedJob):
         columns = (
             "ticket_no bigint, exchange_id string, reported_at timestamp_ntz, customer_id string"
         )
-        return self._log("tickets", columns, week_block("reported_at"))
+        return self._log("tickets", columns, ["ticket_no"], week_block("reported_at"))
 
     def source(self) -> DataFrame:
         placed = self._feed("ticket_feed").dropna(subset=["exchange_id", "reported_at"])
@@ -42,8 +44,7 @@ class _ExchangeTicketJob(FeedJob):
     def _tickets_in(self, cells: DataFrame) -> DataFrame:
         """The stored tickets of distinct cells, with whatever else is known about the cell."""
         nearby = self.tickets.near(cells.withColumnRenamed("cell", "reported_at"))
-        tickets = nearby.withColumn("cell", _cell("reported_at"))
-        return look_up(tickets, cells, ["exchange_id", "cell"], row_id=["ticket_no"], how="inner")
+        return _in_cells(nearby, cells)
 
 
 class FaultAlerts(_ExchangeTicketJob):
@@ -57,16 +58,20 @@ class FaultAlerts(_ExchangeTicketJob):
             "exchange_id string, window_start timestamp_ntz, window_end timestamp_ntz, "
             "region string, tickets bigint, customers bigint"
         )
-        return self._log("alerts", columns, week_block("window_start"))
+        return self._log("alerts", columns, self._WINDOW, week_block("window_start"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        new = self.tickets.write_unseen(rows, "ticket_no", batch)
+        new = self.tickets.write_unseen(rows, batch)
         reach = _cells(F.col("reported_at") - ALERT_WINDOW, F.col("reported_at") + ALERT_WINDOW)
         with cached(new.select("exchange_id", reach).distinct()) as cells:
             alerts = (
                 _in_windows(self._tickets_in(cells))
                 .groupBy(*self._WINDOW)
-                .agg(*_ticket_counts(), F.bool_or(F.col(BATCH) == batch).alias("has_new_ticket"))
+                .agg(
+                    F.count("*").alias("tickets"),
+                    F.count_distinct("customer_id").alias("customers"),
+                    F.bool_or(F.col(BATCH) == batch).alias("has_new_ticket"),
+                )
                 .where("has_new_ticket")
                 .where(F.col("customers") >= ALERT_MIN_CUSTOMERS)
                 .join(self.tables.read("dim_exchanges"), "exchange_id", "left")
@@ -74,7 +79,7 @@ class FaultAlerts(_ExchangeTicketJob):
             self.alerts.write(alerts, batch)
 
     def result(self) -> DataFrame:
-        return current(self.alerts.read(), *self._WINDOW)
+        return self.alerts.current()
 
 
 def _in_windows(tickets: DataFrame) -> DataFrame:
@@ -89,7 +94,11 @@ class OutageSessions(_ExchangeTicketJob):
 
     A cell is as long as the greatest gap, so all of an exchange's tickets in it share a session.
     Sessions are therefore merged from cells, twelve a day at most, however many tickets the
-    exchange has. A session that another absorbs is withdrawn by a row without counts.
+    exchange has. A session that grows or is absorbed is withdrawn by a row without counts.
+
+    A session is never counted again from its start. Tickets add up, and ``callers`` has a report of
+    each of its customers, which tells whether one is new to it. When sessions join, only the
+    tickets of the smaller ones are read.
     """
 
     _SPAN = ("exchange_id", "first_reported_at", "last_reported_at")
@@ -100,47 +109,69 @@ class OutageSessions(_ExchangeTicketJob):
             "exchange_id string, first_reported_at timestamp_ntz, last_reported_at timestamp_ntz, "
             "tickets bigint, customers bigint, first_ticket_no bigint"
         )
-        return self._log("sessions", columns, week_block("last_reported_at"))
+        block = week_block("last_reported_at")
+        return self._log("sessions", columns, self._SPAN, block, withdrawn="tickets IS NULL")
+
+    @cached_property
+    def callers(self) -> BatchLog:
+        key = ["customer_id", "exchange_id", "reported_at"]
+        columns = (
+            "customer_id string, exchange_id string, reported_at timestamp_ntz, start timestamp_ntz"
+        )
+        return self._log("callers", columns, key, number_block(CUSTOMER_KEY.number("customer_id")))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        new = self.tickets.write_unseen(rows, "ticket_no", batch)
-        bursts = new.groupBy("exchange_id", _cell("reported_at")).agg(*_span_of_tickets())
-        pieces = bursts.select(*self._SPAN, F.lit(True).alias("is_new")).unionByName(
-            self._sessions_in_reach(new, batch).withColumn("is_new", F.lit(False))
+        new = self.tickets.write_unseen(rows, batch)
+        bursts = new.groupBy("exchange_id", _cell("reported_at").alias("cell")).agg(
+            *_span_of_tickets(),
+            F.count("*").alias("tickets"),
+            F.min("ticket_no").alias("first_ticket_no"),
         )
-        with cached(_merge_spans(pieces)) as merged, cached(_cells_of(merged)) as cells:
+        pieces = bursts.unionByName(self._sessions_in_reach(new, batch), allowMissingColumns=True)
+        with cached(_merge_spans(pieces.withColumn("is_new", F.isnotnull("cell")))) as merged:
+            newcomers = self.callers.write(self._newcomers(new, merged, batch), batch)
             first, last = F.col("first_reported_at"), F.col("last_reported_at")
             outgrown = (first != F.col("start")) | (last != F.col("end"))
             withdrawn = merged.where(~F.col("is_new") & outgrown).select(*self._SPAN)
-            revised = self._count_sessions(cells)
+            revised = _added_up(merged, newcomers)
             self.sessions.write(revised.unionByName(withdrawn, allowMissingColumns=True), batch)
 
     def _sessions_in_reach(self, new: DataFrame, batch: int) -> DataFrame:
-        """The spans of the same exchanges' sessions that end late enough to meet a new ticket."""
+        """The same exchanges' sessions that end late enough to meet a new ticket."""
         reach = blocks_of(new, week_block(F.col("reported_at") - OUTAGE_MAX_GAP))
         recent = self.sessions.read(range(min(reach, default=MAX_BLOCKS), MAX_BLOCKS))
         exchanges = new.select("exchange_id").distinct()
         revisions = recent.where(F.col(BATCH) < batch).join(exchanges, "exchange_id", "semi")
-        return current(revisions, *self._SPAN).dropna(subset="tickets").select(*self._SPAN)
-
-    def _count_sessions(self, cells: DataFrame) -> DataFrame:
-        return (
-            self._tickets_in(cells)
-            .groupBy("exchange_id", "start")
-            .agg(
-                *_span_of_tickets(),
-                *_ticket_counts(),
-                F.min("ticket_no").alias("first_ticket_no"),
-            )
+        return self.sessions.current(revisions)
+
+    def _newcomers(self, new: DataFrame, merged: DataFrame, batch: int) -> DataFrame:
+        """A report of each customer who is in a changed session but not in its ``largest`` part."""
+        session = ["exchange_id", "start", "largest"]
+        smaller = merged.where(~F.col("is_new") & ~F.col("is_largest"))
+        cells = smaller.select(*session, _cells("first_reported_at", "last_reported_at"))
+        candidates = (
+            _in_cells(new, merged.where("is_new").select(*session, "cell"))
+            .unionByName(self._tickets_in(cells))
+            .dropna(subset="customer_id")
+            .groupBy("customer_id", *session)
+            .agg(F.min("reported_at").alias("reported_at"))
+        )
+        line = ["customer_id", "exchange_id"]
+        counted = (
+            self.callers.before(batch, near=candidates)
+            .select(*line, "reported_at")
+            .join(candidates.drop("reported_at"), line)
+            .where("reported_at BETWEEN largest.first_reported_at AND largest.last_reported_at")
         )
+        return candidates.join(counted, [*line, "start"], "anti")
 
     def result(self) -> DataFrame:
-        sessions = current(self.sessions.read(), *self._SPAN)
-        return sessions.where(F.col("tickets") >= OUTAGE_MIN_TICKETS)
+        return self.sessions.current().where(F.col("tickets") >= OUTAGE_MIN_TICKETS)
 
 
-def _ticket_counts() -> list[Column]:
-    return [F.count("*").alias("tickets"), F.count_distinct("customer_id").alias("customers")]
+def _in_cells(tickets: DataFrame, cells: DataFrame) -> DataFrame:
+    placed = tickets.withColumn("cell", _cell("reported_at"))
+    return look_up(placed, cells, ["exchange_id", "cell"], row_id=["ticket_no"], how="inner")
 
 
 def _span_of_tickets() -> list[Column]:
@@ -167,6 +198,7 @@ def _merge_spans(pieces: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("exchange_id").orderBy("first_reported_at", "is_new")
     reached = F.max("last_reported_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     session = Window.partitionBy("exchange_id", "session_no")
+    stored = F.when(~F.col("is_new"), F.struct("tickets", "first_reported_at", "last_reported_at"))
     return (
         pieces.withColumn("after_gap", F.col("first_reported_at") - reached > OUTAGE_MAX_GAP)
         .withColumn("session_no", F.count_if("after_gap").over(in_order))
@@ -175,15 +207,28 @@ def _merge_spans(pieces: DataFrame) -> DataFrame:
                 "start": F.min("first_reported_at").over(session),
                 "end": F.max("last_reported_at").over(session),
                 "changed": F.bool_or("is_new").over(session),
+                "largest": F.max(stored).over(session),
             }
         )
         .where("changed")
+        .withColumn("is_largest", is_true(stored == F.col("largest")))
     )
 
 
-def _cells_of(merged: DataFrame) -> DataFrame:
-    sessions = merged.select("exchange_id", "start", "end").distinct()
-    return sessions.select("exchange_id", "start", _cells("start", "end"))
+def _added_up(merged: DataFrame, newcomers: DataFrame) -> DataFrame:
+    """Each changed session from its pieces. Its customers are the largest one's and the rest."""
+    pieces = merged.withColumn("customers", F.when(F.col("is_largest"), F.col("customers")))
+    joining = newcomers.select("exchange_id", "start", F.lit(1).alias("customers"))
+    return (
+        pieces.unionByName(joining, allowMissingColumns=True)
+        .groupBy("exchange_id", F.col("start").alias("first_reported_at"))
+        .agg(
+            F.max("end").alias("last_reported_at"),
+            total("tickets").alias("tickets"),
+            total("customers").alias("customers"),
+            F.min("first_ticket_no").alias("first_ticket_no"),
+        )
+    )
 
 
 def stream_exchange_fault_alerts(

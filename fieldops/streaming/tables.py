@@ -1,9 +1,10 @@
-"""Tables that streams write, with a folder per micro-batch.
+"""Tables that streams write, batch by batch, in a bounded number of folders.
 
-After a stop Spark runs the unfinished batch again, under the same number and with the same rows.
-That batch then replaces its own folders, which makes every write count exactly once.
+Batches take turns in a few folders. After a stop Spark runs the unfinished batch again, under the
+same number and with the same rows. It then replaces its own folder, so every write counts once.
 """
 
+import re
 from collections.abc import Container, Sequence
 from dataclasses import dataclass
 
@@ -13,67 +14,115 @@ from pyspark.sql.types import StructType
 
 from fieldops.operators.sequences import latest
 from fieldops.sources import files
-from fieldops.sources.blocks import BLOCK, blocks_of, into_blocks
+from fieldops.sources.blocks import BLOCK, into_blocks
+from fieldops.sources.commits import StoredTable
 from fieldops.sources.literals import literal_frame
 
 BATCH = "batch"
 
+# A state folder must be used with the same value from its first batch on.
+BATCHES_PER_FOLD = 12
+_SNAPSHOT_TURNS = 3
+
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A Parquet table, partitioned by block and batch, to which each batch adds its rows."""
+    """A table in blocks, to which each batch adds rows that revise earlier ones with their key.
+
+    Every few batches the recent rows are folded into a snapshot that has each key's present row,
+    sorted by key. Reading takes that snapshot and the batches since, however long the stream has
+    run. The block must follow from the key, and a row that is ``withdrawn`` is in time forgotten.
+    """
 
     spark: SparkSession
     path: str
     columns: str
+    key: Sequence[str]
     block: Column
+    withdrawn: Column
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store a batch's rows, and return them as stored."""
+        """Store a batch's rows, and return them as stored. Every batch must, even with none."""
+        folded = self._folded()
+        if batch - _last_batch(folded) > BATCHES_PER_FOLD:
+            self._fold(folded, through=batch - 1)
+        # One turn more than can be unfolded, so that this one is not among those being read.
+        turn = f"{self.path}/recent/turn={batch % (BATCHES_PER_FOLD + 1)}"
         (
             into_blocks(rows.select(StructType.fromDDL(self.columns).names), self.block)
             .withColumn(BATCH, F.lit(batch))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy=[BLOCK, BATCH])
+            .sortWithinPartitions(BATCH, BLOCK, *self.key)
+            .write.option("partitionOverwriteMode", "static")
+            .parquet(turn, mode="overwrite", partitionBy=[BATCH, BLOCK])
         )
-        return self._read(files.matching(self.spark, f"{self.path}/{BLOCK}=*/{BATCH}={batch}"))
+        return self._read_recent(files.matching(self.spark, f"{turn}/{BATCH}=*"))
 
-    def write_unseen(self, rows: DataFrame, key: str, batch: int) -> DataFrame:
+    def write_unseen(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store and return one copy of each row whose key no earlier batch has brought."""
+        key = list(self.key)
         # By way of a semi join, so that a small batch is broadcast and history is not shuffled.
         seen = self.before(batch, near=rows).join(rows.select(key).distinct(), key, "semi")
         return self.write(rows.distinct().join(seen, key, "anti"), batch)
 
     def read(self, blocks: Container[int] | None = None) -> DataFrame:
         """All rows, or those of some blocks. Other blocks' files are not even listed."""
-        return self._read(
-            [
-                folder
-                for folder in files.matching(self.spark, f"{self.path}/{BLOCK}=*")
-                if blocks is None or int(folder.rpartition("=")[2]) in blocks
-            ]
-        )
+        folded = self._folded()
+        recent = [
+            folder
+            for folder, (batch, block) in self._recent().items()
+            if batch > _last_batch(folded) and (blocks is None or block in blocks)
+        ]
+        return folded.read(self._schema, blocks=blocks).union(self._read_recent(recent))
 
     def near(self, rows: DataFrame) -> DataFrame:
-        """What is stored in the blocks that these rows fall into."""
-        is_empty = not files.exists(self.spark, self.path)
-        return self.read([] if is_empty else blocks_of(rows, self.block))
+        """What is stored in these rows' blocks and, if they have it, their range of the key."""
+        if not files.exists(self.spark, self.path):
+            return self.read([])
+        leading = F.col(self.key[0]) if self.key[0] in rows.columns else F.lit(0)
+        extent = F.collect_set(self.block), F.min(leading), F.max(leading)
+        blocks, lowest, highest = rows.agg(*extent).first()
+        return self.read(blocks).where(leading.between(lowest, highest))
 
     def before(self, batch: int, near: DataFrame) -> DataFrame:
         """What earlier batches stored near these rows, without a failed attempt at this one."""
         return self.near(near).where(F.col(BATCH) < batch)
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        schema = f"{self.columns}, {BLOCK} int, {BATCH} bigint"
+    def current(self, revisions: DataFrame | None = None) -> DataFrame:
+        """Each key's present row, from the whole log or from all the revisions of some keys."""
+        revisions = self.read() if revisions is None else revisions
+        return latest(revisions, self.key, [BATCH]).where(~self.withdrawn).drop(BATCH)
+
+    def _fold(self, folded: StoredTable, through: int) -> None:
+        """Spark will not run these batches again. Until the commit, the old snapshot stands."""
+        batches = range(_last_batch(folded) + 1, through + 1)
+        recent = {at: block for at, (batch, block) in self._recent().items() if batch in batches}
+        blocks = set(recent.values())
+        standing = folded.read(self._schema, blocks=blocks).where(~self.withdrawn)
+        present = latest(standing.union(self._read_recent(list(recent))), self.key, [BATCH])
+        rows = into_blocks(present, self.block)
+        folded.stage_blocks(rows, blocks, order=self.key).noting(last_batch=through).commit()
+
+    @property
+    def _schema(self) -> str:
+        return f"{self.columns}, {BATCH} bigint"
+
+    def _folded(self) -> StoredTable:
+        return StoredTable.open(self.spark, f"{self.path}/folded")
+
+    def _recent(self) -> dict[str, tuple[int, int]]:
+        """The batch and block of each folder that a turn holds."""
+        found = files.matching(self.spark, f"{self.path}/recent/turn=*/{BATCH}=*/{BLOCK}=*")
+        return {folder: tuple(map(int, re.findall(r"=(\d+)", folder)[-2:])) for folder in found}
+
+    def _read_recent(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return literal_frame(self.spark, [], schema).drop(BLOCK)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).drop(BLOCK)
+            return literal_frame(self.spark, [], self._schema)
+        reader = self.spark.read.schema(self._schema).option("basePath", f"{self.path}/recent")
+        return reader.parquet(*folders).drop("turn", BLOCK)
 
 
-def current(revisions: DataFrame, *key: str) -> DataFrame:
-    """From a log in which later batches revise earlier ones, each key's present row."""
-    return latest(revisions, key, [BATCH]).drop(BATCH)
+def _last_batch(folded: StoredTable) -> int:
+    return folded.notes.get("last_batch", -1)
 
 
 @dataclass(frozen=True)
@@ -86,16 +135,19 @@ class Snapshots:
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         declared = rows.select(StructType.fromDDL(self.columns).names)
-        declared.write.parquet(f"{self.path}/{BATCH}={batch}", mode="overwrite")
+        declared.write.parquet(self._turn(batch), mode="overwrite")
+        files.touch(self.spark, f"{self._turn(batch)}/_AFTER_{batch}")
         return self.after(batch)
 
     def after(self, batch: int) -> DataFrame:
-        """The table as that batch left it. Before the first, batch 0, it is empty."""
+        """The table as a recent batch left it. Before the first, batch 0, it is empty."""
         if batch < 0:
             return literal_frame(self.spark, [], self.columns)
-        return self.spark.read.schema(self.columns).parquet(f"{self.path}/{BATCH}={batch}")
+        return self.spark.read.schema(self.columns).parquet(self._turn(batch))
 
     def newest(self) -> DataFrame:
-        markers = files.matching(self.spark, f"{self.path}/{BATCH}=*/_SUCCESS")
-        batches = (int(path.removesuffix("/_SUCCESS").rpartition("=")[2]) for path in markers)
-        return self.after(max(batches, default=-1))
+        markers = files.matching(self.spark, f"{self.path}/turn=*/_AFTER_*")
+        return self.after(max((int(path.rpartition("_")[2]) for path in markers), default=-1))
+
+    def _turn(self, batch: int) -> str:
+        return f"{self.path}/turn={batch % _SNAPSHOT_TURNS}"

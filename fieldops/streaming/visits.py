@@ -13,7 +13,7 @@ from fieldops.sources.blocks import number_block, week_block
 from fieldops.sources.schemas import FACTS
 from fieldops.sources.scratch import cached
 from fieldops.streaming.job import FeedJob
-from fieldops.streaming.tables import BatchLog, current
+from fieldops.streaming.tables import BatchLog
 
 RESPONSE_TARGET = timedelta(hours=72)
 
@@ -29,12 +29,12 @@ class VisitLanding(FeedJob):
     @cached_property
     def landing(self) -> BatchLog:
         columns = f"{_MESSAGE}, {FACTS['fact_engineer_visits'].toDDL()}"
-        return self._log("landing", columns, week_block("received_at"))
+        return self._log("landing", columns, ["message_id"], week_block("received_at"))
 
     @cached_property
     def quarantine(self) -> BatchLog:
         columns = f"{_MESSAGE}, verdict string, visit_id string, payload string"
-        return self._log("quarantine", columns, week_block("received_at"))
+        return self._log("quarantine", columns, ["message_id"], week_block("received_at"))
 
     def source(self) -> DataFrame:
         reports = device_reports.parse_reports(self._feed("visit_feed"))
@@ -42,8 +42,8 @@ class VisitLanding(FeedJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         with cached(rows) as reports:
-            self.landing.write_unseen(device_reports.accepted(reports), "message_id", batch)
-            self.quarantine.write_unseen(device_reports.rejected(reports), "message_id", batch)
+            self.landing.write_unseen(device_reports.accepted(reports), batch)
+            self.quarantine.write_unseen(device_reports.rejected(reports), batch)
 
     def result(self) -> DataFrame:
         landed = self.landing.read().withColumn("verdict", F.lit(device_reports.ACCEPTED))
@@ -65,7 +65,7 @@ class TicketResponses(FeedJob):
     @cached_property
     def events(self) -> BatchLog:
         columns = f"ticket_no bigint, reported_at timestamp_ntz, {_MESSAGE}"
-        return self._log("events", columns, number_block("ticket_no"))
+        return self._log("events", columns, ["ticket_no", "message_id"], number_block("ticket_no"))
 
     @cached_property
     def responses(self) -> BatchLog:
@@ -73,7 +73,7 @@ class TicketResponses(FeedJob):
             "ticket_no bigint, completed_reports bigint, first_report_at timestamp_ntz, "
             "response_seconds bigint"
         )
-        return self._log("responses", columns, number_block("ticket_no"))
+        return self._log("responses", columns, ["ticket_no"], number_block("ticket_no"))
 
     def source(self) -> DataFrame:
         tickets = self._feed("ticket_feed").select("ticket_no", "reported_at").dropna()
@@ -111,7 +111,7 @@ class TicketResponses(FeedJob):
         self.responses.write(responses, batch)
 
     def result(self) -> DataFrame:
-        return current(self.responses.read(), "ticket_no")
+        return self.responses.current()
 
 
 def stream_land_visits(spark: SparkSession, location: str, state: str | None = None) -> DataFrame:

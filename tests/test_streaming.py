@@ -6,9 +6,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fieldops.jobs import STREAMS, all_jobs
+from fieldops.sources.commits import StoredTable
+from fieldops.sources.literals import literal_frame
 from fieldops.sources.schemas import FEEDS, STAR
+from fieldops.streaming import tables
 from fieldops.streaming.orders import OverdueOrders
 from fieldops.streaming.outages import FaultAlerts, OutageSessions
 from fieldops.streaming.visits import VisitLanding
@@ -65,12 +69,65 @@ class TestEveryStream:
         def check(spark, name: str) -> None:
             check_through_disorder_an_empty_batch_and_a_stop(spark, name, folder / name, messy)
 
-        return side_by_side(check, large=True)
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(tables, "BATCHES_PER_FOLD", 2)
+            return side_by_side(check, large=True)
 
     def test_gives_the_batch_answer(self, checks, name):
         checks[name].result()
 
 
+def test_a_log_stops_growing_and_bears_a_stop_while_folding(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_FOLD", 2)
+    columns, block = "key bigint, value bigint", (F.col("key") % 2).cast("int")
+    log = tables.BatchLog(spark, str(tmp_path), columns, ["key"], block, F.isnull("value"))
+
+    def write(batch: int) -> None:
+        """Revise two keys, add one, and withdraw the one that the batch before added."""
+        rows = [(0, batch), (1, batch), (100 + batch, batch), (99 + batch, None)]
+        log.write(literal_frame(spark, rows, columns), batch)
+
+    def stop(_: StoredTable) -> None:
+        raise InterruptedError
+
+    sizes = []
+    for batch in range(12):
+        if batch == 4:
+            with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+                patch.setattr(StoredTable, "commit", stop)
+                write(batch)
+            assert_same_rows(log.current(), [(0, 3), (1, 3), (103, 3)])
+            write(batch)
+        write(batch)
+        if batch in (7, 11):
+            sizes.append((log.read().count(), len(list(tmp_path.rglob("block=*")))))
+
+    assert_same_rows(log.current(), [(0, 11), (1, 11), (111, 11)])
+    assert sizes[0] == sizes[1]
+
+
+def test_an_outage_that_goes_on_is_not_counted_again(spark, tmp_path, monkeypatch):
+    inbox, fetched = Inbox(tmp_path), []
+    job = OutageSessions(spark, inbox.location, inbox.state)
+
+    def fetch(cells):
+        fetched.append(cells.count())
+        return OutageSessions._tickets_in(job, cells)
+
+    monkeypatch.setattr(job, "_tickets_in", fetch)
+    for hours in (range(200), range(200, 300)):
+        tickets = [
+            {"ticket_no": 1 + hour, "exchange_id": "X", "customer_id": f"C{hour % 250}"}
+            | {"reported_at": datetime(2026, 1, 1) + timedelta(hours=hour)}
+            for hour in hours
+        ]
+        inbox.deliver("ticket_feed", tickets)
+        outages = job.catch_up()
+
+    assert_same_rows(outages.select("tickets", "customers", "first_ticket_no"), [(300, 250, 1)])
+    assert fetched == [0, 0]
+
+
 def test_a_file_that_was_written_long_ago_still_lands(spark, tmp_path):
     inbox = Inbox(tmp_path)
     job = VisitLanding(spark, inbox.location, inbox.state)

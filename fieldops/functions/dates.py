@@ -1,5 +1,7 @@
 """Date keys (numbers written yyyymmdd) and calendar attributes, free of time zone and locale."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,12 +32,31 @@ def date_key(day: ColumnOrName) -> Column:
 def date_from_key(key: ColumnOrName) -> Column:
     """The day that a key names, or null if it names none (0, 20240230)."""
     key = F.when(column(key).between(1_01_01, 9999_12_31), column(key))
-    parts = (whole_quotient(key, 10_000), whole_quotient(key, 100) % 100, key % 100)
-    year, month, day = (part.cast("int") for part in parts)
+    year, month, day = (part.cast("int") for part in _parts(key))
     zero = F.lit(0)
     return F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date")
 
 
+def first_day_from(key: ColumnOrName) -> Column:
+    """The first day whose key is not below a number: 1 March for 20240230. Null after 9999."""
+    key = F.when(column(key) <= 9999_12_31, F.greatest(key, F.lit(1_01_01)))
+    year, month, day = (part.cast("int") for part in _parts(key))
+    months = F.least(F.greatest(month, F.lit(1)), F.lit(13)) - 1
+    month_start = F.add_months(F.make_date(year, F.lit(1), F.lit(1)), months)
+    days = F.when(month.between(1, 12), F.greatest(day, F.lit(1)) - 1).otherwise(0)
+    return F.least(F.date_add(month_start, days), F.add_months(month_start, 1))
+
+
+def _parts(key: Column) -> tuple[Column, Column, Column]:
+    return whole_quotient(key, 10_000), whole_quotient(key, 100) % 100, key % 100
+
+
+def days_after(day: ColumnOrName, days: ColumnOrName) -> Column:
+    """The day so many later, or earlier if negative. Null if it is outside the years 1 to 9999."""
+    reach = (days_between(day, F.lit(end.isoformat()).cast("date")) for end in (date.min, date.max))
+    return F.date_add(day, F.when(column(days).between(*reach), column(days)).cast("int"))
+
+
 def days_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Whole days from one date to another; negative if the second comes first."""
     return F.datediff(later, earlier).cast("bigint")

@@ -21,9 +21,9 @@ _POOL_DAY = [*POOL, "scheduled_date_id"]
 
 # Travel times outside this range are placeholders, not journeys.
 PLAUSIBLE_TRAVEL_MINUTES = (1, 480)
-# How many free colleagues the rota offers for each visit to be moved. A longer list favours the
-# best placed engineers; a shorter one shares the extra work more evenly.
-CHOICES_PER_VISIT = 2
+# What the last place in a day's rota adds to the cost of choosing an engineer, where the pool's
+# mean travel time costs 1. It spreads the work among colleagues who are nearly equally good.
+ROTA_WEIGHT = 0.75
 _SEATS_PER_STRETCH = 4096
 
 
@@ -145,39 +145,34 @@ def _roster(engineers: DataFrame, diaries: DataFrame) -> DataFrame:
 
 
 def _demand(diaries: DataFrame, roster: DataFrame) -> DataFrame:
-    """Per pool and day with a clash: the visits to move, and how many seats to ask.
-
-    Passing over everyone who is already working still leaves enough colleagues, or else the
-    whole pool is asked. So no visit goes unplaced while a colleague is free for it.
-    """
+    """Per pool and day with a clash: the visits to move, and the pool's number of ``seats``."""
     sizes = roster.groupBy(POOL).agg(F.count("*").alias("seats"))
-    enough = F.count("*") + F.sum("moves") * CHOICES_PER_VISIT
     return (
         diaries.groupBy(_POOL_DAY)
-        .agg(
-            *(F.sum(name).alias(name) for name in ("moves", "am_moves", "all_day_moves")),
-            enough.alias("asked"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in ("moves", "am_moves", "all_day_moves")))
         .where(F.col("moves") > 0)
         .join(sizes, POOL)
-        .withColumn("asked", F.least("asked", "seats"))
     )
 
 
 def _offers(demand: DataFrame, roster: DataFrame, diaries: DataFrame) -> DataFrame:
-    """The asked colleagues who have time, numbered by cost within the slot they have ``free``.
+    """Every colleague who has time, numbered by cost within the slot that they have ``free``.
 
-    Each day's asking starts at another seat and goes on along the rota. The seats are listed in
-    two steps, so that a very busy day's are spread over tasks.
+    Each day's rota starts at another seat, and a later turn on it adds to the cost. The seats are
+    listed in two steps, so that a very large pool's are spread over tasks.
     """
-    first, last = F.col("first"), F.col("asked") - 1
+    first, last = F.col("first"), F.col("seats") - 1
     steps = F.sequence(first, F.least(first + _SEATS_PER_STRETCH - 1, last))
     start = F.pmod(F.xxhash64(*_POOL_DAY), "seats")
     asked = (
         demand.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_SEATS_PER_STRETCH))))
         .repartition(shuffle_partitions(demand), *_POOL_DAY, "first")
         .withColumn("step", F.explode(steps))
-        .select(*_POOL_DAY, (F.pmod(start + F.col("step"), "seats") + 1).alias("seat"))
+        .select(
+            *_POOL_DAY,
+            (F.pmod(start + F.col("step"), "seats") + 1).alias("seat"),
+            (ROTA_WEIGHT * F.col("step") / F.col("seats")).alias("turn_cost"),
+        )
     )
     # Every seat exists. The join is a left one so that Spark, which cannot foresee how many rows
     # were just listed, does not take them for a table to broadcast.
@@ -186,6 +181,8 @@ def _offers(demand: DataFrame, roster: DataFrame, diaries: DataFrame) -> DataFra
         .join(diaries.select(*DIARY_DAY, "free", "moves"), DIARY_DAY, "left")
         .withColumn("free", F.when(F.col("moves").isNull(), "All Day").otherwise(F.col("free")))
         .dropna(subset="free")
+        .withColumn("cost", F.col("cost") + F.col("turn_cost"))
+        .drop("turn_cost", "moves")
     )
     cheapest_first = OrderedGroups.of(available, [*_POOL_DAY, "free"], ["cost", "seat"])
     return cheapest_first.with_count("offer_no").rows.select(

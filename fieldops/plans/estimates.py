@@ -13,8 +13,10 @@ from fieldops.warehouse import Warehouse
 HLL_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
-# Tracking this many customers overstates a count by at most 0.022% of all tickets.
-TRACKED_CUSTOMERS = 10_000
+# A sketch that tracks n customers overstates a count by at most 2.7 / n of all tickets. It tracks
+# this many times as many as could have the wanted share, and Spark allows it a million.
+TRACKED_PER_FREQUENT = 15
+MAX_TRACKED = 1_000_000
 # The tasks' sketches are merged in this many groups first, rather than all in one task.
 MERGE_GROUPS = 256
 
@@ -73,10 +75,16 @@ def approx_frequent_fault_customers(
 ) -> DataFrame:
     """The accounts with at least a share of all tickets, found without counting every customer.
 
-    A frequent-items sketch never understates a count. At the default share it finds every
-    account with 0.2% of the tickets, and none with under 0.1%.
+    A frequent-items sketch never understates a count, and is sized from the share. It finds every
+    account with that share and none with under four fifths of it. A share too small for that
+    guarantee is refused.
     """
-    capacity = F.lit(TRACKED_CUSTOMERS)
+    if not TRACKED_PER_FREQUENT / MAX_TRACKED <= share <= 1:
+        raise ValueError(
+            f"share must be from {TRACKED_PER_FREQUENT / MAX_TRACKED:f} to 1. "
+            "For rarer accounts, use the exact counts of customer_service_summary."
+        )
+    capacity = F.lit(round(TRACKED_PER_FREQUENT / share))
     sketch = F.call_function("approx_top_k_accumulate", "customer_id", capacity)
     merged = F.call_function("approx_top_k_combine", "sketch", capacity)
     tracked = F.call_function("approx_top_k_estimate", "sketch", capacity)

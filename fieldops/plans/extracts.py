@@ -3,13 +3,11 @@
 Each has a row for every row that it reads, copies included, so it adds up to the views.
 """
 
-from datetime import MAXYEAR
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.functions import rules, whole_quotient
-from fieldops.functions.dates import calendar_attributes, date_key, days_between
+from fieldops.functions.dates import calendar_attributes, date_key, days_after, days_between
 from fieldops.functions.keys import TICKET_KEY
 from fieldops.operators.calendar import with_calendar
 from fieldops.operators.dimensions import with_attributes
@@ -121,16 +119,16 @@ def order_message_date_keys(spark: SparkSession, location: str) -> DataFrame:
 
 
 def order_message_deadlines(spark: SparkSession, location: str) -> DataFrame:
-    """For each order message, the order's age at the time and the day on which it is due."""
-    target = F.col("sla_target_days")
-    believable = F.when(target.between(0, rules.MAX_ORDER_DAYS), target).cast("int")
-    due = F.date_add("order_date", believable)
+    """For each order message, the order's age at the time and the day on which it is due.
+
+    Any target gives a due day, unless that would be no date: before the year 1 or after 9999.
+    """
     return _extract(
         spark,
         location,
         "order_feed",
         age_days=days_between("order_date", F.col("changed_at").cast("date")),
-        due_date=F.when(F.year(due) <= MAXYEAR, due),
+        due_date=days_after("order_date", "sla_target_days"),
     )
 
 

@@ -1,9 +1,9 @@
-WITH messages AS (
-    SELECT *, order_date + if(sla_target_days BETWEEN 0 AND 3650, sla_target_days, NULL)::INT AS due
-    FROM order_feed
-)
 SELECT
     message_id,
     changed_at::DATE - order_date AS age_days,
-    if(year(due) <= 9999, due, NULL) AS due_date
-FROM messages
+    order_date + if(
+        sla_target_days BETWEEN DATE '0001-01-01' - order_date AND DATE '9999-12-31' - order_date,
+        sla_target_days,
+        NULL
+    )::INT AS due_date
+FROM order_feed

@@ -110,3 +110,10 @@ def test_audit_sample_favours_no_visit(spark, tmp_path):
     drawn = visit_audit_sample(spark, write_tables(tmp_path, fact_engineer_visits=visits)).collect()
     by_place = Counter(row.visit_id[-1] for row in drawn)
     assert list(by_place.values()) == [pytest.approx(500, abs=80)] * 10
+
+
+def test_a_small_share_gives_every_qualifying_account_or_an_error(spark, many_customers):
+    found = estimates.approx_frequent_fault_customers(spark, many_customers, share=0.000016)
+    assert found.count() == 40_003
+    with pytest.raises(ValueError, match="share must be from 0.000015"):
+        estimates.approx_frequent_fault_customers(spark, many_customers, share=0.00001)

@@ -97,3 +97,19 @@ def test_extra_work_is_spread_and_spares_the_long_traveller(spark, tmp_path):
     taken = Counter(move.proposed_engineer_id for move in moves)
     assert taken.total() == 120 and not taken.keys() & {None, "E0", "E7"}
     assert len(taken) >= 5 and max(taken.values()) < 60
+
+
+def test_in_a_large_pool_the_clearly_best_colleague_is_found_on_any_day(spark, tmp_path):
+    engineers = [{"engineer_id": f"E{n}", "region": "Wales", "team": "Repair"} for n in range(200)]
+    history = [(f"E{n}", DAYS[-1], 10 if n == 137 else 60) for n in range(1, 200)]
+    double_booked = [("E0", day, 60) for day in DAYS[:30] for _ in range(2)]
+    visits = [
+        {"visit_id": f"VIS{n}", "engineer_id": engineer, "scheduled_date_id": key_of_day(day)}
+        | {"appointment_slot": "AM", "travel_time_minutes": minutes}
+        for n, (engineer, day, minutes) in enumerate(history + double_booked)
+    ]
+    location = write_tables(tmp_path, dim_engineers=engineers, fact_engineer_visits=visits)
+
+    moves = rebalance_visit_assignments(spark, location)
+
+    assert_same_rows(moves.select("proposed_engineer_id"), [("E137",)] * 30)

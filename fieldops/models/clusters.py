@@ -1,7 +1,5 @@
 """Groups of exchanges with a like mix of faults, to plan maintenance by group."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,28 +30,37 @@ def _fault_mixes(tables: Tables) -> DataFrame:
 
 
 def _best_model(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    """The tightest of several fits in which no cluster is left empty."""
-    complete = []
-    for attempt in count():
-        # Starting from distinct points at random is the surer way to fill every cluster.
-        start = "k-means||" if attempt < STARTS else "random"
-        k_means = KMeans(
-            k=clusters, seed=seed + attempt, initMode=start, maxIter=100, weightCol="exchanges"
-        )
-        model = k_means.fit(points)
-        if all(model.summary.clusterSizes):
-            complete.append(model)
-        if complete and attempt + 1 >= STARTS:
-            return min(complete, key=lambda model: model.summary.trainingCost)
+    starts = (
+        KMeans(k=clusters, seed=seed + start, maxIter=100, weightCol="exchanges")
+        for start in range(STARTS)
+    )
+    return min((start.fit(points) for start in starts), key=lambda fit: fit.summary.trainingCost)
+
+
+def _outliers(points: DataFrame, model: KMeansModel, count: int) -> list[list[float]]:
+    """The shares of the points farthest from their centres, but never a cluster's last point."""
+    centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[F.col("prediction")]
+    squared = sum((F.col(share) - centre[place]) ** 2 for place, share in enumerate(_SHARES))
+    point = F.struct(squared.alias("squared"), F.array(_SHARES).alias("shares"))
+    placed = model.transform(points).select("prediction", point.alias("point"))
+    nearest = placed.groupBy("prediction").agg(F.min("point").alias("point"))
+    farthest = placed.join(nearest, ["prediction", "point"], "anti").orderBy(F.desc("point"))
+    return [row.point.shares for row in farthest.take(count)]
 
 
 def _with_cluster(mixes: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """A cluster that k-means leaves empty is given the point that fits its own cluster worst."""
     features = array_to_vector(F.array(_SHARES))
     points = materialize(mixes.groupBy(_SHARES).agg(F.count("*").alias("exchanges")))
     if points.count() <= clusters:
         return mixes.withColumn("prediction", F.array(_SHARES))
-    model = _best_model(points.withColumn("features", features), clusters, seed)
-    return model.transform(mixes.withColumn("features", features))
+    points = points.withColumn("features", features)
+    model = _best_model(points, clusters, seed)
+    cluster = F.col("prediction")
+    if empty := clusters - sum(map(bool, model.summary.clusterSizes)):
+        for number, shares in enumerate(_outliers(points, model, empty), start=clusters):
+            cluster = F.when(F.array(_SHARES) == F.lit(shares), number).otherwise(cluster)
+    return model.transform(mixes.withColumn("features", features)).withColumn("prediction", cluster)
 
 
 def cluster_exchanges_by_fault_mix(

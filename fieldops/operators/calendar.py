@@ -1,7 +1,4 @@
-"""The date dimension: building it, and placing facts on it.
-
-A calendar has one row per day however large the facts grow, so it is always broadcast.
-"""
+"""The date dimension: building it, and placing facts on it."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -9,7 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldops.functions.dates import calendar_attributes, date_key
+from fieldops.functions.dates import calendar_attributes
+from fieldops.operators.joins import fits_broadcast
 
 
 def build_calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
@@ -24,7 +22,7 @@ def with_calendar(
 ) -> DataFrame:
     """Add calendar attributes of the date key; nulls if the calendar lacks it."""
     days = calendar.select(F.col("date_id").alias(key), *attributes)
-    return rows.join(F.broadcast(days), key, how)
+    return rows.join(F.broadcast(days) if fits_broadcast(days) else days, key, how)
 
 
 def on_calendar(rows: DataFrame, calendar: DataFrame, key: str, *attributes: str) -> DataFrame:
@@ -40,15 +38,6 @@ def last_day(calendar: DataFrame) -> Column:
     return calendar.select(F.max("full_date")).scalar()
 
 
-def next_calendar_days(calendar: DataFrame) -> DataFrame:
-    """Every number in the calendar's range as a ``key``, with the first ``full_date`` not below.
-
-    That gives impossible keys a place too: 20240230 leads to 1 March. 10,000 rows per year.
-    """
-    keys = F.sequence(date_key(F.date_sub("full_date", 1)) + 1, "date_id")
-    return calendar.select(F.explode(keys).alias("key"), "full_date")
-
-
 def every_day(daily: DataFrame, by: Sequence[str], calendar: DataFrame) -> DataFrame:
     """Fill the gaps in daily series, so that each has a row for every day of the calendar.
 

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fieldops.operators.joins import look_up
+from fieldops.operators.joins import fits_broadcast, salted_join
+from fieldops.operators.skew import hot_shares_of_each
 from fieldops.sources.schemas import key_of
 from fieldops.sources.tables import Tables
 
@@ -23,10 +24,15 @@ def with_attributes(
 
     Regions are named ``customer_region``, ``engineer_region`` and ``exchange_region``.
     """
-    rows = facts
+    dimensions = {}
     for table, region in _REGION_NAMES.items():
-        key = key_of(table)
         dimension = tables.read(table).withColumnRenamed("region", region)
         if wanted := [name for name in attributes if name in dimension.columns]:
-            rows = look_up(rows, dimension.select(key, *wanted), [key], row_id, probe=facts)
+            dimensions[key_of(table)] = dimension.select(key_of(table), *wanted)
+    large = [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]
+    hot = dict(zip(large, hot_shares_of_each(facts, [[key] for key in large], row_id), strict=True))
+
+    rows = facts
+    for key, dimension in dimensions.items():
+        rows = salted_join(rows, dimension, [key], row_id, hot.get(key, {}))
     return rows.select(*facts.columns, *attributes)

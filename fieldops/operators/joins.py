@@ -59,6 +59,18 @@ def look_up(
     if fits_broadcast(table):
         return rows.join(table, on, how)
     hot = hot_key_shares(rows if probe is None else probe, on, row_id)
+    return salted_join(rows, table, on, row_id, hot, how)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: list[str],
+    row_id: Sequence[str],
+    hot: Mapping[int, int],
+    how: str = "left",
+) -> DataFrame:
+    """``look_up`` where the rows' hot keys and their shares are already known."""
     if not hot:
         return rows.join(table, on, how)
 

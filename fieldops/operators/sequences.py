@@ -1,6 +1,6 @@
 """Window functions over groups of any size."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from fieldops.functions import ColumnOrName
 from fieldops.operators.skew import hot_key_shares, key_hash, shuffle_partitions
-from fieldops.sources.scratch import materialize
+from fieldops.sources.scratch import materialize, shared_root
 
 # Enough runs to even out the tasks. More would only make small files.
 _RUNS_PER_TASK = 4
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def running_total(count: ColumnOrName, by: Sequence[str], order: Sequence[str]) -> Column:
@@ -27,6 +28,51 @@ def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataF
     return rows.groupBy(*key).agg(newest.alias("newest")).select(*key, "newest.*")
 
 
+def numbered_in_buckets(
+    rows: DataFrame, key: str, orders: Mapping[str, Column], within: str
+) -> DataFrame:
+    """Number each key's rows from 1, for orders that fall into buckets of bounded size.
+
+    ``orders`` gives each new column its bucket, which is never null; rows are ordered by that and
+    then by ``within``. Buckets are sorted apart, and their sizes tell each what came before. So a
+    hot key is split without being looked for. Rows without a key get no number.
+    """
+    bucket_of = {name: f"_{name}_bucket" for name in orders}
+    numbered = bucketed = rows.withColumns({bucket_of[name]: orders[name] for name in orders})
+    for name, bucket in bucket_of.items():
+        place = F.row_number().over(Window.partitionBy(key, bucket).orderBy(within))
+        before = running_total("count", [key], [bucket]) - F.col("count")
+        later_buckets = (
+            bucketed.groupBy(key, bucket)
+            .count()
+            .select(key, bucket, before.alias("_before"))
+            .where(F.col("_before") > 0)
+        )
+        number = F.when(F.isnotnull(key), F.coalesce("_before", F.lit(0)) + F.col(name))
+        numbered = (
+            numbered.withColumn(name, place)
+            .join(later_buckets, [key, bucket], "left")
+            .withColumn(name, number)
+            .drop("_before", bucket)
+        )
+    return numbered
+
+
+def first_of_each(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], limit: int, name: str
+) -> DataFrame:
+    """The first so many rows of each group, with their place in it, by ascending columns.
+
+    Up to a threshold Spark applies the limit in each task before the shuffle, so even a hot group
+    sends few rows. Beyond it, hot groups are split.
+    """
+    if limit <= int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        placed = rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    else:
+        placed = OrderedGroups.of(rows, by, order).with_count(name).rows
+    return placed.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("bigint"))
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in order within groups, where one group may be a large part of the table.
@@ -53,6 +99,8 @@ class OrderedGroups:
         ``probe`` is a cheaper DataFrame with the same groups and order in which to look for the
         hot groups.
         """
+        # Asked for even if no group is hot, so that a job cannot begin to fail as its data grows.
+        shared_root(rows.sparkSession)
         shares = hot_key_shares(rows if probe is None else probe, by, row_id=[*by, *order])
         if shares:
             is_hot = key_hash(by).isin(*shares)

@@ -32,17 +32,29 @@ def hot_key_shares(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str])
     most 8,192 hot keys, and twice as many shares, however large the table is. ``row_id`` are the
     columns that tell rows apart; choosing rows by their hash lets the choice reach the scan.
     """
+    return hot_shares_of_each(rows, [keys], row_id)[0]
+
+
+def hot_shares_of_each(
+    rows: DataFrame, key_sets: Sequence[Sequence[str]], row_id: Sequence[str]
+) -> list[dict[int, int]]:
+    """``hot_key_shares`` for several keys of the same rows, from one look at them."""
+    if not key_sets:
+        return []
     draw = F.xxhash64(F.lit("probe"), *row_id)
     probed = (
         rows.where(draw.between(0, 2**64 // PROBE_ONE_IN))
-        .select(key_hash(keys), draw.alias("draw"))
+        .select(*map(key_hash, key_sets), draw.alias("draw"))
         # After this shuffle any leading rows are a fair choice, and no task sees all of them.
         .repartition("draw")
         .sortWithinPartitions("draw")
         .take(MAX_PROBED_ROWS)
     )
-    return {
-        key: seen // PROBED_ROWS_PER_SHARE + 1
-        for key, seen in Counter(key for key, _ in probed).items()
-        if seen >= PROBED_ROWS_PER_SHARE
-    }
+    return [
+        {
+            key: seen // PROBED_ROWS_PER_SHARE + 1
+            for key, seen in Counter(row[place] for row in probed).items()
+            if seen >= PROBED_ROWS_PER_SHARE
+        }
+        for place in range(len(key_sets))
+    ]

@@ -1,12 +1,13 @@
 """Analyses of customer accounts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.operators.calendar import with_calendar
 from fieldops.operators.field_jobs import JOB, all_jobs, with_job
 from fieldops.operators.graphs import connected_components
 from fieldops.operators.joins import look_up
+from fieldops.operators.sequences import first_of_each
 from fieldops.operators.similarity import one_edit_links
 from fieldops.sources.scratch import materialize
 from fieldops.sources.tables import Tables
@@ -56,16 +57,14 @@ def top_fault_customers(spark: SparkSession, location: str, places: int = 10) ->
         .agg(F.count("*").alias("total_faults"))
         .join(tables.read("dim_customers"), "customer_id")
     )
-    # Spark applies a limit on row_number in each task before the shuffle, so no task sorts a
-    # whole region.
-    ranking = Window.partitionBy("region").orderBy(F.desc("total_faults"), "customer_id")
-    top = faults.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    most_first = faults.withColumn("minus_faults", -F.col("total_faults"))
+    top = first_of_each(most_first, ["region"], ["minus_faults", "customer_id"], places, "place")
     regions = faults.groupBy(F.col("region").alias("of_region")).agg(
         F.sum("total_faults").alias("region_faults")
     )
     return top.join(regions, F.col("region").eqNullSafe(F.col("of_region"))).select(
         "region",
-        F.col("place").cast("bigint"),
+        "place",
         "customer_id",
         "customer_name",
         "total_faults",

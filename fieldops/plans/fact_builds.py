@@ -4,19 +4,21 @@ A build replaces its table under ``output`` and returns what it stored. Without
 is a trial run into the cluster's shared working folder.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldops.functions import is_true, rules
+from fieldops.functions import is_true, rules, whole_quotient
 from fieldops.functions.dates import date_from_key
 from fieldops.functions.keys import TICKET_KEY
 from fieldops.operators import device_reports, feeds
-from fieldops.operators.sequences import OrderedGroups, latest
+from fieldops.operators.sequences import latest, numbered_in_buckets
 from fieldops.sources.scratch import materialize
 from fieldops.sources.tables import Tables
 from fieldops.warehouse import Warehouse
 
 VISIT_QUARANTINE = "visit_quarantine"
+# The most tickets of one customer that are sorted together.
+TICKETS_PER_BUCKET = 1_000_000
 
 
 def _source_and_output(
@@ -82,9 +84,7 @@ def derive_resolved_date(spark: SparkSession, location: str) -> DataFrame:
 def ticket_occurrences(spark: SparkSession, location: str) -> DataFrame:
     """Number each known customer's tickets in the order in which they were issued."""
     tickets = Tables(spark, location).read_once("fact_fault_tickets", "customer_id").dropna()
-    numbered = tickets.withColumn("ticket_no", TICKET_KEY.number("ticket_id"))
-    in_order = OrderedGroups.of(numbered, ["customer_id"], ["ticket_no"])
-    return in_order.with_count("occurrence_number").rows.drop("ticket_no")
+    return _numbered(tickets, occurrence_number=[]).select(*tickets.columns, "occurrence_number")
 
 
 def flag_repeat_faults(spark: SparkSession, location: str) -> DataFrame:
@@ -93,27 +93,21 @@ def flag_repeat_faults(spark: SparkSession, location: str) -> DataFrame:
     The two orders differ because some tickets are entered late. Undated tickets come last by
     date; tickets without a customer get no numbers and are no repeats.
     """
-    tickets = (
-        Tables(spark, location)
-        .read_once("fact_fault_tickets", "customer_id", "reported_date_id")
-        .withColumns(
-            {
-                "ticket_no": TICKET_KEY.number("ticket_id"),
-                "undated": F.col("reported_date_id").isNull(),
-                "day": F.coalesce("reported_date_id", F.lit(0)),
-            }
-        )
-    )
-    by_number = OrderedGroups.of(tickets, ["customer_id"], ["ticket_no"]).with_count("by_number")
-    by_date = OrderedGroups.of(
-        by_number.rows, ["customer_id"], ["undated", "day", "ticket_no"], probe=tickets
-    ).with_count("by_date")
-    known = F.col("customer_id").isNotNull()
-    return by_date.rows.select(
+    day = "reported_date_id"
+    tickets = Tables(spark, location).read_once("fact_fault_tickets", "customer_id", day)
+    return _numbered(tickets, by_number=[], by_date=[F.isnull(day), F.col(day)]).select(
         "ticket_id",
         "customer_id",
-        F.when(known, F.col("by_number")).alias("occurrence_number"),
-        is_true(known & (F.col("by_number") > 1)).alias("is_repeat"),
-        F.when(known, F.col("by_date")).alias("occurrence_by_date"),
-        is_true(known & (F.col("by_date") > 1)).alias("is_repeat_by_date"),
+        F.col("by_number").alias("occurrence_number"),
+        is_true(F.col("by_number") > 1).alias("is_repeat"),
+        F.col("by_date").alias("occurrence_by_date"),
+        is_true(F.col("by_date") > 1).alias("is_repeat_by_date"),
     )
+
+
+def _numbered(tickets: DataFrame, **orders: list[Column]) -> DataFrame:
+    """Number each customer's tickets by the given columns and then by ticket number."""
+    stretch = whole_quotient("ticket_no", TICKETS_PER_BUCKET)
+    buckets = {name: F.struct(*leading, stretch) for name, leading in orders.items()}
+    tickets = tickets.withColumn("ticket_no", TICKET_KEY.number("ticket_id"))
+    return numbered_in_buckets(tickets, "customer_id", buckets, within="ticket_no")

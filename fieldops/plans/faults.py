@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldops.functions.dates import date_key, days_between
+from fieldops.functions.dates import date_key, days_between, first_day_from
 from fieldops.functions.measures import Measure, in_units, total
-from fieldops.operators.calendar import every_day, first_day, next_calendar_days, on_calendar
+from fieldops.operators.calendar import every_day, first_day, on_calendar
 from fieldops.operators.joins import aggregate_by_dimension, look_up
 from fieldops.operators.sequences import running_total
 from fieldops.sources.tables import Tables
@@ -69,8 +69,9 @@ def open_ticket_backlog(spark: SparkSession, location: str) -> DataFrame:
     events = (
         on_calendar(tickets, calendar, "reported_date_id")
         .select("exchange_id", F.posexplode(keys).alias("closes", "key"))
-        .join(F.broadcast(next_calendar_days(calendar)), "key")
+        .withColumn("key", date_key(first_day_from("key")))
     )
+    events = on_calendar(events, calendar, "key", "full_date")
     measures = {
         "opened_tickets": Measure(F.count_if(F.col("closes") == 0)),
         "closed_tickets": Measure(F.count_if(F.col("closes") == 1)),

@@ -1,6 +1,6 @@
 """Analyses of engineers' appointments."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.domain import VISIT_OUTCOMES
@@ -13,6 +13,7 @@ from fieldops.operators.dimensions import with_attributes
 from fieldops.operators.field_jobs import JOB, VISIT_ORDER, all_jobs, sequenced_visits, with_job
 from fieldops.operators.joins import aggregate_by_dimension, look_up
 from fieldops.operators.scheduling import DIARY_DAY, bookings, reassign_clashes
+from fieldops.operators.sequences import first_of_each
 from fieldops.sources.tables import Tables
 
 _OUTCOME_COLUMNS = ("fixed_visits", "parts_needed", "customer_no_show", "access_issue")
@@ -189,19 +190,13 @@ def visit_audit_sample(
         .read_once("fact_engineer_visits", "engineer_id", "visit_status")
         .where(F.col("engineer_id").isNotNull() & (F.col("visit_status") == "Completed"))
     )
-    # Spark applies a limit on row_number in each task before the shuffle, so that even the
-    # busiest engineer sends only a few rows from each.
-    shuffled = Window.partitionBy("engineer_id").orderBy("lot", "visit_id")
-    drawn = (
-        eligible.withColumn("lot", Draws("visit_id", seed).fraction("audit"))
-        .withColumn("draw_no", F.row_number().over(shuffled))
-        .where(F.col("draw_no") <= per_engineer)
-    )
+    lots = eligible.withColumn("lot", Draws("visit_id", seed).fraction("audit"))
+    drawn = first_of_each(lots, ["engineer_id"], ["lot", "visit_id"], per_engineer, "draw_no")
     completed = F.col("completed_visits")
     totals = eligible.groupBy("engineer_id").agg(F.count("*").alias("completed_visits"))
     return drawn.join(totals, "engineer_id").select(
         "engineer_id",
-        F.col("draw_no").cast("bigint"),
+        "draw_no",
         "visit_id",
         completed,
         (completed / F.least(completed, F.lit(per_engineer))).alias("weight"),

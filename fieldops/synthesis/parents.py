@@ -47,15 +47,15 @@ class DateKeys:
 
 
 class StoredKeys:
-    """The distinct values of a one-column table, whatever gaps they have. None gives nulls.
+    """The values of a one-column table that has none twice, whatever gaps they have.
 
     They are numbered without gaps, and a row joins the number that it draws. The numbering
-    depends only on the values, not on how they are stored or split.
+    depends only on the values, not on how they are stored or split. No values give nulls.
     """
 
     def __init__(self, keys: DataFrame):
         bucket = F.pmod(F.xxhash64("key"), NUMBERING_BUCKETS)
-        bucketed = keys.toDF("key").dropna().distinct().withColumn("bucket", bucket)
+        bucketed = keys.toDF("key").dropna().withColumn("bucket", bucket)
         sizes = dict(sorted(bucketed.groupBy("bucket").count().collect()))
         *starts, self._count = accumulate(sizes.values(), initial=0)
         offsets = literal_frame(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldops.domain import APPOINTMENT_SLOTS
 from fieldops.functions.draws import DEFAULT_SEED, Draws
-from fieldops.sources.schemas import key_of
+from fieldops.sources.schemas import DIMENSIONS, key_of
 from fieldops.sources.tables import Tables
 from fieldops.synthesis import tables as make
 from fieldops.synthesis.parents import DateKeys, StoredKeys, assign_either
@@ -23,7 +23,8 @@ class _RealStar(Tables):
         return self.read(table).count()
 
     def ids(self, table: str) -> DataFrame:
-        return self.read(table, key_of(table)).distinct()
+        ids = self.read(table, key_of(table))
+        return ids if table in DIMENSIONS else ids.distinct()
 
     def keys(self, table: str) -> StoredKeys:
         return StoredKeys(self.ids(table))

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 
 from fieldops.domain import FAULT_TYPES
+from fieldops.models import clusters
 from fieldops.models.clusters import cluster_exchanges_by_fault_mix
 from tests.brute_force import once
 from tests.support import assert_same_rows, read_records, write_tables
@@ -49,3 +50,15 @@ def test_fewer_mixes_than_clusters_each_get_their_own(spark, tmp_path):
     faults = {"X1": ["Slow Speed"], "X2": ["Line Fault"], "X3": ["Slow Speed"], "X4": ["slow"]}
     found = cluster_exchanges_by_fault_mix(spark, with_faults(tmp_path, faults))
     assert_same_rows(found, [("X1", 1, 1, 0.0), ("X2", 1, 2, 0.0), ("X3", 1, 1, 0.0)])
+
+
+def test_clusters_left_empty_are_given_the_worst_fitting_mixes(spark, tmp_path, monkeypatch):
+    fit = clusters._best_model
+    monkeypatch.setattr(clusters, "_best_model", lambda points, _, seed: fit(points, 2, seed))
+    a, b, *_ = FAULT_TYPES
+    faults = {f"X{n}": [a] * n + [b] * (30 - n) for n in (1, 2, 6, 25, 29, 30)}
+
+    found = cluster_exchanges_by_fault_mix(spark, with_faults(tmp_path, faults))
+
+    expected = {"X1": 1, "X2": 1, "X25": 2, "X29": 3, "X30": 3, "X6": 4}
+    assert_same_rows(found.select("exchange_id", "cluster_id"), expected.items())

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from fieldops import catalog
 from fieldops.operators.device_reports import accepted, parse_reports
 from fieldops.plans import customers, dashboard, fact_builds, orders, recurrence, views, visits
 from fieldops.sources.tables import Tables
@@ -60,6 +61,26 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, sample, plan_of, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(spark, sample)))
 
 
+def test_repeat_faults_are_numbered_from_two_scans_at_most(spark, sample, plan_of):
+    flagged = fact_builds.flag_repeat_faults(spark, sample)
+    flagged.collect()
+    assert plan_of(flagged).partition("== Initial Plan ==")[0].count("Scan parquet") <= 2
+
+
+def test_a_catalog_view_joins_reduced_facts(spark, sample, plan_of, as_if_large):
+    view = VIEWS["vw_sla_compliance"]
+    plan = plan_of(spark.sql(catalog.view_sql(Tables(spark, sample), view.statement, view.sources)))
+    assert plan.index(") HashAggregate") < plan.index(") SortMergeJoin")
+
+
+def test_the_wide_table_looks_for_hot_keys_once(spark, messy, as_if_large, monkeypatch):
+    frame, looks = type(spark.range(0)), []
+    take = frame.take
+    monkeypatch.setattr(frame, "take", lambda rows, most: looks.append(most) or take(rows, most))
+    orders.orders_wide(spark, messy)
+    assert len(looks) == 1
+
+
 def test_a_payload_is_parsed_once(spark, sample, plan_of):
     reports = accepted(parse_reports(Tables(spark, sample).read("visit_feed")))
     assert plan_of(reports).count("from_json") == 1

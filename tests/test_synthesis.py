@@ -146,7 +146,11 @@ def test_redrawn_columns_cover_each_real_row_once(spark, messy):
     assert_uniform(timings.resolution_time_hours, HOURS)
     categories = redrawn(stand_ins.redraw_visit_categories, "fact_engineer_visits")
     assert_shares(categories.visit_status, VISIT_STATUS_MIX)
+    assert_uniform(categories.appointment_slot, ["AM", "PM", "All Day"])
     owners = redrawn(stand_ins.redraw_order_customers, "fact_orders")
     assert_uniform(owners.customer_id, ids(messy, "dim_customers"))
     jobs = redrawn(stand_ins.redraw_visit_jobs, "fact_engineer_visits")
     assert jobs.order_id.isna().equals(jobs.ticket_id.notna())
+    assert_shares(jobs.order_id.notna(), {True: 0.55, False: 0.45})
+    assert set(jobs.order_id.dropna()) <= set(ids(messy, "fact_orders"))
+    assert set(jobs.ticket_id.dropna()) <= set(ids(messy, "fact_fault_tickets"))

@@ -1,5 +1,8 @@
 """The business rules that turn what a source system sent into fact columns."""
 
+import string
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +41,17 @@ def resolved_date_key(reported_day: ColumnOrName, hours: ColumnOrName) -> Column
     return date_key(F.date_add(reported_day, F.floor(column(hours) / 24).cast("int")))
 
 
+def folded(value: ColumnOrName) -> Column:
+    """A category value without its outer spaces and with ASCII letters in lower case."""
+    return F.translate(F.trim(value), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def standard_value(value: ColumnOrName, standards: Iterable[str]) -> Column:
+    """The standard value that differs in nothing but folding, or else the value itself."""
+    spellings = F.create_map([F.lit(text) for one in standards for text in (one.lower(), one)])
+    return F.coalesce(F.try_element_at(spellings, folded(value)), column(value))
+
+
 def exchange_label(town: ColumnOrName) -> Column:
     """The name of an exchange that is called after a town."""
     return F.concat(town, F.lit(" Exchange"))

@@ -1,6 +1,5 @@
 """Data quality checks to run after a load."""
 
-import string
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -176,9 +175,8 @@ def audit_category_values(spark: SparkSession, location: str) -> DataFrame:
         DataFrame.union,
         (_value_counts(tables, table, list(names)) for table, names in CATEGORY_COLUMNS.items()),
     )
-    folded = F.translate(F.trim("value"), string.ascii_uppercase, string.ascii_lowercase)
     return (
-        counts.withColumn("folded", folded)
+        counts.withColumn("folded", rules.folded("value"))
         .join(F.broadcast(standards), [*_COLUMN, "folded"], "left")
         .where(F.col("value").isNotNull() & ~F.col("value").eqNullSafe(F.col("suggested_value")))
         .select(*_COLUMN, F.col("value").alias("stray_value"), "row_count", "suggested_value")

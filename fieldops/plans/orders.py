@@ -8,9 +8,10 @@ from fieldops.functions.measures import Measure, exact_sum
 from fieldops.operators.calendar import every_day, last_day, on_calendar, with_calendar
 from fieldops.operators.dimensions import with_attributes
 from fieldops.operators.feeds import ORDER_VERSION
-from fieldops.operators.joins import aggregate_by_dimension
+from fieldops.operators.joins import aggregate_by_dimension, look_up
 from fieldops.operators.semantic import breach_pct, order_counts, order_measures
 from fieldops.operators.sequences import OrderedGroups
+from fieldops.sources.scratch import materialize
 from fieldops.sources.tables import Tables
 from fieldops.warehouse import Warehouse
 
@@ -223,3 +224,45 @@ def missed_visit_sla_impact(spark: SparkSession, location: str) -> DataFrame:
             mean_days.alias("avg_completion_days"),
         )
     )
+
+
+def adjusted_breach_outliers(spark: SparkSession, location: str, deviations: int = 3) -> DataFrame:
+    """Which regions, engineers and exchanges breach more or less than their mix of orders explains.
+
+    A completed order is expected to breach as often as all those of its type and target do. A unit
+    is ``worse`` or ``better`` only if it lies over so many standard deviations from that.
+    """
+    tables, mix = Tables(spark, location), ["order_type", "sla_target_days"]
+    units = {"region": "customer_region", "engineer": "engineer_id", "exchange": "exchange_id"}
+    judged = tables.read_once(
+        "fact_orders", "customer_id", "engineer_id", "exchange_id", "status", "sla_breached", *mix
+    ).where((F.col("status") == "Completed") & F.col("sla_breached").isNotNull())
+    unit = F.create_map(*(part for kind in units for part in (F.lit(kind), units[kind])))
+    cells = materialize(
+        with_attributes(judged, tables, ["customer_region"], row_id=["order_id"])
+        .select(F.explode(unit).alias("unit_kind", "unit"), *mix, "sla_breached")
+        .groupBy("unit_kind", "unit", F.struct(*mix).alias("mix"))
+        .agg(F.count("*").alias("orders"), F.count_if("sla_breached").alias("breaches"))
+    )
+    overall = (
+        cells.where(F.col("unit_kind") == "region")
+        .groupBy("mix")
+        .agg((F.sum("breaches") / F.sum("orders")).alias("rate"))
+    )
+    expected = F.col("orders") * F.col("rate")
+    excess = F.col("sla_breaches") - F.col("expected_breaches")
+    # A unit that lies exactly on the limit may not be tipped over it by rounding.
+    limit = deviations * F.col("breach_stddev") * (1 + 1e-12)
+    verdict = F.when(excess > limit, "worse").when(excess < -limit, "better")
+    return (
+        look_up(cells, overall, ["mix"], row_id=["unit_kind", "unit"])
+        .groupBy("unit_kind", "unit")
+        .agg(
+            F.sum("orders").alias("judged_orders"),
+            F.sum("breaches").alias("sla_breaches"),
+            F.sum(expected).alias("expected_breaches"),
+            F.sqrt(F.sum(expected * (1 - F.col("rate")))).alias("breach_stddev"),
+        )
+        .withColumn("breach_ratio", F.try_divide("sla_breaches", "expected_breaches"))
+        .withColumn("verdict", verdict.otherwise("as expected"))
+    )

@@ -124,12 +124,12 @@ def _rank_within_length(pieces: DataFrame, counts: dict[int, int], name: str) ->
     There are at most four shards per shuffle partition, and one more per length.
     """
     share = sum(counts.values()) // (_SHARDS_PER_TASK * shuffle_partitions(pieces)) + 1
-    split = {length: count // share + 1 for length, count in counts.items() if count > share}
-    shards = F.create_map(*(F.lit(n).cast("bigint") for pair in split.items() for n in pair))
-    spread = F.pmod(F.xxhash64("doc_id", "copy", "piece"), F.try_element_at(shards, "length"))
+    shards = (counts.get(length, 0) // share + 1 for length in range(max(counts, default=0) + 1))
+    own_shards = F.expr(f"array({', '.join(map(str, shards))})[length]")
+    spread = F.pmod(F.xxhash64("doc_id", "copy", "piece"), own_shards)
 
     shard_name, sizes_name = unused_name(pieces, "_shard"), unused_name(pieces, "_sizes")
-    pieces = pieces.withColumn(shard_name, F.coalesce(spread, F.lit(0)) if split else F.lit(0))
+    pieces = pieces.withColumn(shard_name, spread)
     before = F.sum("count").over(Window.partitionBy("length").orderBy(shard_name)) - F.col("count")
     starts = (
         pieces.groupBy("length", shard_name)

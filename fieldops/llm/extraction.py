@@ -85,12 +85,13 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     return _with_text(pages, "main_text", marked_text)
 
 
-def sample_pages(pages: DataFrame, size: int) -> DataFrame:
-    """At most so many distinct rows, chosen by their hash. Only hashes are sorted to find them."""
-    drawn = pages.select(F.xxhash64("*").alias("draw"), F.struct("*").alias("row"))
+def sample_pages(pages: DataFrame, size: int, by: str = "*") -> DataFrame:
+    """At most so many rows that differ in ``by``, chosen by its hash. Only hashes are sorted."""
+    drawn = pages.select(F.xxhash64(by).alias("draw"), F.struct("*").alias("row"))
     chosen = drawn.select("draw").distinct().orderBy("draw").limit(size)
     highest = chosen.agg(F.max("draw")).first()[0]
-    return drawn.where(F.col("draw") <= highest).dropDuplicates(["draw"]).select("row.*")
+    sampled = drawn.where(F.col("draw") <= highest).groupBy("draw").agg(F.min("row").alias("row"))
+    return sampled.select("row.*")
 
 
 def block_features(page: Page) -> list[list[str]]:

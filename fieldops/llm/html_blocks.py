@@ -45,6 +45,7 @@ _PART_BY_WORD = {word: part for part, words in _WORDS_BY_PART.items() for word i
 _DESCRIBES_CONTEXT = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_UNFINISHED_MARKUP = re.compile("<[a-zA-Z/!?]")
 # Python refuses to read very long numbers, and eight digits are already beyond any character.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -108,6 +109,8 @@ class _Splitter(HTMLParser):
             return
         given = {name: value or "" for name, value in attrs}
         hidden = self._open[-1].hidden or tag in _UNREAD_TAGS or _is_invisible(given)
+        if not (tag in _BLOCK_TAGS or hidden or tag == "a"):
+            return
         element = Element(tag, frozenset(), self._open_blocks[-1], hidden, len(self.page.blocks))
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -135,6 +138,8 @@ class _Splitter(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
+        if _UNFINISHED_MARKUP.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         while self._open:
             self._close_innermost()

@@ -98,6 +98,7 @@ def test_the_loss_and_its_gradient_equal_those_over_all_labellings():
         ("<div>before<p>inner</p>after</div></span></p>end", ["before", "inner", "after", "end"]),
         ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>c --> x', ["x"]),
         ('<p hidden>no<p>yes <span style="display: none">no</span>too', ["yes too"]),
+        ('<b><p>badly</b> nested</p><p>cut off <a href="x', ["badly nested", "cut off"]),
         ("<p>one<button><div>press</div></button> two", ["one two"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e", list("abcde")),
         ("\N{BYTE ORDER MARK}<![if x]><![odd[ y ]]>1 < 2", ["1 < 2"]),

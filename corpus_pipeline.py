@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.llm import decontamination, packing, quality, queries, simhash, substrings
-from fieldops.llm.tables import read_table
 from fieldops.session import build_session
 from fieldops.sources.scratch import materialize, release
+from fieldops.sources.tables import Tables
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds an item of the location's benchmark. Null texts hold none."""
-    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return decontamination.drop_contaminated(docs, Tables(spark, sf_dir).read("benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = Tables(spark, sf_dir).read("documents")
     for _, stage in STAGES:
         used, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(used)

@@ -14,8 +14,8 @@ from fieldops.llm import (
     warc,
 )
 from fieldops.llm.columns import is_for_training, is_held_out
-from fieldops.llm.tables import read_table
 from fieldops.sources.scratch import scratch_folder
+from fieldops.sources.tables import Tables
 
 
 def document_token_counts(spark: SparkSession, location: str) -> DataFrame:
@@ -39,7 +39,7 @@ def texts_without_repeats(spark: SparkSession, location: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, location: str) -> DataFrame:
     """Each document's predicted language, by a model that has not seen the held-out ones."""
-    documents = read_table(spark, location, "documents")
+    documents = Tables(spark, location).read("documents")
     model = language.train_language_model(documents.where(is_for_training()))
     return language.identify_language(documents, model).select(
         "doc_id", is_held_out().alias("held_out"), "lang_pred", "score"
@@ -53,7 +53,7 @@ def near_duplicate_components(spark: SparkSession, location: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Write the pages to WARC files in ``output``, and report each record as it reads back."""
-    pages = read_table(spark, location, "pages")
+    pages = Tables(spark, location).read("pages")
     records = warc.read_archives(warc.write_archives(pages, output or scratch_folder(spark)))
     sized = records.withColumn("payload_bytes", F.octet_length("payload").cast("bigint"))
     return warc.resolve_revisits(sized.drop("payload", "url"), ["payload_bytes"]).select(
@@ -67,7 +67,7 @@ def archived_pages(spark: SparkSession, location: str, output: str | None = None
 
 def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
     """Whether each document holds benchmark items, which ones, and the closest one's edits."""
-    benchmark = read_table(spark, location, "benchmark")
+    benchmark = Tables(spark, location).read("benchmark")
     return decontamination.find_leaks(_texts(spark, location), benchmark).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
@@ -85,9 +85,9 @@ def document_quality(spark: SparkSession, location: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, location: str) -> quality.QualityModel:
     """The classifier learnt from the location's labelled documents that are not held out."""
-    labels = read_table(spark, location, "labels").where(is_for_training())
+    labels = Tables(spark, location).read("labels").where(is_for_training())
     return quality.train_quality_model(_texts(spark, location), labels)
 
 
 def _texts(spark: SparkSession, location: str) -> DataFrame:
-    return read_table(spark, location, "documents").select("doc_id", "text")
+    return Tables(spark, location).read("documents").select("doc_id", "text")

@@ -23,6 +23,7 @@ from fieldops.llm.columns import id_order, let, text_or_empty, text_version, unu
 from fieldops.llm.workers import batch_function, map_batches
 from fieldops.operators.graphs import connected_components
 from fieldops.operators.joins import look_up
+from fieldops.operators.skew import shuffle_partitions
 from fieldops.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -50,9 +51,12 @@ def near_duplicate_groups(
     null component. Other columns are not kept.
     """
     rows = _grouped(documents, shingle_words, max_distance)
-    smallest = rows.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return look_up(rows, smallest, ["group"], row_id=["row"]).select(
-        "doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id"
+    groups = rows.groupBy("group").agg(F.min("doc_id").alias("least"), F.count("*").alias("size"))
+    shared = materialize(groups.where(F.col("size") > 1))
+    return look_up(rows, shared, ["group"], row_id=["row"]).select(
+        "doc_id",
+        F.format_string("%016x", "fingerprint").alias("fingerprint"),
+        F.coalesce("least", "doc_id").alias("component_id"),
     )
 
 
@@ -102,7 +106,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     if not 0 <= max_distance < _BITS // 2:
         raise ValueError(f"max_distance must be from 0 to {_BITS // 2 - 1}.")
     masks = block_masks(fingerprints.count(), max_distance)
-    members = _into_buckets(fingerprints, F.lit(masks).cast("array<bigint>"))
+    # Few bytes, but each becomes many rows, so they are spread by count and not by size.
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints), "fingerprint")
+    members = _into_buckets(spread, F.lit(masks).cast("array<bigint>"))
     # Members that differ in no more bits than a link allows cannot be split, and are this few.
     limit = max(MAX_BUCKET, 2**max_distance)
     differing = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))

@@ -188,7 +188,7 @@ def _surroundings(originals: DataFrame, reach: int) -> DataFrame:
 
     # Taking the whole row keeps Spark from pruning it, so this join and the one that applies the
     # cuts read the same shuffle of the corpus.
-    return originals.select(F.inline(let(F.col("row"), of_row)))
+    return originals.select(F.inline(let(F.col("row"), of_row))).distinct()
 
 
 def _cut(content: bytes, ends: list[dict], min_words: int) -> tuple:

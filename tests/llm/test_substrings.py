@@ -68,12 +68,13 @@ def test_odd_rows_stay_unless_an_earlier_document_has_their_text(spark):
     long = prose("long", 60_000)
     stay = [*odd_rows(), (20, f"{prose('within', 80)} " * 3)]
     copies = [(21, long), (21, long), (None, long), (22, f"{long[-900:]} new")]
+    copies.append((23, f"own {prose('twice', 70)} words"))
     given = with_clashing_columns(documents(spark, stay + copies), "removed_chars")
 
     rows = remove_repeated_passages(given).collect()
 
     assert_clashing_columns_intact(rows)
-    cut = [(21, ""), (21, ""), (None, ""), (22, "new")]
+    cut = [(21, ""), (21, ""), (None, ""), (22, "new"), (23, "own words")]
     assert_same_rows([row[:2] for row in rows], stay + cut)
 
 

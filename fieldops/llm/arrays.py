@@ -4,6 +4,7 @@ Row ``i`` of a flat array runs from ``bounds[i]`` to ``bounds[i + 1]``.
 """
 
 import sys
+import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -11,10 +12,11 @@ from functools import cache
 import numpy as np
 
 # Kinds of character. Those from DIGIT on make up words, and those from LOWER on are letters.
-SPACE, SYMBOL, DIGIT, LOWER, UPPER, IDEOGRAPH = range(6)
+SPACE, SYMBOL, DIGIT, MARK, LOWER, UPPER, IDEOGRAPH = range(7)
 
 # Code points of scripts written without spaces: Thai and Lao, kana, and the Han ideographs.
 _UNSPACED = ((0x0E00, 0x0F00), (0x3040, 0x3100), (0x3400, 0xA000), (0x20000, 0x32400))
+_END_OF_MARKS = 0x1F000
 
 # Odd 64-bit multipliers: the golden ratio and those of the SplitMix64 finaliser.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -53,6 +55,7 @@ def character_kinds() -> np.ndarray:
     kinds = np.full(len(characters), SYMBOL, np.uint8)
     kinds[np.char.isspace(characters)] = SPACE
     kinds[np.char.isnumeric(characters)] = DIGIT
+    kinds[[n for n in range(_END_OF_MARKS) if unicodedata.category(chr(n))[0] == "M"]] = MARK
     kinds[letters] = LOWER
     kinds[letters & np.char.isupper(characters)] = UPPER
     for start, stop in _UNSPACED:

@@ -100,12 +100,13 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def _ngrams(texts: list[str], longest: int, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The text that each n-gram start lies in, and a row of buckets for each length of n-gram.
 
-    Texts are lower-cased, and whatever is no letter counts as a space. N-grams start at a letter
-    or just before one.
+    Texts are lower-cased, and all but letters and their marks count as spaces. N-grams start at a
+    letter or just before one.
     """
     points, bounds = arrays.code_points([text.lower() for text in texts], padding=longest)
-    letters = arrays.character_kinds().take(points) >= arrays.LOWER
+    kinds = arrays.character_kinds().take(points)
+    letters = kinds >= arrays.LOWER
     starts = np.flatnonzero(letters[:-1] | letters[1:])
-    hashes = arrays.ngram_hashes(np.where(letters, points, ord(" ")), longest)
+    hashes = arrays.ngram_hashes(np.where(kinds >= arrays.MARK, points, ord(" ")), longest)
     buckets = np.stack([arrays.buckets_of(found.take(starts), hash_bits) for found in hashes])
     return arrays.row_numbers(np.searchsorted(starts, bounds)), buckets

@@ -1,9 +1,20 @@
+import shutil
 from datetime import timedelta
 
 import pytest
 
 from fieldops.models.forecast import forecast_daily_orders
-from tests.support import DAYS, assert_same_rows, key_of_day, with_other_future, write_tables
+from tests.support import (
+    CALENDAR,
+    DAYS,
+    as_tuples,
+    ask_duckdb,
+    assert_same_rows,
+    key_of_day,
+    with_other_future,
+    write_table,
+    write_tables,
+)
 
 
 def test_forecast_follows_weekday_and_season_and_ignores_a_bulk_entry(spark, tmp_path):
@@ -29,6 +40,27 @@ def test_forecast_total_is_near_the_real_one(spark, sample):
     assert rows.forecast_orders.sum() == pytest.approx(rows.actual_orders.sum(), rel=0.2)
 
 
+@pytest.mark.parametrize(("weeks_earlier", "least_gain"), [(0, 0.2), (8, 0.1), (21, 0.1)])
+def test_forecast_beats_the_recent_mean(spark, tmp_path, large_sample, weeks_earlier, least_gain):
+    calendar = CALENDAR[: len(CALENDAR) - 7 * weeks_earlier]
+    write_table(tmp_path / "dim_date.parquet", "dim_date", calendar)
+    for name in ("fact_orders.parquet", "dim_customers.parquet"):
+        shutil.copy(f"{large_sample}/{name}", tmp_path)
+    recent = f"""
+        SELECT region, order_type, count(DISTINCT order_id) / 28
+        FROM fact_orders LEFT JOIN dim_customers USING (customer_id)
+        WHERE order_date_id IN {tuple(day[0] for day in calendar[-56:-28])}
+        GROUP BY ALL
+    """
+    means = {row[:2]: row[2] for row in as_tuples(ask_duckdb(str(tmp_path), recent))}
+
+    rows = forecast_daily_orders(spark, str(tmp_path)).collect()
+
+    error = sum(abs(row.forecast_orders - row.actual_orders) for row in rows)
+    naive_error = sum(abs(means.get(row[:2], 0) - row.actual_orders) for row in rows)
+    assert error <= (1 - least_gain) * naive_error
+
+
 def test_forecast_does_not_see_the_held_out_days(spark, tmp_path, messy):
     held_out = key_of_day(DAYS[-28])
     altered = with_other_future(tmp_path, messy, "fact_orders", held_out, {"order_type": "New"})

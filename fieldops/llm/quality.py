@@ -23,6 +23,10 @@ _LONGEST_NGRAM = 2
 _MIXINGS = 2
 _PASSES_PER_MIXING = 4
 _REPEAT_SHAPE = 255
+# Shares are taken as if a text had so many more n-grams, so that a few words cannot condemn it.
+_DOUBT_NGRAMS = 400
+# The intercept's feature, about as large as a common n-gram's so that it is learnt at their pace.
+_CONSTANT = 0.1
 
 
 @dataclass(frozen=True)
@@ -32,10 +36,10 @@ class Ftrl:
     A state has two rows: the adjusted sums of gradients, and the sums of their squares.
     """
 
-    rate: float = 1.0
-    damping: float = 0.5
-    l1: float = 0.01
-    l2: float = 0.01
+    rate: float = 16.0
+    damping: float = 1.0
+    l1: float = 0.1
+    l2: float = 0.001
 
     def weights(self, state: np.ndarray) -> np.ndarray:
         sums, squares = state
@@ -60,7 +64,8 @@ class QualityModel:
     hash_bits: int
 
     def score(self, texts: list[str]) -> np.ndarray:
-        return _sigmoid(_features(texts, self.hash_bits).dot(self.weights) + self.weights[-1])
+        margins = _features(texts, self.hash_bits).dot(self.weights)
+        return _sigmoid(margins + _CONSTANT * self.weights[-1])
 
 
 def train_quality_model(
@@ -147,7 +152,7 @@ def _total_change(
         for features, labels in batches * _PASSES_PER_MIXING:
             for row, label in enumerate(labels):
                 columns, values = features.row(row)
-                optimiser.learn(own, np.append(columns, -1), np.append(values, 1.0), label)
+                optimiser.learn(own, np.append(columns, -1), np.append(values, _CONSTANT), label)
         change = own - common.value
         touched = np.flatnonzero(change.any(axis=0))
         return [touched, *change[:, touched].astype(np.float32)]
@@ -161,7 +166,7 @@ def _total_change(
 
 
 def _features(texts: list[str], hash_bits: int) -> arrays.SparseRows:
-    """The roots of the n-grams' shares of each text, which makes every row of unit length.
+    """The roots of the n-grams' shares of each text, which makes a row of about unit length.
 
     N-grams are taken of the words and of their shapes, so that what is learnt about shouting,
     strings of symbols and stuttering carries over to words that no example had.
@@ -182,7 +187,7 @@ def _features(texts: list[str], hash_bits: int) -> arrays.SparseRows:
         np.concatenate(rows), np.concatenate(buckets), len(texts), hash_bits
     )
     totals = np.repeat(arrays.row_sums(counts.values, counts.bounds), np.diff(counts.bounds))
-    return replace(counts, values=np.sqrt(counts.values / totals))
+    return replace(counts, values=np.sqrt(counts.values / (totals + _DOUBT_NGRAMS)))
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:

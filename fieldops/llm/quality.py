@@ -103,12 +103,12 @@ def score_quality(
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)
 
-    def judge(texts: pa.Array) -> pa.Array:
+    def classify(texts: pa.Array) -> pa.Array:
         scores = shared.value.score(texts.to_pylist())
         return struct_of(score=scores, predicted=(scores >= threshold).astype(np.int32))
 
-    judged = batch_function(spark, judge, "score double, predicted int")
-    return with_fields(documents, judged(valid_text()))
+    classified = batch_function(spark, classify, "score double, predicted int")
+    return with_fields(documents, classified(valid_text()))
 
 
 def keep_good_documents(

@@ -24,7 +24,7 @@ from fieldops.llm.workers import batch_function, map_batches
 from fieldops.operators.graphs import connected_components
 from fieldops.operators.joins import look_up
 from fieldops.operators.skew import shuffle_partitions
-from fieldops.sources.scratch import materialize
+from fieldops.sources.scratch import materialize, release
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -173,7 +173,9 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     distinct = materialize(rows.select("fingerprint").distinct())
     components = connected_components(link_fingerprints(distinct, max_distance))
     linked = look_up(rows, components.toDF("fingerprint", "group"), ["fingerprint"], row_id=["row"])
-    return materialize(linked.withColumn("group", F.coalesce("group", "fingerprint")))
+    grouped = materialize(linked.withColumn("group", F.coalesce("group", "fingerprint")))
+    release(rows, distinct, components)
+    return grouped
 
 
 def _into_buckets(fingerprints: DataFrame, masks: Column) -> DataFrame:

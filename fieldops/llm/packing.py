@@ -7,7 +7,6 @@
 import os
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -17,7 +16,7 @@ from tokenizers import Tokenizer
 from fieldops.llm import pre_tokens
 from fieldops.llm.columns import unused_name
 from fieldops.llm.packing_plan import Slot, plan_sequences, slots_of
-from fieldops.llm.workers import map_batches, slices, valid_text
+from fieldops.llm.workers import kept_between_tasks, map_batches, slices, valid_text
 from fieldops.operators.skew import shuffle_partitions
 from fieldops.sources.literals import literal_frame
 from fieldops.sources.scratch import materialize
@@ -61,7 +60,7 @@ def cut_pieces(
 
     def pieces_of(rows: pa.RecordBatch) -> Iterator[tuple]:
         copies = Counter()
-        encoded = _encode(_memo(definition.value), rows["text"])
+        encoded = _encode(kept_between_tasks(_memo, definition.value), rows["text"])
         for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoded, strict=True):
             ids += end
             for piece, at in enumerate(range(0, len(ids), capacity * _ID_BYTES)):
@@ -154,14 +153,13 @@ def _encode(memo: pre_tokens.PreTokenMemo, texts: pa.Array) -> Iterator[bytes]:
     return (ids[start:stop].tobytes() for start, stop in zip(bounds[:-1], bounds[1:], strict=True))
 
 
-@lru_cache(maxsize=1)
 def _memo(definition: bytes) -> pre_tokens.PreTokenMemo:
     # Spark already runs one task on each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    id_lists = pa.list_(pa.uint32())
+    id_lists = pa.list_(pa.uint16() if tokenizer.get_vocab_size() <= 1 << 16 else pa.uint32())
 
     def encode(words: pa.Array) -> pa.Array:
         words = words.to_numpy(zero_copy_only=False).tolist()

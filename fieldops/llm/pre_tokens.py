@@ -72,6 +72,7 @@ class PreTokenMemo:
 
     def look_up(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The result for every pre-token of the texts, and the index of each text's first."""
+        pa.default_memory_pool().release_unused()
         pre_tokens, bounds = split_pre_tokens(texts, self._spaces, self._stops)
         coded = pre_tokens.dictionary_encode()
         met_again = pc.index_in(self._known, value_set=coded.dictionary)

@@ -8,7 +8,7 @@ is scored once, and the node where a word ends holds its token count.
 import math
 import re
 from collections.abc import Mapping
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from fieldops.llm import pre_tokens
 from fieldops.llm.arrays import row_sums
 from fieldops.llm.columns import with_fields
-from fieldops.llm.workers import batch_function, slices, struct_of, valid_text
+from fieldops.llm.workers import batch_function, kept_between_tasks, slices, struct_of, valid_text
 
 DEFAULT_VOCABULARY = "piece_bpe_32k.model"
 
@@ -41,7 +41,7 @@ def count_tokens(documents: DataFrame, vocabulary: str = DEFAULT_VOCABULARY) ->
     model_file = pre_tokens.share_tokenizer(spark, vocabulary)
 
     def count(texts: pa.Array) -> pa.Array:
-        processor, memo = _counter(model_file.value)
+        processor, memo = kept_between_tasks(_counter, model_file.value)
         normal = [processor.normalize(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
         terminals, bounds = memo.look_up(pa.array(normal, pa.string()))
         tokens, scores = (row_sums(field.to_numpy(), bounds) for field in terminals.flatten())
@@ -138,7 +138,6 @@ def _terminals(model: UnigramModel, distinct: pa.Array) -> pa.Array:
     return struct_of(tokens=found[:, 1].astype(np.int64), score=found[:, 0])
 
 
-@lru_cache(maxsize=1)
 def _counter(
     model_file: bytes,
 ) -> tuple[sentencepiece.SentencePieceProcessor, pre_tokens.PreTokenMemo]:

@@ -5,6 +5,7 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,13 @@ from fieldops.sources.scratch import scratch_folder
 # Array code needs some tens of bytes per character, and is fastest while that fits the CPU's cache.
 SLICE_BYTES = 1 << 18
 
+Built = TypeVar("Built")
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = "fieldops-modules.zip"
 _shipping = threading.Lock()
+# What a worker process keeps between tasks: for one module, a file and what was built from it.
+_kept: dict[str, tuple[bytes, object]] = {}
 
 
 def valid_text(text: Column | str = "text") -> Column:
@@ -57,13 +62,15 @@ def batch_function(
     arrow_type = to_arrow_type(result_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
+        _make_room_for(function)
         parts = [
             pa.array(function(*(column[rows] for column in columns)), arrow_type)
             for rows in slices(columns[0], slice_bytes)
         ]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
-    return F.arrow_udf(apply, result_type)
+    # Otherwise a filter on the result would compute it a second time, in a second worker process.
+    return F.arrow_udf(apply, result_type).asNondeterministic()
 
 
 def map_batches(
@@ -74,6 +81,7 @@ def map_batches(
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _make_room_for(function)
         for columns in function(batches):
             yield pa.record_batch(list(map(pa.array, columns, arrow_schema.types)), arrow_schema)
 
@@ -88,6 +96,7 @@ def map_groups(
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def apply(group: pa.Table) -> pa.Table:
+        _make_room_for(function)
         return pa.table(function(group), schema=arrow_schema)
 
     return rows.groupBy(key).applyInArrow(apply, schema)
@@ -97,6 +106,19 @@ def struct_of(**fields: pa.Array | np.ndarray | list) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(map(pa.array, fields.values())), list(fields))
 
 
+def kept_between_tasks(build: Callable[[bytes], Built], file: bytes) -> Built:
+    """``build(file)``, made once in a worker process and kept until another operator runs there."""
+    if _kept.get(build.__module__, (None,))[0] != file:
+        _kept[build.__module__] = file, build(file)
+    return _kept[build.__module__][1]
+
+
+def _make_room_for(function: Callable) -> None:
+    if _kept and function.__module__ not in _kept:
+        _kept.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so it need not be installed."""
     context = spark.sparkContext

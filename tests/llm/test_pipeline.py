@@ -74,3 +74,8 @@ def test_a_run_packs_what_the_stages_kept(spark, location):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_bears_an_empty_input(spark, location, name, stage):
     assert stage(spark, corpus(spark, []), location).collect() == []
+
+
+def test_a_filter_on_the_cuts_does_not_compute_them_twice(spark, location, capsys):
+    corpus_pipeline.cut_repeated_passages(spark, corpus(spark, PLANTED.items()), location).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

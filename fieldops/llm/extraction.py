@@ -9,6 +9,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable
 from difflib import SequenceMatcher
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -95,7 +96,10 @@ def sample_pages(pages: DataFrame, size: int, by: str = "*") -> DataFrame:
 
 
 def block_features(page: Page) -> list[list[str]]:
-    """The names of the features that each block has."""
+    """The names of the features that each block has.
+
+    A trait is weighed apart in furniture, in content and elsewhere: prose is no merit in an advert.
+    """
     around = _surroundings(page)
     prose = Counter()
     for block in page.blocks:
@@ -118,11 +122,13 @@ def block_features(page: Page) -> list[list[str]]:
             "last": number == len(page.blocks) - 1,
         }
 
-    return [
-        sorted(around[block.element])
-        + [f"{k}={v}" for k, v in (in_page(n, block) | _of_text(block, page.title)).items()]
-        for n, block in enumerate(page.blocks)
-    ]
+    def described(number: int, block: Block) -> list[str]:
+        context = around[block.element]
+        zone = next((zone for zone in (_IN_FURNITURE, _IN_CONTENT) if zone in context), "unmarked")
+        traits = in_page(number, block) | _of_text(block, page.title)
+        return [*sorted(context), *(f"{zone} {name}={value}" for name, value in traits.items())]
+
+    return [described(number, block) for number, block in enumerate(page.blocks)]
 
 
 def _with_text(pages: DataFrame, name: str, text_of: Callable[[Page], str | None]) -> DataFrame:
@@ -150,7 +156,7 @@ def _surroundings(page: Page) -> dict[Element, frozenset[str]]:
 
     All parts but the content are also furniture, and nothing in furniture is content.
     """
-    around = {None: frozenset()}
+    around, wrappers = {None: frozenset()}, _wrappers(page)
     for element in page.elements:
         context, parts = around[element.parent], element.parts
         if "in=article" in context:
@@ -158,6 +164,8 @@ def _surroundings(page: Page) -> dict[Element, frozenset[str]]:
         wraps_page = element.first == 0 and element.stop == len(page.blocks)
         if element.tag in ("html", "body") or (wraps_page and element.tag in ("div", "form")):
             parts = frozenset()
+        elif element in wrappers:
+            parts &= {"content"}
         context |= {f"in={element.tag}", *(f"part={part}" for part in parts)}
         if _IN_FURNITURE in context or parts - {"content"}:
             context = context - {_IN_CONTENT} | {_IN_FURNITURE}
@@ -165,6 +173,23 @@ def _surroundings(page: Page) -> dict[Element, frozenset[str]]:
     return around
 
 
+def _wrappers(page: Page) -> set[Element]:
+    """The longest headlined ``<article>``, or else ``<main>``, and its ancestors.
+
+    A class such as "content-sidebar-wrap" or "comments-open" does not make furniture of these.
+    """
+    chars = list(accumulate((len(block.text) for block in page.blocks), initial=0))
+    h1s = list(accumulate((block.element.tag == "h1" for block in page.blocks), initial=0))
+    articles = [e for e in page.elements if e.tag == "article" and h1s[e.first] < h1s[e.stop]]
+    marked = articles or [element for element in page.elements if element.tag == "main"]
+    element = max(marked, key=lambda found: chars[found.stop] - chars[found.first], default=None)
+    wrappers = set()
+    while element:
+        wrappers.add(element)
+        element = element.parent
+    return wrappers
+
+
 def _labels(page: Page, main_text: str) -> list[bool]:
     """Align the blocks with the lines of the main text."""
     lines = [" ".join(line.split()) for line in main_text.split("\n")]

@@ -136,6 +136,13 @@ def test_odd_pages_have_defined_texts(spark, model):
     assert [row.text for row in rows] == [*expected.values(), text]
 
 
+def test_misleading_classes_around_the_article_do_not_hide_it(spark, model):
+    html, text = made_up_page(1)
+    wrapped = html.replace("<article>", '<div id="sidebar-layout"><article class="comments-open">')
+    given = pages(spark, [(1, "", wrapped.replace("</article>", "</article></div>"))])
+    assert extraction.extract_main_text(given, model).first().text == text
+
+
 def test_markup_labels_only_the_pages_that_have_it(spark):
     (marked, text), (plain, _) = made_up_page(1), made_up_page(2)
     given = pages(spark, [(1, "", marked), (2, "", plain), (3, "", None)])

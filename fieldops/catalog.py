@@ -6,8 +6,15 @@ the rows of their namesakes in ``operators.semantic``. A dimension may grow larg
 published, so facts are always reduced per key before the join.
 """
 
+import io
 from collections.abc import Sequence
 
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from fieldops.sources import files
+from fieldops.sources.commits import ROWS, StoredTable
 from fieldops.sources.tables import Tables
 
 _LIVE_ROWS = """
@@ -105,6 +112,15 @@ REPEAT_FAULT_RATE = f"""
 """
 
 
+def declare_columns(table: StoredTable, schema: StructType) -> None:
+    """Give SQL a lasting file to learn the columns from, not one that a load may be replacing."""
+    path = f"{table.path}/{ROWS}/_common_metadata"
+    if not files.exists(table.spark, path):
+        footer = io.BytesIO()
+        pq.write_metadata(to_arrow_schema(schema), footer)
+        files.write_bytes(table.spark, path, footer.getvalue())
+
+
 def table_sql(tables: Tables, name: str) -> str:
     """A query for the rows that a table has at the time of reading."""
     root = f"{tables.qualified_location}/{name}".replace("`", "``")

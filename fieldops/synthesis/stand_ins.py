@@ -13,7 +13,7 @@ from fieldops.sources.schemas import DIMENSIONS, key_of
 from fieldops.sources.tables import Tables
 from fieldops.synthesis import tables as make
 from fieldops.synthesis.parents import DateKeys, StoredKeys, assign_either
-from fieldops.warehouse import Warehouse
+from fieldops.warehouse import Warehouse, side_by_side
 
 
 class _RealStar(Tables):
@@ -33,8 +33,8 @@ class _RealStar(Tables):
         return DateKeys(*self.read("dim_date").agg(F.min("full_date"), F.max("full_date")).first())
 
     def dimensions(self) -> make.Dimensions:
-        keys = map(self.keys, ("dim_customers", "dim_exchanges", "dim_engineers"))
-        return make.Dimensions(*keys, self.days())
+        parents = "dim_customers", "dim_exchanges", "dim_engineers"
+        return make.Dimensions(*side_by_side(self.spark, self.keys, parents), self.days())
 
 
 def synth_star_schema(

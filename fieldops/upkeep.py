@@ -42,7 +42,7 @@ class FedFact:
     def load(self) -> str | None:
         """Names the full load that the rows stem from, or None if the warehouse has had none."""
         if self.table.exists:
-            return self.table.notes["load"]
+            return self.table.notes.get("load")
         delivered = self.warehouse.has(self.name)
         return self.warehouse.signature(self.warehouse.folders(self.name)) if delivered else None
 

@@ -183,6 +183,8 @@ class Warehouse(Tables):
 
     def commit(self, name: str, staged: StoredTable, free_of_copies: bool = False) -> StoredTable:
         """Make a table's staged rows live, and record if no id occurs twice in them."""
+        if name in STAR:
+            catalog.declare_columns(staged, STAR[name])
         vouch = free_of_copies and name in FACTS
         signature = self.signature(staged.folders()) if vouch else None
         committed = staged.noting(files_free_of_copies=signature).commit()

@@ -125,6 +125,18 @@ def test_catalog_views_follow_reloads_that_another_session_makes(spark, tmp_path
         assert publisher.sql(total).first()[0] == loader.sql(total).first()[0] == orders
 
 
+def test_sql_reads_nothing_of_a_slot_that_is_being_replaced(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    orders = Tables(spark, delivery(tmp_path / "source", orders=4)).read("fact_orders")
+    warehouse.store("fact_orders", orders)
+    (superseded,) = warehouse.folders("fact_orders")
+    warehouse.store("fact_orders", orders.limit(3))
+    for file in Path(superseded).glob("part-*"):
+        file.write_bytes(b"half written")
+
+    assert spark.sql(catalog.table_sql(warehouse, "fact_orders")).count() == 3
+
+
 def test_a_view_of_delivered_files_follows_the_first_load_over_them(spark, tmp_path):
     warehouse = Warehouse(spark, delivery(tmp_path / "warehouse", orders=2))
     warehouse.publish("vw_sla_compliance")

@@ -4,6 +4,7 @@ from fieldops.operators.device_reports import parse_reports
 from fieldops.plans.fact_builds import build_fact_engineer_visits
 from fieldops.sources.literals import literal_frame
 from fieldops.sources.schemas import FEEDS
+from fieldops.sources.tables import Tables
 from tests.brute_force import parse_report, verdict_of
 from tests.support import assert_same_rows, write_tables
 
@@ -98,5 +99,5 @@ def test_a_bad_correction_is_quarantined_and_hides_nothing(spark, tmp_path):
     visits = build_fact_engineer_visits(spark, source, output)
 
     assert_same_rows(visits, [("V1", "O1", None, None, 20260105, None, None, 9, None)])
-    quarantine = spark.read.parquet(f"{output}/visit_quarantine.parquet")
+    quarantine = Tables(spark, output).read("visit_quarantine")
     assert_same_rows(quarantine, [(3, NOON, "bad_travel", "V1", bad)])

@@ -75,10 +75,10 @@ def remove_repeated_passages(
     # Only the texts that have repeated chunks are handed to Python.
     content = F.when(F.isnotnull("ends"), _content(F.col("row")))
     result = batch_function(documents.sparkSession, cut, _RESULT)(content, "ends")
-    result = result.withField("text", F.coalesce(result["text"], "row.text"))
     name = unused_name(documents, "_cut")
     rows = keyed.join(ends, _TEXT, "left").select("row.*", result.alias(name))
-    return with_fields(rows, F.col(name)).drop(name)
+    whole = F.col(name).withField("text", F.coalesce(f"{name}.text", "text"))
+    return with_fields(rows, whole).drop(name)
 
 
 def chunk_ends(content: bytes, horizon: int = HORIZON) -> np.ndarray:

@@ -78,4 +78,4 @@ def test_a_stage_bears_an_empty_input(spark, location, name, stage):
 
 def test_a_filter_on_the_cuts_does_not_compute_them_twice(spark, location, capsys):
     corpus_pipeline.cut_repeated_passages(spark, corpus(spark, PLANTED.items()), location).explain()
-    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert capsys.readouterr().out.count("apply(") == 1

@@ -21,9 +21,13 @@ _POOL_DAY = [*POOL, "scheduled_date_id"]
 
 # Travel times outside this range are placeholders, not journeys.
 PLAUSIBLE_TRAVEL_MINUTES = (1, 480)
-# What the last place in a day's rota adds to the cost of choosing an engineer, where the pool's
-# mean travel time costs 1. It spreads the work among colleagues who are nearly equally good.
-ROTA_WEIGHT = 0.75
+# The cost of choosing an engineer is their travel time, where the pool's mean is 1, and these parts
+# for their usual workload and for not having their turn on the day's rota. The rota spreads the
+# work among colleagues who are nearly equally good, and outweighs the workload so that an idle
+# colleague is not chosen every day.
+LOAD_WEIGHT = 0.1
+ROTA_WEIGHT = 0.45
+_TURNS_PER_VISIT = 6
 _SEATS_PER_STRETCH = 4096
 
 
@@ -140,7 +144,7 @@ def _roster(engineers: DataFrame, diaries: DataFrame) -> DataFrame:
         *POOL,
         "seat",
         F.coalesce("travel", "pool_travel").alias("expected_travel_minutes"),
-        (relative("travel") + relative("load")).alias("cost"),
+        (relative("travel") + LOAD_WEIGHT * relative("load")).alias("cost"),
     )
 
 
@@ -158,12 +162,13 @@ def _demand(diaries: DataFrame, roster: DataFrame) -> DataFrame:
 def _offers(demand: DataFrame, roster: DataFrame, diaries: DataFrame) -> DataFrame:
     """Every colleague who has time, numbered by cost within the slot that they have ``free``.
 
-    Each day's rota starts at another seat, and a later turn on it adds to the cost. The seats are
-    listed in two steps, so that a very large pool's are spread over tasks.
+    Each day's rota starts at another seat, and the cost rises over the first few turns. The seats
+    are listed in two steps, so that a very large pool's are spread over tasks.
     """
     first, last = F.col("first"), F.col("seats") - 1
     steps = F.sequence(first, F.least(first + _SEATS_PER_STRETCH - 1, last))
     start = F.pmod(F.xxhash64(*_POOL_DAY), "seats")
+    out_of_turn = F.least(F.col("step") / (F.col("moves") * _TURNS_PER_VISIT), F.lit(1.0))
     asked = (
         demand.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_SEATS_PER_STRETCH))))
         .repartition(shuffle_partitions(demand), *_POOL_DAY, "first")
@@ -171,7 +176,7 @@ def _offers(demand: DataFrame, roster: DataFrame, diaries: DataFrame) -> DataFra
         .select(
             *_POOL_DAY,
             (F.pmod(start + F.col("step"), "seats") + 1).alias("seat"),
-            (ROTA_WEIGHT * F.col("step") / F.col("seats")).alias("turn_cost"),
+            (ROTA_WEIGHT * out_of_turn).alias("turn_cost"),
         )
     )
     # Every seat exists. The join is a left one so that Spark, which cannot foresee how many rows

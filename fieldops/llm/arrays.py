@@ -32,6 +32,12 @@ def row_numbers(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def joined_ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its stop, one range after another."""
+    bounds = bounds_of(stops - starts)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], stops - starts)
+
+
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Each row's own sum, so that not even its rounding depends on the rest of the batch."""
     sums = np.zeros(len(bounds) - 1, np.result_type(values, np.int64))

@@ -4,6 +4,9 @@ An item with a budget of k edits is split into k + 1 pieces, of which any match
 intact. Documents are searched for exact pieces, and the words around each hit are verified with
 Myers' bit-parallel edit distance (1999). Edits are counted in words, and case, punctuation and
 spacing are ignored.
+
+Items often share a piece, such as a prompt's opening words. So hits and items are not paired until
+a count of missing words has ruled out the items that cannot be within their budgets.
 """
 
 import unicodedata
@@ -26,6 +29,7 @@ BLOCK_CHARS = 1 << 24
 
 _ITEMS_PER_BATCH = 1024
 _FILTER_BITS = 22
+_COUNTED_NGRAMS = 2
 _LEAKS = "array<struct<item_id: bigint, edits: int>>"
 
 
@@ -129,31 +133,70 @@ class PieceIndex:
     def search(self, texts: list[str]) -> list[list[tuple[int | None, int]]]:
         """For each text, the items within their budgets and their distances."""
         words = _words(texts)
+        places, hashes = self._piece_hits(words.hashes)
+        hit_bounds = np.searchsorted(places, words.bounds)
         leaks = [[] for _ in texts]
-        for (row, item), origins in self._piece_hits(words).items():
-            document = words.hashes[words.bounds[row] : words.bounds[row + 1]]
+        for row in np.flatnonzero(np.diff(hit_bounds)):
+            start, stop = words.bounds[row : row + 2]
+            document, hits = words.hashes[start:stop], slice(*hit_bounds[row : row + 2])
+            leaks[row] += self._verified(document, places[hits] - start, hashes[hits])
+        return leaks
+
+    def _piece_hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places, in order, where some item's piece begins, and the hashes of those pieces."""
+        places, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        for _, ngrams in self._ngrams(words):
+            found = np.flatnonzero(self._may_be_piece[arrays.buckets_of(ngrams, _FILTER_BITS)])
+            found = found[np.less(*self._pieces_with(ngrams[found]))]
+            places.append(found)
+            hashes.append(ngrams[found])
+        places, hashes = np.concatenate(places), np.concatenate(hashes)
+        order = np.argsort(places)
+        return places[order], hashes[order]
+
+    def _verified(
+        self, document: np.ndarray, places: np.ndarray, hashes: np.ndarray
+    ) -> Iterator[tuple[int | None, int]]:
+        """The items that one document holds, measured around its hits of their pieces."""
+        places_of, pieces_of = defaultdict(list), defaultdict(list)
+        for place, piece_hash in zip(places.tolist(), hashes.tolist(), strict=True):
+            places_of[piece_hash].append(place)
+        pieces = arrays.joined_ranges(*self._pieces_with(np.unique(hashes)))
+        items, item_of = np.unique(self._owners[pieces], return_inverse=True)
+        for piece in pieces[self._may_be_in(document, items)[item_of]]:
+            pieces_of[self._owners[piece]].append((int(self._hashes[piece]), self._starts[piece]))
+
+        for item, own in pieces_of.items():
+            origins = {at - start for piece_hash, start in own for at in places_of[piece_hash]}
             pattern = self._words[self._bounds[item] : self._bounds[item + 1]].tolist()
             budget = int(self._budgets[item])
             windows = _windows(origins, budget, len(pattern) + budget)
             edits = min(myers_distance(pattern, document[window].tolist()) for window in windows)
             if edits <= budget:
-                leaks[row].append((self._ids[item], edits))
-        return leaks
-
-    def _piece_hits(self, words: arrays.Words) -> dict[tuple[int, int], set[int]]:
-        """For each (text, item), the places where the item would begin, by its exact pieces."""
-        origins = defaultdict(set)
-        for _, hashes in self._ngrams(words.hashes):
-            places = np.flatnonzero(self._may_be_piece[arrays.buckets_of(hashes, _FILTER_BITS)])
-            firsts = np.searchsorted(self._hashes, hashes[places], side="left")
-            hits = arrays.bounds_of(np.searchsorted(self._hashes, hashes[places], "right") - firsts)
-            hit = arrays.row_numbers(hits)
-            places, pieces = places[hit], firsts[hit] + np.arange(len(hit)) - hits[hit]
-            rows = np.searchsorted(words.bounds, places, side="right") - 1
-            begins = places - words.bounds[rows] - self._starts[pieces]
-            for row, item, begin in np.stack([rows, self._owners[pieces], begins], axis=1).tolist():
-                origins[row, item].add(begin)
-        return origins
+                yield self._ids[item], edits
+
+    def _may_be_in(self, document: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """An edit spoils at most n of an item's n-grams, so a text that lacks more cannot hold it.
+
+        N-grams that share a bucket only let an item through to be measured.
+        """
+        starts, stops = self._bounds[items], self._bounds[items + 1]
+        words = self._words[arrays.joined_ranges(starts, stops)]
+        owners = np.repeat(np.arange(len(items)), stops - starts)
+        bits = min(len(document).bit_length() + 5, _FILTER_BITS + 4)
+        possible = np.ones(len(items), bool)
+        ngrams = (arrays.ngram_hashes(side, _COUNTED_NGRAMS) for side in (words, document))
+        for length, (wanted, offered) in enumerate(zip(*ngrams, strict=True), 1):
+            is_absent = np.ones(1 << bits, bool)
+            is_absent[arrays.buckets_of(offered, bits)] = False
+            firsts, lasts = owners[: len(wanted)], owners[length - 1 :]
+            lacking = firsts[is_absent[arrays.buckets_of(wanted, bits)] & (firsts == lasts)]
+            possible &= np.bincount(lacking, minlength=len(items)) <= length * self._budgets[items]
+        return possible
+
+    def _pieces_with(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each hash, the range of the pieces that have it."""
+        return self._hashes.searchsorted(hashes, "left"), self._hashes.searchsorted(hashes, "right")
 
     def _ngrams(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         every = enumerate(arrays.ngram_hashes(words, max(self._lengths, default=1)), 1)

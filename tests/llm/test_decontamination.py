@@ -52,6 +52,22 @@ def test_the_search_misses_nothing_that_comparing_everything_finds(error_rate):
         assert sorted(found) == [(n, d) for n, d in distances if d <= error_rate * len(items[n])]
 
 
+def test_a_prompt_that_all_items_share_does_not_have_them_all_measured(monkeypatch):
+    prompt, measured = prose("prompt", 10), set()
+    items = [(n, f"{prompt} {prose(n, 25)}") for n in range(2000)]
+    quiz = " ".join(f"{prompt} {prose(f'own {n}', 20)}" for n in range(150))
+
+    def recording(pattern, text):
+        measured.add(tuple(pattern))
+        return myers_distance(pattern, text)
+
+    monkeypatch.setattr(decontamination, "myers_distance", recording)
+    found = PieceIndex(items, 0.2, min_words=8).search([quiz, prompt, f"{quiz} {items[7][1]}"])
+
+    assert found == [[], [], [(7, 0)]]
+    assert len(measured) < 5
+
+
 @pytest.mark.parametrize("block_chars", [decontamination.BLOCK_CHARS, 150])
 def test_edited_items_are_found_within_their_budget_only(spark, monkeypatch, block_chars):
     monkeypatch.setattr(decontamination, "BLOCK_CHARS", block_chars)

@@ -81,14 +81,15 @@ def train_quality_model(
     ignored, an id with several labels gets their mean, and repeated rows count once. Without
     examples every score is 0.5. The model does not depend on how the input is partitioned.
     """
-    examples = materialize(_examples(documents, labels, max_examples))
+    chosen = materialize(_chosen_labels(documents, labels, max_examples))
+    examples = materialize(_examples(documents, chosen))
     size = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = size // SHARD_BYTES + 1
     sharded = examples.withColumn("shard", F.pmod("draw", F.lit(shards)))
     state = np.zeros((2, (1 << hash_bits) + 1))
     for _ in range(_MIXINGS):
         state = state + _total_change(sharded, state, optimiser, hash_bits) / shards
-    release(examples)
+    release(chosen, examples)
     return QualityModel(optimiser.weights(state).astype(np.float32), hash_bits)
 
 
@@ -119,8 +120,8 @@ def keep_good_documents(
     return scored.where(F.col("predicted") == 1).select("row.*")
 
 
-def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    chosen = (
+def _chosen_labels(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    return (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
@@ -128,9 +129,12 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
+
+
+def _examples(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     return (
         documents.select("doc_id", "text")
-        .join(F.broadcast(materialize(chosen)), "doc_id")
+        .join(F.broadcast(chosen), "doc_id")
         .select(F.xxhash64("doc_id", "text").alias("draw"), valid_text().alias("text"), "label")
         .distinct()
     )

@@ -1,8 +1,9 @@
 """Removing passages that earlier documents already have, by content-defined chunking.
 
-A gear hash rolls over each text, and a chunk ends wherever it is the lowest within a horizon on
-both sides (Bjørner, Blass and Gurevich, 2010). A cut depends on nothing further away, so an
-insertion disturbs only the chunks next to it. Chunks are then de-duplicated by their digests.
+A gear hash rolls over each text, and in every window of words the one that begins at the lowest
+hash begins a chunk (winnowing: Schleimer, Wilkerson and Aiken, 2003). A cut depends on nothing
+further away, so an insertion disturbs only the chunks next to it, and no window is without one.
+Chunks are then de-duplicated by their digests.
 
 A run of repeated chunks stops short of the passage's true ends, which lie inside the chunks on
 either side. So each end of a run is followed, byte by byte, along the text that had it first.
@@ -24,13 +25,15 @@ from fieldops.operators.joins import look_up
 from fieldops.sources.scratch import materialize, release, transient_shuffles
 
 MIN_WORDS = 50
-HORIZON = 20
+WINDOW = 16
 
 # A 16-bit gear hash shifts each byte's entry out again after 16 more bytes.
 _GEAR = arrays.scramble(np.arange(256)).astype(np.uint16)
 _GEAR_WINDOW = 16
-# How far, in horizons, the end of a run is followed. Hardly any chunk of prose is as long.
-_REACH = 12
+# At most so many words of a passage begin at a hash that still depends on the text before it.
+_UNSETTLED_WORDS = _GEAR_WINDOW // 2
+_AS_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+_PLACE = ["start", "stop", "reach_before", "reach_after"]
 _TEXT = ["owner", "version"]
 _END = ["digest", "is_head"]
 _RESULT = """text string, removed_chars bigint,
@@ -39,7 +42,7 @@ _WORD = re.compile(rb"\S+")
 
 
 def remove_repeated_passages(
-    documents: DataFrame, min_words: int = MIN_WORDS, horizon: int = HORIZON
+    documents: DataFrame, min_words: int = MIN_WORDS, window: int = WINDOW
 ) -> DataFrame:
     """Cut from ``text`` each stretch of ``min_words`` or more that documents with smaller ids have.
 
@@ -47,21 +50,24 @@ def remove_repeated_passages(
     cut, with the white space after them. Adds ``removed_chars``, ``removed_spans`` (code points of
     the old text, ``stop`` excluded) and the ``source_ids`` that first had those spans' ends.
 
-    Chunks average twice ``horizon`` bytes. A passage is found if it holds a whole one, as 50 words
-    of prose all but always do; a short phrase said over and over may not.
+    Chunks have from half a ``window`` of words to a whole one. Any passage of ``2 * window + 8``
+    words holds a whole chunk, however short or repetitive its words are. A line break or a tab
+    matches a space, so a passage that is wrapped anew is still found.
 
     A null text stays null. Rows with the same id, or none, do not count as earlier than each
     other, so what one document repeats within itself stays.
     """
+    if window < 2 or min_words < 2 * window + _UNSETTLED_WORDS:
+        raise ValueError("window must be at least 2, and min_words at least 2 * window + 8.")
     keyed = documents.select(
         id_order().alias("owner"), text_version().alias("version"), F.struct("*").alias("row")
     )
     with transient_shuffles(documents.sparkSession):
-        shared = _shared_chunks(_chunks(keyed, horizon))
+        shared = _shared_chunks(_chunks(keyed, window))
         run_ends = materialize(_run_ends(shared))
-        wanted = materialize(_first_occurrences(shared, run_ends))
+        wanted = materialize(_original_occurrences(shared, run_ends))
     release(shared)
-    beside = _surroundings(keyed.join(wanted, _TEXT), _REACH * horizon)
+    beside = _surroundings(keyed.join(wanted, _TEXT))
     ends = (
         look_up(run_ends, beside, _END, row_id=[*_TEXT, "at"])
         .groupBy(_TEXT)
@@ -70,7 +76,7 @@ def remove_repeated_passages(
 
     def cut(contents: pa.Array, found: pa.Array) -> list[tuple]:
         rows = zip(contents.to_pylist(), found.to_pylist(), strict=True)
-        return [_cut(content, own or [], min_words) for content, own in rows]
+        return [_cut(content or b"", own or [], min_words) for content, own in rows]
 
     # Only the texts that have repeated chunks are handed to Python.
     content = F.when(F.isnotnull("ends"), _content(F.col("row")))
@@ -81,44 +87,66 @@ def remove_repeated_passages(
     return with_fields(rows, whole).drop(name)
 
 
-def chunk_ends(content: bytes, horizon: int = HORIZON) -> np.ndarray:
-    """Where the chunks of a text end. All but the first and last are longer than the horizon."""
-    hashes = _GEAR.take(np.frombuffer(content, np.uint8))
-    # hash = (hash << 1) + gear[byte] at every place at once, by doubling the bytes covered.
-    covered = 1
+def chunk_places(content: bytes, window: int = WINDOW) -> np.ndarray:
+    """Four rows: where the chunks start and stop, and how many bytes before and after each a
+    passage can reach without holding another chunk. Words must be parted by spaces.
+
+    A chunk that would be under half a window long overlaps its neighbour instead, since a few words
+    would match other texts by chance. A text shorter than that has no chunk.
+    """
+    data = np.frombuffer(content, np.uint8)
+    begins_word = data != ord(" ")
+    begins_word[1:] &= data[:-1] == ord(" ")
+    words, shortest = np.flatnonzero(begins_word), window // 2
+    if len(words) < shortest:
+        return np.empty((len(_PLACE), 0), np.int32)
+
+    cuts = _lowest_in_windows(_gear_hashes(data)[words], window)
+    firsts = np.unique(np.minimum(np.append(cuts, 0), len(words) - shortest))
+    stops = np.maximum(np.append(firsts[1:], len(words)), firsts + shortest)
+    reach = window + _UNSETTLED_WORDS
+    bounds = [firsts - reach, firsts, stops, stops + reach]
+    before, start, stop, after = np.append(words, len(content)).take(bounds, mode="clip")
+    return np.array([start, stop, start - before, after - stop], np.int32)
+
+
+def _gear_hashes(data: np.ndarray) -> np.ndarray:
+    """``hash = (hash << 1) + gear[byte]`` at every place at once, by doubling the bytes covered."""
+    hashes, covered = _GEAR.take(data), 1
     while covered < _GEAR_WINDOW:
         hashes[covered:] += hashes[:-covered] << covered
         covered *= 2
+    return hashes
+
 
-    margin = np.full(horizon, np.iinfo(np.uint16).max, np.uint16)
-    lowest, covered = np.concatenate([margin, hashes, margin]), 1
-    while covered < horizon:
-        step = min(covered, horizon - covered)
+def _lowest_in_windows(hashes: np.ndarray, window: int) -> np.ndarray:
+    """The place of each window's lowest hash, the first if they tie."""
+    lowest, covered = hashes.astype(np.int64) << 32 | np.arange(len(hashes)), 1
+    while covered < window:
+        step = min(covered, window - covered)
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    is_end = (hashes < lowest[: len(hashes)]) & (hashes <= lowest[horizon + 1 :])
-    is_end[-1:] = True
-    return np.flatnonzero(is_end) + 1
+    return lowest & 0xFFFFFFFF
 
 
 def _content(row: Column) -> Column:
     return valid_text(row["text"]).cast("binary")
 
 
-def _chunks(keyed: DataFrame, horizon: int) -> DataFrame:
+def _chunks(keyed: DataFrame, window: int) -> DataFrame:
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for rows in map(batch.__getitem__, slices(batch["content"])):
-                counts, starts, stops, digests = [], [], [], []
+                places, digests = [], []
                 for content in rows["content"].to_pylist():
-                    cuts = [0, *chunk_ends(content, horizon).tolist()]
-                    counts.append(len(cuts) - 1)
-                    starts += cuts[:-1]
-                    stops += cuts[1:]
-                    digests += [xxh3_64_intdigest(content[a:b]) for a, b in zip(cuts, cuts[1:])]
+                    spaced = content.translate(_AS_SPACES)
+                    places.append(chunk_places(spaced, window))
+                    spans = zip(*places[-1][:2].tolist(), strict=True)
+                    digests += [xxh3_64_intdigest(spaced[start:stop]) for start, stop in spans]
+                counts = [own.shape[1] for own in places]
                 keys = [np.repeat(rows[name].to_numpy(), counts) for name in _TEXT]
-                yield [*keys, starts, stops, np.array(digests, np.uint64).view(np.int64)]
+                yield [*keys, *np.hstack(places), np.array(digests, np.uint64).view(np.int64)]
 
-    schema = "owner bigint, version bigint, start int, stop int, digest bigint"
+    schema = f"owner bigint, version bigint, {' int, '.join(_PLACE)} int, digest bigint"
     return map_batches(keyed.select(*_TEXT, _content(F.col("row")).alias("content")), chunk, schema)
 
 
@@ -140,13 +168,16 @@ def _run_ends(shared: DataFrame) -> DataFrame:
     """The head and the tail of every run of repeated chunks: where it is and the chunk there."""
 
     def ends(chunks: Column, is_head: bool) -> Column:
-        own, neighbours, step = ("start", "stop", -1) if is_head else ("stop", "start", 1)
-
         def is_end(chunk: Column, place: Column) -> Column:
-            return ~chunk[own].eqNullSafe(F.get(chunks, place + step)[neighbours])
+            if is_head:
+                parted = F.get(chunks, place - 1)["stop"] < chunk["start"]
+            else:
+                parted = chunk["stop"] < F.get(chunks, place + 1)["start"]
+            return F.coalesce(parted, F.lit(True))
 
         def described(chunk: Column) -> Column:
-            return chunk.withField("at", chunk[own]).withField("is_head", F.lit(is_head))
+            at = chunk["start" if is_head else "stop"]
+            return chunk.withField("at", at).withField("is_head", F.lit(is_head))
 
         return F.transform(F.filter(chunks, is_end), described)
 
@@ -161,24 +192,29 @@ def _run_ends(shared: DataFrame) -> DataFrame:
     )
 
 
-def _first_occurrences(shared: DataFrame, run_ends: DataFrame) -> DataFrame:
-    """For each text, the chunks that it had first and that end a run somewhere else."""
-    first = F.min(F.struct(*_TEXT, "start", "stop")).alias("first")
+def _original_occurrences(shared: DataFrame, run_ends: DataFrame) -> DataFrame:
+    """For each text, the chunks that it had first and that end a run somewhere else.
+
+    A refrain has the same chunk many times. The last has most of it before, and the first after.
+    """
+    place = F.struct(*_TEXT, *_PLACE)
+    chosen = F.when(F.col("is_head"), F.col("last")).otherwise(F.col("first"))
     return (
         shared.where(F.col("owner") == F.col("source"))
         .groupBy("digest")
-        .agg(first)
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .join(run_ends.select(_END).distinct(), "digest")
-        .groupBy("first.owner", "first.version")
-        .agg(F.collect_list(F.struct(*_END, "first.start", "first.stop")).alias("wanted"))
+        .select(*_END, *(chosen[name].alias(name) for name in [*_TEXT, *_PLACE]))
+        .groupBy(_TEXT)
+        .agg(F.collect_list(F.struct(*_END, *_PLACE)).alias("wanted"))
     )
 
 
-def _surroundings(originals: DataFrame, reach: int) -> DataFrame:
+def _surroundings(originals: DataFrame) -> DataFrame:
     """The bytes ``beside`` each wanted chunk: before the head of a run, after its tail."""
 
     def beside(content: Column, chunk: Column) -> Column:
-        length = F.when(chunk.is_head, F.least(chunk.start, F.lit(reach))).otherwise(reach)
+        length = F.when(chunk.is_head, chunk.reach_before).otherwise(chunk.reach_after)
         skipped = F.when(chunk.is_head, chunk.start - length).otherwise(chunk.stop)
         found = F.substring(content, skipped + 1, length).alias("beside")
         return F.struct(*(chunk[name].alias(name) for name in _END), found)
@@ -194,7 +230,7 @@ def _surroundings(originals: DataFrame, reach: int) -> DataFrame:
 def _cut(content: bytes, ends: list[dict], min_words: int) -> tuple:
     """The text without its long repeated stretches, and what was removed."""
     kept, spans, sources, done, characters = [], [], set(), 0, 0
-    for start, stop, its_sources in _stretches(content, ends):
+    for start, stop, its_sources in _stretches(content.translate(_AS_SPACES), ends):
         # One byte more on each side shows whether the outermost words are whole.
         words = [word.span() for word in _WORD.finditer(content, max(start - 1, 0), stop + 1)]
         words = [(begin, end) for begin, end in words if start <= begin and end <= stop]
@@ -219,6 +255,9 @@ def _stretches(content: bytes, ends: list[dict]) -> list[tuple[int, int, set[int
         after = content[tail["at"] : tail["at"] + len(tail["beside"])]
         start = head["at"] - _agreement(before[::-1], head["beside"][::-1])
         stop = tail["at"] + _agreement(after, tail["beside"])
+        inside = content[start:stop]
+        start -= _refrain(inside, content[max(start - len(inside), 0) : start][::-1])
+        stop += _refrain(inside[::-1], content[stop : stop + len(inside)])
         sources = {head["source"], tail["source"]}
         while grown and grown[-1][1] >= start:
             earlier_start, earlier_stop, earlier_sources = grown.pop()
@@ -229,7 +268,17 @@ def _stretches(content: bytes, ends: list[dict]) -> list[tuple[int, int, set[int
     return grown
 
 
+def _refrain(inward: bytes, outward: bytes) -> int:
+    """How far past a stretch's end a phrase goes on that fills the nearer half of the stretch.
+
+    Its source can have been met a few repeats out of step. Both texts are read away from that end.
+    """
+    period = inward.find(inward[: len(inward) // 2], 1)
+    return _agreement(outward, inward[:period][::-1] + outward) if period > 0 else 0
+
+
 def _agreement(ours: bytes, theirs: bytes) -> int:
-    """The length of the common prefix."""
+    """The length of the common prefix, where a space of ours matches any white space."""
+    theirs = theirs.translate(_AS_SPACES)
     differing = (place for place, (a, b) in enumerate(zip(ours, theirs, strict=False)) if a != b)
     return next(differing, min(len(ours), len(theirs)))

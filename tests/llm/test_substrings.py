@@ -1,11 +1,13 @@
+import random
 import re
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from fieldops.llm import substrings
 from fieldops.llm.queries import texts_without_repeats
-from fieldops.llm.substrings import chunk_ends, remove_repeated_passages
+from fieldops.llm.substrings import chunk_places, remove_repeated_passages
 from tests.llm.support import (
     assert_clashing_columns_intact,
     documents,
@@ -18,8 +20,7 @@ from tests.support import assert_same_rows, read_records
 
 def chunks_of(text: str) -> set[bytes]:
     content = text.encode()
-    ends = chunk_ends(content).tolist()
-    return {content[start:stop] for start, stop in zip([0, *ends], ends, strict=False)}
+    return {content[start:stop] for start, stop in chunk_places(content)[:2].T}
 
 
 def around(seed: int, middle: str) -> str:
@@ -27,19 +28,29 @@ def around(seed: int, middle: str) -> str:
     return f"{prose(seed, 20)} <{seed}> {middle}[{seed}] {prose(-seed, 20)}"
 
 
-@given(st.binary(max_size=300) | st.text("ab ", max_size=300).map(str.encode), st.integers(1, 24))
-def test_cuts_equal_those_of_a_hash_rolled_byte_by_byte(content, horizon):
+@given(st.lists(st.text("abé", min_size=1, max_size=9), max_size=80), st.integers(2, 20))
+def test_chunks_equal_those_of_a_hash_rolled_byte_by_byte(words, window):
+    content = " ".join(words).encode()
     hashes, rolling = [], 0
     for byte in content:
         rolling = ((rolling << 1) + int(substrings._GEAR[byte])) % 2**16
         hashes.append(rolling)
-    lowest = {
-        at + 1
-        for at, own in enumerate(hashes)
-        if own < min(hashes[max(at - horizon, 0) : at], default=2**16 - 1)
-        and own == min(hashes[at : at + horizon + 1])
-    }
-    assert chunk_ends(content, horizon).tolist() == sorted((lowest | {len(content)}) - {0})
+    begins = [word.start() for word in re.finditer(rb"\S+", content)] + [len(content)]
+    windows = (range(first, first + window) for first in range(len(words) - window + 1))
+    cuts = {0} | {min(some, key=lambda word: hashes[begins[word]]) for some in windows}
+    latest = len(words) - window // 2
+    firsts = sorted({min(cut, latest) for cut in cuts if latest >= 0})
+    expected = [
+        [begins[first], begins[max(following, first + window // 2)]]
+        for first, following in zip(firsts, [*firsts[1:], len(words)], strict=False)
+    ]
+    assert chunk_places(content, window)[:2].T.tolist() == expected
+
+
+@given(st.text("ab "), st.lists(st.text("abc", min_size=1), min_size=1), st.text("ab "))
+def test_any_forty_words_hold_a_chunk_that_is_the_same_wherever_they_stand(before, words, after):
+    passage = " ".join((words * 40)[:40]) + " "
+    assert chunks_of(f"{before} {passage}x{after} {prose(0, 8)}") & chunks_of(around(1, passage))
 
 
 def test_an_insertion_changes_only_the_chunks_beside_it():
@@ -64,6 +75,29 @@ def test_exactly_the_long_passages_go_from_all_but_their_first_document(spark, a
     assert (second.removed_chars, second.source_ids) == (len(hot), [100])
 
 
+def test_short_words_long_words_refrains_and_rewrapped_lines_go_too(spark):
+    chance, rows = random.Random(5), []
+    for n in range(100, 500, 2):
+        words = [
+            chance.choices("abcdefghijklmnop", k=50),
+            [chance.randbytes(30).hex() for _ in range(50)],
+            [f"la{n}", "di"] * 25,
+            [f"{n}"] * 50,
+        ][n // 2 % 4]
+        first, wrapped = " ".join(words) + " ", "".join(w + chance.choice(" \n\t") for w in words)
+        rows.append((n, around(n, first), around(n, first)))
+        rows.append((n + 1, around(n + 1, wrapped), around(n + 1, "")))
+
+    cut = remove_repeated_passages(documents(spark, [row[:2] for row in rows])).collect()
+
+    assert_same_rows([row[:2] for row in cut], [(n, expected) for n, _, expected in rows])
+
+
+def test_a_window_too_wide_to_find_every_passage_is_refused(spark):
+    with pytest.raises(ValueError, match="min_words"):
+        remove_repeated_passages(documents(spark, []), min_words=20)
+
+
 def test_odd_rows_stay_unless_an_earlier_document_has_their_text(spark):
     long = prose("long", 60_000)
     stay = [*odd_rows(), (20, f"{prose('within', 80)} " * 3)]

@@ -8,12 +8,16 @@ import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 
 # Kinds of character. Those from DIGIT on make up words, and those from LOWER on are letters.
 SPACE, SYMBOL, DIGIT, MARK, LOWER, UPPER, IDEOGRAPH = range(7)
 
+# Hashing takes about a hundred bytes an item, so a very long text is hashed so many at a time.
+WINDOW = 1 << 19
+
 # Code points of scripts written without spaces: Thai and Lao, kana, and the Han ideographs.
 _UNSPACED = ((0x0E00, 0x0F00), (0x3040, 0x3100), (0x3400, 0xA000), (0x20000, 0x32400))
 _END_OF_MARKS = 0x1F000
@@ -38,6 +42,11 @@ def joined_ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], stops - starts)
 
 
+def windows(length: int, overlap: int) -> Iterator[slice]:
+    """At least one stretch of ``WINDOW`` places, each with ``overlap`` more to look ahead to."""
+    return (slice(start, start + WINDOW + overlap) for start in range(0, max(length, 1), WINDOW))
+
+
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Each row's own sum, so that not even its rounding depends on the rest of the batch."""
     sums = np.zeros(len(bounds) - 1, np.result_type(values, np.int64))
@@ -107,6 +116,21 @@ class Words:
     def of(cls, texts: Sequence[str], symbols: bool) -> "Words":
         """Split texts into words. Unless ``symbols`` are wanted, they part words as spaces do."""
         points, bounds = code_points(texts)
+        spaces = WINDOW + np.flatnonzero(points[WINDOW:] == ord(" "))
+        cuts = np.unique(spaces[spaces.searchsorted(np.arange(WINDOW, len(points), WINDOW))])
+        parts = [
+            cls._among(points[start:stop], bounds - start, symbols)
+            for start, stop in pairwise([0, *cuts, len(points)])
+        ]
+        return cls(
+            np.concatenate([part.hashes for part in parts]),
+            np.concatenate([part.first_kinds for part in parts]),
+            np.concatenate([part.last_kinds for part in parts]),
+            sum(part.bounds for part in parts),
+        )
+
+    @classmethod
+    def _among(cls, points: np.ndarray, bounds: np.ndarray, symbols: bool) -> "Words":
         kinds = character_kinds().take(points)
         classes = np.where(kinds == IDEOGRAPH, kinds, np.minimum(kinds, DIGIT))
         begins = kinds == IDEOGRAPH
@@ -145,6 +169,16 @@ class SparseRows:
         bounds = np.searchsorted(cells, np.arange(height + 1) << column_bits)
         return cls(cells & ((1 << column_bits) - 1), counts.astype(np.float64), bounds)
 
+    def plus(self, other: "SparseRows") -> "SparseRows":
+        """The sum of two matrices of the same height."""
+        rows = np.concatenate([row_numbers(self.bounds), row_numbers(other.bounds)])
+        columns = np.concatenate([self.columns, other.columns])
+        width = columns.max(initial=0) + 1
+        cells, cell_of = np.unique(rows * width + columns, return_inverse=True)
+        values = np.bincount(cell_of, np.concatenate([self.values, other.values]))
+        bounds = np.searchsorted(cells, np.arange(len(self.bounds)) * width)
+        return SparseRows(cells % width, values, bounds)
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return row_sums(weights.take(self.columns) * self.values, self.bounds)
 

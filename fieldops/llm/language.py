@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,11 @@ class LanguageModel:
         """Each text's likeliest language and its posterior probability."""
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        rows, buckets = _ngrams(texts, self.longest_ngram, self.hash_bits)
-        counts = arrays.SparseRows.counting(rows, buckets, len(texts), self.hash_bits)
+        parts = (
+            arrays.SparseRows.counting(rows, buckets, len(texts), self.hash_bits)
+            for rows, buckets in _ngrams(texts, self.longest_ngram, self.hash_bits)
+        )
+        counts = reduce(arrays.SparseRows.plus, parts)
         evidence = np.stack([counts.dot(weights) for weights in self.log_probs], axis=1)
         joint = evidence + self.log_priors
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
@@ -65,8 +69,8 @@ def train_language_model(
             for language in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
                 for rows in slices(texts):
-                    _, buckets = _ngrams(texts[rows].to_pylist(), longest_ngram, hash_bits)
-                    totals[language.as_py()] += np.bincount(buckets.ravel(), minlength=width)
+                    for _, buckets in _ngrams(texts[rows].to_pylist(), longest_ngram, hash_bits):
+                        totals[language.as_py()] += np.bincount(buckets.ravel(), minlength=width)
         for language, total in totals.items():
             seen = np.flatnonzero(total)
             yield [numbers[language] * width + seen, total[seen]]
@@ -97,16 +101,20 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(documents, predicted(valid_text()))
 
 
-def _ngrams(texts: list[str], longest: int, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text that each n-gram start lies in, and a row of buckets for each length of n-gram.
+def _ngrams(
+    texts: list[str], longest: int, hash_bits: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Window by window: the text that each n-gram starts in, and a row of buckets for each length.
 
     Texts are lower-cased, and all but letters and their marks count as spaces. N-grams start at a
     letter or just before one.
     """
     points, bounds = arrays.code_points([text.lower() for text in texts], padding=longest)
-    kinds = arrays.character_kinds().take(points)
-    letters = kinds >= arrays.LOWER
-    starts = np.flatnonzero(letters[:-1] | letters[1:])
-    hashes = arrays.ngram_hashes(np.where(kinds >= arrays.MARK, points, ord(" ")), longest)
-    buckets = np.stack([arrays.buckets_of(found.take(starts), hash_bits) for found in hashes])
-    return arrays.row_numbers(np.searchsorted(starts, bounds)), buckets
+    for window in arrays.windows(len(points), overlap=longest):
+        kinds = arrays.character_kinds().take(points[window])
+        letters = kinds >= arrays.LOWER
+        starts = np.flatnonzero((letters[:-1] | letters[1:])[: arrays.WINDOW])
+        spaced = np.where(kinds >= arrays.MARK, points[window], ord(" "))
+        hashes = arrays.ngram_hashes(spaced, longest)
+        buckets = np.stack([arrays.buckets_of(found.take(starts), hash_bits) for found in hashes])
+        yield arrays.row_numbers(np.searchsorted(starts, bounds - window.start)), buckets

@@ -5,6 +5,7 @@ state, and their changes are averaged (iterative parameter mixing, McDonald et a
 """
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -181,15 +182,19 @@ def _features(texts: list[str], hash_bits: int) -> arrays.SparseRows:
     repeats = (words.hashes[1:] == words.hashes[:-1]) & (owners[1:] == owners[:-1])
     shapes[1:][repeats] = _REPEAT_SHAPE
 
-    rows, buckets = [], []
-    for items in words.hashes, arrays.scramble(shapes):
-        for reach, hashes in enumerate(arrays.ngram_hashes(items, _LONGEST_NGRAM)):
-            within_text = owners[: len(hashes)] == owners[reach:]
-            rows.append(owners[reach:][within_text])
-            buckets.append(arrays.buckets_of(hashes[within_text], hash_bits))
-    counts = arrays.SparseRows.counting(
-        np.concatenate(rows), np.concatenate(buckets), len(texts), hash_bits
-    )
+    def counted(window: slice) -> arrays.SparseRows:
+        own, rows, buckets = owners[window], [], []
+        for items in words.hashes[window], arrays.scramble(shapes[window]):
+            for reach, hashes in enumerate(arrays.ngram_hashes(items, _LONGEST_NGRAM)):
+                wanted = own[: len(hashes)] == own[reach:]
+                wanted[arrays.WINDOW :] = False
+                rows.append(own[reach:][wanted])
+                buckets.append(arrays.buckets_of(hashes[wanted], hash_bits))
+        rows, buckets = np.concatenate(rows), np.concatenate(buckets)
+        return arrays.SparseRows.counting(rows, buckets, len(texts), hash_bits)
+
+    windows = arrays.windows(len(owners), overlap=_LONGEST_NGRAM - 1)
+    counts = reduce(arrays.SparseRows.plus, map(counted, windows))
     totals = np.repeat(arrays.row_sums(counts.values, counts.bounds), np.diff(counts.bounds))
     return replace(counts, values=np.sqrt(counts.values / (totals + _DOUBT_NGRAMS)))
 

@@ -1,12 +1,15 @@
 """Made-up prose and small corpus tables for the tests."""
 
 import random
-from collections.abc import Iterable
+import tracemalloc
+from collections.abc import Callable, Iterable
 from functools import cache
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldops.llm import arrays
 from fieldops.sources.literals import literal_frame
 
 # Names that operators might use for their own working columns, and two that need quoting.
@@ -61,3 +64,21 @@ def with_clashing_columns(rows: DataFrame, *results: str) -> DataFrame:
 
 def assert_clashing_columns_intact(rows: list) -> None:
     assert rows and all(row[name] == "mine" for row in rows for name in CLASHING_NAMES)
+
+
+def in_windows(size: int, work: Callable[[], object]) -> object:
+    """The result of some work if its texts were hashed only so many items at a time."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(arrays, "WINDOW", size)
+        return work()
+
+
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and numpy hold at once for some work."""
+    arrays.character_kinds()
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import astuple
 
 import numpy as np
 import regex
@@ -6,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from fieldops.llm.arrays import SparseRows, Words
+from tests.llm.support import in_windows, peak_bytes, prose
 
 WORD = regex.compile(r"(?V1)\p{Han}|[[\p{L}\p{M}\p{N}]--\p{Han}]+|[^\s\p{L}\p{M}\p{N}]+")
 
@@ -18,6 +20,18 @@ def test_words_have_equal_hashes_just_when_they_are_equal(texts):
     assert len(pairs) == len(dict(pairs)) == len(set(words.hashes))
 
 
+@given(st.lists(st.text("abA1 \n.!éकि漢🙂", max_size=30), max_size=6), st.integers(1, 20))
+def test_words_do_not_depend_on_the_window(texts, window):
+    whole = Words.of(texts, symbols=True)
+    joined = in_windows(window, lambda: Words.of(texts, symbols=True))
+    assert all(map(np.array_equal, astuple(joined), astuple(whole)))
+
+
+def test_the_words_of_a_very_long_text_take_little_memory():
+    text = prose("very long", 10_000) * 100
+    assert peak_bytes(lambda: Words.of([text], symbols=True)) < 16 * len(text)
+
+
 @given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 7))), st.sampled_from([3, 31]))
 def test_sparse_rows_count_and_multiply_as_dense_ones(cells, column_bits):
     rows, columns = np.array(cells, np.int64).reshape(-1, 2).T
@@ -26,3 +40,5 @@ def test_sparse_rows_count_and_multiply_as_dense_ones(cells, column_bits):
         dense[cell] = count
     sparse = SparseRows.counting(rows, columns, 5, column_bits)
     assert sparse.dot(weights).tolist() == (dense @ weights).tolist()
+    halves = (SparseRows.counting(rows[n::2], columns[n::2], 5, column_bits) for n in (0, 1))
+    assert all(map(np.array_equal, astuple(SparseRows.plus(*halves)), astuple(sparse)))

@@ -11,7 +11,9 @@ from fieldops.sources.literals import literal_frame
 from tests.llm.support import (
     assert_clashing_columns_intact,
     documents,
+    in_windows,
     odd_rows,
+    peak_bytes,
     with_clashing_columns,
 )
 from tests.support import read_records
@@ -69,6 +71,15 @@ def test_the_end_of_a_long_text_counts(spark):
     assert trained_on(spark, EXAMPLES).predict([text])[0] == ["de"]
 
 
+def test_windows_bound_the_memory_and_change_no_prediction(spark):
+    model, long = trained_on(spark, EXAMPLES), "die Katze schläft " * 400_000
+    texts = ["", "a", "T-t 42", "     ", "matte", "te ma", "12"]
+    whole = list(map(list, model.predict(texts)))
+    for window in range(1, 12):
+        assert list(map(list, in_windows(window, lambda: model.predict(texts)))) == whole
+    assert peak_bytes(lambda: model.predict([long])) < 20 * len(long)
+
+
 def test_a_tie_goes_to_the_language_that_sorts_first(spark):
     languages, scores = trained_on(spark, [("yy", "same"), ("xx", "same")]).predict(["same"])
     assert (languages[0], scores[0]) == ("xx", 0.5)

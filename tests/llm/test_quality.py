@@ -11,7 +11,9 @@ from fieldops.sources.literals import literal_frame
 from tests.llm.support import (
     assert_clashing_columns_intact,
     documents,
+    in_windows,
     odd_rows,
+    peak_bytes,
     prose,
     with_clashing_columns,
 )
@@ -83,6 +85,14 @@ def test_the_end_of_a_long_text_counts(model):
     assert model.score([prose(1, 20_000) + " " + junk(7) * 5000])[0] < 0.3
 
 
+def test_windows_bound_the_memory_and_change_no_score(model):
+    texts, long = ["", "One", junk(1), junk(2), " ", prose(3, 40)], prose(4, 10_000) * 200
+    whole = model.score(texts).tolist()
+    for window in range(1, 12):
+        assert in_windows(window, lambda: model.score(texts)).tolist() == whole
+    assert peak_bytes(lambda: model.score([long])) < 20 * len(long)
+
+
 def test_shards_learn_the_same_model_however_the_input_is_split(spark, monkeypatch):
     monkeypatch.setattr(quality, "SHARD_BYTES", 15_000)
     one, other = (

@@ -101,10 +101,15 @@ class PrefixTrie:
         self.scored_prefixes = 0
 
     def insert(self, pre_token: str) -> tuple[float, int]:
-        """Add a pre-token, and return the score and token count stored where it ends."""
+        """Add a pre-token, and return the score and token count stored where it ends.
+
+        One too long to share its trie with another is scored to its end, but not stored that far.
+        """
         node = self._root
-        for character in pre_token:
+        for character in pre_token[:_BYTES_PER_TRIE]:
             node = node[-1].get(character) or self._grow(node, character)
+        for character in pre_token[_BYTES_PER_TRIE:]:
+            node = self._grow((*node[:-1], {}), character)
         return node[:2]
 
     def _grow(self, parent: _Node, character: str) -> _Node:

@@ -14,6 +14,7 @@ from tests.llm.support import (
     assert_clashing_columns_intact,
     documents,
     odd_rows,
+    peak_bytes,
     prose,
     with_clashing_columns,
 )
@@ -56,6 +57,12 @@ def test_the_trie_gives_each_word_its_best_segmentation_with_fewest_tokens(words
     assert trie.scored_prefixes == len({w[:n] for w in words for n in range(1, len(w) + 1)})
 
 
+def test_a_very_long_word_is_counted_whole_without_a_node_for_each_character():
+    trie, found = PrefixTrie(UnigramModel(PIECES, byte_fallback=True)), []
+    assert peak_bytes(lambda: found.append(trie.insert("abab" * 25_000))) < 20 << 20
+    assert found == [(25_000 * PIECES["abab"], 25_000)]
+
+
 def test_counts_equal_a_plain_pass_over_each_whole_text(spark, processor):
     model = UnigramModel.of(processor)
     rows = count_tokens(with_clashing_columns(documents(spark, odd_rows()), "n_tokens")).collect()

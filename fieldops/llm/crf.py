@@ -1,6 +1,6 @@
 """A linear-chain conditional random field with two labels, false and true, and named features."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,11 +21,11 @@ class ChainModel:
     weights: dict[str, float]
     transitions: list[list[float]]
 
-    def decode(self, chain: Chain) -> list[bool]:
+    def decode(self, chain: Iterable[Collection[str]]) -> list[bool]:
         """The labels with the highest score together, by Viterbi. Ties go to false."""
         (stay_false, enter), (leave, stay_true) = self.transitions
         if_false = if_true = 0.0
-        was_true = []
+        place, was_true = None, []
         for place, features in enumerate(chain):
             if place:
                 to_false = if_false + stay_false, if_true + leave
@@ -33,7 +33,7 @@ class ChainModel:
                 was_true.append((to_false[1] > to_false[0], to_true[1] > to_true[0]))
                 if_false, if_true = max(to_false), max(to_true)
             if_true += sum(self.weights.get(feature, 0.0) for feature in features)
-        labels = [if_true > if_false] if chain else []
+        labels = [] if place is None else [if_true > if_false]
         for before in reversed(was_true):
             labels.append(before[labels[-1]])
         return labels[::-1]

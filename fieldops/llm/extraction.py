@@ -7,8 +7,9 @@ before, so a short line inside an article stays and a long comment after it goes
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from fieldops.llm.crf import ChainModel, fit_chains
 from fieldops.llm.html_blocks import Block, Element, Page, parse_page
 from fieldops.llm.workers import batch_function, valid_text
-from fieldops.sources.scratch import materialize
+from fieldops.sources.scratch import materialize, release
 
 _WORD_STEPS = (1, 3, 7, 15, 40)
 _SHARE_STEPS = (0.0, 0.1, 0.3, 0.6, 0.9)
@@ -39,7 +40,7 @@ def train_extractor(
 
     def describe(pages: pa.Array, texts: pa.Array) -> list[tuple]:
         parsed = zip(map(parse_page, pages.to_pylist()), texts.to_pylist(), strict=True)
-        return [(block_features(page), _labels(page, text)) for page, text in parsed]
+        return [(list(block_features(page)), _labels(page, text)) for page, text in parsed]
 
     returns = "features array<array<string>>, labels array<boolean>"
     described = batch_function(labelled.sparkSession, describe, returns)
@@ -53,6 +54,7 @@ def train_extractor(
             chains.append(page.features)
             labels.append(page.labels)
             room -= len(page.labels)
+    release(examples)
     return fit_chains(chains, labels)
 
 
@@ -95,8 +97,8 @@ def sample_pages(pages: DataFrame, size: int, by: str = "*") -> DataFrame:
     return sampled.select("row.*")
 
 
-def block_features(page: Page) -> list[list[str]]:
-    """The names of the features that each block has.
+def block_features(page: Page) -> Iterator[list[str]]:
+    """The names of each block's features, made as they are needed: they far outweigh the page.
 
     A trait is weighed apart in furniture, in content and elsewhere: prose is no merit in an advert.
     """
@@ -128,7 +130,7 @@ def block_features(page: Page) -> list[list[str]]:
         traits = in_page(number, block) | _of_text(block, page.title)
         return [*sorted(context), *(f"{zone} {name}={value}" for name, value in traits.items())]
 
-    return [described(number, block) for number, block in enumerate(page.blocks)]
+    return (described(number, block) for number, block in enumerate(page.blocks))
 
 
 def _with_text(pages: DataFrame, name: str, text_of: Callable[[Page], str | None]) -> DataFrame:
@@ -166,13 +168,19 @@ def _surroundings(page: Page) -> dict[Element, frozenset[str]]:
             parts = frozenset()
         elif element in wrappers:
             parts &= {"content"}
-        context |= {f"in={element.tag}", *(f"part={part}" for part in parts)}
-        if _IN_FURNITURE in context or parts - {"content"}:
-            context = context - {_IN_CONTENT} | {_IN_FURNITURE}
-        around[element] = context
+        around[element] = _within(context, element.tag, parts)
     return around
 
 
+@lru_cache(maxsize=4096)
+def _within(context: frozenset[str], tag: str, parts: frozenset[str]) -> frozenset[str]:
+    """The surroundings inside an element, as one set that all elements of its kind share."""
+    context |= {f"in={tag}", *(f"part={part}" for part in parts)}
+    if _IN_FURNITURE in context or parts - {"content"}:
+        return context - {_IN_CONTENT} | {_IN_FURNITURE}
+    return context
+
+
 def _wrappers(page: Page) -> set[Element]:
     """The longest headlined ``<article>``, or else ``<main>``, and its ancestors.
 

@@ -10,7 +10,13 @@ from hypothesis import strategies as st
 from fieldops.llm import crf, extraction
 from fieldops.llm.html_blocks import parse_page
 from fieldops.sources.literals import literal_frame
-from tests.llm.support import assert_clashing_columns_intact, pages, prose, with_clashing_columns
+from tests.llm.support import (
+    assert_clashing_columns_intact,
+    pages,
+    peak_bytes,
+    prose,
+    with_clashing_columns,
+)
 
 CHAINS = [[["a"], ["a", "b"], [], ["b"]], [], [["b"]], [["a"], ["b"]]]
 LABELS = [[True, True, False, False], [], [False], [True, False]]
@@ -111,7 +117,12 @@ def test_leaf_blocks(html, blocks):
 @given(st.lists(st.sampled_from("<|>|</|<!|<![|--|&#|;|=|'| |p|li|svg|a|div|hidden|9".split("|"))))
 def test_any_tag_soup_has_features_for_each_block(fragments):
     page = parse_page("".join(fragments))
-    assert len(extraction.block_features(page)) == len(page.blocks)
+    assert len(list(extraction.block_features(page))) == len(page.blocks)
+
+
+def test_a_very_long_page_is_decoded_without_holding_all_its_features():
+    page, model = parse_page("<p>Some words.</p>" * 8000), crf.ChainModel({}, [[0, 0], [0, 0]])
+    assert peak_bytes(lambda: model.decode(extraction.block_features(page))) < 300 * 8000
 
 
 def test_held_out_pages_give_their_main_text(spark, model):

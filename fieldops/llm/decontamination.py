@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fieldops.llm import arrays
 from fieldops.llm.workers import batch_function, valid_text
-from fieldops.sources.scratch import materialize
+from fieldops.sources.scratch import materialize, release
 
 ERROR_RATE = 0.2
 MIN_WORDS = 8
@@ -49,11 +49,13 @@ def find_leaks(
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("error_rate must be from 0 to below 1, and min_words at least 1.")
     documents = documents.withColumn("leaks", F.array().cast(_LEAKS))
-    shared = None
+    shared, stored = None, []
     for items in _blocks(benchmark):
         if shared:
             documents = materialize(documents)
             shared.destroy()
+            release(*stored)
+            stored = [documents]
         shared = documents.sparkSession.sparkContext.broadcast(
             PieceIndex(items, error_rate, min_words)
         )

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from fieldops.llm import decontamination
 from fieldops.llm.decontamination import PieceIndex, drop_contaminated, find_leaks, myers_distance
 from fieldops.llm.queries import benchmark_leaks
+from fieldops.sources import scratch
 from fieldops.sources.literals import literal_frame
 from tests.llm.support import (
     assert_clashing_columns_intact,
@@ -94,6 +95,15 @@ def test_edited_items_are_found_within_their_budget_only(spark, monkeypatch, blo
     )
 
 
+def test_a_suite_of_many_blocks_keeps_one_copy_of_the_corpus(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 1)
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
+    rows = [(n, prose(n, 20)) for n in range(4)]
+    found = find_leaks(documents(spark, rows), benchmark(spark, rows)).collect()
+    assert {row.doc_id: row.leaks for row in found} == {n: [(n, 0)] for n, _ in rows}
+    assert len(list(tmp_path.glob("*/rows"))) == 1
+
+
 def test_only_the_contaminated_one_of_two_rows_with_an_id_is_dropped(spark):
     given = with_clashing_columns(documents(spark, [(1, ITEM), (1, "clean"), (2, None)]), "leaks")
     kept = drop_contaminated(given, benchmark(spark, [(1, ITEM)]))

@@ -9,7 +9,7 @@ from fieldops.domain import CATEGORY_COLUMNS
 from fieldops.functions import rules
 from fieldops.operators.calendar import with_calendar
 from fieldops.sources.schemas import DIMENSIONS, FACTS, STAR, key_of
-from fieldops.sources.scratch import materialize
+from fieldops.sources.scratch import materialize, release
 from fieldops.sources.tables import Tables
 from fieldops.warehouse import Warehouse
 
@@ -30,13 +30,17 @@ def clean_star_schema(spark: SparkSession, location: str, output: str | None = N
         rows = source.read_once(name) if name in FACTS else source.read(name)
         tables[name] = _repaired(rows, name, source)
         changes.append(_changed_cells(source, name))
-    for name in (name for name in DIMENSIONS if name != "dim_date"):
-        added = materialize(_unknown_ids(source, name))
+    placeholders = {
+        name: materialize(_unknown_ids(source, name)) for name in DIMENSIONS if name != "dim_date"
+    }
+    for name, added in placeholders.items():
         tables[name] = tables[name].unionByName(added, allowMissingColumns=True)
         key, nothing = key_of(name), F.lit(None).cast("string")
         changes.append(added.select(F.lit(name), key, F.lit(key), nothing, key))
     cleaned.replace_star(tables, free_of_copies=True)
-    return cleaned.store(CHANGE_LOG, reduce(DataFrame.union, changes).distinct())
+    log = cleaned.store(CHANGE_LOG, reduce(DataFrame.union, changes).distinct())
+    release(*placeholders.values())
+    return log
 
 
 def _repaired(rows: DataFrame, table: str, source: Tables) -> DataFrame:

@@ -12,7 +12,7 @@ from fieldops.functions.dates import date_from_key
 from fieldops.functions.keys import TICKET_KEY
 from fieldops.operators import device_reports, feeds
 from fieldops.operators.sequences import latest, numbered_in_buckets
-from fieldops.sources.scratch import materialize
+from fieldops.sources.scratch import materialize, release
 from fieldops.sources.tables import Tables
 from fieldops.warehouse import Warehouse
 
@@ -57,7 +57,9 @@ def build_fact_engineer_visits(
     reports = materialize(device_reports.without_good_payloads(parsed))
     built.store(VISIT_QUARANTINE, device_reports.rejected(reports).distinct())
     visits = latest(device_reports.accepted(reports), ["visit_id"], ["message_id"])
-    return built.store("fact_engineer_visits", visits, free_of_copies=True)
+    stored = built.store("fact_engineer_visits", visits, free_of_copies=True)
+    release(reports)
+    return stored
 
 
 def derive_sla_breach(spark: SparkSession, location: str) -> DataFrame:

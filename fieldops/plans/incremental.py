@@ -24,7 +24,7 @@ from fieldops.plans.fact_builds import VISIT_QUARANTINE
 from fieldops.plans.loads import days_to_year_end
 from fieldops.sources.commits import ROWS, StoredTable
 from fieldops.sources.schemas import DIMENSIONS, FACTS
-from fieldops.sources.scratch import materialize
+from fieldops.sources.scratch import materialize, release
 from fieldops.sources.tables import Tables
 from fieldops.sources.upserts import KeyedSection, block_width_for, newer
 from fieldops.upkeep import FedFact
@@ -116,6 +116,7 @@ def refresh_order_trend_incrementally(
         left = first_moves.unionByName(moved_before.drop(*ORDER_VERSION))
         counts = _recounted(trend.read(_COUNTS), left, joined=moves)
         _MOVED.upsert(trend.stage(counts), moves).commit()
+    release(arrived, moves)
     return stored.read("order_trend")
 
 
@@ -146,6 +147,7 @@ def _apply_tickets(tickets: FedFact, reports: DataFrame) -> None:
     arrived = feeds.ticket_facts(reports, firsts)
     rows = arrived.union(now_repeats.withColumn("repeat_fault", F.lit(True)))
     tickets.apply(latest(rows, ["ticket_id"], ["repeat_fault"]))
+    release(calling, callers)
 
 
 def _apply_visits(visits: FedFact, messages: DataFrame) -> None:
@@ -153,6 +155,7 @@ def _apply_visits(visits: FedFact, messages: DataFrame) -> None:
     reports = materialize(device_reports.without_good_payloads(parsed))
     _quarantine(visits.warehouse, device_reports.rejected(reports).distinct())
     visits.apply(latest(device_reports.accepted(reports), ["visit_id"], ["message_id"]))
+    release(reports)
 
 
 def _quarantine(stored: Warehouse, rejected: DataFrame) -> None:

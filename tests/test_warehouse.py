@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldops import catalog
-from fieldops.plans import loads, views
+from fieldops.plans import cleaning, fact_builds, incremental, loads, views
+from fieldops.sources import scratch
 from fieldops.sources.literals import literal_frame
 from fieldops.sources.schemas import STAR
 from fieldops.sources.scratch import materialize, release, scratch_folder
@@ -230,6 +231,22 @@ def test_only_materialized_results_can_be_released(spark, messy):
     assert [file.exists() for file in files] == [True, False]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        incremental.apply_feeds_to_warehouse,
+        incremental.refresh_order_trend_incrementally,
+        fact_builds.build_fact_engineer_visits,
+        cleaning.clean_star_schema,
+    ],
+)
+def test_a_nightly_job_leaves_no_working_folder(spark, messy, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path / "shared"))
+    result = job(spark.newSession(), messy, str(tmp_path / "warehouse"))
+    assert not list((tmp_path / "shared").iterdir())
+    assert result.collect()
+
+
 def test_a_cluster_without_shared_storage_is_refused_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,13 +1,13 @@
 """Joins from facts to tables of any size that do not pile one key's rows into one task."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldops.functions.measures import Measure
 from fieldops.operators.skew import hot_key_shares, key_hash
-from fieldops.sources.literals import literal_frame
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -73,13 +73,32 @@ def salted_join(
     """``look_up`` where the rows' hot keys and their shares are already known."""
     if not hot:
         return rows.join(table, on, how)
+    return join_in_shares(rows, table, on, row_id, hot, how)
 
-    shares = F.broadcast(literal_frame(rows.sparkSession, hot.items(), "_key bigint, _shares int"))
-    count = F.coalesce("_shares", F.lit(1))
 
-    def with_shares(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", key_hash(on)).join(shares, "_key", "left").drop("_key")
+def join_in_shares(
+    rows: DataFrame,
+    table: DataFrame,
+    on: list[str],
+    row_id: Sequence[str],
+    hot: Mapping[int, int],
+    how: str,
+) -> DataFrame:
+    """Join on the key and one of its shares, in the same way whether or not any key is hot."""
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        side = side.withColumn("_key", key_hash(on)).withColumn("_shares", _shares("_key", hot))
+        return side.withColumn("_salt", salt).drop("_key", "_shares")
+
+    spread = with_salt(rows, F.pmod(F.hash(*row_id), "_shares"))
+    copied = with_salt(table, F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+
 
-    spread = with_shares(rows).withColumn("_salt", F.pmod(F.hash(*row_id), count))
-    copied = with_shares(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return spread.drop("_shares").join(copied.drop("_shares"), [*on, "_salt"], how).drop("_salt")
+def _shares(hashed: str, hot: Mapping[int, int]) -> Column:
+    """A key's shares, rounded up to a power of two so that a few sets hold all the hot keys."""
+    keys_with = defaultdict(list)
+    for key, shares in hot.items():
+        keys_with[1 << (shares - 1).bit_length()].append(f"{key}L")
+    cases = (F.when(F.expr(f"{hashed} IN ({', '.join(keys)})"), n) for n, keys in keys_with.items())
+    return F.coalesce(*cases, F.lit(1))

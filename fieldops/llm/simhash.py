@@ -37,6 +37,8 @@ _SHINGLES_PER_TALLY = 1 << 15
 # a fingerprint goes to no more than this many buckets.
 _STRANGERS_PER_BUCKET = 4
 _MAX_TABLES = 512
+# How many members of a full bucket are looked at to tell it from the many small ones.
+_PROBED_PER_BUCKET = 128
 _BUCKET = ["mask", "value"]
 
 
@@ -109,22 +111,8 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     # Few bytes, but each becomes many rows, so they are spread by count and not by size.
     spread = fingerprints.repartition(shuffle_partitions(fingerprints), "fingerprint")
     members = _into_buckets(spread, F.lit(masks).cast("array<bigint>"))
-    # Members that differ in no more bits than a link allows cannot be split, and are this few.
-    limit = max(MAX_BUCKET, 2**max_distance)
-    differing = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
-    settled = []
-    while True:
-        sizes = members.groupBy(_BUCKET).agg(F.count("*").alias("size"), differing.alias("free"))
-        crowded = materialize(sizes.where(F.col("size") > limit).drop("size"))
-        if crowded.isEmpty():
-            break
-        crowded = crowded.select(*_BUCKET, _finer_masks(F.col("free"), max_distance).alias("finer"))
-        members = materialize(look_up(members, crowded, _BUCKET, row_id=["fingerprint"]))
-        settled.append(members.where(F.isnull("finer")).drop("finer"))
-        members = materialize(_into_buckets(members, F.col("finer")).distinct())
-
     buckets = (
-        reduce(DataFrame.unionByName, settled, members)
+        _split_crowded(members, max_distance)
         .groupBy(_BUCKET)
         .agg(F.collect_list("fingerprint").alias("members"))
         .where(F.size("members") > 1)
@@ -185,6 +173,42 @@ def _into_buckets(fingerprints: DataFrame, masks: Column) -> DataFrame:
     )
 
 
+def _split_crowded(members: DataFrame, max_distance: int) -> DataFrame:
+    """The members again, with each bucket that is too large for a task replaced by finer ones."""
+    # Members that differ in no more bits than a link allows cannot be split, and are this few.
+    limit = max(MAX_BUCKET, 2**max_distance)
+    suspects = materialize(_seemingly_crowded(members, limit))
+    if suspects.isEmpty():
+        release(suspects)
+        return members
+
+    settled = [look_up(members, suspects, _BUCKET, row_id=["fingerprint"], how="anti")]
+    members = materialize(look_up(members, suspects, _BUCKET, row_id=["fingerprint"], how="semi"))
+    differing = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+    while True:
+        sizes = members.groupBy(_BUCKET).agg(F.count("*").alias("size"), differing.alias("free"))
+        crowded = materialize(sizes.where(F.col("size") > limit).drop("size"))
+        if crowded.isEmpty():
+            release(crowded)
+            return reduce(DataFrame.unionByName, settled, members)
+        finer = crowded.select(*_BUCKET, _finer_masks(F.col("free"), max_distance).alias("finer"))
+        marked = materialize(look_up(members, finer, _BUCKET, row_id=["fingerprint"]))
+        release(members, crowded)
+        settled.append(marked.where(F.isnull("finer")).drop("finer"))
+        members = materialize(_into_buckets(marked, F.col("finer")).distinct())
+
+
+def _seemingly_crowded(members: DataFrame, limit: int) -> DataFrame:
+    """The buckets that look half full or more, so that the rest need no shuffle to be counted.
+
+    This only decides how work is split: a bucket that it passes over is verified whole. The odds
+    of that are under one in a billion for a full bucket, and fall exponentially with its size.
+    """
+    one_in = max(limit // _PROBED_PER_BUCKET, 1)
+    probed = members.where(F.xxhash64("fingerprint") <= 2**64 // one_in - 2**63 - 1)
+    return probed.groupBy(_BUCKET).count().where(F.col("count") * one_in > limit / 2).drop("count")
+
+
 def _finer_masks(free: Column, max_distance: int) -> Column:
     """Deal the bits that differ within a bucket into one more block than a link can spoil."""
     every_bit = F.lit((1 << np.arange(_BITS)).tolist()).cast("array<bigint>")

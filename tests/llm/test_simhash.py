@@ -2,6 +2,7 @@ import random
 import re
 from itertools import combinations
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -68,8 +69,10 @@ def test_a_single_shingle_hashes_as_spark_hashes_it(spark):
     assert simhash.simhash(b" A\tb\n") == spark.range(1).select(F.xxhash64(F.lit("a b"))).first()[0]
 
 
-def test_splitting_crowded_buckets_loses_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("probed", [16, 1], ids=["all counted", "some overlooked"])
+def test_splitting_crowded_buckets_loses_no_link(spark, monkeypatch, probed):
     monkeypatch.setattr(simhash, "MAX_BUCKET", 16)
+    monkeypatch.setattr(simhash, "_PROBED_PER_BUCKET", probed)
     chance, unsteady = random.Random(5), [1 << bit for bit in range(0, 63, 3)] + [-(1 << 63)]
     cloud = {0x5DEECE66D ^ sum(chance.sample(unsteady, chance.randint(0, 11))) for _ in range(300)}
     table = literal_frame(spark, [(own,) for own in cloud], "fingerprint bigint")
@@ -80,6 +83,19 @@ def test_splitting_crowded_buckets_loses_no_link(spark, monkeypatch):
     assert 1 < max(map(len, found.values())) < len(cloud)
 
 
+def test_a_third_of_all_fingerprints_in_one_bucket_are_split_and_the_rest_left_alone(spark):
+    # Every third fingerprint has zeros for the mask's sixteen bits.
+    own = F.shiftleft(F.xxhash64("id"), 16) + F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)
+    table = spark.range(15_000).select(own.alias("fingerprint"))
+    members = simhash._into_buckets(table, F.array(F.lit(0xFFFF).cast("bigint")))
+
+    sizes = simhash._split_crowded(members, 4).groupBy("mask", "value").count().collect()
+
+    assert max(row["count"] for row in sizes) <= simhash.MAX_BUCKET
+    assert sum(row["count"] for row in sizes if row.mask == 0xFFFF) == 10_000
+    assert sum(row["count"] for row in sizes if row.mask != 0xFFFF) == 5 * 5_000
+
+
 @given(st.sampled_from([0, 10**5, 10**8, 10**12]), st.sets(st.integers(0, 63), max_size=4))
 def test_any_four_flipped_bits_leave_a_mask_intact_at_every_size(fingerprints, flipped):
     masks = simhash.block_masks(fingerprints, 4)

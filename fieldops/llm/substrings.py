@@ -21,7 +21,8 @@ from xxhash import xxh3_64_intdigest
 from fieldops.llm import arrays
 from fieldops.llm.columns import id_order, let, text_version, unused_name, with_fields
 from fieldops.llm.workers import batch_function, map_batches, slices, valid_text
-from fieldops.operators.joins import look_up
+from fieldops.operators.joins import join_in_shares, look_up
+from fieldops.operators.skew import hot_key_shares
 from fieldops.sources.scratch import materialize, release, transient_shuffles
 
 MIN_WORDS = 50
@@ -159,7 +160,10 @@ def _shared_chunks(chunks: DataFrame) -> DataFrame:
         .where(F.col("source") < F.col("latest"))
         .drop("latest")
     )
-    shared = materialize(look_up(chunks, sources, ["digest"], [*_TEXT, "start"], how="inner"))
+    # Both sides grow with the corpus, so they are joined in the same way at every size.
+    row_id = [*_TEXT, "start"]
+    hot = hot_key_shares(chunks, ["digest"], row_id)
+    shared = materialize(join_in_shares(chunks, sources, ["digest"], row_id, hot, "inner"))
     release(chunks, sources)
     return shared
 

@@ -6,10 +6,12 @@ further away, so an insertion disturbs only the chunks next to it, and no window
 Chunks are then de-duplicated by their digests.
 
 A run of repeated chunks stops short of the passage's true ends, which lie inside the chunks on
-either side. So each end of a run is followed, byte by byte, along the text that had it first.
+either side. So the chunks near each end of a run are followed outward, byte by byte, along the
+earlier text that agrees furthest. Sorting what stands beside a chunk finds it without pairing.
 """
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +38,8 @@ _UNSETTLED_WORDS = _GEAR_WINDOW // 2
 _AS_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _PLACE = ["start", "stop", "reach_before", "reach_after"]
 _TEXT = ["owner", "version"]
-_END = ["digest", "is_head"]
+# A context begins with its chunk's digest and one byte for the side.
+_LABEL_BYTES = 9
 _RESULT = """text string, removed_chars bigint,
     removed_spans array<struct<start: bigint, stop: bigint>>, source_ids array<bigint>"""
 _WORD = re.compile(rb"\S+")
@@ -49,7 +52,8 @@ def remove_repeated_passages(
 
     A stretch may be several earlier passages in a row, as when a copy omits a word. Whole words are
     cut, with the white space after them. Adds ``removed_chars``, ``removed_spans`` (code points of
-    the old text, ``stop`` excluded) and the ``source_ids`` that first had those spans' ends.
+    the old text, ``stop`` excluded) and the ``source_ids`` that first had the chunks at the ends
+    of those spans' runs.
 
     Chunks have from half a ``window`` of words to a whole one. Any passage of ``2 * window + 8``
     words holds a whole chunk, however short or repetitive its words are. A line break or a tab
@@ -65,23 +69,27 @@ def remove_repeated_passages(
     )
     with transient_shuffles(documents.sparkSession):
         shared = _shared_chunks(_chunks(keyed, window))
-        run_ends = materialize(_run_ends(shared))
-        wanted = materialize(_original_occurrences(shared, run_ends))
+        run_ends = materialize(_run_ends(shared, window))
+        wanted = materialize(_occurrences(shared, run_ends))
     release(shared)
-    beside = _surroundings(keyed.join(wanted, _TEXT))
-    ends = (
-        look_up(run_ends, beside, _END, row_id=[*_TEXT, "at"])
+    reaches = (
+        _reaches(_contexts(keyed.join(wanted, _TEXT)))
         .groupBy(_TEXT)
-        .agg(F.sort_array(F.collect_list(F.struct("at", "source", "beside"))).alias("ends"))
+        .agg(F.sort_array(F.collect_set(F.struct("at", "to"))).alias("reaches"))
+    )
+    ends = (
+        run_ends.groupBy(_TEXT)
+        .agg(F.sort_array(F.collect_list(F.struct("at", "source"))).alias("ends"))
+        .join(reaches, _TEXT, "left")
     )
 
-    def cut(contents: pa.Array, found: pa.Array) -> list[tuple]:
-        rows = zip(contents.to_pylist(), found.to_pylist(), strict=True)
-        return [_cut(content or b"", own or [], min_words) for content, own in rows]
+    def cut(*columns: pa.Array) -> list[tuple]:
+        rows = zip(*(column.to_pylist() for column in columns), strict=True)
+        return [_cut(content or b"", own or [], far or [], min_words) for content, own, far in rows]
 
     # Only the texts that have repeated chunks are handed to Python.
     content = F.when(F.isnotnull("ends"), _content(F.col("row")))
-    result = batch_function(documents.sparkSession, cut, _RESULT)(content, "ends")
+    result = batch_function(documents.sparkSession, cut, _RESULT)(content, "ends", "reaches")
     name = unused_name(documents, "_cut")
     rows = keyed.join(ends, _TEXT, "left").select("row.*", result.alias(name))
     whole = F.col(name).withField("text", F.coalesce(f"{name}.text", "text"))
@@ -168,73 +176,160 @@ def _shared_chunks(chunks: DataFrame) -> DataFrame:
     return shared
 
 
-def _run_ends(shared: DataFrame) -> DataFrame:
-    """The head and the tail of every run of repeated chunks: where it is and the chunk there."""
+def _run_ends(shared: DataFrame, window: int) -> DataFrame:
+    """The head and the tail of every run of repeated chunks, and the digests ``near`` each.
+
+    Those are of all chunks that reach past the end. The outermost would not do: a text that has the
+    whole passage may be cut differently so close to its edge.
+    """
+    reach = window + _UNSETTLED_WORDS
 
     def ends(chunks: Column, is_head: bool) -> Column:
-        def is_end(chunk: Column, place: Column) -> Column:
-            if is_head:
-                parted = F.get(chunks, place - 1)["stop"] < chunk["start"]
-            else:
-                parted = chunk["stop"] < F.get(chunks, place + 1)["start"]
+        def is_end(place: Column) -> Column:
+            left = place - 1 if is_head else place
+            parted = F.get(chunks, left)["stop"] < F.get(chunks, left + 1)["start"]
             return F.coalesce(parted, F.lit(True))
 
-        def described(chunk: Column) -> Column:
-            at = chunk["start" if is_head else "stop"]
-            return chunk.withField("at", at).withField("is_head", F.lit(is_head))
-
-        return F.transform(F.filter(chunks, is_end), described)
-
-    in_order = F.sort_array(F.collect_set(F.struct("start", "stop", "digest", "source")))
+        def described(place: Column) -> Column:
+            at = F.get(chunks, place)["start" if is_head else "stop"]
+            if is_head:
+                inward = F.slice(chunks, place + 1, reach)
+                near = F.filter(inward, lambda chunk: chunk.start - chunk.reach_before < at)
+            else:
+                count = F.least(place + 1, F.lit(reach))
+                inward = F.slice(chunks, place + 2 - count, count)
+                near = F.filter(inward, lambda chunk: chunk.stop + chunk.reach_after > at)
+            return F.struct(
+                at.alias("at"),
+                F.lit(is_head).alias("is_head"),
+                F.get(chunks, place)["source"].alias("source"),
+                near["digest"].alias("near"),
+            )
+
+        return F.transform(F.filter(F.sequence(F.lit(0), F.size(chunks) - 1), is_end), described)
+
+    in_order = F.sort_array(F.collect_set(F.struct(*_PLACE, "digest", "source")))
     both = let(in_order, lambda chunks: F.concat(ends(chunks, True), ends(chunks, False)))
     return (
         shared.where(F.col("owner") > F.col("source"))
         .groupBy(_TEXT)
         .agg(both.alias("ends"))
         .select(*_TEXT, F.inline("ends"))
-        .drop("start", "stop")
     )
 
 
-def _original_occurrences(shared: DataFrame, run_ends: DataFrame) -> DataFrame:
-    """For each text, the chunks that it had first and that end a run somewhere else.
-
-    A refrain has the same chunk many times. The last has most of it before, and the first after.
-    """
-    place = F.struct(*_TEXT, *_PLACE)
-    chosen = F.when(F.col("is_head"), F.col("last")).otherwise(F.col("first"))
-    return (
-        shared.where(F.col("owner") == F.col("source"))
+def _occurrences(shared: DataFrame, run_ends: DataFrame) -> DataFrame:
+    """For each text, its chunks that lie near the end of a run, there or anywhere else."""
+    sides = (
+        run_ends.select(F.explode("near").alias("digest"), "is_head")
         .groupBy("digest")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .join(run_ends.select(_END).distinct(), "digest")
-        .select(*_END, *(chosen[name].alias(name) for name in [*_TEXT, *_PLACE]))
+        .agg(F.collect_set("is_head").alias("sides"))
+    )
+    row_id = [*_TEXT, "start"]
+    hot = hot_key_shares(shared, ["digest"], row_id)
+    at = F.when(F.col("is_head"), F.col("start")).otherwise(F.col("stop"))
+    length = F.when(F.col("is_head"), F.col("reach_before")).otherwise(F.col("reach_after"))
+    chunk = F.struct("digest", "is_head", at.alias("at"), length.alias("length"))
+    return (
+        join_in_shares(shared, sides, ["digest"], row_id, hot, "inner")
+        .withColumn("is_head", F.explode("sides"))
+        .where(length > 0)
         .groupBy(_TEXT)
-        .agg(F.collect_list(F.struct(*_END, *_PLACE)).alias("wanted"))
+        .agg(F.collect_set(chunk).alias("wanted"))
     )
 
 
-def _surroundings(originals: DataFrame) -> DataFrame:
-    """The bytes ``beside`` each wanted chunk: before the head of a run, after its tail."""
+def _contexts(holders: DataFrame) -> DataFrame:
+    """Each wanted chunk's ``context``: a label, then the text beside it, read away from it."""
 
-    def beside(content: Column, chunk: Column) -> Column:
-        length = F.when(chunk.is_head, chunk.reach_before).otherwise(chunk.reach_after)
-        skipped = F.when(chunk.is_head, chunk.start - length).otherwise(chunk.stop)
-        found = F.substring(content, skipped + 1, length).alias("beside")
-        return F.struct(*(chunk[name].alias(name) for name in _END), found)
+    def context(content: Column, chunk: Column) -> Column:
+        skipped = F.when(chunk.is_head, chunk.at - chunk.length).otherwise(chunk.at)
+        beside = F.substring(content, skipped + 1, chunk.length).cast("string")
+        outward = F.when(chunk.is_head, F.reverse(beside)).otherwise(beside)
+        step = F.when(chunk.is_head, -1).otherwise(1)
+        labelled = F.concat(
+            F.unhex(F.lpad(F.hex(chunk.digest), 16, "0")),
+            F.when(chunk.is_head, F.lit(b"<")).otherwise(F.lit(b">")),
+            F.regexp_replace(outward, r"[\t-\r]", " ").cast("binary"),
+        )
+        return F.struct(chunk.at.alias("at"), step.alias("step"), labelled.alias("context"))
 
     def of_row(row: Column) -> Column:
-        return let(_content(row), lambda whole: F.transform("wanted", lambda c: beside(whole, c)))
+        return let(_content(row), lambda whole: F.transform("wanted", lambda c: context(whole, c)))
 
     # Taking the whole row keeps Spark from pruning it, so this join and the one that applies the
     # cuts read the same shuffle of the corpus.
-    return originals.select(F.inline(let(F.col("row"), of_row))).distinct()
+    return holders.select(*_TEXT, F.inline(let(F.col("row"), of_row)))
+
+
+def _reaches(contexts: DataFrame) -> DataFrame:
+    """From each chunk's edge ``at``, the place up ``to`` which some earlier text agrees.
 
+    Contexts are compared in sorted batches, so a frequent chunk is spread over many tasks. Nothing
+    outside a batch agrees with a row further than the batch's first or last row does. Only the few
+    rows that no earlier text of their batch matches that far keep their contexts and meet again.
+    """
+    kept = [*_TEXT, "at", "step"]
+
+    def within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in filter(len, batches):
+            texts = batch["context"].to_pylist()
+            agreed = _earlier_agreements(texts, batch["owner"].to_pylist())
+            unsettled = [
+                text if _agrees_further(text, own, texts[0], texts[-1]) else None
+                for text, own in zip(texts, agreed, strict=True)
+            ]
+            yield [*(batch[name].to_numpy() for name in kept), agreed, unsettled]
+
+    def places(rows: pa.RecordBatch | pa.Table, further: list[int] | int = 0) -> list:
+        owner, version, at, step, agreed = (rows[name].to_numpy() for name in [*kept, "agreed"])
+        length = np.maximum(agreed, further).astype(np.int32) - _LABEL_BYTES
+        return [column[length > 0] for column in (owner, version, at, at + step * length)]
+
+    def across_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        unsettled = []
+        for batch in batches:
+            unsettled.append(batch.filter(batch["context"].is_valid()))
+            yield places(batch.filter(batch["context"].is_null()))
+        if any(map(len, unsettled)):
+            rows = pa.Table.from_batches(unsettled).sort_by("context")
+            texts, owners = rows["context"].to_pylist(), rows["owner"].to_pylist()
+            yield places(rows, _earlier_agreements(texts, owners))
 
-def _cut(content: bytes, ends: list[dict], min_words: int) -> tuple:
+    order, place = ["context", *_TEXT, "at"], "owner bigint, version bigint, at int"
+    ordered = contexts.repartitionByRange(*order).sortWithinPartitions(*order)
+    found = map_batches(ordered, within_batches, f"{place}, step int, agreed int, context binary")
+    label = F.xxhash64(F.substring("context", 1, _LABEL_BYTES))
+    dealt = found.repartition(F.when(F.isnull("context"), F.xxhash64(*kept)).otherwise(label))
+    return map_batches(dealt, across_batches, f"{place}, to int")
+
+
+def _earlier_agreements(contexts: list[bytes], owners: list[int]) -> list[int]:
+    """For sorted contexts, the longest prefix that each shares with one of a smaller owner.
+
+    The nearest such context on one side or the other has it. The label always counts as shared.
+    """
+    longest, rows = [_LABEL_BYTES] * len(contexts), range(len(contexts))
+    for direction in (rows, reversed(rows)):
+        earlier = []
+        for row in direction:
+            while earlier and owners[earlier[-1]] >= owners[row]:
+                earlier.pop()
+            if earlier:
+                longest[row] = max(longest[row], _agreement(contexts[row], contexts[earlier[-1]]))
+            earlier.append(row)
+    return longest
+
+
+def _agrees_further(context: bytes, length: int, first: bytes, last: bytes) -> bool:
+    prefix = context[: length + 1]
+    return len(context) > length and (first.startswith(prefix) or last.startswith(prefix))
+
+
+def _cut(content: bytes, ends: list[dict], reaches: list[dict], min_words: int) -> tuple:
     """The text without its long repeated stretches, and what was removed."""
     kept, spans, sources, done, characters = [], [], set(), 0, 0
-    for start, stop, its_sources in _stretches(content.translate(_AS_SPACES), ends):
+    for start, stop, its_sources in _stretches(content, ends, reaches):
         # One byte more on each side shows whether the outermost words are whole.
         words = [word.span() for word in _WORD.finditer(content, max(start - 1, 0), stop + 1)]
         words = [(begin, end) for begin, end in words if start <= begin and end <= stop]
@@ -251,17 +346,18 @@ def _cut(content: bytes, ends: list[dict], min_words: int) -> tuple:
     return text, sum(stop - start for start, stop in spans), spans, sorted(sources)
 
 
-def _stretches(content: bytes, ends: list[dict]) -> list[tuple[int, int, set[int]]]:
-    """Runs grown for as long as they agree with their sources, and merged where they then meet."""
-    grown = []
+def _stretches(
+    content: bytes, ends: list[dict], reaches: list[dict]
+) -> list[tuple[int, int, set[int]]]:
+    """Runs grown for as long as any earlier text agrees, and merged where they then meet."""
+    grown, edges = [], [reach["at"] for reach in reaches]
     for head, tail in zip(ends[::2], ends[1::2], strict=True):
-        before = content[max(head["at"] - len(head["beside"]), 0) : head["at"]]
-        after = content[tail["at"] : tail["at"] + len(tail["beside"])]
-        start = head["at"] - _agreement(before[::-1], head["beside"][::-1])
-        stop = tail["at"] + _agreement(after, tail["beside"])
-        inside = content[start:stop]
-        start -= _refrain(inside, content[max(start - len(inside), 0) : start][::-1])
-        stop += _refrain(inside[::-1], content[stop : stop + len(inside)])
+        own = reaches[bisect_left(edges, head["at"]) : bisect_right(edges, tail["at"])]
+        places = [head["at"], tail["at"], *(reach["to"] for reach in own)]
+        start, stop = min(places), max(places)
+        # A character that agrees in only some of its bytes does not agree.
+        while content[start] & 0xC0 == 0x80:
+            start += 1
         sources = {head["source"], tail["source"]}
         while grown and grown[-1][1] >= start:
             earlier_start, earlier_stop, earlier_sources = grown.pop()
@@ -272,17 +368,8 @@ def _stretches(content: bytes, ends: list[dict]) -> list[tuple[int, int, set[int
     return grown
 
 
-def _refrain(inward: bytes, outward: bytes) -> int:
-    """How far past a stretch's end a phrase goes on that fills the nearer half of the stretch.
-
-    Its source can have been met a few repeats out of step. Both texts are read away from that end.
-    """
-    period = inward.find(inward[: len(inward) // 2], 1)
-    return _agreement(outward, inward[:period][::-1] + outward) if period > 0 else 0
-
-
 def _agreement(ours: bytes, theirs: bytes) -> int:
-    """The length of the common prefix, where a space of ours matches any white space."""
-    theirs = theirs.translate(_AS_SPACES)
-    differing = (place for place, (a, b) in enumerate(zip(ours, theirs, strict=False)) if a != b)
-    return next(differing, min(len(ours), len(theirs)))
+    """The length of the common prefix."""
+    length = min(len(ours), len(theirs))
+    differing = int.from_bytes(ours[:length]) ^ int.from_bytes(theirs[:length])
+    return length - (differing.bit_length() + 7) // 8

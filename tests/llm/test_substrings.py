@@ -15,7 +15,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, read_records
+from tests.support import assert_same_rows, read_records, session_settings
 
 
 def chunks_of(text: str) -> set[bytes]:
@@ -93,6 +93,26 @@ def test_short_words_long_words_refrains_and_rewrapped_lines_go_too(spark):
     assert_same_rows([row[:2] for row in cut], [(n, expected) for n, _, expected in rows])
 
 
+def test_a_passage_goes_whole_though_a_still_earlier_document_has_a_line_of_it(spark):
+    rows = []
+    for n in range(100, 228, 4):
+        words, skipped = prose(f"passage {n}", 55).split(), n // 4 % 31
+        line, passage = " ".join(words[skipped : skipped + 25]) + " ", " ".join(words) + " "
+        rows.append((n, around(n, line), around(n, line)))
+        rows.append((n + 1, around(n + 1, passage), around(n + 1, passage)))
+        rows += [(copy, around(copy, passage), around(copy, "")) for copy in (n + 2, n + 3)]
+
+    cut = remove_repeated_passages(documents(spark, [row[:2] for row in rows])).collect()
+
+    assert_same_rows([row[:2] for row in cut], [(n, expected) for n, _, expected in rows])
+
+
+def test_letters_that_share_a_byte_do_not_join_two_short_passages(spark):
+    before, after = prose("before", 45), prose("after", 45)
+    rows = [(n, around(n, f"{before} {letter} {after} ")) for n, letter in enumerate("éè", 1)]
+    assert_same_rows(remove_repeated_passages(documents(spark, rows))["doc_id", "text"], rows)
+
+
 def test_a_window_too_wide_to_find_every_passage_is_refused(spark):
     with pytest.raises(ValueError, match="min_words"):
         remove_repeated_passages(documents(spark, []), min_words=20)
@@ -124,22 +144,37 @@ def repeated_words(texts: dict[int, str], length: int) -> dict[int, set[int]]:
     return repeated
 
 
+@pytest.mark.parametrize("batch_rows", ["3", "10000"])
+def test_overlapping_excerpts_lose_every_long_repeat(spark, as_if_large, batch_rows):
+    chance, texts = random.Random(7), {}
+    for n in range(1, 1500):
+        words, first = prose(f"source {n % 60}", 120).split(), chance.randrange(60)
+        texts[n] = around(n, " ".join(words[first : first + chance.randint(15, 60)]) + " ")
+    in_long, in_any = repeated_words(texts, 50), repeated_words(texts, 8)
+
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        rows = remove_repeated_passages(documents(spark, list(texts.items()))).collect()
+
+    assert len(rows) == len(texts) and any(in_long.values())
+    for row in rows:
+        starts = {word.start() for word in re.finditer(r"\S+", texts[row.doc_id])}
+        removed = starts & {at for span in row.removed_spans for at in range(*span)}
+        assert in_long[row.doc_id] <= removed <= in_any[row.doc_id]
+
+
 def test_the_sample_loses_every_long_repeat_and_its_other_documents_nothing(spark, sample):
     texts = {row["doc_id"]: row["text"] for row in read_records(sample, "documents")}
     in_long, in_short = repeated_words(texts, 50), repeated_words(texts, 25)
 
     rows = texts_without_repeats(spark, sample).collect()
 
-    assert len(rows) == len(texts)
+    assert len(rows) == len(texts) and any(in_long.values())
     assert not any(repeated_words({row.doc_id: row.text for row in rows}, 50).values())
-    missed = 0
     for row in rows:
         removed = {at for span in row.removed_spans for at in range(*span)}
-        missed += len(in_long[row.doc_id] - removed)
+        assert in_long[row.doc_id] <= removed
         assert in_short[row.doc_id] or not removed
         assert row.text == "".join(c for at, c in enumerate(texts[row.doc_id]) if at not in removed)
-    # An end is followed along the first text that had its chunk, and a later one may agree further.
-    assert missed < 0.001 * sum(map(len, in_long.values()))
 
 
 def test_an_empty_table_stays_empty(spark):

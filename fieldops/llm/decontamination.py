@@ -10,6 +10,7 @@ a count of missing words has ruled out the items that cannot be within their bud
 """
 
 import unicodedata
+import warnings
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 
@@ -42,9 +43,10 @@ def find_leaks(
     """Add ``leaks``: each ``item_id`` found in the text, with the fewest ``edits`` it takes.
 
     An item of n words is found if at most ``floor(error_rate * n)`` edits turn it into a stretch of
-    the document. Items that are null or have fewer than ``min_words`` words are too short to tell
-    a leak from chance, and match nothing. Repeated items count once. A null or empty document has
-    no leaks. The corpus is not shuffled.
+    the document. An item of fewer than ``min_words`` words is too short to tell an edited quote
+    from chance, and is found only unedited. Items without a word, null ones among them, cannot be
+    quoted and are named in a warning. Repeated items count once. A null or empty document has no
+    leaks. The corpus is not shuffled.
     """
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("error_rate must be from 0 to below 1, and min_words at least 1.")
@@ -56,9 +58,10 @@ def find_leaks(
             shared.destroy()
             release(*stored)
             stored = [documents]
-        shared = documents.sparkSession.sparkContext.broadcast(
-            PieceIndex(items, error_rate, min_words)
-        )
+        pieces = PieceIndex(items, error_rate, min_words)
+        if wordless := pieces.wordless_ids():
+            warnings.warn(f"Benchmark items without words match nothing: {wordless}", stacklevel=2)
+        shared = documents.sparkSession.sparkContext.broadcast(pieces)
         search = batch_function(
             documents.sparkSession,
             lambda texts, index=shared: index.value.search(texts.to_pylist()),
@@ -116,8 +119,9 @@ class PieceIndex:
         sizes = np.concatenate([np.diff(batch.bounds) for batch in batches])
         self._bounds = arrays.bounds_of(sizes)
         self._budgets = np.floor(np.round(sizes * error_rate, 9)).astype(np.int64)
+        self._budgets[sizes < min_words] = 0
 
-        pieces = arrays.bounds_of(np.where(sizes >= min_words, self._budgets + 1, 0))
+        pieces = arrays.bounds_of(np.where(sizes > 0, self._budgets + 1, 0))
         owners = arrays.row_numbers(pieces)
         nth, parts = np.arange(len(owners)) - pieces[owners], self._budgets[owners] + 1
         starts = nth * sizes[owners] // parts
@@ -132,6 +136,10 @@ class PieceIndex:
         self._may_be_piece = np.zeros(1 << _FILTER_BITS, bool)
         self._may_be_piece[arrays.buckets_of(hashes, _FILTER_BITS)] = True
 
+    def wordless_ids(self) -> list[int | None]:
+        """The items that have no word to search for."""
+        return [self._ids[item] for item in np.flatnonzero(np.diff(self._bounds) == 0)]
+
     def search(self, texts: list[str]) -> list[list[tuple[int | None, int]]]:
         """For each text, the items within their budgets and their distances."""
         words = _words(texts)

@@ -82,7 +82,7 @@ def test_edited_items_are_found_within_their_budget_only(spark, monkeypatch, blo
         (106, ITEM[:60], []),
         (107, ITEM[60:], []),
     ]
-    rows = [(*row, []) for row in odd_rows()] + planted
+    rows = [(n, text, [(4, 0)] if text == "One" else []) for n, text in odd_rows()] + planted
     items = [(1, ITEM), (1, ITEM), (None, ITEM), (2, None), (3, ""), (4, "One"), (5, UNSPACED_ITEM)]
     given = with_clashing_columns(documents(spark, [row[:2] for row in rows]), "leaks")
 
@@ -95,6 +95,23 @@ def test_edited_items_are_found_within_their_budget_only(spark, monkeypatch, blo
     )
 
 
+@pytest.mark.parametrize("length", range(1, decontamination.MIN_WORDS))
+def test_a_short_item_is_found_when_quoted_but_not_when_edited(length):
+    item = " ".join(ITEM.split()[:length])
+    index = PieceIndex([(1, item)], decontamination.ERROR_RATE, decontamination.MIN_WORDS)
+    texts = [item, f"Before: {item.upper()}, after", item.replace("word0", "x"), item[:3], item[3:]]
+    assert index.search(texts) == [[(1, 0)], [(1, 0)], [], [], []]
+
+
+def test_items_without_words_are_reported_and_a_short_quote_is_dropped(spark):
+    short = " ".join(ITEM.split()[:5])
+    given = documents(spark, [(1, f"See {short}."), (2, "clean?!"), (3, "")])
+    items = benchmark(spark, [(1, short), (7, None), (8, ""), (9, "?!")])
+    with pytest.warns(UserWarning, match=r"without words match nothing: \[[789], [789], [789]\]"):
+        kept = drop_contaminated(given, items)
+    assert_same_rows(kept, [(2, "clean?!"), (3, "")])
+
+
 def test_a_suite_of_many_blocks_keeps_one_copy_of_the_corpus(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(decontamination, "BLOCK_CHARS", 1)
     monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))

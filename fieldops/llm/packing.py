@@ -4,18 +4,18 @@
 ``assemble_sequences`` joins them up. Token ids are held as bytes: little-endian, unsigned, 32 bits.
 """
 
-import os
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from fieldops.llm import pre_tokens
 from fieldops.llm.columns import unused_name
 from fieldops.llm.packing_plan import Slot, plan_sequences, slots_of
+from fieldops.llm.word_ids import WordEncoder
 from fieldops.llm.workers import kept_between_tasks, map_batches, slices, valid_text
 from fieldops.operators.skew import shuffle_partitions
 from fieldops.sources.literals import literal_frame
@@ -26,7 +26,6 @@ CAPACITY = 2048
 
 _ID_BYTES = 4
 _SHARDS_PER_TASK = 4
-_BYTES_PER_ENCODING = 1 << 16
 _PIECES = "doc_id bigint, copy int, piece int, start bigint, length bigint, token_ids binary"
 
 
@@ -52,7 +51,7 @@ def cut_pieces(
     one piece that holds ``end_id``. Rows with the same id, or none, are each packed; ``copy``
     differs among those that are read together. Other columns are not kept.
 
-    ``tokenizer`` is a ``tokenizers`` file. Each distinct word is encoded once, with the white
+    ``tokenizer`` is a ``tokenizers`` file. Words are encoded and remembered, each with the white
     space before it, so the tokenizer must part words at white space and at punctuation.
     """
     definition = pre_tokens.share_tokenizer(documents.sparkSession, tokenizer)
@@ -60,7 +59,7 @@ def cut_pieces(
 
     def pieces_of(rows: pa.RecordBatch) -> Iterator[tuple]:
         copies = Counter()
-        encoded = _encode(kept_between_tasks(_memo, definition.value), rows["text"])
+        encoded = _encode(kept_between_tasks(_encoder, definition.value), rows["text"])
         for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoded, strict=True):
             ids += end
             for piece, at in enumerate(range(0, len(ids), capacity * _ID_BYTES)):
@@ -146,28 +145,13 @@ def _rank_within_length(pieces: DataFrame, counts: dict[int, int], name: str) ->
     )
 
 
-def _encode(memo: pre_tokens.PreTokenMemo, texts: pa.Array) -> Iterator[bytes]:
-    by_word, bounds = memo.look_up(texts)
-    ids = by_word.values.to_numpy().astype("<u4", copy=False)
-    bounds = by_word.offsets.to_numpy()[bounds]
-    return (ids[start:stop].tobytes() for start, stop in zip(bounds[:-1], bounds[1:], strict=True))
+def _encode(encoder: WordEncoder, texts: pa.Array) -> Iterator[bytes]:
+    for rows in slices(texts):
+        ids, bounds = encoder.encode(texts[rows])
+        ids = ids.astype("<u4", copy=False)
+        yield from (ids[start:stop].tobytes() for start, stop in pairwise(bounds.tolist()))
 
 
-def _memo(definition: bytes) -> pre_tokens.PreTokenMemo:
-    # Spark already runs one task on each core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    id_lists = pa.list_(pa.uint16() if tokenizer.get_vocab_size() <= 1 << 16 else pa.uint32())
-
-    def encode(words: pa.Array) -> pa.Array:
-        words = words.to_numpy(zero_copy_only=False).tolist()
-        encodings = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], id_lists)
-
-    def encode_in_parts(words: pa.Array) -> pa.Array:
-        parts = [encode(words[part]) for part in slices(words, _BYTES_PER_ENCODING)]
-        return pa.chunked_array(parts, id_lists).combine_chunks()
-
-    return pre_tokens.PreTokenMemo(encode_in_parts, " \t\n\r", pre_tokens.STOPS)
+def _encoder(definition: bytes) -> WordEncoder:
+    """Made here, because a worker keeps only what the running operator's own module has built."""
+    return WordEncoder(definition)

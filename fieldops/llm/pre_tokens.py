@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable
-from functools import reduce
+from functools import cache, reduce
 from pathlib import Path
 
 import numpy as np
@@ -33,11 +33,13 @@ def share_tokenizer(spark: SparkSession, file: str) -> Broadcast:
     return spark.sparkContext.broadcast(path.read_bytes())
 
 
-def split_pre_tokens(texts: pa.Array, spaces: str, stops: str) -> tuple[pa.Array, np.ndarray]:
+def split_pre_tokens(
+    texts: pa.Array, spaces: str, stops: str, wide_letters: bool = False
+) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before each run of ``spaces``, and before ``stops`` that follow a letter a to z.
 
     Returns the pre-tokens, which add up to the texts, and the index of each text's first one. No
-    text is copied.
+    text is copied. With ``wide_letters``, accented Latin and Cyrillic letters count too.
     """
     texts = texts.cast(pa.string())
     _, offsets, content = texts.buffers()
@@ -51,14 +53,28 @@ def split_pre_tokens(texts: pa.Array, spaces: str, stops: str) -> tuple[pa.Array
         return reduce(np.logical_or, found, np.zeros(len(data), bool))
 
     is_space, is_letter = is_among(spaces), (data >= ord("a")) & (data <= ord("z"))
+    is_stop = is_among(stops)
+    if wide_letters:
+        before = np.flatnonzero(is_stop[2:])
+        is_letter[before + 1] |= _two_byte_letters()[data[before], data[before + 1]]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (is_space[1:] & ~is_space[:-1]) | (is_among(stops)[1:] & is_letter[:-1])
+    is_cut[1:-1] = (is_space[1:] & ~is_space[:-1]) | (is_stop[1:] & is_letter[:-1])
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     pre_tokens = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
     return pre_tokens, np.searchsorted(cuts, offsets)
 
 
+@cache
+def _two_byte_letters() -> np.ndarray:
+    """For any two bytes, whether they are a Latin or Cyrillic letter in UTF-8."""
+    pairs = np.zeros((256, 256), bool)
+    for letter in map(chr, [*range(0xC0, 0x250), *range(0x400, 0x480)]):
+        # In lower case a dotted capital I ends in a mark, which joins the stop after it.
+        pairs[tuple(letter.encode())] = letter.lower().isalpha()
+    return pairs
+
+
 class PreTokenMemo:
     """Remembers what ``compute`` gave for each pre-token, in bounded memory.
 

@@ -9,13 +9,49 @@ from pyspark.sql import functions as F
 from fieldops.functions.measures import Measure
 from fieldops.operators.skew import hot_key_shares, key_hash
 
+# Spark estimates a table by its compressed files, in which millions of ids can look small.
+MAX_BROADCAST_ROWS = 100_000
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is under ``spark.sql.autoBroadcastJoinThreshold``, by Spark's estimate."""
+_KEYS_PER_WORD = 2
+_MAX_WORDS = 1 << 19
+
+
+def shuffled_if_many(table: DataFrame, rows: int) -> DataFrame:
+    """Keep a join from broadcasting a table that may have so many rows, unless they are few."""
+    return table.hint("shuffle_hash") if rows > MAX_BROADCAST_ROWS else table
+
+
+def fits_broadcast(table: DataFrame, rows: int = 0) -> bool:
+    """Whether the table is under ``spark.sql.autoBroadcastJoinThreshold``, by Spark's estimate.
+
+    Where its ``rows`` have been counted, they must be few too.
+    """
+    if rows > MAX_BROADCAST_ROWS:
+        return False
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def may_be_among(keys: DataFrame, key: str, rows: int) -> Column:
+    """True for every one of so many keys and for few others, so that most rows can skip a join.
+
+    It looks at one bit for the key's hash, in a bitmap of 4 MB at most.
+    """
+    words = min(rows // _KEYS_PER_WORD + 1, _MAX_WORDS)
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), words).cast("int")
+    place = F.pmod(F.xxhash64(key), 64).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    blank = keys.sparkSession.range(words).select("id", F.lit(0))
+    bitmap = (
+        keys.select(word.alias("word"), bit.alias("bits"))
+        .union(blank)
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .select(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"])
+    )
+    return F.get(bitmap.scalar(), word).bitwiseAND(bit) != 0
+
+
 def aggregate_by_dimension(
     facts: DataFrame,
     dimension: DataFrame,
@@ -45,21 +81,23 @@ def look_up(
     row_id: Sequence[str],
     how: str = "left",
     probe: DataFrame | None = None,
+    table_rows: int = 0,
 ) -> DataFrame:
     """Join every row to its entry in a table that has one row per key.
 
     Spark broadcasts a small table. For a large one the hot keys, null among them, are salted:
     their rows are spread over tasks by ``row_id`` and their entries copied to each. ``how`` is
     left, inner, semi or anti. ``probe`` is a cheaper DataFrame with the same keys and row ids in
-    which to look for hot keys, such as the rows before an earlier join.
+    which to look for hot keys, such as the rows before an earlier join. ``table_rows`` is the
+    table's size, if it has been counted.
     """
     on = list(on)
     if rows.select(on).dtypes != table.select(on).dtypes:
         raise TypeError(f"The two sides have different types for {', '.join(on)}.")
-    if fits_broadcast(table):
+    if fits_broadcast(table, table_rows):
         return rows.join(table, on, how)
     hot = hot_key_shares(rows if probe is None else probe, on, row_id)
-    return salted_join(rows, table, on, row_id, hot, how)
+    return salted_join(rows, shuffled_if_many(table, table_rows), on, row_id, hot, how)
 
 
 def salted_join(

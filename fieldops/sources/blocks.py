@@ -1,5 +1,7 @@
 """How tables that change bit by bit are split into folders, so that a change touches few."""
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,16 @@ def into_blocks(rows: DataFrame, block: Column) -> DataFrame:
     return pieces.hint("rebalance", BLOCK, "_piece").drop("_piece")
 
 
+def into_whole_blocks(rows: DataFrame, block: Column) -> DataFrame:
+    """``into_blocks`` for many narrow blocks: each is one file, unless Spark finds it too large."""
+    return rows.withColumn(BLOCK, block).hint("rebalance", BLOCK)
+
+
+def rows_by_block(rows: DataFrame, block: Column) -> Counter[int]:
+    """How many of the rows fall into each block."""
+    return Counter(dict(rows.groupBy(block).count().collect()))
+
+
 def blocks_of(rows: DataFrame, block: Column) -> list[int]:
     """The blocks that the rows fall into. There are never more than ``MAX_BLOCKS``."""
     return [found for (found,) in rows.select(block).distinct().collect()]

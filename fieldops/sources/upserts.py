@@ -1,5 +1,6 @@
 """Looking up and replacing rows of a stored table by key, touching only the blocks concerned."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,11 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldops.functions import whole_quotient
 from fieldops.functions.keys import KeyFormat
-from fieldops.sources.blocks import BLOCK, MAX_BLOCKS, blocks_of, into_blocks, number_block
+from fieldops.operators.joins import fits_broadcast, may_be_among, shuffled_if_many
+from fieldops.sources.blocks import (
+    BLOCK,
+    MAX_BLOCKS,
+    NUMBERS_PER_BLOCK,
+    into_whole_blocks,
+    number_block,
+    rows_by_block,
+)
 from fieldops.sources.commits import StoredTable
 
 MIN_BLOCK_WIDTH = 25_000
+_ROWS_PER_TASK = 250_000
 
 
 def block_width_for(rows: int) -> int:
@@ -34,34 +45,77 @@ class KeyedSection:
         return table.read(self.columns, self.name)
 
     def matching(self, table: StoredTable, keys: DataFrame) -> DataFrame:
-        """The stored rows that have one of these rows' keys."""
-        near = table.read(self.columns, self.name, blocks_of(keys, self._block(table)))
-        return near.join(keys, self._names[0], "semi")
+        """The stored rows that have one of these rows' keys. Many are never broadcast."""
+        key, touched = self._names[0], rows_by_block(keys, self._block(table))
+        near, wanted = table.read(self.columns, self.name, touched), keys.select(key)
+        if not fits_broadcast(wanted, touched.total()):
+            wanted, may_match = self._sieve(table, wanted, touched)
+            near = near.where(may_match)
+        found = near.join(wanted, key, "semi")
+        return shuffled_if_many(found, touched.total())
 
     def stage(self, table: StoredTable, rows: DataFrame) -> StoredTable:
         """Stage these rows in place of all that the section has."""
-        return table.stage(into_blocks(rows.select(self._names), self._block(table)), self.name)
+        rows = into_whole_blocks(rows.select(self._names), self._block(table))
+        return table.stage(rows, self.name)
+
+    def stage_once(self, table: StoredTable, rows: DataFrame, size: int) -> StoredTable:
+        """``stage`` for so many rows with exact copies. One shuffle gathers blocks and drops those.
+
+        A very wide block is sent in pieces, and so are the ids without a number.
+        """
+        within = whole_quotient(F.pmod(self._number, self._width(table)), NUMBERS_PER_BLOCK)
+        by_hash = F.pmod(F.hash(self._names[0]), MAX_BLOCKS)
+        places = {BLOCK: self._block(table), "_piece": F.coalesce(within, by_hash)}
+        tasks = max(table.spark.sparkContext.defaultParallelism, size // _ROWS_PER_TASK + 1)
+        gathered = rows.select(self._names).withColumns(places).repartition(tasks, *places)
+        return table.stage(gathered.distinct().drop("_piece"), self.name)
 
     def upsert(self, table: StoredTable, changes: DataFrame) -> StoredTable:
         """Stage rows with distinct keys in place of the stored ones, or beside them.
 
-        Each block that they fall into is written once. Few changes shuffle no stored row.
+        Each block that they fall into is written once. Few changes shuffle no stored row, and many
+        only those that they may replace. These are gathered again after the join, or every task
+        would write a file into every block.
         """
-        block = self._block(table)
-        touched = blocks_of(changes, block)
-        kept = table.read(self.columns, self.name, touched).join(changes, self._names[0], "anti")
-        changed = into_blocks(changes.select(self._names), block)
-        rows = kept.withColumn(BLOCK, block).unionByName(changed)
+        key, block = self._names[0], self._block(table)
+        changes, touched = changes.select(self._names), rows_by_block(changes, block)
+        stored, replaced = table.read(self.columns, self.name, touched), changes.select(key)
+        if fits_broadcast(replaced, touched.total()):
+            kept = stored.join(F.broadcast(replaced), key, "anti")
+        else:
+            replaced, may_match = self._sieve(table, replaced, touched)
+            kept = stored.where(~may_match)
+            changes = changes.unionByName(stored.where(may_match).join(replaced, key, "anti"))
+        rows = kept.withColumn(BLOCK, block).unionByName(into_whole_blocks(changes, block))
         return table.stage_blocks(rows, touched, self.name)
 
     @property
     def _names(self) -> list[str]:
         return StructType.fromDDL(self.columns).names
 
-    def _block(self, table: StoredTable) -> Column:
+    @property
+    def _number(self) -> Column:
         key = self._names[0]
-        number = self.key_format.number(key) if self.key_format else F.col(key)
-        return number_block(number, table.notes.get("block_width", MIN_BLOCK_WIDTH))
+        return self.key_format.number(key) if self.key_format else F.col(key)
+
+    def _width(self, table: StoredTable) -> int:
+        return table.notes.get("block_width", MIN_BLOCK_WIDTH)
+
+    def _block(self, table: StoredTable) -> Column:
+        return number_block(self._number, self._width(table))
+
+    def _sieve(
+        self, table: StoredTable, keys: DataFrame, touched: Counter[int]
+    ) -> tuple[DataFrame, Column]:
+        """Those of many keys that fall into stored blocks, and whether a row may have one."""
+        blocks = [block for block in map(int, table.slots.get(self.name, ())) if block in touched]
+        if not blocks:
+            return keys.limit(0), F.lit(False)
+        placed = keys.withColumn(BLOCK, self._block(table))
+        keys = placed.where(f"{BLOCK} IN ({', '.join(map(str, blocks))})").drop(BLOCK)
+        rows = sum(touched[block] for block in blocks)
+        return shuffled_if_many(keys, touched.total()), may_be_among(keys, self._names[0], rows)
 
 
 def newer(changes: DataFrame, known: DataFrame, key: str, version: Sequence[str]) -> DataFrame:

@@ -1,15 +1,17 @@
 """A stored fact that a feed keeps current between full loads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldops.functions.keys import ORDER_KEY, TICKET_KEY, VISIT_KEY
 from fieldops.operators.feeds import ORDER_VERSION_COLUMNS
+from fieldops.operators.joins import shuffled_if_many
+from fieldops.operators.skew import hot_key_shares, key_hash
 from fieldops.sources.commits import ROWS
 from fieldops.sources.schemas import FACTS, key_of
 from fieldops.sources.scratch import materialize, release
-from fieldops.sources.tables import Tables
+from fieldops.sources.tables import ROW_INDEX, Tables
 from fieldops.sources.upserts import KeyedSection, block_width_for, newer
 from fieldops.warehouse import Warehouse
 
@@ -51,9 +53,14 @@ class FedFact:
         if "block_width" in self.table.notes:
             return
         origin = self.warehouse if self.warehouse.has(self.name) else source
-        width = block_width or block_width_for(origin.read(self.name).count())
-        noted = self.table.noting(block_width=width, load=self.load)
-        staged = self._rows.stage(noted, origin.read_once(self.name))
+        rows = origin.read(self.name)
+        size = rows.count()
+        noted = self.table.noting(block_width=block_width or block_width_for(size), load=self.load)
+        # Very many copies of one row would all go to one task, so they are dropped beforehand.
+        if hot := hot_key_shares(origin.read_indexed(self.name), [self.key], [self.key, ROW_INDEX]):
+            is_hot = key_hash([self.key]).isin(*hot)
+            rows = rows.where(~is_hot).union(rows.where(is_hot).distinct())
+        staged = self._rows.stage_once(noted, rows, size)
         self.table = self.warehouse.commit(self.name, staged, free_of_copies=True)
 
     def apply(self, arrived: DataFrame) -> None:
@@ -82,6 +89,11 @@ class FedFact:
     def ledger(self) -> DataFrame:
         return self._ledger.read(self.table)
 
+    def rows_with(self, from_ledger: Column) -> DataFrame:
+        """The rows with a column made from their ledger entry, null where they have none."""
+        entries = self.ledger().select(self.key, from_ledger)
+        return self.rows().join(shuffled_if_many(entries, entries.count()), self.key, "left")
+
     def fed_rows(self) -> DataFrame:
         """The rows that came from a feed, with their versions."""
         versions = self.ledger().drop("as_loaded", *FACTS[self.name].names[1:])
@@ -89,5 +101,7 @@ class FedFact:
 
     def as_loaded(self) -> DataFrame:
         """Each row of the last full load once, whatever the feeds have done to it since."""
-        unchanged = self.warehouse.read_once(self.name).join(self.ledger(), self.key, "anti")
-        return unchanged.union(self.ledger().dropna(subset="as_loaded").select("as_loaded.*"))
+        ledger = self.ledger()
+        fed = shuffled_if_many(ledger, ledger.count())
+        unchanged = self.warehouse.read_once(self.name).join(fed, self.key, "anti")
+        return unchanged.union(ledger.dropna(subset="as_loaded").select("as_loaded.*"))

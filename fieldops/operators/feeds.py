@@ -41,11 +41,12 @@ def with_repeat_flag(
     ``firsts`` has each customer's ``first_ticket_no``, if there are other tickets than these.
     A ticket without a customer is never a repeat.
     """
+    customers = 0 if firsts is None else firsts.count()
     if firsts is None:
         firsts = tickets.groupBy("customer_id").agg(F.min("ticket_no").alias("first_ticket_no"))
     repeat = is_true(F.col(claimed) & (F.col("ticket_no") > F.col("first_ticket_no")))
     return (
-        look_up(tickets, firsts, ["customer_id"], row_id=["ticket_no"])
+        look_up(tickets, firsts, ["customer_id"], row_id=["ticket_no"], table_rows=customers)
         .withColumn("repeat_fault", repeat)
         .drop("first_ticket_no")
     )

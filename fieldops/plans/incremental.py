@@ -56,8 +56,7 @@ def merge_order_feed(
     _apply_orders(orders, source.read("order_feed"))
 
     action = F.when(F.isnull("as_loaded"), "inserted").otherwise("updated").alias("merge_action")
-    actions = orders.ledger().select("order_id", action)
-    return orders.rows().join(actions, "order_id", "left").fillna("kept", "merge_action")
+    return orders.rows_with(action).fillna("kept", "merge_action")
 
 
 def apply_feeds_to_warehouse(
@@ -178,8 +177,7 @@ def _monthly_rows(stored: Warehouse) -> DataFrame:
 
     def counted(table: str) -> DataFrame:
         fact, (day, flagged) = FedFact(stored, table), described[table]
-        fed = fact.ledger().select(fact.key, F.lit(True).alias("fed"))
-        rows = fact.rows().join(fed, fact.key, "left")
+        rows = fact.rows_with(F.lit(True).alias("fed"))
         return (
             with_calendar(rows, stored.read("dim_date"), day, "year", "month")
             .groupBy(F.lit(table).alias("table_name"), "year", "month")

@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from fieldops.operators import joins
 from fieldops.plans import loads
 from fieldops.plans.incremental import (
     apply_feeds_to_warehouse,
@@ -19,10 +21,13 @@ from tests.support import (
     assert_as_stated,
     assert_same_rows,
     read_records,
+    session_settings,
     write_table,
     write_tables,
 )
 
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def only_feeds(folder: Path, **feeds: list[dict]) -> str:
     for name, rows in feeds.items():
@@ -168,3 +173,52 @@ def test_a_late_ticket_makes_a_repeat_of_its_customers_first(spark, tmp_path):
 
     repeats = warehouse.read("fact_fault_tickets").where("repeat_fault")
     assert_same_rows(repeats.select("ticket_id"), [("TCK000005",), ("TCK070000",)])
+
+
+def files_per_block(warehouse: Warehouse, name: str) -> list[int]:
+    return [len(list(Path(folder).glob("part-*"))) for folder in warehouse.folders(name)]
+
+
+def test_a_nightly_run_broadcasts_no_ids_of_large_feeds(spark, messy, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explained(writer: DataFrameWriter, *arguments, **options) -> None:
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1, raising=False)
+
+    report = apply_feeds_to_warehouse(spark, messy)
+
+    report.explain()
+    broadcasts = [line for line in capsys.readouterr().out.splitlines() if "BroadcastMode" in line]
+    assert broadcasts and not [line for line in broadcasts if "string" in line]
+    assert_exact(apply_feeds_to_warehouse, report, messy)
+
+
+def test_a_fact_is_stored_as_one_file_to_a_block(spark, tmp_path):
+    orders = [{"order_id": f"ORD{n:06}"} for n in range(1, 500)]
+    source = write_tables(tmp_path / "source", fact_orders=orders)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+
+    with session_settings(spark, MANY_TASKS):
+        merge_order_feed(spark, source, warehouse.location, block_width=100)
+
+    assert files_per_block(warehouse, "fact_orders") == [1] * 5
+
+
+def test_a_large_feed_does_not_scatter_blocks_over_files(spark, tmp_path, as_if_large):
+    orders = [{"order_id": f"ORD{n:06}"} for n in [*range(1, 500), 3, *[250] * 200]]
+    feed = [
+        {"order_id": f"ORD{n:06}", "message_id": n, "changed_at": datetime(2026, 1, 1)}
+        for n in range(1, 600, 7)
+    ]
+    source = write_tables(tmp_path / "source", fact_orders=orders, order_feed=feed)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+
+    with session_settings(spark, MANY_TASKS):
+        merged = merge_order_feed(spark, source, warehouse.location, block_width=100)
+
+    assert files_per_block(warehouse, "fact_orders") == [2] * 5 + [1]
+    assert_as_stated(merge_order_feed, merged, source)

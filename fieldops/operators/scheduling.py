@@ -1,23 +1,26 @@
 """Engineers' diaries, and moving clashing appointments to colleagues who are free.
 
 Visits and free colleagues are never paired up for comparison. Within a pool (a region and team)
-and day, both are put in order and numbered, and then joined on those numbers.
+and day, both are put in order and numbered, and then joined on those numbers. Only colleagues who
+could be chosen are listed, so the work follows the clashes and not engineers times days.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldops.domain import APPOINTMENT_SLOTS
+from fieldops.functions import is_true
 from fieldops.functions.keys import VISIT_KEY
 from fieldops.operators.calendar import on_calendar
-from fieldops.operators.joins import look_up
+from fieldops.operators.joins import look_up, shuffled_if_many
 from fieldops.operators.sequences import OrderedGroups
 from fieldops.operators.skew import shuffle_partitions
-from fieldops.sources.scratch import materialize
+from fieldops.sources.scratch import materialize, release
 
 DIARY_DAY = ["engineer_id", "scheduled_date_id"]
 POOL = ["region", "team"]
 _POOL_DAY = [*POOL, "scheduled_date_id"]
+_MOVES = ["moves", "am_moves", "all_day_moves"]
 
 # Travel times outside this range are placeholders, not journeys.
 PLAUSIBLE_TRAVEL_MINUTES = (1, 480)
@@ -43,16 +46,20 @@ def bookings(visits: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def reassign_clashes(booked: DataFrame, engineers: DataFrame) -> DataFrame:
     """One row for each booking that has to move so that no clash is left, with its proposal."""
-    booked = booked.withColumn("visit_no", VISIT_KEY.number("visit_id"))
-    diaries = materialize(_diaries(booked, engineers))
+    stored = materialize(
+        booked.select("visit_id", *DIARY_DAY, "appointment_slot", "travel_time_minutes")
+    )
+    booked = stored.withColumn("visit_no", VISIT_KEY.number("visit_id"))
+    diaries = materialize(_diaries(booked))
     roster = materialize(_roster(engineers, diaries))
-    demand = materialize(_demand(diaries, roster))
-    offers = materialize(_offers(demand, roster, diaries))
-    idle = F.count_if(F.col("free") == "All Day")
-    wholly_free = offers.groupBy(_POOL_DAY).agg(idle.alias("idle"))
-    markets = materialize(demand.join(wholly_free, _POOL_DAY, "left").fillna(0, "idle"))
+    busy = materialize(_busy(diaries, roster))
+    demand = materialize(_demand(busy, roster))
+    markets = materialize(_with_depth(demand, busy))
+    candidates = materialize(_candidates(markets, roster, busy))
+    offers = materialize(_offers(candidates, roster))
+    moving = materialize(_displaced(booked, diaries, engineers))
+    release(stored, diaries, roster, busy, demand, candidates)
 
-    moving = materialize(_displaced(booked, diaries))
     queues = OrderedGroups.of(moving, [*_POOL_DAY, "appointment_slot"], ["visit_no"])
     queued = queues.with_count("turn").rows
     wishes = look_up(queued, markets, _POOL_DAY, row_id=["visit_no"], probe=moving)
@@ -63,7 +70,7 @@ def reassign_clashes(booked: DataFrame, engineers: DataFrame) -> DataFrame:
     )
     return (
         _with_wanted_offer(wishes)
-        .join(offers, [*_POOL_DAY, "free", "offer_no"], "left")
+        .join(_counted(offers), [*_POOL_DAY, "free", "offer_no"], "left")
         .select(
             "visit_id",
             "scheduled_date_id",
@@ -77,7 +84,11 @@ def reassign_clashes(booked: DataFrame, engineers: DataFrame) -> DataFrame:
     )
 
 
-def _diaries(booked: DataFrame, engineers: DataFrame) -> DataFrame:
+def _counted(table: DataFrame) -> DataFrame:
+    return shuffled_if_many(table, table.count())
+
+
+def _diaries(booked: DataFrame) -> DataFrame:
     """Per engineer and day: the bookings in each slot, the visits that stay, and the travel.
 
     The first AM and the first PM booking stay, which moves the fewest visits. The first All Day
@@ -107,14 +118,14 @@ def _diaries(booked: DataFrame, engineers: DataFrame) -> DataFrame:
             F.sum(journey).alias("minutes"),
         )
         .withColumn("moves", F.col("am_moves") + F.col("pm_moves") + F.col("all_day_moves"))
-        .join(engineers.select("engineer_id", *POOL), "engineer_id", "left")
     )
 
 
-def _displaced(booked: DataFrame, diaries: DataFrame) -> DataFrame:
-    clashes = diaries.where(F.col("moves") > 0).select(*DIARY_DAY, *POOL, "staying")
+def _displaced(booked: DataFrame, diaries: DataFrame, engineers: DataFrame) -> DataFrame:
+    days = diaries.where(F.col("moves") > 0).select(*DIARY_DAY, "staying")
+    clashes = days.join(_counted(engineers.select("engineer_id", *POOL)), "engineer_id", "left")
     return (
-        look_up(booked, clashes, DIARY_DAY, row_id=["visit_id"], how="inner")
+        look_up(booked, clashes, DIARY_DAY, ["visit_id"], how="inner", table_rows=days.count())
         .where(~F.array_contains("staying", F.col("visit_no")))
         .drop("staying", "travel_time_minutes")
     )
@@ -123,14 +134,15 @@ def _displaced(booked: DataFrame, diaries: DataFrame) -> DataFrame:
 def _roster(engineers: DataFrame, diaries: DataFrame) -> DataFrame:
     """Each pooled engineer's ``seat`` on the pool's rota, and the ``cost`` of choosing them.
 
-    The cost adds their mean travel time and their workload, both relative to the pool's.
+    The cost adds their mean travel time and their workload, both relative to the pool's. ``rank``
+    numbers a pool's engineers from the cheapest, as they stand when none has their turn.
     """
     history = diaries.groupBy("engineer_id").agg(
         F.sum(F.size("staying")).alias("load"),
         F.try_divide(F.sum("minutes"), F.sum("journeys")).alias("travel"),
     )
     pooled = engineers.select("engineer_id", *POOL).dropna()
-    members = pooled.join(history, "engineer_id", "left").fillna(0, "load")
+    members = materialize(pooled.join(history, "engineer_id", "left").fillna(0, "load"))
     pools = members.groupBy(POOL).agg(
         F.avg("load").alias("pool_load"), F.avg("travel").alias("pool_travel")
     )
@@ -139,64 +151,134 @@ def _roster(engineers: DataFrame, diaries: DataFrame) -> DataFrame:
     def relative(name: str) -> Column:
         return F.coalesce(F.try_divide(name, f"pool_{name}"), F.lit(1.0))
 
-    return look_up(seated, pools, POOL, row_id=["engineer_id"], probe=pooled).select(
-        "engineer_id",
-        *POOL,
-        "seat",
-        F.coalesce("travel", "pool_travel").alias("expected_travel_minutes"),
-        (relative("travel") + LOAD_WEIGHT * relative("load")).alias("cost"),
-    )
+    costed = materialize(
+        look_up(seated, pools, POOL, row_id=["engineer_id"], probe=pooled).select(
+            "engineer_id",
+            *POOL,
+            "seat",
+            F.coalesce("travel", "pool_travel").alias("expected_travel_minutes"),
+            (relative("travel") + LOAD_WEIGHT * relative("load")).alias("cost"),
+        )
+    ).withColumn("out_of_turn", F.col("cost") + ROTA_WEIGHT)
+    ranked = OrderedGroups.of(costed, POOL, ["out_of_turn", "seat"]).with_count("rank")
+    return ranked.rows.drop("out_of_turn")
+
 
+def _busy(diaries: DataFrame, roster: DataFrame) -> DataFrame:
+    """The days on which pooled engineers have a booking, by their ``seat`` and ``rank``."""
+    days = diaries.select(*DIARY_DAY, "free", *_MOVES)
+    places = _counted(roster.select("engineer_id", *POOL, "seat", "rank"))
+    return days.join(places, "engineer_id").drop("engineer_id")
 
-def _demand(diaries: DataFrame, roster: DataFrame) -> DataFrame:
-    """Per pool and day with a clash: the visits to move, and the pool's number of ``seats``."""
+
+def _demand(busy: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per pool and day with a clash: the visits to move, and all its ``seats`` and the ``idle``."""
     sizes = roster.groupBy(POOL).agg(F.count("*").alias("seats"))
     return (
-        diaries.groupBy(_POOL_DAY)
-        .agg(*(F.sum(name).alias(name) for name in ("moves", "am_moves", "all_day_moves")))
+        busy.groupBy(_POOL_DAY)
+        .agg(*(F.sum(name).alias(name) for name in _MOVES), F.count("*").alias("busy"))
         .where(F.col("moves") > 0)
         .join(sizes, POOL)
+        .withColumn("idle", F.col("seats") - F.col("busy"))
+    )
+
+
+def _turns() -> Column:
+    """For how many steps of a day's rota the cost rises. From there on it is the same for all."""
+    return F.col("moves") * _TURNS_PER_VISIT
+
+
+def _rota_start() -> Column:
+    """Each day's rota starts at another seat."""
+    return F.pmod(F.xxhash64(*_POOL_DAY), "seats")
+
+
+def _step_of_seat() -> Column:
+    return F.pmod(F.col("seat") - 1 - _rota_start(), "seats")
+
+
+def _on_clash_days(busy: DataFrame, days: DataFrame) -> DataFrame:
+    busy, row_id = busy.drop(*_MOVES), ["seat", "scheduled_date_id"]
+    return look_up(busy, days, _POOL_DAY, row_id, how="inner", table_rows=days.count())
+
+
+def _with_depth(demand: DataFrame, busy: DataFrame) -> DataFrame:
+    """Add ``depth``: a rank up to which there is an idle colleague for each move, or the last rank.
+
+    Where the first few ranks have enough idle ones, only the busy among those are allowed for.
+    """
+    leading = _on_clash_days(busy, demand).where(F.col("rank") <= _turns())
+    skipped = leading.groupBy(_POOL_DAY).agg(F.count("*").alias("skipped"))
+    shallow = F.col("moves") + F.coalesce("skipped", F.lit(0))
+    depth = F.when(shallow <= _turns(), shallow).otherwise(F.col("moves") + F.col("busy"))
+    return demand.join(skipped, _POOL_DAY, "left").select(
+        *_POOL_DAY, *_MOVES, "seats", "idle", F.least(depth, "seats").alias("depth")
+    )
+
+
+def _listed(markets: DataFrame, name: str, first: int, last: Column) -> DataFrame:
+    """A row for each number from first to last, in two steps so that many are spread over tasks."""
+    start = F.col("stretch")
+    starts = F.sequence(F.lit(first), last, F.lit(_SEATS_PER_STRETCH))
+    numbers = F.sequence(start, F.least(start + _SEATS_PER_STRETCH - 1, last))
+    return (
+        markets.withColumn("stretch", F.explode(starts))
+        .repartition(shuffle_partitions(markets), *_POOL_DAY, "stretch")
+        .withColumn(name, F.explode(numbers))
     )
 
 
-def _offers(demand: DataFrame, roster: DataFrame, diaries: DataFrame) -> DataFrame:
-    """Every colleague who has time, numbered by cost within the slot that they have ``free``.
+def _candidates(markets: DataFrame, roster: DataFrame, busy: DataFrame) -> DataFrame:
+    """The colleagues who could be chosen on a day, their cost and the slot that they have ``free``.
 
-    Each day's rota starts at another seat, and the cost rises over the first few turns. The seats
-    are listed in two steps, so that a very large pool's are spread over tasks.
+    They are those whose turn it is and those ranked up to the ``depth``. Anyone else comes after
+    an idle colleague for every move. Where too few are idle, the depth takes in the whole pool.
     """
-    first, last = F.col("first"), F.col("seats") - 1
-    steps = F.sequence(first, F.least(first + _SEATS_PER_STRETCH - 1, last))
-    start = F.pmod(F.xxhash64(*_POOL_DAY), "seats")
-    out_of_turn = F.least(F.col("step") / (F.col("moves") * _TURNS_PER_VISIT), F.lit(1.0))
-    asked = (
-        demand.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_SEATS_PER_STRETCH))))
-        .repartition(shuffle_partitions(demand), *_POOL_DAY, "first")
-        .withColumn("step", F.explode(steps))
+    # Every seat and rank exists. The joins are left ones so that Spark, which cannot foresee how
+    # many rows were just listed, does not take them for a table to broadcast.
+    costs = _counted(roster.select(*POOL, "seat", "rank", "cost"))
+    in_turn = (
+        _listed(markets, "step", 0, F.least(_turns(), "seats") - 1)
+        .withColumn("seat", F.pmod(_rota_start() + F.col("step"), "seats") + 1)
+        .drop("step")
+        .join(costs, [*POOL, "seat"], "left")
+    )
+    cheapest_others = (
+        _listed(markets.where(_turns() < F.col("seats")), "rank", 1, F.col("depth"))
+        .join(costs, [*POOL, "rank"], "left")
+        .where(~is_true(_step_of_seat() < _turns()))
+    )
+    turn_cost = ROTA_WEIGHT * F.least(_step_of_seat() / _turns(), F.lit(1.0))
+    taken = (
+        _on_clash_days(busy, markets)
+        .where((_step_of_seat() < _turns()) | (F.col("rank") <= F.col("depth")))
+        .select(*_POOL_DAY, "seat", "free", F.lit(True).alias("booked"))
+    )
+    free = F.when(F.isnull("booked"), "All Day").otherwise(F.col("free"))
+    return (
+        in_turn.unionByName(cheapest_others)
+        .select(*_POOL_DAY, "seat", "moves", (F.col("cost") + turn_cost).alias("cost"))
+        .join(taken.hint("shuffle_hash"), [*_POOL_DAY, "seat"], "left")
+        .select(*_POOL_DAY, "seat", "moves", "cost", free.alias("free"))
+        .dropna(subset="free")
+    )
+
+
+def _offers(candidates: DataFrame, roster: DataFrame) -> DataFrame:
+    """Colleagues numbered by cost within the slot that they have ``free``, one for each move."""
+    cheapest_first = OrderedGroups.of(candidates, [*_POOL_DAY, "free"], ["cost", "seat"])
+    return (
+        cheapest_first.with_count("offer_no")
+        .rows.where(F.col("offer_no") <= F.col("moves"))
+        .join(_counted(roster), [*POOL, "seat"], "left")
         .select(
             *_POOL_DAY,
-            (F.pmod(start + F.col("step"), "seats") + 1).alias("seat"),
-            (ROTA_WEIGHT * out_of_turn).alias("turn_cost"),
+            "free",
+            "offer_no",
+            F.col("engineer_id").alias("proposed_engineer_id"),
+            "expected_travel_minutes",
         )
     )
-    # Every seat exists. The join is a left one so that Spark, which cannot foresee how many rows
-    # were just listed, does not take them for a table to broadcast.
-    available = materialize(
-        asked.join(roster, [*POOL, "seat"], "left")
-        .join(diaries.select(*DIARY_DAY, "free", "moves"), DIARY_DAY, "left")
-        .withColumn("free", F.when(F.col("moves").isNull(), "All Day").otherwise(F.col("free")))
-        .dropna(subset="free")
-        .withColumn("cost", F.col("cost") + F.col("turn_cost"))
-        .drop("turn_cost", "moves")
-    )
-    cheapest_first = OrderedGroups.of(available, [*_POOL_DAY, "free"], ["cost", "seat"])
-    return cheapest_first.with_count("offer_no").rows.select(
-        *_POOL_DAY,
-        "free",
-        "offer_no",
-        F.col("engineer_id").alias("proposed_engineer_id"),
-        "expected_travel_minutes",
-    )
 
 
 def _with_wanted_offer(wishes: DataFrame) -> DataFrame:

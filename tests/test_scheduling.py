@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from fieldops.operators import scheduling
 from fieldops.plans.visits import rebalance_visit_assignments
 from tests.brute_force import once
 from tests.support import DAYS, assert_same_rows, key_of_day, read_records, write_tables
@@ -113,3 +114,37 @@ def test_in_a_large_pool_the_clearly_best_colleague_is_found_on_any_day(spark, t
     moves = rebalance_visit_assignments(spark, location)
 
     assert_same_rows(moves.select("proposed_engineer_id"), [("E137",)] * 30)
+
+
+def pool_with_clashes(folder, engineers: int, days: int, busy: range = range(0)) -> str:
+    """E0 is booked twice a day. Only the ``busy`` and the next engineer have short journeys."""
+    staff = [{"engineer_id": f"E{n}", "region": "Wales", "team": "A"} for n in range(engineers)]
+    history = [(n, DAYS[-1], 480 if n > len(busy) + 1 else n) for n in range(1, engineers)]
+    booked = [(n, day, None) for day in DAYS[:days] for n in (0, 0, *busy)]
+    visits = [
+        {"visit_id": f"VIS{n}", "engineer_id": f"E{engineer}", "scheduled_date_id": key_of_day(day)}
+        | {"appointment_slot": "AM", "travel_time_minutes": minutes}
+        for n, (engineer, day, minutes) in enumerate(history + booked)
+    ]
+    return write_tables(folder, dim_engineers=staff, fact_engineer_visits=visits)
+
+
+def test_the_best_free_colleague_is_found_behind_many_better_but_busy_ones(spark, tmp_path):
+    location = pool_with_clashes(tmp_path, engineers=200, days=10, busy=range(1, 41))
+    moves = rebalance_visit_assignments(spark, location)
+    assert_same_rows(moves.select("proposed_engineer_id"), [("E41",)] * 10)
+
+
+def test_a_large_pool_is_not_listed_anew_for_each_day_with_a_clash(spark, tmp_path, monkeypatch):
+    materialize, sizes = scheduling.materialize, []
+
+    def counted(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scheduling, "materialize", counted)
+    location = pool_with_clashes(tmp_path, engineers=1000, days=50)
+
+    assert rebalance_visit_assignments(spark, location).count() == 50
+    assert max(sizes) <= len(read_records(location, "fact_engineer_visits"))

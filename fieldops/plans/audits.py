@@ -11,11 +11,16 @@ from fieldops.functions import rules
 from fieldops.functions.keys import TICKET_KEY
 from fieldops.functions.measures import total
 from fieldops.operators.calendar import on_calendar
+from fieldops.operators.skew import hot_shares_of_each, key_hash
 from fieldops.sources.literals import literal_frame
 from fieldops.sources.schemas import FACTS, STAR, key_of
-from fieldops.sources.tables import Tables
+from fieldops.sources.tables import ROW_INDEX, Tables
+
+# A task that counts or looks up distinct values takes about a hundred bytes for each.
+VALUES_PER_TASK = 2_000_000
 
 _COLUMN = ["table_name", "column_name"]
+_CELL = ["column_name", "value"]
 
 
 def _broken(rows: DataFrame, record_id: Column, **conditions: Column) -> DataFrame:
@@ -84,22 +89,52 @@ def audit_business_rules(spark: SparkSession, location: str) -> DataFrame:
     return reduce(DataFrame.union, faults).distinct()
 
 
+def _in_bounded_parts(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Shuffle so many rows by key, into more tasks the more there are. Spark does not merge these,
+    as it would by their compressed bytes."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, size // VALUES_PER_TASK + 1), *keys)
+
+
+def _has_many_ids(tables: Tables, table: str, column: str) -> bool:
+    """Whether a column holds ids of a large table. If that one is not there, its own decides."""
+    if not (target := _target_of(column)):
+        return False
+    return tables.read(target if tables.has(target) else table).count() > VALUES_PER_TASK
+
+
 def _value_counts(tables: Tables, table: str, columns: list[str]) -> DataFrame:
-    """How many rows hold each value, as text, of each column. One scan for all the columns."""
+    """How many rows hold each value, as text, of each column.
+
+    Values that repeat are counted before the shuffle. A large table's ids hardly do, and would
+    only fill the memory of the task that reads them, so all but the hot ones are counted after it.
+    """
 
     def as_text(name: str) -> Column:
         # Adding zero turns -0.0 into 0.0, so that equal numbers give equal text.
         is_real = STAR[table][name].dataType == DoubleType()
         return (F.col(name) + 0.0 if is_real else F.col(name)).cast("string").alias(name)
 
-    return (
-        tables.read(table)
-        .select(*map(as_text, columns))
-        .unpivot([], columns, "column_name", "value")
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("table_name", F.lit(table))
-    )
+    def cells(names: list[str]) -> DataFrame:
+        return rows.select(*map(as_text, names)).unpivot([], names, *_CELL)
+
+    def counted(values: DataFrame) -> DataFrame:
+        counts = values.groupBy(_CELL).agg(F.count("*").alias("row_count"))
+        return counts.withColumn("table_name", F.lit(table))
+
+    rows = tables.read_indexed(table)
+    ids = [name for name in columns if _has_many_ids(tables, table, name)]
+    if not ids:
+        return counted(cells(columns))
+
+    probe = rows.select(*map(as_text, ids), F.xxhash64(key_of(table), ROW_INDEX).alias("row"))
+    hot = set().union(*hot_shares_of_each(probe, [[name] for name in ids], ["row"]))
+    repeats = F.isnull("value") | key_hash(["value"]).isin(*hot)
+    frequent, rare = cells(ids).where(repeats), cells(ids).where(~repeats)
+    if others := [name for name in columns if name not in ids]:
+        frequent = frequent.union(cells(others))
+    rare = _in_bounded_parts(rare, rows.count() * len(ids), *_CELL)
+    return counted(frequent).union(counted(rare))
 
 
 def _by_column(tables: Tables, counts: DataFrame, columns: dict, *aggregates: Column) -> DataFrame:
@@ -143,7 +178,12 @@ def audit_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
             for table in sorted(set(targets.values()))
         ),
     )
-    found = known.distinct().withColumn("found", F.lit(True))
+    # A task holds each key twice: to drop its copies, and to look references up.
+    size = 2 * known.count()
+    references, known = (
+        _in_bounded_parts(side, size, "target", "value") for side in (references, known)
+    )
+    found = known.distinct().withColumn("found", F.lit(True)).hint("shuffle_hash")
 
     orphan = F.col("value").isNotNull() & F.col("found").isNull()
     return _by_column(

@@ -80,12 +80,12 @@ def map_batches(
     _ship_package(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _make_room_for(function)
         for columns in function(batches):
             yield pa.record_batch(list(map(pa.array, columns, arrow_schema.types)), arrow_schema)
 
-    return rows.mapInArrow(apply, schema)
+    return rows.mapInArrow(over_batches, schema)
 
 
 def map_groups(

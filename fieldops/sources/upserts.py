@@ -1,7 +1,7 @@
 """Looking up and replacing rows of a stored table by key, touching only the blocks concerned."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Container, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,7 @@ from fieldops.sources.blocks import (
 )
 from fieldops.sources.commits import StoredTable
 
+IN_STORED_BLOCK = "in_stored_block"
 MIN_BLOCK_WIDTH = 25_000
 _ROWS_PER_TASK = 250_000
 
@@ -41,13 +42,27 @@ class KeyedSection:
     columns: str
     key_format: KeyFormat | None = None
 
-    def read(self, table: StoredTable) -> DataFrame:
-        return table.read(self.columns, self.name)
+    def read(self, table: StoredTable, blocks: Container[int] | None = None) -> DataFrame:
+        return table.read(self.columns, self.name, blocks)
 
-    def matching(self, table: StoredTable, keys: DataFrame) -> DataFrame:
+    def blocks(self, table: StoredTable) -> set[int]:
+        return set(map(int, table.slots.get(self.name, ())))
+
+    def located(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        """Add ``IN_STORED_BLOCK``. A row for which it is false cannot have a stored key."""
+        placed = rows.withColumn(BLOCK, self._block(table))
+        return placed.withColumn(IN_STORED_BLOCK, _is_in(self.blocks(table))).drop(BLOCK)
+
+    def touched_by(self, table: StoredTable, rows: DataFrame) -> Counter[int]:
+        """The rows per block. It can be passed on as ``touched`` to any section with these keys."""
+        return rows_by_block(rows, self._block(table))
+
+    def matching(
+        self, table: StoredTable, keys: DataFrame, touched: Counter[int] | None = None
+    ) -> DataFrame:
         """The stored rows that have one of these rows' keys. Many are never broadcast."""
-        key, touched = self._names[0], rows_by_block(keys, self._block(table))
-        near, wanted = table.read(self.columns, self.name, touched), keys.select(key)
+        key, touched = self._names[0], self.touched_by(table, keys) if touched is None else touched
+        near, wanted = self.read(table, touched), keys.select(key)
         if not fits_broadcast(wanted, touched.total()):
             wanted, may_match = self._sieve(table, wanted, touched)
             near = near.where(may_match)
@@ -71,16 +86,24 @@ class KeyedSection:
         gathered = rows.select(self._names).withColumns(places).repartition(tasks, *places)
         return table.stage(gathered.distinct().drop("_piece"), self.name)
 
-    def upsert(self, table: StoredTable, changes: DataFrame) -> StoredTable:
+    def upsert(
+        self,
+        table: StoredTable,
+        changes: DataFrame,
+        touched: Counter[int] | None = None,
+        replacing: DataFrame | None = None,
+    ) -> StoredTable:
         """Stage rows with distinct keys in place of the stored ones, or beside them.
 
         Each block that they fall into is written once. Few changes shuffle no stored row, and many
         only those that they may replace. These are gathered again after the join, or every task
-        would write a file into every block.
+        would write a file into every block. ``replacing`` are the changes that may have a stored
+        key, if the others are known to be new.
         """
-        key, block = self._names[0], self._block(table)
-        changes, touched = changes.select(self._names), rows_by_block(changes, block)
-        stored, replaced = table.read(self.columns, self.name, touched), changes.select(key)
+        key, block, changes = self._names[0], self._block(table), changes.select(self._names)
+        touched = self.touched_by(table, changes) if touched is None else touched
+        stored = self.read(table, touched)
+        replaced = (changes if replacing is None else replacing).select(key)
         if fits_broadcast(replaced, touched.total()):
             kept = stored.join(F.broadcast(replaced), key, "anti")
         else:
@@ -109,15 +132,18 @@ class KeyedSection:
         self, table: StoredTable, keys: DataFrame, touched: Counter[int]
     ) -> tuple[DataFrame, Column]:
         """Those of many keys that fall into stored blocks, and whether a row may have one."""
-        blocks = [block for block in map(int, table.slots.get(self.name, ())) if block in touched]
+        blocks = self.blocks(table).intersection(touched)
         if not blocks:
             return keys.limit(0), F.lit(False)
-        placed = keys.withColumn(BLOCK, self._block(table))
-        keys = placed.where(f"{BLOCK} IN ({', '.join(map(str, blocks))})").drop(BLOCK)
+        keys = keys.withColumn(BLOCK, self._block(table)).where(_is_in(blocks)).drop(BLOCK)
         rows = sum(touched[block] for block in blocks)
         return shuffled_if_many(keys, touched.total()), may_be_among(keys, self._names[0], rows)
 
 
+def _is_in(blocks: Collection[int]) -> Column:
+    return F.expr(f"{BLOCK} IN ({', '.join(map(str, blocks))})") if blocks else F.lit(False)
+
+
 def newer(changes: DataFrame, known: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """The changes whose key is new or whose version is greater, each with the ``known`` row.
 

@@ -1,5 +1,8 @@
 """A stored fact that a feed keeps current between full loads."""
 
+from collections import Counter
+from collections.abc import Container
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,7 +15,7 @@ from fieldops.sources.commits import ROWS
 from fieldops.sources.schemas import FACTS, key_of
 from fieldops.sources.scratch import materialize, release
 from fieldops.sources.tables import ROW_INDEX, Tables
-from fieldops.sources.upserts import KeyedSection, block_width_for, newer
+from fieldops.sources.upserts import IN_STORED_BLOCK, KeyedSection, block_width_for, newer
 from fieldops.warehouse import Warehouse
 
 # Each fact's ids, and the columns in which the later of two states of a row is the greater. The
@@ -64,35 +67,40 @@ class FedFact:
         self.table = self.warehouse.commit(self.name, staged, free_of_copies=True)
 
     def apply(self, arrived: DataFrame) -> None:
-        """Of one row and version per id, commit the new ones, with all else that is staged."""
-        arrived = materialize(arrived)
-        known = self._ledger.matching(self.table, arrived)
-        stored = self.matching(arrived).select(self.key, F.struct("*").alias("stored"))
-        as_loaded = F.when(F.isnull("known"), F.col("stored")).otherwise(F.col("known.as_loaded"))
-        changes = materialize(
-            newer(arrived, known, self.key, self._version)
-            .join(stored, self.key, "left")
-            .withColumn("as_loaded", as_loaded)
-            .drop("known", "stored")
-        )
-        if not changes.isEmpty():
-            staged = self._ledger.upsert(self._rows.upsert(self.table, changes), changes)
+        """Of one row and version per id, commit the new ones, with all else that is staged.
+
+        Rows of blocks that the fact does not have yet are new, and are added without a look-up.
+        """
+        arrived = materialize(self._rows.located(self.table, arrived))
+        reached, stored = self._rows.touched_by(self.table, arrived), self._rows.blocks(self.table)
+        replacing = materialize(self._changes_among(arrived.where(IN_STORED_BLOCK), reached))
+        added = arrived.where(~F.col(IN_STORED_BLOCK))
+        new_blocks = Counter({block: reached[block] for block in reached.keys() - stored})
+        if touched := self._rows.touched_by(self.table, replacing) + new_blocks:
+            changes = replacing.unionByName(added, allowMissingColumns=True)
+            staged = self._rows.upsert(self.table, changes, touched, replacing)
+            staged = self._ledger.upsert(staged, changes, touched, replacing)
             self.table = self.warehouse.commit(self.name, staged, free_of_copies=True)
-        release(arrived, changes)
+        release(arrived, replacing)
 
-    def rows(self) -> DataFrame:
-        return self._rows.read(self.table)
+    def rows(self, blocks: Container[int] | None = None) -> DataFrame:
+        return self._rows.read(self.table, blocks)
 
-    def matching(self, ids: DataFrame) -> DataFrame:
-        return self._rows.matching(self.table, ids)
+    def matching(self, ids: DataFrame, touched: Counter[int] | None = None) -> DataFrame:
+        return self._rows.matching(self.table, ids, touched)
 
     def ledger(self) -> DataFrame:
         return self._ledger.read(self.table)
 
     def rows_with(self, from_ledger: Column) -> DataFrame:
-        """The rows with a column made from their ledger entry, null where they have none."""
-        entries = self.ledger().select(self.key, from_ledger)
-        return self.rows().join(shuffled_if_many(entries, entries.count()), self.key, "left")
+        """The rows with a column made from their ledger entry, null where they have none.
+
+        A row and its entry share a block, so blocks that no feed has touched stay out of the join.
+        """
+        entries, fed = self.ledger().select(self.key, from_ledger), self._ledger.blocks(self.table)
+        joined = self.rows(fed).join(shuffled_if_many(entries, entries.count()), self.key, "left")
+        untouched = self.rows(self._rows.blocks(self.table) - fed)
+        return joined.unionByName(untouched, allowMissingColumns=True)
 
     def fed_rows(self) -> DataFrame:
         """The rows that came from a feed, with their versions."""
@@ -105,3 +113,15 @@ class FedFact:
         fed = shuffled_if_many(ledger, ledger.count())
         unchanged = self.warehouse.read_once(self.name).join(fed, self.key, "anti")
         return unchanged.union(ledger.dropna(subset="as_loaded").select("as_loaded.*"))
+
+    def _changes_among(self, arrived: DataFrame, reached: Counter[int]) -> DataFrame:
+        """The rows that are newer than their ledger entry, each with the row ``as_loaded``."""
+        known = self._ledger.matching(self.table, arrived, reached)
+        stored = self.matching(arrived, reached).select(self.key, F.struct("*").alias("stored"))
+        as_loaded = F.when(F.isnull("known"), F.col("stored")).otherwise(F.col("known.as_loaded"))
+        return (
+            newer(arrived, known, self.key, self._version)
+            .join(stored, self.key, "left")
+            .withColumn("as_loaded", as_loaded)
+            .drop("known", "stored")
+        )

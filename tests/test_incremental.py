@@ -4,7 +4,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from fieldops import upkeep
 from fieldops.operators import joins
 from fieldops.plans import loads
 from fieldops.plans.incremental import (
@@ -222,3 +224,65 @@ def test_a_large_feed_does_not_scatter_blocks_over_files(spark, tmp_path, as_if_
 
     assert files_per_block(warehouse, "fact_orders") == [2] * 5 + [1]
     assert_as_stated(merge_order_feed, merged, source)
+
+
+def order_messages(*ids: str | None, day: int = 1) -> list[dict]:
+    change = {"changed_at": datetime(2026, 1, day), "order_date": date(2025, day, 1)}
+    return [change | {"order_id": key, "message_id": 100 * day + n} for n, key in enumerate(ids)]
+
+
+def test_only_rows_of_stored_blocks_are_looked_up(spark, tmp_path, as_if_large, monkeypatch):
+    orders = [{"order_id": f"ORD{n:06}"} for n in range(1, 150)]
+    feed = order_messages("ORD000007", "ORD000160", *(f"ORD{n:06}" for n in range(200, 260)))
+    source = write_tables(tmp_path, fact_orders=orders, order_feed=feed)
+    newer, looked_up = upkeep.newer, []
+
+    def watched(changes, known, key, version):
+        looked_up.extend(row[key] for row in changes.collect())
+        return newer(changes, known, key, version)
+
+    monkeypatch.setattr(upkeep, "newer", watched)
+
+    report = apply_feeds_to_warehouse(spark, source, block_width=100)
+
+    assert sorted(looked_up) == ["ORD000007", "ORD000160"]
+    assert_exact(apply_feeds_to_warehouse, report, source)
+
+
+def test_blocks_that_no_feed_touched_are_not_joined_to_the_ledger(spark, tmp_path, monkeypatch):
+    orders = [{"order_id": f"ORD{n:06}"} for n in range(1, 500)]
+    source = write_tables(tmp_path, fact_orders=orders, order_feed=order_messages("ORD000250"))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    merge_order_feed(spark, source, warehouse.location, block_width=100)
+    frame, joined = type(spark.range(0)), []
+    join = frame.join
+    monkeypatch.setattr(frame, "join", lambda rows, *to: joined.append(rows) or join(rows, *to))
+
+    rows = upkeep.FedFact(warehouse, "fact_orders").rows_with(F.lit(True).alias("fed"))
+
+    assert [side.count() for side in joined] == [100]
+    assert_same_rows(rows.groupBy("fed").count(), [(True, 1), (None, 498)])
+
+
+@pytest.mark.parametrize(
+    ("loaded", "unplaced"),
+    [
+        ([], []),
+        (["ORD000250", "ORD000250"], []),
+        (["ORD000250", "ORD000251", "", "odd", None, None], [(2, 0)]),
+    ],
+)
+def test_odd_and_repeated_ids_count_alike_in_stored_and_new_blocks(
+    spark, tmp_path, loaded, unplaced
+):
+    feed = order_messages("ORD000250", "ORD000900", "odd", "", None, day=2) * 2
+    orders = [{"order_id": key} for key in loaded]
+    first = write_tables(tmp_path / "first", fact_orders=orders, order_feed=feed)
+    outdated = only_feed(tmp_path / "second", order_messages("ORD000900", "odd", "ORD001500"))
+
+    for inbox in first, outdated:
+        report = apply_feeds_to_warehouse(spark, inbox, str(tmp_path / "warehouse"), 100)
+
+    # A null id matches nothing, not even its own ledger entry.
+    expected = [(1, 1, 1), (2, 5, 4), *((None, *counts) for counts in unplaced)]
+    assert_same_rows(report.select("month", "total_rows", "feed_rows"), expected)

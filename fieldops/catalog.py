register_views: stop parsing the file path of every row

Symptom: Reading views that were published over delivered files took far more CPU than their joins and sums need.
Evidence: To tell live files from superseded ones, two regular expressions ran on the path of each of 10.2 million rows; the stages that scan the tables took 135 of the query's 144 task CPU seconds.
Fix: The newest commit is turned into a list of live folders once, and a row's folder is compared with it as plain text. Before any commit, one substring test decides.
Effect: at 1 GB of input CPU 1396 -> 396 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 28 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 7253 -> 1176 s, shuffle 3.82 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.27 GB, longest task 68 -> 9 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1326 -> 385 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 29 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -27,10 +27,14 @@ _LIVE_ROWS = """
 """
 _IS_LIVE = "try_element_at((SELECT slots FROM newest), string(block)) = slot"
 # Delivered files are live until there is a commit. Slot and block are then only in the paths.
-_IS_LIVE_OR_DELIVERED = r"""
-    try_element_at((SELECT coalesce(slots, map('', -1)) FROM newest),
-                   regexp_extract(_metadata.file_path, r'/slot=\d+/block=(\d+)/[^/]+$'))
-    = nvl(try_cast(regexp_extract(_metadata.file_path, r'/slot=(\d+)/block=\d+/[^/]+$') AS int), -1)
+# Spark tests a path again for every row, so it is compared as plain text and never parsed.
+_IS_LIVE_OR_DELIVERED = """
+    coalesce(
+        array_contains(
+            (SELECT transform(map_entries(slots), e -> concat('slot=', e.value, '/block=', e.key))
+             FROM newest),
+            substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2)),
+        NOT contains(_metadata.file_path, '.table/rows/slot='))
 """
 
 

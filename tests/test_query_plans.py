@@ -73,6 +73,12 @@ def test_a_catalog_view_joins_reduced_facts(spark, sample, plan_of, as_if_large)
     assert plan.index(") HashAggregate") < plan.index(") SortMergeJoin")
 
 
+def test_a_catalog_view_of_delivered_files_matches_no_pattern_per_row(spark, sample, plan_of):
+    view = VIEWS["vw_sla_compliance"]
+    plan = plan_of(spark.sql(catalog.view_sql(Tables(spark, sample), view.statement, view.sources)))
+    assert not re.search("regexp|RLIKE", plan)
+
+
 def test_the_wide_table_looks_for_hot_keys_once(spark, messy, as_if_large, monkeypatch):
     frame, looks = type(spark.range(0)), []
     take = frame.take

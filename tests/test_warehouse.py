@@ -138,6 +138,25 @@ def test_sql_reads_nothing_of_a_slot_that_is_being_replaced(spark, tmp_path):
     assert spark.sql(catalog.table_sql(warehouse, "fact_orders")).count() == 3
 
 
+def test_sql_over_delivered_files_reads_only_live_rows_at_every_step(spark, tmp_path):
+    delivered = [("ORD1",), ("ORD1",), (None,), ("",)]
+    orders = [{"order_id": key} for (key,) in delivered]
+    warehouse = Warehouse(spark, write_tables(tmp_path / "slot=0" / "a b", fact_orders=orders))
+    ids = f"SELECT order_id FROM ({catalog.table_sql(warehouse, 'fact_orders')})"
+
+    def in_blocks(*rows: tuple):
+        return literal_frame(spark, rows, "order_id string, block int")
+
+    staged = warehouse.stored("fact_orders").stage(in_blocks(("A", 1), ("B", 11), (None, 11)))
+    assert_same_rows(spark.sql(ids), delivered)
+
+    staged = staged.commit().stage_blocks(in_blocks(("C", 1)), [1])
+    assert_same_rows(spark.sql(ids), [("A",), ("B",), (None,)])
+
+    staged.commit()
+    assert_same_rows(spark.sql(ids), [("C",), ("B",), (None,)])
+
+
 def test_a_view_of_delivered_files_follows_the_first_load_over_them(spark, tmp_path):
     warehouse = Warehouse(spark, delivery(tmp_path / "warehouse", orders=2))
     warehouse.publish("vw_sla_compliance")
